@@ -1,0 +1,64 @@
+"""Length of the longest common subsequence, the one measure that Spark has no built-in for.
+
+`levenshtein` counts a substitution as one edit and so ranks pairs differently. The usual dynamic programme can be
+written with nested `aggregate` calls, but those are interpreted cell by cell; here numpy advances the tables of a
+whole Arrow batch together.
+"""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
+
+# Tasks receive this module's code with the plan, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def lcs_length(left: str, right: str) -> Column:
+    """The length, in code points, of the longest common subsequence of two text columns. Null counts as empty."""
+    # The result is deterministic. The mark only stops Catalyst from copying the call into later filters.
+    return F.arrow_udf(lcs_lengths, IntegerType()).asNondeterministic()(left, right)
+
+
+def lcs_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
+    """`lcs_length` for one batch. Pairs of similar size go together, so one long text does not pad all the others."""
+    left_sizes, right_sizes = _sizes(left), _sizes(right)
+    lengths = np.zeros(len(left), np.int32)
+    size_class = np.frexp(left_sizes)[1] * 64 + np.frexp(right_sizes)[1]
+    for chosen in np.unique(size_class[(left_sizes > 0) & (right_sizes > 0)]):
+        rows = np.flatnonzero(size_class == chosen)
+        lengths[rows] = _fill_tables(
+            _code_points(left.take(rows), left_sizes[rows], padding=-1),
+            _code_points(right.take(rows), right_sizes[rows], padding=-2),
+        )
+    return pa.array(lengths)
+
+
+def _sizes(texts: pa.Array) -> np.ndarray:
+    return pc.utf8_length(texts).fill_null(0).to_numpy()
+
+
+def _code_points(texts: pa.Array, sizes: np.ndarray, padding: int) -> np.ndarray:
+    """One column per text and one row per position."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar("", texts.type))[0].as_py()
+    matrix = np.full((len(texts), sizes.max()), padding, np.int32)
+    matrix[np.arange(sizes.max()) < sizes[:, None]] = np.frombuffer(joined.encode("utf-32-le"), "<i4")
+    return np.ascontiguousarray(matrix.T)
+
+
+def _fill_tables(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Walk all pairs' tables by anti-diagonal, whose cells depend only on the two anti-diagonals before."""
+    height, width = len(left), len(right)
+    older, previous, current = np.zeros((3, height + 1, left.shape[1]), np.min_scalar_type(height))
+    for diagonal in range(height + width - 1):
+        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        same = left[top:bottom] == right[diagonal - bottom + 1 : diagonal - top + 1][::-1]
+        skipping = np.maximum(previous[top:bottom], previous[top + 1 : bottom + 1])
+        np.maximum(skipping, older[top:bottom] + same, out=current[top + 1 : bottom + 1])
+        older, previous, current = previous, current, older
+    return previous[height]
