@@ -1,7 +1,7 @@
 """What the queries return, stated once more in plain, brute-force DuckDB SQL. The tests compare the two.
 
-A file is named for the query that it states, and the shared steps are in `parts`. A first line `-- uses: a, b` names
-the statements that a file reads as if they were tables.
+A file is named for the query that it states, and shared steps are in `parts`. `{{name}}` stands for that statement as
+a subquery, which then reads the tables and common table expressions that are in scope there.
 """
 
 import re
@@ -17,18 +17,6 @@ def stated_queries() -> list[str]:
 
 def statement(name: str) -> str:
     """One self-contained SELECT over the ledger's tables."""
-    steps: dict[str, str] = {}
-    _gather(name, steps)
-    definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
-
-
-def _gather(name: str, steps: dict[str, str]) -> None:
-    if name in steps:
-        return
     path = _FOLDER / f"{name}.sql"
     text = (path if path.is_file() else _FOLDER / "parts" / f"{name}.sql").read_text(encoding="utf-8")
-    if uses := re.match(r"-- uses: (.*)", text):
-        for used in uses[1].split(", "):
-            _gather(used, steps)
-    steps[name] = text
+    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{statement(used[1])})", text)
