@@ -1,4 +1,4 @@
-"""The four signals that say how alike two invoices are, each from 0 to 1, and their blend."""
+"""The amount and date signals, the blend of all four, and a cheap bound on the similarity of two texts."""
 
 from collections.abc import Sequence
 
@@ -6,34 +6,6 @@ from billsift.functions.numbers import double
 from billsift.schemas import SIGNALS
 
 
-def overlap_ratio(overlap: str, size_a: str, size_b: str) -> str:
-    """Twice the characters that two texts have in common over their combined length. 0 if both are empty."""
-    return f"2 * ({overlap}) / greatest({size_a} + {size_b}, 1)"
-
-
-def unshared_words(words: str, other: str) -> str:
-    """The words of one sorted, space-joined word set that the other lacks, in the same form."""
-    return f"IF({words} = {other}, '', array_join(array_except(split({words}, ' '), split({other}, ' ')), ' '))"
-
-
-def token_set_ratio(size_a: str, size_b: str, own_a: str, own_b: str, own_overlap: str) -> str:
-    """The best overlap ratio between any two of: the shared words, and each name as shared words then its own.
-
-    All three texts begin with the shared words, so lengths are enough: those of the two word sets, of each side's
-    unshared words, and of the longest common subsequence of the latter.
-    """
-    prefix = f"{size_a} - {own_a}"
-    shared = f"greatest({prefix} - 1, 0)"
-    return f"""CASE
-        WHEN {size_a} = 0 OR {size_b} = 0 THEN 0D
-        WHEN {own_a} = 0 OR {own_b} = 0 THEN 1D
-        ELSE greatest(
-            {overlap_ratio(shared, shared, f"least({size_a}, {size_b})")},
-            {overlap_ratio(f"{prefix} + {own_overlap}", size_a, size_b)}
-        )
-    END"""
-
-
 def amount_match(amount_a: str, amount_b: str) -> str:
     """1 for equal amounts, two missing ones included, else 0."""
     return f"double({amount_a} <=> {amount_b})"
@@ -59,7 +31,7 @@ def tally(text: str, alphabet: str) -> str:
     return " | ".join(fields)
 
 
-def ratio_ceiling(tally_a: str, size_a: str, tally_b: str, size_b: str) -> str:
-    """An upper bound on two texts' overlap ratio: the tallied characters they share, plus all that is not tallied."""
+def similarity_ceiling(tally_a: str, size_a: str, tally_b: str, size_b: str) -> str:
+    """An upper bound on two texts' similarity: the tallied characters they share, plus all that is not tallied."""
     untallied = f"least({size_a} - bit_count({tally_a}), {size_b} - bit_count({tally_b}))"
-    return overlap_ratio(f"bit_count({tally_a} & {tally_b}) + {untallied}", size_a, size_b)
+    return f"2 * (bit_count({tally_a} & {tally_b}) + {untallied}) / greatest({size_a} + {size_b}, 1)"

@@ -1,4 +1,4 @@
-"""Text literals and subsequences."""
+"""Literals, and two helpers for writing expressions."""
 
 from collections.abc import Iterable
 
@@ -14,6 +14,15 @@ def literals(texts: Iterable[str]) -> str:
     return f"array({', '.join(map(literal, texts))})"
 
 
+def computed_once(*named: str) -> str:
+    """Select the `named` expressions through a one-row generator.
+
+    Catalyst copies a column's expression into each filter on it, and repeats it for each row of a later `explode`.
+    It does neither across a generator.
+    """
+    return f"inline(array(struct({', '.join(named)})))"
+
+
 def subsequences(text: str, deletions: str) -> str:
     """Every distinct text that is left after deleting exactly `deletions` characters."""
     one_shorter = "transform(sequence(1, length(kept)), place -> overlay(kept, '', place, 1))"

@@ -2,22 +2,26 @@
 
 Adaptive execution judges skew by bytes read, so it overlooks a block of modest size that yields billions of pairs.
 Here the blocks are measured first. A crowded block is cut into slices by a hash of the row id, and every two slices
-meet under a join key of their own, a tile. No pair is lost or repeated, and no tile exceeds a fixed amount of work.
+meet under a key of their own, a tile. No pair is lost or repeated, and no tile exceeds a fixed amount of work.
 """
 
 import math
 from functools import cached_property
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsift.functions.numbers import total
+from billsift.functions.text import computed_once
 from billsift.operators import frames
 
 MIN_SLICE_ROWS = 256
 MAX_SLICE_ROWS = 4096
-TILES_PER_TASK = 16
+TILES_PER_TASK = 32
+
+# Only the largest blocks are sliced, which bounds the broadcast. Any other holds under 1/50,000 of the rows.
+MAX_SLICED_BLOCKS = 50_000
 
 MAX_ROWS_PER_TASK = 2_000_000
 MAX_PAIRS_PER_TASK = 200_000_000
@@ -34,7 +38,6 @@ class Workload(NamedTuple):
     rows: int
     pairs: float
     largest_block: int
-    crowded_blocks: int
 
     @property
     def cost(self) -> float:
@@ -52,97 +55,123 @@ class Blocks:
         self.right = left if right is None else right
         self.within = right is None
 
-    @cached_property
-    def sizes(self) -> DataFrame:
-        """Per `block_hash`, the rows on each side, `n_a` and `n_b`."""
-        if self.within:
-            return frames.summarize(self.left, ["xxhash64(block) AS block_hash"], "count(*) AS n_a", "count(*) AS n_b")
-        left = self.left.selectExpr("xxhash64(block) AS block_hash", "true AS is_left")
-        right = self.right.selectExpr("xxhash64(block) AS block_hash", "false AS is_left")
-        return frames.summarize(
-            left.union(right), ["block_hash"], "count_if(is_left) AS n_a", "count_if(NOT is_left) AS n_b"
-        )
-
     @cached_property
     def workload(self) -> Workload:
-        """Measured by one Spark job over the block keys."""
-        measured = self.sizes.selectExpr(
-            total("n_a + n_b"),
-            total("n_a / 2 * (n_a - 1)" if self.within else "double(n_a) * n_b"),
-            "coalesce(max(greatest(n_a, n_b)), 0)",
-            f"count_if(greatest(n_a, n_b) > {MIN_SLICE_ROWS})",
-        )
-        return Workload(*measured.collect()[0])
+        """Measured by one pass over the block keys."""
+        totals = self._census.slice(0, 1).select(Workload._fields).to_pylist()
+        return Workload(**totals[0]) if totals else Workload(0, 0, 0)
 
     @cached_property
     def tasks(self) -> int:
         """Enough tasks to bound the work of each, and to occupy every core if there is work for them all."""
         rows, pairs = self.workload.rows, self.workload.pairs
-        cores = self.left.sparkSession.sparkContext.defaultParallelism
         needed = max(rows / MAX_ROWS_PER_TASK, pairs / MAX_PAIRS_PER_TASK)
-        useful = min((rows + pairs) / MIN_WORK_PER_TASK, cores)
+        useful = min((rows + pairs) / MIN_WORK_PER_TASK, frames.cores(self.left))
         return min(math.ceil(max(needed, useful, 1)), MAX_TASKS)
 
-    def crowded(self, above: int) -> DataFrame:
-        """The `sizes` of the blocks with more than `above` rows on a side, ready to be joined to the rows."""
-        sizes = self.sizes.where(f"greatest(n_a, n_b) > {max(above, MIN_SLICE_ROWS)}")
-        if self.workload.crowded_blocks <= frames.BROADCAST_ROWS:
-            return F.broadcast(sizes)
-        return frames.lookup_table(sizes)
+    def pairs(self, condition: str = "true", *added: str) -> DataFrame:
+        """The pairs that meet `condition`. Each side's columns and `added` expressions are suffixed `_a` and `_b`.
+
+        Rows paired among themselves come once per pair, with `id_a < id_b`; `condition` must then be symmetric.
+        """
+        left, right = (rows.selectExpr("*", computed_once(*added)) if added else rows for rows in (self.left, self.right))
+        if not self.within:
+            left = self._shuffle(left, "slices_a", "slices_b", "slice * slices_b + met").drop("slice", "met")
+            right = self._shuffle(right, "slices_b", "slices_a", "met * slices_b + slice").drop("slice", "met")
+            return _join_tiles(left, right, condition)
+
+        # Both sides read one shuffle. Their filters stay above it because they are on generated columns.
+        tiled = self._shuffle_within(left)
+        if not self._needs_slicing:
+            whole = tiled.drop("slice", "met")
+            return _join_tiles(whole, whole, f"id_a < id_b AND ({condition})")
+        sided = tiled.selectExpr("* EXCEPT (slice, met)", computed_once("slice - met AS side"))
+        once = f"(side_a < side_b OR id_a < id_b) AND ({condition})"
+        paired = _join_tiles(sided.where("side <= 0"), sided.where("side >= 0"), once)
+        return order_sides(paired, "id", [column for column in left.columns if column != "block"])
+
+    def tiles(self, *fields: str) -> DataFrame:
+        """For rows paired among themselves, one row per tile, for work that is cheaper by the tile than by the pair.
+
+        `members` holds the `fields` of the rows of one or two slices, and `n_first` says how many are in the first.
+        The tile's pairs are those across its two slices or, if it has only one, those within that.
+        """
+        rows = self.left.selectExpr("id", "block", computed_once(f"struct({', '.join(fields)}) AS member"))
+        slices = frames.summarize(
+            self._shuffle_within(rows),
+            ["tile", "block"],
+            "collect_list(IF(slice <= met, member, NULL)) AS first",
+            "collect_list(IF(slice > met, member, NULL)) AS second",
+        )
+        return slices.selectExpr("concat(first, second) AS members", "size(first) AS n_first").where("size(members) > 1")
 
     def split(self, above: int, condition: str) -> tuple["Blocks", "Blocks"]:
         """The blocks that exceed `above` rows and meet `condition`, and all the others."""
-        crowded = self.crowded(above)
-        chosen = f"block_hash IS NOT NULL AND ({condition})"
+        chosen = f"(greatest(n_a, n_b) > {above} AND ({condition})) IS TRUE"
 
         def part(wanted: str) -> Blocks:
             sides = [self.left] if self.within else [self.left, self.right]
-            return Blocks(*(_with_sizes(rows, crowded).where(wanted).select(rows.columns) for rows in sides))
+            return Blocks(*(self._with_sizes(rows).where(wanted).select(rows.columns) for rows in sides))
 
         return part(chosen), part(f"NOT ({chosen})")
 
-    def pairs(self, condition: str = "true", *added: str) -> DataFrame:
-        """The pairs that meet `condition`. Each side's columns and `added` expressions are suffixed `_a` and `_b`.
+    @cached_property
+    def _census(self) -> pa.Table:
+        """A row of totals, then one per crowded block with its `block_hash` and its rows on each side."""
+        hashed = "xxhash64(block) AS own_hash"
+        if self.within:
+            sizes = frames.summarize(self.left, [hashed], "count(*) AS n_a", "count(*) AS n_b")
+        else:
+            both = self.left.selectExpr(hashed, "true AS is_left").union(self.right.selectExpr(hashed, "false"))
+            sizes = frames.summarize(both, ["own_hash"], "count_if(is_left) AS n_a", "count_if(NOT is_left) AS n_b")
+        counted_under = f"IF(greatest(n_a, n_b) > {MIN_SLICE_ROWS}, array(NULL, own_hash), array(NULL))"
+        census = frames.summarize(
+            sizes.selectExpr("*", f"explode({counted_under}) AS block_hash"),
+            ["block_hash"],
+            "sum(n_a) AS n_a",
+            "sum(n_b) AS n_b",
+            "sum(n_a + n_b) AS rows",
+            f"sum({'n_a / 2 * (n_a - 1)' if self.within else 'double(n_a) * n_b'}) AS pairs",
+            "max(greatest(n_a, n_b)) AS largest_block",
+        )
+        return census.orderBy(F.expr("-rows"), "block_hash").limit(MAX_SLICED_BLOCKS + 1).toArrow()
 
-        Rows paired among themselves come once per pair, with `id_a < id_b`; `condition` must then be symmetric.
-        """
-        left, right = (rows.selectExpr("*", *added) for rows in (self.left, self.right))
-        slice_rows = math.isqrt(int(self.workload.pairs) // (self.tasks * TILES_PER_TASK))
-        slice_rows = min(max(slice_rows, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-        if self.workload.largest_block <= slice_rows:
-            whole = (rows.selectExpr("*", "xxhash64(block) AS tile") for rows in (left, right))
-            return _join_tiles(*whole, self.tasks, f"id_a < id_b AND ({condition})" if self.within else condition)
-
-        tiled = self._tiled(left, right, slice_rows)
-        if not self.within:
-            return _join_tiles(*tiled, self.tasks, condition).drop("slice_a", "slice_b")
-        paired = _join_tiles(*tiled, self.tasks, f"(slice_a < slice_b OR id_a < id_b) AND ({condition})")
-        return order_sides(paired, "id", [column for column in left.columns if column != "block"])
+    @cached_property
+    def _slice_rows(self) -> int:
+        """Small enough to give each task many tiles, which evens out their loads, but no smaller: slices are copied."""
+        balanced = math.isqrt(int(self.workload.pairs) // (self.tasks * TILES_PER_TASK))
+        return min(max(balanced, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
 
-    def _tiled(self, left: DataFrame, right: DataFrame, slice_rows: int) -> tuple[DataFrame, DataFrame]:
-        """Both sides with one row for every tile that the row belongs to."""
-        crowded = self.crowded(slice_rows)
-
-        def spread(rows: DataFrame, own_slices: str, met_slices: str, tile_number: str) -> DataFrame:
-            sliced = _with_sizes(rows, crowded).selectExpr(
-                *rows.columns,
-                f"greatest(ceil(n_a / {slice_rows}), 1) AS slices_a",
-                f"greatest(ceil(n_b / {slice_rows}), 1) AS slices_b",
-            )
-            if self.workload.pairs / slice_rows > self.workload.rows:
-                # The copies outnumber the rows, so making them is shared out too.
-                sliced = sliced.repartition(self.tasks, "id")
-            return (
-                sliced.selectExpr("*", f"pmod(xxhash64(id), {own_slices}) AS slice")
-                .selectExpr("*", f"explode(sequence({met_slices})) AS met")
-                .selectExpr(*rows.columns, "slice", f"xxhash64(block) ^ ({tile_number}) AS tile")
-            )
-
-        first, last = ("slice", "slice") if self.within else ("0", "slices_a - 1")
-        return (
-            spread(left, "slices_a", f"{first}, slices_b - 1", "slice * slices_b + met"),
-            spread(right, "slices_b", f"0, {last}", "met * slices_b + slice"),
+    @property
+    def _needs_slicing(self) -> bool:
+        return self.workload.largest_block > self._slice_rows
+
+    def _with_sizes(self, rows: DataFrame) -> DataFrame:
+        """Add `n_a` and `n_b` to the rows of crowded blocks. Blocks whose hashes collide are merely sliced finer."""
+        crowded = rows.sparkSession.createDataFrame(self._census.slice(1).select(["block_hash", "n_a", "n_b"]))
+        return rows.join(F.broadcast(crowded), F.expr("xxhash64(block) = block_hash"), "left")
+
+    def _shuffle_within(self, rows: DataFrame) -> DataFrame:
+        return self._shuffle(rows, "slices_a", "slices_a", "least(slice, met) * slices_a + greatest(slice, met)")
+
+    def _shuffle(self, rows: DataFrame, own_slices: str, other_slices: str, tile_number: str) -> DataFrame:
+        """Send each row to every `tile` in which its `slice` has `met` one of the other side's."""
+        if not self._needs_slicing:
+            tiled = rows.selectExpr("*", "0 AS slice", "0 AS met", "xxhash64(block) AS tile")
+            return tiled.repartition(self.tasks, "tile", "block")
+        sliced = self._with_sizes(rows).selectExpr(
+            *rows.columns,
+            f"greatest(ceil(n_a / {self._slice_rows}), 1) AS slices_a",
+            f"greatest(ceil(n_b / {self._slice_rows}), 1) AS slices_b",
         )
+        if self.workload.pairs / self._slice_rows > self.workload.rows:
+            # The copies outnumber the rows, so making them is shared out too.
+            sliced = sliced.repartition(self.tasks, "id")
+        copies = sliced.selectExpr(
+            "*", f"pmod(xxhash64(id), {own_slices}) AS slice", f"explode(sequence(0, {other_slices} - 1)) AS met"
+        )
+        tiled = copies.selectExpr(*rows.columns, "slice", "met", f"xxhash64(block) ^ ({tile_number}) AS tile")
+        return tiled.repartition(self.tasks, "tile", "block")
 
 
 def with_suffix(rows: DataFrame, suffix: str) -> DataFrame:
@@ -159,13 +188,7 @@ def order_sides(pairs: DataFrame, by: str, columns: list[str], *others: str) ->
     )
 
 
-def _with_sizes(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    return rows.join(sizes, F.expr("xxhash64(block) = block_hash"), "left")
-
-
-def _join_tiles(left: DataFrame, right: DataFrame, tasks: int, condition: str) -> DataFrame:
-    # The hint and the fixed task count keep Spark from sizing this join by its input, which says little about its work.
-    left = with_suffix(left.repartition(tasks, "tile", "block"), "_a")
-    right = with_suffix(right.repartition(tasks, "tile", "block"), "_b")
+def _join_tiles(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
     on = F.expr(f"tile_a = tile_b AND block_a = block_b AND ({condition})")
-    return left.join(right.hint("merge"), on).drop("tile_a", "tile_b", "block_a", "block_b")
+    joined = with_suffix(left, "_a").join(with_suffix(right, "_b").hint("merge"), on)
+    return joined.drop("tile_a", "tile_b", "block_a", "block_b")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsift.functions.numbers import double, pairs_among
+from billsift.operators.blocks import Blocks
 from billsift.operators.frames import lookup_table, summarize, with_group_measures
 from billsift.operators.graphs import connected_components
-from billsift.operators.scoring import match_fields, with_scores, with_words
+from billsift.operators.scoring import match_fields, score_blocks, with_scores, with_words
 from billsift.operators.search import Search
 from billsift.schemas import SCORES
 from billsift.session import materialize
@@ -29,20 +30,18 @@ class DuplicateGraph:
 
     def __init__(self, invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH):
         self._fields = match_fields(invoices, settings.block_on)
-        self._compared = [column for column in self._fields.columns if column != "id"]
         self._folded = None
 
         search = Search(settings, self._fields.selectExpr("*", "1L AS copies"))
         if search.cells.workload.largest_block > FOLD_ABOVE_ROWS:
-            groups = materialize(summarize(self._fields, self._compared, "min(id) AS id", "count(*) AS copies"))
+            groups = _fold(self._fields)
             self._folded = groups.where("copies > 1")
             search = Search(settings, groups)
 
-        self.links = search.matches("id_a", "id_b", "copies_a", "copies_b").selectExpr(
-            "id_a", "id_b", "copies_a * copies_b AS n_pairs", *SCORES
-        )
+        self.links = _as_links(search.matches("id_a", "id_b", "copies_a", "copies_b"))
         if self._folded is not None:
-            self.links = self.links.unionByName(_inner_links(self._folded, settings))
+            inner = _inner_links(self._folded, settings).where(f"confidence >= {double(settings.threshold)}")
+            self.links = self.links.unionByName(inner)
 
     def standing(self) -> DataFrame:
         """Per invoice in a flagged pair: its highest `confidence`, and whether it `is_resubmission` of an earlier one."""
@@ -68,18 +67,37 @@ class DuplicateGraph:
         """Repeat each group's row for every `record_id` in the group."""
         if self._folded is None:
             return groups.selectExpr("id AS record_id", "*")
-        bill = f"struct({', '.join(self._compared)}) AS bill"
+        bill = f"struct({', '.join(self._fields.drop('id').columns)}) AS bill"
         members = self._fields.selectExpr("id AS record_id", bill).join(self._folded.selectExpr("id", bill), "bill")
         groups = lookup_table(groups)
         copies = members.where("record_id <> id").drop("bill").join(groups, "id")
         return groups.withColumn("record_id", F.col("id")).unionByName(copies)
 
 
+def all_links(invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
+    """Like the `links` of a `DuplicateGraph`, but for every candidate pair, however low it scores."""
+    fields = match_fields(invoices, settings.block_on)
+    blocks = Blocks(fields.selectExpr("*", "1L AS copies"))
+    if blocks.workload.largest_block <= FOLD_ABOVE_ROWS:
+        return _as_links(score_blocks(blocks, settings, "copies"))
+    groups = _fold(fields)
+    between = _as_links(score_blocks(Blocks(groups), settings, "copies"))
+    return between.unionByName(_inner_links(groups.where("copies > 1"), settings))
+
+
+def _fold(fields: DataFrame) -> DataFrame:
+    """One row, with the lowest `id`, for all the `copies` that are equal in every other field."""
+    return materialize(summarize(fields, fields.drop("id").columns, "min(id) AS id", "count(*) AS copies"))
+
+
+def _as_links(scored: DataFrame) -> DataFrame:
+    return scored.selectExpr("id_a", "id_b", "copies_a * copies_b AS n_pairs", *SCORES)
+
+
 def _inner_links(groups: DataFrame, settings: MatchSettings) -> DataFrame:
     """Each group's link with itself. Copies can fall short too: a missing number, name or date scores 0."""
     mirrored = groups.selectExpr(
         *(f"{column} AS {column}{side}" for column in groups.columns for side in ("_a", "_b")),
         f"{pairs_among('copies')} AS n_pairs",
     )
-    scored = with_scores(with_words(mirrored), settings, "id_a", "id_b", "n_pairs")
-    return scored.where(f"confidence >= {double(settings.threshold)}")
+    return with_scores(with_words(mirrored), settings, "id_a", "id_b", "n_pairs")

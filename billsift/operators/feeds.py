@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from billsift.functions.csv_cells import named_cell, split_record, typed_cell
+from billsift.functions.text import computed_once
 from billsift.operators.frames import latest_per
 from billsift.schemas import MONEY, Table
 
@@ -30,11 +31,8 @@ def parse_feed(feed: DataFrame, table: Table) -> DataFrame:
     typed = texts.selectExpr(
         "*", *(f"{typed_cell(f'{column}_text', kind)} AS {column}" for column, kind in table.types.items())
     )
-    # Filters do not pass a generator, so a later one cannot make Catalyst repeat the parse for each cell it tests.
     return typed.selectExpr("*", f"{_rejection(table)} AS reason").selectExpr(
-        f"""inline(array(struct(
-            feed_id, file_name, reason, IF(reason IS NULL, NULL, csv_record) AS csv_record, {", ".join(table.columns)}
-        )))"""
+        "feed_id", "file_name", computed_once("reason", "nvl2(reason, csv_record, NULL) AS csv_record", *table.columns)
     )
 
 

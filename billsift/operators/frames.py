@@ -13,6 +13,11 @@ from billsift.session import materialize
 BROADCAST_ROWS = 1_000_000
 
 
+def cores(rows: DataFrame) -> int:
+    """How many tasks the session of `rows` can run at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, in the layout of `table`."""
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items())
@@ -54,7 +59,7 @@ def latest_per(rows: DataFrame, keys: Sequence[str], *recency: str) -> DataFrame
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Prepare fixed-width `rows` for a join with a table that has hot keys.
+    """Prepare narrow `rows`, such as ids and counts, for a join with a table that has hot keys.
 
     They are broadcast if a count shows them to be few. Otherwise, being materialized, they get a shuffle of their
     own, which adaptive execution needs in order to split the other side's skewed partitions.

@@ -2,27 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsift.functions import signals
-from billsift.functions.lcs import lcs_length
 from billsift.functions.names import sorted_words
 from billsift.functions.numbers import round_exact
-from billsift.operators.blocks import Blocks, with_suffix
+from billsift.functions.similarity import Texts, WordSets, compare_tiles, similarity
+from billsift.functions.text import computed_once
+from billsift.operators.blocks import Blocks, order_sides, with_suffix
 from billsift.schemas import PAIR_IDS, SCORES
 from billsift.settings import DEFAULT_MATCH, MatchSettings
 
 RECORD_IDS = {"id_a": "record_id_a", "id_b": "record_id_b"}
 WORDS = f"{sorted_words('name')} AS words"
 
-_OWN_WORDS = (
-    f"{signals.unshared_words('words_a', 'words_b')} AS own_a",
-    f"{signals.unshared_words('words_b', 'words_a')} AS own_b",
-)
-_NAME_SIM = signals.token_set_ratio(
-    "octet_length(words_a)", "octet_length(words_b)", "octet_length(own_a)", "octet_length(own_b)", "own_overlap"
-)
+_ROUNDED_SCORES = [score if score == "amount_sim" else f"{round_exact(score)} AS {score}" for score in SCORES]
 
 
 def block_key(expressions: Sequence[str]) -> str:
@@ -31,7 +26,9 @@ def block_key(expressions: Sequence[str]) -> str:
     return f"struct({fields})"
 
 
-def match_fields(invoices: DataFrame, block_on: Sequence[str], *carried: str, id_column: str = "record_id") -> DataFrame:
+def match_fields(
+    invoices: DataFrame, block_on: Sequence[str], *carried: str, id_column: str = "record_id"
+) -> DataFrame:
     """What the matcher compares of each invoice, plus the `carried` expressions."""
     return invoices.selectExpr(
         f"{id_column} AS id",
@@ -47,52 +44,51 @@ def match_fields(invoices: DataFrame, block_on: Sequence[str], *carried: str, id
 
 def with_words(pairs: DataFrame) -> DataFrame:
     """Add both sides' word sets to pairs whose rows did not get `WORDS` before they were joined."""
-    return pairs.selectExpr("*", f"{sorted_words('name_a')} AS words_a", f"{sorted_words('name_b')} AS words_b")
+    return pairs.selectExpr(
+        "*",
+        f"{sorted_words('name_a')} AS words_a",
+        f"IF(name_a = name_b, words_a, {sorted_words('name_b')}) AS words_b",
+    )
 
 
 def with_name_similarity(pairs: DataFrame) -> DataFrame:
     """Add the rounded `name_sim` of the word sets `words_a` and `words_b`."""
-    return (
-        pairs.selectExpr("*", *_OWN_WORDS)
-        .withColumn("own_overlap", lcs_length("own_a", "own_b"))
-        .selectExpr("*", f"{_NAME_SIM} AS name_sim")
-        .selectExpr(*pairs.columns, f"{round_exact('name_sim')} AS name_sim")
-    )
+    unrounded = pairs.withColumn("name_sim", _name_similarity())
+    return unrounded.selectExpr(*pairs.columns, f"{round_exact('name_sim')} AS name_sim")
 
 
 def with_scores(pairs: DataFrame, settings: MatchSettings, *kept: str) -> DataFrame:
-    """The `kept` columns, four signals and confidence of pairs that hold both sides' match fields and words.
+    """The `kept` columns, four signals and confidence of pairs that hold both sides' match fields and words."""
+    compared = pairs.withColumns({"id_sim": similarity(Texts, "number_a", "number_b"), "name_sim": _name_similarity()})
+    return _with_confidence(compared, settings).selectExpr(*kept, computed_once(*_ROUNDED_SCORES))
+
+
+def score_blocks(blocks: Blocks, settings: MatchSettings, *carried: str) -> DataFrame:
+    """The scores of every two rows of one block, after both sides' `id` and `carried` columns, with `id_a < id_b`.
 
-    The confidence blends the unrounded signals; everything is rounded to four decimals afterwards.
+    Texts cross into Python once per tile here, not once per pair, which makes this several times cheaper per pair
+    than `with_scores`.
     """
-    overlaps = {"number_overlap": lcs_length("number_a", "number_b"), "own_overlap": lcs_length("own_a", "own_b")}
-    return (
-        pairs.selectExpr("*", *_OWN_WORDS)
-        .withColumns(overlaps)
-        .selectExpr(
-            *kept,
-            f"{signals.overlap_ratio('number_overlap', 'size_a', 'size_b')} AS id_sim",
-            f"{_NAME_SIM} AS name_sim",
-            f"{signals.amount_match('cents_a', 'cents_b')} AS amount_sim",
-            f"{signals.date_proximity('day_a', 'day_b', settings.decay_days)} AS date_sim",
-        )
-        .selectExpr("*", f"{signals.blend(settings.weights)} AS confidence")
-        .selectExpr(*kept, *(f"{round_exact(score)} AS {score}" for score in SCORES))
-    )
+    plain = blocks.left.select("id", "cents", "day", *carried).dtypes
+    sides = ", ".join(f"{column}{side} {kind}" for side in ("_a", "_b") for column, kind in plain)
+    tiles = blocks.tiles("number", WORDS, *dict(plain))
+    compared = tiles.mapInArrow(compare_tiles, f"id_sim double NOT NULL, name_sim double NOT NULL, {sides}")
+    return order_sides(_with_confidence(compared, settings), "id", ["id", *carried], *_ROUNDED_SCORES)
 
 
 def candidate_pairs(invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
-    """Every two invoices of one block, `record_id_a < record_id_b`, ready for `with_scores`.
+    """The ids of every two invoices of one block, with `record_id_a < record_id_b`."""
+    rows = invoices.selectExpr("record_id AS id", f"{block_key(settings.block_on)} AS block")
+    return Blocks(rows).pairs().toDF(*PAIR_IDS)
+
+
+def score_candidates(invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
+    """The signals and confidence of every candidate pair.
 
     The result grows with the square of a block's size. Where a threshold applies, `linkage` finds the same pairs
     without listing the others.
     """
-    return Blocks(match_fields(invoices, settings.block_on)).pairs("true", WORDS).withColumnsRenamed(RECORD_IDS)
-
-
-def score_candidates(invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
-    """The signals and confidence of every candidate pair."""
-    return with_scores(candidate_pairs(invoices, settings), settings, *PAIR_IDS)
+    return score_blocks(Blocks(match_fields(invoices, settings.block_on)), settings).withColumnsRenamed(RECORD_IDS)
 
 
 def attach_sides(pairs: DataFrame, fields: DataFrame, how: str = "inner") -> DataFrame:
@@ -106,3 +102,19 @@ def score_listed_pairs(pairs: DataFrame, invoices: DataFrame, settings: MatchSet
     """Add the scores to a list of pairs, whatever their blocks. Pairs that name an unknown invoice are dropped."""
     compared = with_words(attach_sides(pairs, match_fields(invoices, ())))
     return with_scores(compared, settings, *pairs.columns)
+
+
+def _name_similarity() -> Column:
+    # Most pairs have equal names. Those are settled here and reach Python as nulls, which cost nothing to send.
+    unequal = similarity(WordSets, F.expr("nullif(words_a, words_b)"), F.expr("nullif(words_b, words_a)"))
+    return F.greatest(unequal, F.expr("double(words_a = words_b AND words_a <> '')"))
+
+
+def _with_confidence(compared: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Add the other two signals and the blend of all four. Rounding comes only afterwards."""
+    return compared.selectExpr(
+        "*",
+        f"{signals.amount_match('cents_a', 'cents_b')} AS amount_sim",
+        f"{signals.date_proximity('day_a', 'day_b', settings.decay_days)} AS date_sim",
+        f"{signals.blend(settings.weights)} AS confidence",
+    )

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from billsift.functions import signals
 from billsift.functions.numbers import ROUNDING_SLACK, double
 from billsift.functions.text import subsequences
-from billsift.operators.blocks import SHUFFLE_COST, Blocks
+from billsift.operators import blocks
+from billsift.operators.blocks import Blocks
 from billsift.operators.frames import lookup_table, narrow_to, summarize
 from billsift.operators.scoring import WORDS, with_scores, with_words
 from billsift.settings import MatchSettings
@@ -102,7 +103,7 @@ class Search:
         return (
             rows.selectExpr("*", f"inline(array({', '.join(entries)}))")
             .where("region IS NOT NULL")
-            .selectExpr("* EXCEPT (block, amount, band)", "struct(block, region, amount, band) AS block")
+            .selectExpr("* EXCEPT (block, region, amount, band)", "struct(block, region, amount, band) AS block")
         )
 
     def _in_own_cell(self) -> str:
@@ -114,12 +115,12 @@ class Search:
         for place, region in enumerate(self.regions):
             near = "true" if region.max_gap is None else f"abs(day_a - day_b) <= {region.max_gap}"
             fits.append(f"WHEN (cents_a <=> cents_b) = {region.same_amount} AND {near} THEN {place}")
-        return f"{hosted} AND region_a = CASE {' '.join(fits)} END"
+        return f"{hosted} AND block_a.region = CASE {' '.join(fits)} END"
 
     def _within_reach(self) -> str:
         """False for pairs whose digits, amounts and dates already rule the threshold out."""
         best_signals = (
-            signals.ratio_ceiling("tally_a", "size_a", "tally_b", "size_b"),
+            signals.similarity_ceiling("tally_a", "size_a", "tally_b", "size_b"),
             "1",
             signals.amount_match("cents_a", "cents_b"),
             signals.date_proximity("day_a", "day_b", self.settings.decay_days),
@@ -136,7 +137,7 @@ class Search:
 
     def _pairs_by_number(self, condition: str) -> DataFrame:
         """`_pairs`, with the huge cells split by invoice number if that measures cheaper."""
-        min_id_sim = f"array({', '.join(double(region.min_id_sim) for region in self.regions)})[region]"
+        min_id_sim = f"array({', '.join(double(region.min_id_sim) for region in self.regions)})[block.region]"
         huge, ordinary = self.cells.split(HUGE_CELL_ROWS, f"{min_id_sim} >= {double(SELECTIVE_ID_SIM)}")
         by_number = split_by_subsequence(huge, min_id_sim)
         if by_number.workload.cost >= huge.workload.cost:
@@ -152,15 +153,15 @@ def split_by_subsequence(cells: Blocks, min_id_sim: str) -> Blocks:
     all its subsequences of that length. For two sizes with too few rows to repay this, the length used is 0, which
     leaves all their rows in one block.
     """
-    counts = (summarize(rows, ["block", "region", "size"], "count(*) AS n") for rows in (cells.left, cells.right))
+    counts = (summarize(rows, ["block", "size"], "count(*) AS n") for rows in (cells.left, cells.right))
     left_counts, right_counts = (
         counted.withColumnsRenamed({"size": f"size{side}", "n": f"n{side}"})
         for counted, side in zip(counts, ("_a", "_b"), strict=True)
     )
     worthwhile = f"""greatest(variants_a, variants_b) <= {MAX_SUBSEQUENCES}
-        AND {SHUFFLE_COST} * (n_a * variants_a + n_b * variants_b) < double(n_a) * n_b"""
+        AND {blocks.SHUFFLE_COST} * (n_a * variants_a + n_b * variants_b) < double(n_a) * n_b"""
     lengths = lookup_table(
-        left_counts.join(right_counts, ["block", "region"])
+        left_counts.join(right_counts, "block")
         .selectExpr("*", f"int(ceil({min_id_sim} * (size_a + size_b) / 2)) AS common")
         .where("common <= least(size_a, size_b)")
         .selectExpr("*", *(f"{_variants(f'size{side}', 'common')} AS variants{side}" for side in ("_a", "_b")))
@@ -173,7 +174,7 @@ def split_by_subsequence(cells: Blocks, min_id_sim: str) -> Blocks:
             rows.repartition(cells.tasks, "id")
             .join(lengths, F.expr(f"xxhash64(block) = cell AND size = size{side}"))
             .selectExpr("*", f"explode({variants}) AS variant")
-            .withColumn("block", F.struct("block", "size_a", "size_b", "variant"))
+            .withColumn("block", F.struct("block", "block.region", "size_a", "size_b", "variant"))
             .select(rows.columns)
         )
 

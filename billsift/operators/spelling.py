@@ -12,7 +12,7 @@ from billsift.functions import signals
 from billsift.functions.numbers import ROUNDING_SLACK, double
 from billsift.functions.text import subsequences
 from billsift.operators.blocks import Blocks, order_sides
-from billsift.operators.frames import with_group_measures
+from billsift.operators.frames import cores, with_group_measures
 from billsift.operators.parties import profiles, word_postings
 from billsift.operators.scoring import with_name_similarity
 from billsift.session import materialize, run_together
@@ -63,7 +63,7 @@ def _nearly_equal_letters(names: DataFrame, floor: float) -> DataFrame:
         return f"int({double(2 * (1 - floor))} * {longer_size}) DIV 3 + 1"
 
     dealt = (
-        names.repartition(names.sparkSession.sparkContext.defaultParallelism, "id")
+        names.repartition(cores(names), "id")
         .selectExpr(
             "*",
             "length(words) AS size",
@@ -85,5 +85,5 @@ def _nearly_equal_letters(names: DataFrame, floor: float) -> DataFrame:
 
     side_a = variants.selectExpr("*", "explode(IF(dropped = 1, array(0, 1), array(0))) AS dropped_from_b")
     lookups = Blocks(keyed(side_a, "dropped_from_b"), keyed(variants.where("dropped < 2"), "dropped"))
-    ceiling = signals.ratio_ceiling("tally_a", "size_a", "tally_b", "size_b")
+    ceiling = signals.similarity_ceiling("tally_a", "size_a", "tally_b", "size_b")
     return lookups.pairs(f"{ceiling} >= {double(floor)} AND id_a <> id_b")

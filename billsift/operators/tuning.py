@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from billsift.functions.numbers import share, total
 from billsift.operators.copies import DuplicateGraph
-from billsift.operators.frames import stack, summarize
+from billsift.operators.frames import cores, stack, summarize
 from billsift.operators.grading import examine_pairs
 from billsift.schemas import SIGNALS
 from billsift.settings import DEFAULT_MATCH, MatchSettings, Weights
@@ -47,7 +47,7 @@ def grade_weight_grid(
     )
     weighted = " + ".join(f"{weight} * {signal}" for weight, signal in zip(WEIGHT_COLUMNS, SIGNALS, strict=True))
     grid = (
-        counts.repartition(invoices.sparkSession.sparkContext.defaultParallelism)
+        counts.repartition(cores(invoices))
         .selectExpr("*", f"explode(sequence({step}L, {100 - 3 * step}L, {step}L)) AS w_id")
         .selectExpr("*", f"explode(sequence({step}L, {100 - 2 * step} - w_id, {step}L)) AS w_name")
         .selectExpr("*", f"explode(sequence({step}L, {100 - step} - w_id - w_name, {step}L)) AS w_amount")

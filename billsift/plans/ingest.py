@@ -6,12 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from billsift import schemas
+from billsift.operators import cleaning
 from billsift.operators.checks import line_sums, with_line_sums
-from billsift.operators.cleaning import clean_invoices, constraint_violations, key_violations, with_line_ids
-from billsift.operators.cleaning import with_name_key
 from billsift.operators.frames import empty_table, stack
 from billsift.operators.profiling import dataset_profile
-from billsift.plans.result import JobResult
+from billsift.plans.result import JobResult, Reports
 from billsift.schemas import GROUND_TRUTH, INVOICES, LEDGER_TABLES, LINE_ITEMS, PARTIES, Table
 from billsift.session import run_together
 from billsift.sources.csv_files import read_csv
@@ -100,21 +99,21 @@ def store_ledger(store: Store, ledger: Mapping[str, DataFrame], recipe: str | No
 
     run_together(
         spark,
-        lambda: store.replace(schemas.STORED_PARTIES, with_name_key(rows(PARTIES))),
-        lambda: store.replace(schemas.STORED_INVOICES, clean_invoices(rows(INVOICES)), recipe),
-        lambda: store.replace(schemas.STORED_LINES, with_line_ids(rows(LINE_ITEMS).select(LINE_ITEMS.columns))),
+        lambda: store.replace(schemas.STORED_PARTIES, cleaning.with_name_key(rows(PARTIES))),
+        lambda: store.replace(schemas.STORED_INVOICES, cleaning.clean_invoices(rows(INVOICES)), recipe),
+        lambda: store.replace(schemas.STORED_LINES, cleaning.with_line_ids(rows(LINE_ITEMS))),
         lambda: store.replace(GROUND_TRUTH, rows(GROUND_TRUTH)),
     )
     store.drop(*DERIVED_TABLES)
-    checked = stack(key_violations(table.name, store.read(table), *table.key) for table in (PARTIES, INVOICES))
+    checked = stack(cleaning.key_violations(table.name, store.read(table), *table.key) for table in (PARTIES, INVOICES))
     if broken := checked.where("violations > 0").collect():
         raise BrokenKeyError(
             "; ".join(f"{row.table_name}.{row.column_name} breaks {row.rule} {row.violations} times" for row in broken)
         )
 
 
-def _ledger_reports(store: Store) -> dict:
+def _ledger_reports(store: Store) -> Reports:
     return {
         "Rows per table": lambda: dataset_profile(*map(store.read, LEDGER_TABLES)),
-        "Constraints": lambda: constraint_violations(*map(store.read, (PARTIES, INVOICES, LINE_ITEMS))),
+        "Constraints": lambda: cleaning.constraint_violations(*map(store.read, (PARTIES, INVOICES, LINE_ITEMS))),
     }

@@ -27,10 +27,8 @@ def report(
         ),
         "Top cases": lambda: top_cases(stored_reasons(store), store.read(INVOICES), top),
     }
-    if list_all:
-        reports["Worklist"] = lambda: stored_worklist(store)
     files = export_worklist(stored_worklist(store), csv_folder).files if csv_folder else {}
-    return JobResult(figures, reports, files)
+    return JobResult(figures, reports, files, {"Worklist": lambda: stored_worklist(store)} if list_all else {})
 
 
 def export_worklist(worklist: DataFrame, csv_folder: str) -> JobResult:

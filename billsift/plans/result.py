@@ -5,22 +5,32 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+Reports = Mapping[str, Callable[[], DataFrame]]
+
+MAX_TABLE_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's main `rows`, its `reports` for people by title, and the `files` it wrote for them.
+    """A job's main `rows`, and for people: short `reports` and long `listings` by title, and the `files` it wrote.
 
-    A report is a function that returns it, so one that nobody asks for costs nothing.
+    Reports and listings are functions that return them, so one that nobody asks for costs nothing.
     """
 
     rows: DataFrame
-    reports: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
+    reports: Reports = field(default_factory=dict)
     files: Mapping[str, str] = field(default_factory=dict)
+    listings: Reports = field(default_factory=dict)
 
-    def show(self, max_rows: int = 100) -> None:
-        """Print the reports and say where the files are."""
+    def show(self) -> None:
+        """Print everything that is meant for people. Listings are fetched one partition at a time."""
         for title, report in self.reports.items():
             print(title)
-            report().show(max_rows, truncate=False)
+            report().show(MAX_TABLE_ROWS, truncate=False)
+        for title, listing in self.listings.items():
+            rows = listing()
+            print(title, "\t".join(rows.columns), sep="\n")
+            for row in rows.toLocalIterator():
+                print(*row, sep="\t")
         for name, path in self.files.items():
             print(f"{name}: {path}")

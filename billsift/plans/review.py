@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billsift.operators.linkage import flag_duplicates
 from billsift.operators.queue import all_reasons, build_queue, priority_bands, queue_summary, worst
-from billsift.plans.result import JobResult
+from billsift.plans.result import JobResult, Reports
 from billsift.schemas import BRIEFING, DUPLICATE_FINDINGS, INVOICES, REVIEW_QUEUE, VALIDATION_FINDINGS, WORKLIST
 from billsift.settings import DEFAULT_MATCH, MatchSettings, Weights
 from billsift.sources.store import Store
@@ -25,7 +25,7 @@ def review(spark: SparkSession, store_folder: str, settings: MatchSettings = DEF
     return JobResult(queue, queue_reports(queue, invoices))
 
 
-def queue_reports(queue: DataFrame, invoices: DataFrame) -> dict:
+def queue_reports(queue: DataFrame, invoices: DataFrame) -> Reports:
     """The queue's size, its bands and its first rows."""
     return {
         "Invoices": lambda: queue_summary(queue, invoices),

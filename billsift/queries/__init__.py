@@ -3,3 +3,32 @@
 Each is a function of a session and a folder of Parquet tables (see `sources.parquet`) that returns a DataFrame. Those
 that store something do so in a new folder under `spark.checkpoint.dir`; the input is only read.
 """
+
+import importlib
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "loading",
+    "validation",
+    "duplicates",
+    "party_master",
+    "evaluation",
+    "worklist",
+    "classifier",
+    "planting",
+    "updates",
+    "streams",
+)
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the topic modules."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if getattr(query, "__module__", None) == module.__name__ and not name.startswith("_")
+    }

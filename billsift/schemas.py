@@ -178,3 +178,21 @@ LINE_BALANCES = Table(
     {"record_id": "bigint", "n_lines": "bigint", "line_sum": MONEY_SUM, "balance": "string"},
     key=("record_id",),
 )
+
+STORED_TABLES = (
+    STORED_PARTIES,
+    STORED_INVOICES,
+    STORED_LINES,
+    GROUND_TRUTH,
+    VALIDATION_FINDINGS,
+    DUPLICATE_FINDINGS,
+    REVIEW_QUEUE,
+    QUARANTINE,
+    APPLIED_CHANGES,
+    INVOICE_VERSIONS,
+    VERSION_FINDINGS,
+    VERSION_PAIRS,
+    DUPLICATE_ALERTS,
+    DAILY_FINDINGS,
+    LINE_BALANCES,
+)

@@ -93,8 +93,9 @@ class Store:
         upserts.append(self._write(table, rows, f"{deleted} AS deleted", f"{len(upserts)} AS layer"))
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that has gathered many appends or upserts as one folder, to make it cheaper to read."""
-        self.replace(table, self.read(table), self.recipe(table))
+        """Rewrite a table that has gathered appends or upserts as one folder, to make it cheaper to read."""
+        if len(_folders(self._tables.get(table.name, {}))) > 1:
+            self.replace(table, self.read(table), self.recipe(table))
 
     def drop(self, *tables: Table) -> None:
         for table in tables:
@@ -108,7 +109,7 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """The table folders that this version does not read: superseded ones, and those of unfinished jobs."""
-        used = {part for entry in self._tables.values() for part in [*entry.get("parts", []), *entry.get("upserts", [])]}
+        used = {part for entry in self._tables.values() for part in _folders(entry)}
         tables = [name for name in self.folder.names_in(".") if not name.startswith("_")]
         parts = (f"{name}/{part}" for name in tables for part in self.folder.names_in(name) if part.startswith("version-"))
         return sorted(self.folder.path(part) for part in parts if part not in used)
@@ -131,3 +132,7 @@ class Store:
         parts = self._tables[table.name]["upserts"]
         upserts = self._scan(f"{table.ddl}, deleted boolean, layer int", parts)
         return upserts if len(parts) == 1 else latest_per(upserts, table.key, "layer")
+
+
+def _folders(entry: dict[str, Any]) -> list[str]:
+    return [*entry.get("parts", []), *entry.get("upserts", [])]

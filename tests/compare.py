@@ -1,6 +1,8 @@
 """Comparing DataFrames with each other and with DuckDB."""
 
+import csv
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
@@ -21,6 +23,15 @@ def stated(folder, name):
     return run_sql(folder, statement(name))
 
 
+def csv_rows(folder):
+    """The records of a CSV folder as dicts, in the order of its files, read without Spark."""
+    rows = []
+    for part in sorted(Path(folder.removeprefix("file:")).glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file, strict=True)
+    return rows
+
+
 def row_counts(rows):
     """How often each row occurs in a DataFrame or Arrow table."""
     table = rows.toArrow() if hasattr(rows, "toArrow") else rows
