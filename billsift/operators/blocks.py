@@ -29,7 +29,7 @@ MIN_WORK_PER_TASK = 25_000
 MAX_TASKS = 200_000
 
 # Shuffling one row costs about as much as ruling out this many pairs inside a join.
-SHUFFLE_COST = 100
+SHUFFLE_COST = 250
 
 
 class Workload(NamedTuple):

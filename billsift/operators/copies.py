@@ -1,14 +1,16 @@
-"""What the flagged pairs add up to, without listing every pair within a large group of identical copies.
+"""The flagged pairs in a form that stays small when one bill has a great many identical copies.
 
-A bill entered n times makes n(n-1)/2 flagged pairs. Counts, clusters and per-invoice verdicts need none of them:
-copies score alike against everything, so one of them can stand for all.
+A bill entered n times makes n(n-1)/2 flagged pairs. Copies score alike against everything, so one of them can stand
+for all while searching. Counts, clusters and per-invoice verdicts then never list those pairs at all, and a result
+that is a list of pairs unfolds only the ones that it keeps.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from billsift.functions.numbers import double, pairs_among
-from billsift.operators.blocks import Blocks
+from billsift.operators.blocks import Blocks, order_sides
 from billsift.operators.frames import lookup_table, summarize, with_group_measures
 from billsift.operators.graphs import connected_components
 from billsift.operators.scoring import match_fields, score_blocks, with_scores, with_words
@@ -17,31 +19,86 @@ from billsift.schemas import SCORES
 from billsift.session import materialize
 from billsift.settings import DEFAULT_MATCH, MatchSettings
 
-# Copies always share a search cell. While no cell is larger than this, folding them saves less than it costs.
+# While no bill has more copies than this, folding them saves less than it costs.
 FOLD_ABOVE_ROWS = 2_000
 
+_INNER_PAIRS = f"{pairs_among('copies_a')} AS n_pairs"
 
-class DuplicateGraph:
-    """The pairs that reach the threshold, as links between groups of copies.
 
-    A group goes by its lowest record id. `links` has `id_a <= id_b`, the scores, and in `n_pairs` the number of
-    invoice pairs that the link stands for; the pairs inside a group are its link with itself.
-    """
+class Copies:
+    """Match fields folded into `groups` of rows that differ only in `id`. A group goes by its lowest id."""
+
+    def __init__(self, fields: DataFrame):
+        self._fields = fields
+        self._compared = [column for column in fields.columns if column != "id"]
+
+    @classmethod
+    def if_many(cls, fields: DataFrame, blocks: Blocks) -> "Copies | None":
+        """The folded fields, if some group is large. Copies always share a block, so small blocks settle that."""
+        if blocks.workload.largest_block <= FOLD_ABOVE_ROWS:
+            return None
+        sizes = summarize(fields, [f"xxhash64({', '.join(fields.drop('id').columns)})"], "count(*) AS n")
+        return None if sizes.where(f"n > {FOLD_ABOVE_ROWS}").isEmpty() else cls(fields)
+
+    @cached_property
+    def groups(self) -> DataFrame:
+        return materialize(summarize(self._fields, self._compared, "min(id) AS id", "count(*) AS copies"))
 
-    def __init__(self, invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH):
-        self._fields = match_fields(invoices, settings.block_on)
-        self._folded = None
+    @cached_property
+    def members(self) -> DataFrame:
+        """Each row's own id as `member`, and its group's `id`."""
+        rows = self._fields.withColumnRenamed("id", "member")
+        return materialize(with_group_measures(rows, self._compared, "min(member) AS id").select("member", "id"))
 
-        search = Search(settings, self._fields.selectExpr("*", "1L AS copies"))
-        if search.cells.workload.largest_block > FOLD_ABOVE_ROWS:
-            groups = _fold(self._fields)
-            self._folded = groups.where("copies > 1")
-            search = Search(settings, groups)
+    def mirrored(self) -> DataFrame:
+        """Each group of two or more paired with itself, ready for `with_scores`."""
+        sides = (f"{column} AS {column}{side}" for column in self.groups.columns for side in ("_a", "_b"))
+        return with_words(self.groups.where("copies > 1").selectExpr(*sides))
 
-        self.links = _as_links(search.matches("id_a", "id_b", "copies_a", "copies_b"))
-        if self._folded is not None:
-            inner = _inner_links(self._folded, settings).where(f"confidence >= {double(settings.threshold)}")
-            self.links = self.links.unionByName(inner)
+    def unfold(self, links: DataFrame, column: str) -> DataFrame:
+        """Each link once for every member of the group in `column`, which the member's id then replaces."""
+        keyed = links.selectExpr("xxhash64(id_a, id_b) AS id", f"struct({column} AS id) AS block", "struct(*) AS link")
+        paired = Blocks(materialize(keyed), self.members.selectExpr("member AS id", "struct(id) AS block")).pairs()
+        return paired.selectExpr(*(f"{'id_b' if name == column else f'link_a.{name}'} AS {name}" for name in links.columns))
+
+
+class DuplicateGraph:
+    """What a `search` finds, as `links` between groups of copies, with both sides' `carried` columns.
+
+    A link has the groups' `id_a` and `id_b`, the scores, and in `n_pairs` the number of pairs that it stands for. The
+    pairs inside a group are its link with itself. `condition` limits the links, and must not depend on ids.
+    """
+
+    def __init__(self, search: Search, *carried: str, condition: str = "true"):
+        self._within = search.history is None
+        self._carried = carried
+        self._copies = Copies.if_many(search.rows, search.cells)
+        kept = [column + side for column in ("id", *carried) for side in ("_a", "_b")]
+        if self._copies is None:
+            self.links = search.matches(*kept, "1L AS n_pairs", condition=condition)
+            return
+        n_pairs = "copies_a * copies_b AS n_pairs" if self._within else "copies_a AS n_pairs"
+        self.links = search.over(self._copies.groups).matches(*kept, n_pairs, condition=condition)
+        if self._within:
+            # Copies can fall short of the threshold too: a missing number, name or date scores 0.
+            inner = with_scores(self._copies.mirrored().where(condition), search.settings, *kept, _INNER_PAIRS)
+            self.links = self.links.union(inner.where(f"confidence >= {double(search.settings.threshold)}"))
+
+    @classmethod
+    def of(cls, invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> "DuplicateGraph":
+        """The graph of a ledger's flagged pairs."""
+        return cls(Search(settings, match_fields(invoices, settings.block_on)))
+
+    def pairs(self, wanted: str = "true") -> DataFrame:
+        """The ids, carried columns and scores of all pairs behind the `wanted` links, the lower id first in a ledger."""
+        links = self.links.where(wanted).drop("n_pairs")
+        if self._copies is None:
+            return links
+        if not self._within:
+            return self._copies.unfold(links, "id_a")
+        marked = links.selectExpr("*", "id_a = id_b AS is_inner")
+        unfolded = self._copies.unfold(self._copies.unfold(marked, "id_a"), "id_b").where("id_a < id_b OR NOT is_inner")
+        return order_sides(unfolded, "id", ["id", *self._carried], *SCORES).select(links.columns)
 
     def standing(self) -> DataFrame:
         """Per invoice in a flagged pair: its highest `confidence`, and whether it `is_resubmission` of an earlier one."""
@@ -56,48 +113,40 @@ class DuplicateGraph:
         links = materialize(self.links.select("id_a", "id_b", "n_pairs"))
         components = connected_components(links).withColumnRenamed("component", "cluster_id")
         groups = components.join(summarize(links, ["id_a AS id"], "sum(n_pairs) AS n_pairs"), "id", "left")
-        return with_group_measures(
+        sized = with_group_measures(
             materialize(self._per_invoice(groups)),
             ["cluster_id"],
             "count(*) AS cluster_size",
             "sum(n_pairs) FILTER (WHERE record_id = id) AS cluster_pairs",
-        ).selectExpr("record_id", "cluster_id", "cluster_size", "cluster_pairs", "record_id = cluster_id AS is_original")
+        )
+        return sized.selectExpr(
+            "record_id", "cluster_id", "cluster_size", "cluster_pairs", "record_id = cluster_id AS is_original"
+        )
+
+    def mark(self, pairs: DataFrame, name: str) -> DataFrame:
+        """Add a column `name` that says of each pair of two different records whether it is flagged."""
+        grouped = pairs.selectExpr("*", "record_id_a AS group_a", "record_id_b AS group_b")
+        if self._copies is not None:
+            members_a, members_b = (self._copies.members.toDF(f"record_id{side}", f"group{side}") for side in ("_a", "_b"))
+            grouped = pairs.join(members_a, "record_id_a", "left").join(members_b, "record_id_b", "left")
+        linked = self.links.selectExpr("array(id_a, id_b) AS ends", "true AS linked")
+        marked = grouped.selectExpr("*", "sort_array(array(group_a, group_b)) AS ends").join(linked, "ends", "left")
+        return marked.selectExpr(*pairs.columns, f"linked IS TRUE AS {name}")
 
     def _per_invoice(self, groups: DataFrame) -> DataFrame:
         """Repeat each group's row for every `record_id` in the group."""
-        if self._folded is None:
+        if self._copies is None:
             return groups.selectExpr("id AS record_id", "*")
-        bill = f"struct({', '.join(self._fields.drop('id').columns)}) AS bill"
-        members = self._fields.selectExpr("id AS record_id", bill).join(self._folded.selectExpr("id", bill), "bill")
-        groups = lookup_table(groups)
-        copies = members.where("record_id <> id").drop("bill").join(groups, "id")
-        return groups.withColumn("record_id", F.col("id")).unionByName(copies)
+        return self._copies.members.toDF("record_id", "id").join(lookup_table(groups), "id")
 
 
 def all_links(invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
-    """Like the `links` of a `DuplicateGraph`, but for every candidate pair, however low it scores."""
+    """The `n_pairs` and scores of links, as in a `DuplicateGraph`, for every candidate pair however low it scores."""
     fields = match_fields(invoices, settings.block_on)
-    blocks = Blocks(fields.selectExpr("*", "1L AS copies"))
-    if blocks.workload.largest_block <= FOLD_ABOVE_ROWS:
-        return _as_links(score_blocks(blocks, settings, "copies"))
-    groups = _fold(fields)
-    between = _as_links(score_blocks(Blocks(groups), settings, "copies"))
-    return between.unionByName(_inner_links(groups.where("copies > 1"), settings))
-
-
-def _fold(fields: DataFrame) -> DataFrame:
-    """One row, with the lowest `id`, for all the `copies` that are equal in every other field."""
-    return materialize(summarize(fields, fields.drop("id").columns, "min(id) AS id", "count(*) AS copies"))
-
-
-def _as_links(scored: DataFrame) -> DataFrame:
-    return scored.selectExpr("id_a", "id_b", "copies_a * copies_b AS n_pairs", *SCORES)
-
-
-def _inner_links(groups: DataFrame, settings: MatchSettings) -> DataFrame:
-    """Each group's link with itself. Copies can fall short too: a missing number, name or date scores 0."""
-    mirrored = groups.selectExpr(
-        *(f"{column} AS {column}{side}" for column in groups.columns for side in ("_a", "_b")),
-        f"{pairs_among('copies')} AS n_pairs",
-    )
-    return with_scores(with_words(mirrored), settings, "id_a", "id_b", "n_pairs")
+    blocks = Blocks(fields)
+    copies = Copies.if_many(fields, blocks)
+    if copies is None:
+        return score_blocks(blocks, settings).selectExpr("1L AS n_pairs", *SCORES)
+    between = score_blocks(Blocks(copies.groups), settings, "copies")
+    inner = with_scores(copies.mirrored(), settings, _INNER_PAIRS)
+    return between.selectExpr("copies_a * copies_b AS n_pairs", *SCORES).union(inner)

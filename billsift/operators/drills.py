@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from billsift.operators.checks import DATE_SANITY, LINE_ITEM_SUM, MISSING_PO, check_invoices
+from billsift.operators.copies import DuplicateGraph
 from billsift.operators.defects import PlantedLedger
+from billsift.operators.frames import with_group_measures
 from billsift.operators.labels import duplicate_labels
-from billsift.operators.linkage import exact_matches, flag_duplicates
+from billsift.operators.linkage import EXACT_MATCH_KEY
 from billsift.operators.scoring import attach_sides, match_fields, with_scores, with_words
-from billsift.schemas import PAIR_IDS
 from billsift.session import materialize
 from billsift.settings import DEFAULT_MATCH, MatchSettings
 
@@ -18,24 +19,21 @@ CHECK_FOR_DEFECT = {"broken_sum": LINE_ITEM_SUM.name, "bad_date": DATE_SANITY.na
 def duplicate_drill(planted: PlantedLedger, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
     """Per planted copy: its confidence against its original, and whether fuzzy and exact matching found that pair."""
     invoices = materialize(planted.invoices)
-    fuzzy = flag_duplicates(invoices, settings).selectExpr(*PAIR_IDS, "true AS caught")
-    exact = exact_matches(invoices).selectExpr(*PAIR_IDS, "true AS exact_caught")
-    copies = attach_sides(duplicate_labels(planted.answer_key), match_fields(invoices, ()))
-    scored = with_scores(with_words(copies), settings, "problem_type", "seq", *PAIR_IDS, "number_b", "name_b")
-    return (
-        scored.join(fuzzy, list(PAIR_IDS), "left")
-        .join(exact, list(PAIR_IDS), "left")
-        .selectExpr(
-            "problem_type",
-            "seq",
-            "record_id_a AS duplicate_of",
-            "number_b AS invoice_id",
-            "name_b AS party_name",
-            "confidence",
-            "caught IS TRUE AS caught",
-            "exact_caught IS TRUE AS exact_caught",
-        )
-    )
+    fuzzy = DuplicateGraph.of(invoices, settings)
+    exact = with_group_measures(invoices, EXACT_MATCH_KEY, "min(record_id) AS exact_group")
+
+    copies = attach_sides(duplicate_labels(planted.answer_key), match_fields(exact, (), "exact_group"))
+    return with_scores(
+        with_words(fuzzy.mark(copies, "caught")),
+        settings,
+        "problem_type",
+        "seq",
+        "duplicate_of",
+        "number_b AS invoice_id",
+        "name_b AS party_name",
+        "caught",
+        "exact_group_a = exact_group_b AS exact_caught",
+    ).select("problem_type", "seq", "duplicate_of", "invoice_id", "party_name", "confidence", "caught", "exact_caught")
 
 
 def integrity_drill(planted: PlantedLedger) -> DataFrame:

@@ -59,7 +59,7 @@ def threshold_sweep(
 ) -> DataFrame:
     """Precision, recall and F1 per threshold, from one search. Recall is over all true pairs, reachable or not."""
     thresholds = thresholds or SWEEP_THRESHOLDS
-    found = DuplicateGraph(invoices, replace(settings, threshold=min(thresholds))).links
+    found = DuplicateGraph.of(invoices, replace(settings, threshold=min(thresholds))).links
     labelled = examine_pairs(truth, invoices, settings)
     tallies = stack(
         [

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from billsift.functions.numbers import double, share, total
 from billsift.operators.blocks import Blocks, order_sides
+from billsift.operators.copies import DuplicateGraph
 from billsift.operators.frames import narrow_to, summarize
 from billsift.operators.scoring import RECORD_IDS, attach_sides, block_key, match_fields
 from billsift.operators.search import Search
 from billsift.schemas import MONEY_SUM, PAIR_IDS, SCORES
-from billsift.session import materialize
+from billsift.session import materialize, run_together
 from billsift.settings import DEFAULT_MATCH, MatchSettings
 
 # What a standard ERP duplicate check compares.
@@ -21,21 +22,21 @@ NEAR_MISS_FLOOR = 0.70
 
 def flag_duplicates(invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
     """The scored pairs of one block that reach the threshold, with `record_id_a < record_id_b`."""
-    search = Search(settings, match_fields(invoices, settings.block_on))
-    return search.matches("id_a", "id_b").withColumnsRenamed(RECORD_IDS)
+    return DuplicateGraph.of(invoices, settings).pairs().withColumnsRenamed(RECORD_IDS)
 
 
-def near_misses(invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH, floor: float = NEAR_MISS_FLOOR) -> DataFrame:
+def near_misses(
+    invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH, floor: float = NEAR_MISS_FLOOR
+) -> DataFrame:
     """The scored pairs that reach `floor` but not the threshold."""
-    return flag_duplicates(invoices, replace(settings, threshold=floor)).where(
-        f"confidence < {double(settings.threshold)}"
-    )
+    graph = DuplicateGraph.of(invoices, replace(settings, threshold=floor))
+    return graph.pairs(f"confidence < {double(settings.threshold)}").withColumnsRenamed(RECORD_IDS)
 
 
 def cross_block_duplicates(invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
     """The scored pairs that reach the threshold but lie in different blocks, so that `flag_duplicates` misses them."""
-    fields = match_fields(invoices, (), f"{block_key(settings.block_on)} AS home")
-    return Search(settings, fields).matches("id_a", "id_b", condition="home_a <> home_b").withColumnsRenamed(RECORD_IDS)
+    search = Search(settings, match_fields(invoices, (), f"{block_key(settings.block_on)} AS home"))
+    return DuplicateGraph(search, condition="home_a <> home_b").pairs().withColumnsRenamed(RECORD_IDS)
 
 
 def duplicates_involving(arrivals: DataFrame, others: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
@@ -52,24 +53,25 @@ def duplicate_versions(arrivals: DataFrame, earlier: DataFrame, settings: MatchS
     )
 
 
+def screen_versions(versions: DataFrame, history: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
+    """For each invoice version, the other invoices in `history` that it probably repeats."""
+    new = match_fields(versions, settings.block_on, "record_id", id_column="change_id")
+    found = _across_records(Search(settings, new, match_fields(history, settings.block_on, "record_id")))
+    return found.selectExpr("id_a AS change_id", "id_b AS matched_record_id", "record_id_a AS record_id", *SCORES)
+
+
 def _match_arrivals(arrivals: DataFrame, others: DataFrame, settings: MatchSettings, id_column: str) -> DataFrame:
-    new, old = (
-        match_fields(rows, settings.block_on, "record_id", f"{is_new} AS is_new", id_column=id_column)
-        for rows, is_new in ((arrivals, True), (others, False))
+    new, old = (match_fields(rows, settings.block_on, "record_id", id_column=id_column) for rows in (arrivals, others))
+    among_new, with_old = run_together(
+        arrivals.sparkSession,
+        lambda: _across_records(Search(settings, new)),
+        lambda: _across_records(Search(settings, new, old)),
     )
-    once = "record_id_a <> record_id_b AND (id_a < id_b OR NOT is_new_b)"
-    return Search(settings, new, old.union(new)).matches("id_a", "id_b", *PAIR_IDS, condition=once)
+    return among_new.union(with_old)
 
 
-def screen_versions(versions: DataFrame, history: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
-    """For each invoice version, the other invoices in `history` that it probably repeats."""
-    search = Search(
-        settings,
-        match_fields(versions, settings.block_on, "record_id", id_column="change_id"),
-        match_fields(history, settings.block_on),
-    )
-    found = search.matches("id_a", "id_b", "record_id_a", condition="record_id_a <> id_b")
-    return found.toDF("change_id", "matched_record_id", "record_id", *SCORES)
+def _across_records(search: Search) -> DataFrame:
+    return DuplicateGraph(search, "record_id", condition="record_id_a <> record_id_b").pairs()
 
 
 def exact_matches(invoices: DataFrame) -> DataFrame:

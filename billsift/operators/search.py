@@ -8,6 +8,8 @@ step is exact; only pairs that provably cannot reach the threshold are skipped.
 
 import math
 import string
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,7 +25,7 @@ from billsift.operators.scoring import WORDS, with_scores, with_words
 from billsift.settings import MatchSettings
 
 # Cells above this size are split further by the invoice number.
-HUGE_CELL_ROWS = 20_000
+HUGE_CELL_ROWS = 10_000
 # Below this similarity, unrelated numbers share subsequences too often for those to separate anything.
 SELECTIVE_ID_SIM = 0.7
 # Numbers with more subsequences than this are compared directly instead.
@@ -61,29 +63,43 @@ def regions_for(settings: MatchSettings) -> list[Region]:
     return regions
 
 
+@dataclass(frozen=True, eq=False)
 class Search:
-    """A search among the match fields in `rows`, or between them and a usually much larger `history`."""
+    """A search among the match fields in `rows`, or between them and a usually much larger `history`.
 
-    def __init__(self, settings: MatchSettings, rows: DataFrame, history: DataFrame | None = None):
-        self.settings = settings
-        self.regions = regions_for(settings)
-        cells = self._cells(rows)
-        self.cells = Blocks(cells, None if history is None else narrow_to(self._cells(history), cells, "block"))
+    Pairs are scored by `settings`, and ruled out by the same unless `bound` gives other weights and threshold.
+    """
+
+    settings: MatchSettings
+    rows: DataFrame
+    history: DataFrame | None = None
+    bound: MatchSettings | None = None
+
+    @cached_property
+    def regions(self) -> list[Region]:
+        return regions_for(self.bound or self.settings)
+
+    @cached_property
+    def cells(self) -> Blocks:
+        cells = self._cells(self.rows)
+        return Blocks(cells, None if self.history is None else narrow_to(self._cells(self.history), cells, "block"))
+
+    def over(self, rows: DataFrame) -> "Search":
+        """The same search for other rows."""
+        return replace(self, rows=rows)
 
     def matches(self, *kept: str, condition: str = "true") -> DataFrame:
         """The `kept` columns and scores of the pairs that reach the threshold and meet `condition`.
 
         Both can refer to any column of either side, suffixed `_a` and `_b` as by `Blocks.pairs`.
         """
-        scored = with_scores(self.candidates(condition), self.settings, *kept)
-        return scored.where(f"confidence >= {double(self.settings.threshold)}")
-
-    def candidates(self, condition: str = "true") -> DataFrame:
-        """The pairs that meet `condition` and could not be ruled out, once each, ready for `with_scores`."""
         condition = f"{self._in_own_cell()} AND ({condition})"
-        if self.cells.workload.largest_block > HUGE_CELL_ROWS:
-            return self._pairs_by_number(condition)
-        return self._pairs(self.cells, condition)
+        workload = self.cells.workload
+        if workload.largest_block > HUGE_CELL_ROWS and workload.pairs > workload.cost / 2:
+            candidates = self._pairs_by_number(condition)
+        else:
+            candidates = self._pairs(self.cells, condition)
+        return with_scores(candidates, self.settings, *kept).where(f"confidence >= {double(self.settings.threshold)}")
 
     def _cells(self, rows: DataFrame) -> DataFrame:
         """One row for each cell that a row lies in. Near the end of its date band it is a guest in the next one."""
@@ -119,14 +135,14 @@ class Search:
 
     def _within_reach(self) -> str:
         """False for pairs whose digits, amounts and dates already rule the threshold out."""
+        bound = self.bound or self.settings
         best_signals = (
             signals.similarity_ceiling("tally_a", "size_a", "tally_b", "size_b"),
             "1",
             signals.amount_match("cents_a", "cents_b"),
-            signals.date_proximity("day_a", "day_b", self.settings.decay_days),
+            signals.date_proximity("day_a", "day_b", bound.decay_days),
         )
-        needed = double(self.settings.threshold - ROUNDING_SLACK)
-        return f"{signals.blend(self.settings.weights, best_signals)} >= {needed}"
+        return f"{signals.blend(bound.weights, best_signals)} >= {double(bound.threshold - ROUNDING_SLACK)}"
 
     def _pairs(self, cells: Blocks, condition: str) -> DataFrame:
         """The pairs worth scoring. Rows are prepared ahead of the join only if pairs outnumber them."""

@@ -66,7 +66,7 @@ def weight_tuning(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_grading(spark: SparkSession, folder: str) -> DataFrame:
     """The detector graded on whole groups of copies."""
-    found = DuplicateGraph(ParquetLedger(spark, folder).invoices).clusters()
+    found = DuplicateGraph.of(ParquetLedger(spark, folder).invoices).clusters()
     return grading.grade_clusters(found, true_pairs(spark, folder))
 
 

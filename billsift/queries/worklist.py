@@ -79,7 +79,7 @@ def party_risk(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """The money in likely duplicates: what is paid, and what can still be stopped."""
     invoices = ParquetLedger(spark, folder).invoices
-    return risk.duplicate_exposure(invoices, DuplicateGraph(invoices).standing())
+    return risk.duplicate_exposure(invoices, DuplicateGraph.of(invoices).standing())
 
 
 def _reasons(ledger: ParquetLedger) -> DataFrame:
@@ -87,4 +87,4 @@ def _reasons(ledger: ParquetLedger) -> DataFrame:
 
 
 def _assessed(ledger: ParquetLedger) -> DataFrame:
-    return risk.assess_invoices(ledger.invoices, ledger.line_items, DuplicateGraph(ledger.invoices).standing())
+    return risk.assess_invoices(ledger.invoices, ledger.line_items, DuplicateGraph.of(ledger.invoices).standing())

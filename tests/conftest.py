@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from billsift.operators import copies
 from tests.ledgers import awkward_ledger, write_ledger
 
 
@@ -50,6 +51,12 @@ def many_tasks(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture(params=[copies.FOLD_ABOVE_ROWS, 1], ids=["unfolded", "folded"])
+def folded_or_not(request, monkeypatch):
+    """Run a test a second time with identical invoices folded, as they are where a bill has very many copies."""
+    monkeypatch.setattr(copies, "FOLD_ABOVE_ROWS", request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

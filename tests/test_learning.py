@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from billsift.operators import copies
 from billsift.queries import classifier
 from billsift.schemas import PAIR_IDS, SIGNALS
 from tests.brute_force import logistic_optimum, probabilities
@@ -46,9 +45,8 @@ def test_three_tenths_of_each_label_are_held_out(pairs, split):
         }
 
 
-@pytest.mark.parametrize("fold_above", [1, copies.FOLD_ABOVE_ROWS])
-def test_learned_weights_are_the_optimum(spark, folder, pairs, monkeypatch, fold_above):
-    monkeypatch.setattr(copies, "FOLD_ABOVE_ROWS", fold_above)
+@pytest.mark.usefixtures("folded_or_not")
+def test_learned_weights_are_the_optimum(spark, folder, pairs):
     terms = classifier.ml_learned_weights(spark, folder).toPandas().set_index("term").loc[[*FEATURES, "intercept"]]
     expected = optimum(pairs)
     np.testing.assert_allclose(terms.weight, expected, rtol=1e-3)
@@ -85,6 +83,7 @@ def test_a_reloaded_model_scores_listed_pairs(spark, folder, pairs):
     np.testing.assert_allclose(rated.probability, probabilities(optimum(pairs), listed[FEATURES]), rtol=5e-3)
 
 
+@pytest.mark.usefixtures("folded_or_not")
 def test_every_disagreement_with_the_rule_is_listed(spark, folder, pairs):
     rated = pairs.assign(probability=probabilities(optimum(pairs), pairs[FEATURES]))
     expected = rated[(rated.probability > 0.5) != (rated.confidence >= 0.9)]

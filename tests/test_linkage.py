@@ -108,6 +108,7 @@ def test_the_search_loses_no_pair_under_any_settings(spark, settings):
     "name",
     [
         "job_detect",
+        "flag_duplicates",
         "near_miss_pairs",
         "cross_party_duplicates",
         "exact_match_pairs",
@@ -122,6 +123,7 @@ def test_the_search_loses_no_pair_under_any_settings(spark, settings):
         "approx_similar_parties",
         "refresh_duplicates",
         "stream_duplicate_pairs",
+        "stream_screen_duplicates",
     ],
 )
 def test_slicing_and_folding_change_no_result(spark, awkward_folder, name):
@@ -170,5 +172,5 @@ def test_a_huge_group_of_copies_is_counted_without_listing_its_pairs(spark):
     size = 200_000
     copy = frame(spark, INVOICES, [invoice(0)]).drop("record_id").selectExpr(f"explode(sequence(1L, {size}))", "*")
     invoices = frame(spark, INVOICES, [invoice(0, invoice_id="0412809"), invoice(-1, invoice_id="9")]).union(copy)
-    clusters = DuplicateGraph(invoices).clusters().groupBy("cluster_id", "cluster_size", "cluster_pairs").count()
+    clusters = DuplicateGraph.of(invoices).clusters().groupBy("cluster_id", "cluster_size", "cluster_pairs").count()
     assert tuples(clusters) == [(0, size + 1, (size + 1) * size // 2, size + 1)]

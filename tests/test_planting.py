@@ -125,6 +125,7 @@ def test_edits_show_the_values_before_and_after(run):
         assert [edit.old_value, edit.new_value] == [None if value is None else str(value) for value in values]
 
 
+@pytest.mark.usefixtures("folded_or_not")
 def test_the_detectors_are_scored_on_each_planted_copy(run):
     copy_of = {label.duplicate_of: label.record_id for label in run.key if label.problem_family == "duplicate"}
     outcomes = duplicate_drill(run.planted).collect()
