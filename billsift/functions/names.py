@@ -24,6 +24,11 @@ def name_words(name: str) -> str:
     return f"regexp_extract_all(lower({name}), '{_WORD}', 0)"
 
 
+def has_words(name: str) -> str:
+    """Whether the name has any word but noise words."""
+    return f"lower({name}) RLIKE '{_WORD}'"
+
+
 def name_key(name: str) -> str:
     """The name's words joined by spaces: 'Morales, Jones & Co.' becomes 'morales jones'. Null stays null."""
     return f"array_join({name_words(name)}, ' ')"

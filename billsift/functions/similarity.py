@@ -6,7 +6,7 @@ whole Arrow batch of pairs together.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -118,15 +118,26 @@ def similarity(kind: type[Texts | WordSets], left: Column | str, right: Column |
     return F.arrow_udf(compare_rows, DoubleType()).asNondeterministic()(left, right)
 
 
-def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For `Blocks.tiles` whose members have a `number` and `words`: each pair's two similarities and other fields."""
+def compare_tiles(
+    batches: Iterator[pa.RecordBatch], decay_days: int, weights: Sequence[float], floor: float
+) -> Iterator[pa.RecordBatch]:
+    """For `Blocks.tiles`, the four signals and both members' other fields of each pair whose blend reaches `floor`."""
     for tiles in batches:
         members = pa.RecordBatch.from_struct_array(tiles["members"].flatten())
         numbers, names = Texts(members["number"]), WordSets(members["words"])
-        others = members.drop_columns(["number", "words"])
+        amounts = pc.dictionary_encode(members["cents"], null_encoding="encode").indices.to_numpy()
+        days = members["day"].cast(pa.float64()).to_numpy(zero_copy_only=False)
+        others = members.drop_columns(["number", "words", "cents", "day"])
         for left, right in _pairs_of(tiles["members"].value_lengths().to_numpy(), tiles["n_first"].to_numpy()):
-            columns = {"id_sim": numbers.similarity(left, right), "name_sim": names.similarity(left, right)}
-            for side, places in (("_a", left), ("_b", right)):
+            signals = {
+                "id_sim": numbers.similarity(left, right),
+                "name_sim": names.similarity(left, right),
+                "amount_sim": (amounts[left] == amounts[right]).astype(float),
+                "date_sim": np.fmax(1 - abs(days[left] - days[right]) / decay_days, 0),
+            }
+            kept = sum(weight * signal for weight, signal in zip(weights, signals.values(), strict=True)) >= floor
+            columns = {name: signal[kept] for name, signal in signals.items()}
+            for side, places in (("_a", left[kept]), ("_b", right[kept])):
                 columns |= {name + side: others[name].take(places) for name in others.schema.names}
             yield pa.record_batch(columns)
 

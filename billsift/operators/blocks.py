@@ -74,7 +74,9 @@ class Blocks:
 
         Rows paired among themselves come once per pair, with `id_a < id_b`; `condition` must then be symmetric.
         """
-        left, right = (rows.selectExpr("*", computed_once(*added)) if added else rows for rows in (self.left, self.right))
+        left, right = self.left, self.right
+        if added:
+            left, right = (rows.selectExpr("*", computed_once(*added)) for rows in (left, right))
         if not self.within:
             left = self._shuffle(left, "slices_a", "slices_b", "slice * slices_b + met").drop("slice", "met")
             right = self._shuffle(right, "slices_b", "slices_a", "met * slices_b + slice").drop("slice", "met")
@@ -103,7 +105,8 @@ class Blocks:
             "collect_list(IF(slice <= met, member, NULL)) AS first",
             "collect_list(IF(slice > met, member, NULL)) AS second",
         )
-        return slices.selectExpr("concat(first, second) AS members", "size(first) AS n_first").where("size(members) > 1")
+        tiles = slices.selectExpr("concat(first, second) AS members", "size(first) AS n_first")
+        return tiles.where("size(members) > 1")
 
     def split(self, above: int, condition: str) -> tuple["Blocks", "Blocks"]:
         """The blocks that exceed `above` rows and meet `condition`, and all the others."""

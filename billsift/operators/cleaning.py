@@ -24,7 +24,7 @@ def with_name_key(rows: DataFrame) -> DataFrame:
 
 
 def clean_invoices(invoices: DataFrame) -> DataFrame:
-    """Upper-case the currency and add the name key. Everything else stays as entered, for the audit to judge."""
+    """Upper-case the currency and add the name key. Everything else stays as entered, for the checks to see."""
     return with_name_key(invoices.withColumn("currency", F.upper("currency")))
 
 
@@ -76,5 +76,8 @@ def _null_counts(table_name: str, rows: DataFrame) -> DataFrame:
 def _unknown_values(table_name: str, rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
     used = summarize(rows.where(f"{column} IS NOT NULL"), [column], "count(*) AS n")
     return used.join(known, column, "left_anti").selectExpr(
-        f"'{table_name}' AS table_name", f"'{column}' AS column_name", "'reference' AS rule", f"{total('n')} AS violations"
+        f"'{table_name}' AS table_name",
+        f"'{column}' AS column_name",
+        "'reference' AS rule",
+        f"{total('n')} AS violations",
     )

@@ -8,12 +8,13 @@ that is a list of pairs unfolds only the ones that it keeps.
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from billsift.functions.numbers import double, pairs_among
 from billsift.operators.blocks import Blocks, order_sides
 from billsift.operators.frames import lookup_table, summarize, with_group_measures
 from billsift.operators.graphs import connected_components
-from billsift.operators.scoring import match_fields, score_blocks, with_scores, with_words
+from billsift.operators.scoring import attach_sides, match_fields, score_blocks, with_scores
 from billsift.operators.search import Search
 from billsift.schemas import SCORES
 from billsift.session import materialize
@@ -53,13 +54,13 @@ class Copies:
     def mirrored(self) -> DataFrame:
         """Each group of two or more paired with itself, ready for `with_scores`."""
         sides = (f"{column} AS {column}{side}" for column in self.groups.columns for side in ("_a", "_b"))
-        return with_words(self.groups.where("copies > 1").selectExpr(*sides))
+        return self.groups.where("copies > 1").selectExpr(*sides)
 
     def unfold(self, links: DataFrame, column: str) -> DataFrame:
         """Each link once for every member of the group in `column`, which the member's id then replaces."""
         keyed = links.selectExpr("xxhash64(id_a, id_b) AS id", f"struct({column} AS id) AS block", "struct(*) AS link")
         paired = Blocks(materialize(keyed), self.members.selectExpr("member AS id", "struct(id) AS block")).pairs()
-        return paired.selectExpr(*(f"{'id_b' if name == column else f'link_a.{name}'} AS {name}" for name in links.columns))
+        return paired.selectExpr("link_a.*", "id_b AS member").withColumn(column, F.col("member")).drop("member")
 
 
 class DuplicateGraph:
@@ -90,7 +91,7 @@ class DuplicateGraph:
         return cls(Search(settings, match_fields(invoices, settings.block_on)))
 
     def pairs(self, wanted: str = "true") -> DataFrame:
-        """The ids, carried columns and scores of all pairs behind the `wanted` links, the lower id first in a ledger."""
+        """The ids, carried columns and scores of the pairs behind the `wanted` links, sided as by `Blocks.pairs`."""
         links = self.links.where(wanted).drop("n_pairs")
         if self._copies is None:
             return links
@@ -101,7 +102,7 @@ class DuplicateGraph:
         return order_sides(unfolded, "id", ["id", *self._carried], *SCORES).select(links.columns)
 
     def standing(self) -> DataFrame:
-        """Per invoice in a flagged pair: its highest `confidence`, and whether it `is_resubmission` of an earlier one."""
+        """Per invoice in a flagged pair: its best `confidence`, and whether it `is_resubmission` of an earlier one."""
         ends = self.links.selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (id, partner)", "confidence")
         groups = summarize(ends, ["id"], "max(confidence) AS confidence", "min(partner) AS first_partner")
         return self._per_invoice(groups).selectExpr(
@@ -127,8 +128,7 @@ class DuplicateGraph:
         """Add a column `name` that says of each pair of two different records whether it is flagged."""
         grouped = pairs.selectExpr("*", "record_id_a AS group_a", "record_id_b AS group_b")
         if self._copies is not None:
-            members_a, members_b = (self._copies.members.toDF(f"record_id{side}", f"group{side}") for side in ("_a", "_b"))
-            grouped = pairs.join(members_a, "record_id_a", "left").join(members_b, "record_id_b", "left")
+            grouped = attach_sides(pairs, self._copies.members.toDF("id", "group"), "left")
         linked = self.links.selectExpr("array(id_a, id_b) AS ends", "true AS linked")
         marked = grouped.selectExpr("*", "sort_array(array(group_a, group_b)) AS ends").join(linked, "ends", "left")
         return marked.selectExpr(*pairs.columns, f"linked IS TRUE AS {name}")

@@ -64,7 +64,8 @@ def choose_targets(invoices: DataFrame, line_items: DataFrame, plan: DefectPlan
 
     No invoice is drawn twice. Copies get consecutive ids above every id in use, that of orphan lines included.
     """
-    eligible = with_line_sums(invoices, line_sums(line_items)).where(f"party_name IS NOT NULL AND NOT {fails_any(ERROR)}")
+    summed = with_line_sums(invoices, line_sums(line_items))
+    eligible = summed.where(f"party_name IS NOT NULL AND NOT {fails_any(ERROR)}")
     ids = invoices.select("record_id").union(line_items.select("record_id"))
     clean, (highest_id,) = run_together(
         invoices.sparkSession,
@@ -131,7 +132,8 @@ class PlantedLedger:
     @cached_property
     def _copied_lines(self) -> DataFrame:
         copy_ids = lookup_table(self._copies.selectExpr("duplicate_of AS record_id", "record_id AS copy_id"))
-        return self._original_lines.join(copy_ids, "record_id").selectExpr("copy_id AS record_id", *LINE_ITEMS.columns[1:])
+        copied = self._original_lines.join(copy_ids, "record_id")
+        return copied.selectExpr("copy_id AS record_id", *LINE_ITEMS.columns[1:])
 
     def copies(self) -> DataFrame:
         """Each forged copy with its label, its compared fields and the number of its lines."""
@@ -164,7 +166,8 @@ def _forge(targets: DataFrame, invoices: DataFrame, defects: dict[str, Defect])
     corrupted = {name: column for name in INTEGRITY_DEFECTS for column in defects[name].edits}
 
     originals = targets.join(invoices.withColumnRenamed("record_id", "target_id"), "target_id")
-    edited = originals.selectExpr("*", *(f"{_by_type(values, name)} AS new_{name}" for name, values in new_values.items()))
+    new_columns = (f"{_by_type(values, column)} AS new_{column}" for column, values in new_values.items())
+    edited = originals.selectExpr("*", *new_columns)
     return edited.selectExpr(
         "problem_type",
         "seq",

@@ -8,7 +8,7 @@ from billsift.operators.defects import PlantedLedger
 from billsift.operators.frames import with_group_measures
 from billsift.operators.labels import duplicate_labels
 from billsift.operators.linkage import EXACT_MATCH_KEY
-from billsift.operators.scoring import attach_sides, match_fields, with_scores, with_words
+from billsift.operators.scoring import attach_sides, match_fields, with_scores
 from billsift.session import materialize
 from billsift.settings import DEFAULT_MATCH, MatchSettings
 
@@ -24,7 +24,7 @@ def duplicate_drill(planted: PlantedLedger, settings: MatchSettings = DEFAULT_MA
 
     copies = attach_sides(duplicate_labels(planted.answer_key), match_fields(exact, (), "exact_group"))
     return with_scores(
-        with_words(fuzzy.mark(copies, "caught")),
+        fuzzy.mark(copies, "caught"),
         settings,
         "problem_type",
         "seq",
@@ -37,7 +37,7 @@ def duplicate_drill(planted: PlantedLedger, settings: MatchSettings = DEFAULT_MA
 
 
 def integrity_drill(planted: PlantedLedger) -> DataFrame:
-    """Per integrity defect: how many were planted, how many its check caught, and all that it flagged bar the copies."""
+    """Per integrity defect: how many were planted, how many its check caught, and all it flagged bar the copies."""
     findings = check_invoices(planted.invoices, planted.line_items)
     labels = planted.answer_key.select("record_id", "problem_type", "duplicate_of")
     tallies = findings.join(labels, "record_id", "left").unionByName(labels, allowMissingColumns=True)

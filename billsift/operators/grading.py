@@ -18,7 +18,7 @@ from billsift.operators.frames import side_by_side, stack, summarize
 from billsift.operators.graphs import connected_components
 from billsift.operators.labels import duplicate_labels
 from billsift.operators.linkage import EXACT_MATCH_KEY
-from billsift.operators.scoring import attach_sides, block_key, match_fields, with_scores, with_words
+from billsift.operators.scoring import attach_sides, block_key, match_fields, with_scores
 from billsift.schemas import PAIR_IDS
 from billsift.session import materialize
 from billsift.settings import DEFAULT_MATCH, DUPLICATE_TRICKS, MatchSettings
@@ -48,7 +48,7 @@ def examine_pairs(pairs: DataFrame, invoices: DataFrame, settings: MatchSettings
         "is_valid AND block_a = block_b AS is_candidate",
         "is_valid AND exact_a = exact_b AS is_exact",
     )
-    return with_scores(with_words(compared), settings, *pairs.columns, "is_valid", "is_candidate", "is_exact")
+    return with_scores(compared, settings, *pairs.columns, "is_valid", "is_candidate", "is_exact")
 
 
 def threshold_sweep(

@@ -35,7 +35,9 @@ def number_within(rows: DataFrame, order: Order, groups: Mapping[str, Sequence[s
         for name, keys in groups.items()
     )
     chunked = materialize(_chunked(rows, order).selectExpr("*", *counters))
-    ends = summarize(chunked, ["_chunk AS chunk"], "min_by(struct(*), _place) AS first", "max_by(struct(*), _place) AS last")
+    ends = summarize(
+        chunked, ["_chunk AS chunk"], "min_by(struct(*), _place) AS first", "max_by(struct(*), _place) AS last"
+    )
     chunks = sorted(ends.collect(), key=lambda row: row.chunk)
     # Only the group that opens a chunk can have begun in an earlier one.
     numbers = (

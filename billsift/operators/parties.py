@@ -15,7 +15,8 @@ MIN_MASTER_NAME_SIM = 0.5
 
 def profiles(parties: DataFrame) -> DataFrame:
     """Each party's `id`, raw `name`, `direction` and word set."""
-    return parties.selectExpr("party_id AS id", "party_name AS name", "direction", f"{sorted_words('party_name')} AS words")
+    words = f"{sorted_words('party_name')} AS words"
+    return parties.selectExpr("party_id AS id", "party_name AS name", "direction", words)
 
 
 def word_postings(names: DataFrame) -> DataFrame:
@@ -69,13 +70,12 @@ def master_mismatches(invoices: DataFrame, parties: DataFrame, min_name_sim: flo
         "party_name AS master_name",
         "direction AS master_direction",
         "default_payment_terms AS master_terms",
-        f"{sorted_words('party_name')} AS words_b",
     )
     compared = (
         invoices.where("party_id IS NOT NULL")
         .select("record_id", "party_id", "party_name", "direction", "payment_terms")
         .join(masters, "party_id", "left")
-        .selectExpr("*", f"IF(party_name = master_name, words_b, {sorted_words('party_name')}) AS words_a")
+        .selectExpr("*", "party_name AS name_a", "master_name AS name_b")
     )
     names_differ = f"party_name IS NOT NULL AND master_name IS NOT NULL AND name_sim < {double(min_name_sim)}"
     issues = (

@@ -20,7 +20,9 @@ HLL_PRECISION = 15
 KLL_SIZE = 4096
 
 
-def dataset_profile(parties: DataFrame, invoices: DataFrame, line_items: DataFrame, ground_truth: DataFrame) -> DataFrame:
+def dataset_profile(
+    parties: DataFrame, invoices: DataFrame, line_items: DataFrame, ground_truth: DataFrame
+) -> DataFrame:
     """One row with the size of each table, and the labels as a percentage of the invoices."""
     tables = {"n_parties": parties, "n_invoices": invoices, "n_lines": line_items, "n_labels": ground_truth}
     sizes = side_by_side(*(rows.selectExpr(f"count(*) AS {name}") for name, rows in tables.items()))

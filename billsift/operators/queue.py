@@ -43,7 +43,8 @@ def duplicate_reasons(pairs: DataFrame) -> DataFrame:
         "'duplicate' AS cause",
         "other_record_id",
         f"""concat(
-            'duplicate: likely same bill as record ', other_record_id, ' (confidence ', {round_exact("confidence", 2)}, ')'
+            'duplicate: likely same bill as record ', other_record_id,
+            ' (confidence ', {round_exact("confidence", 2)}, ')'
         ) AS reason""",
         "confidence AS priority",
         "kind",

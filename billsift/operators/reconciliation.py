@@ -80,7 +80,7 @@ def _headers(invoices: DataFrame) -> DataFrame:
 
 
 def sum_error_evidence(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
-    """The lines of every invoice that fails the sum check, numbered from the largest, with a hint on the suspect ones."""
+    """The lines of every invoice that fails the sum check, numbered from the largest, with a hint on suspect ones."""
     failing = with_line_sums(invoices, line_sums(line_items)).where(LINE_ITEM_SUM.condition).select("record_id")
     order = [
         "record_id",

@@ -30,7 +30,9 @@ def assess_invoices(
         f"{fails_any(ERROR, rules)} AS has_error",
         f"{fails_any(WARNING, rules)} AS has_warning",
         f"""greatest(
-            confidence, IF(has_error, {double(priorities.error)}, NULL), IF(has_warning, {double(priorities.warning)}, NULL)
+            confidence,
+            IF(has_error, {double(priorities.error)}, NULL),
+            IF(has_warning, {double(priorities.warning)}, NULL)
         ) AS priority""",
     )
 

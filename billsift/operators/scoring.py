@@ -1,21 +1,21 @@
 """Scoring pairs of invoices for being the same bill."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsift.functions import signals
-from billsift.functions.names import sorted_words
-from billsift.functions.numbers import round_exact
+from billsift.functions.names import has_words, sorted_words
+from billsift.functions.numbers import ROUNDING_SLACK, round_exact
 from billsift.functions.similarity import Texts, WordSets, compare_tiles, similarity
 from billsift.functions.text import computed_once
 from billsift.operators.blocks import Blocks, order_sides, with_suffix
-from billsift.schemas import PAIR_IDS, SCORES
+from billsift.schemas import PAIR_IDS, SCORES, SIGNALS
 from billsift.settings import DEFAULT_MATCH, MatchSettings
 
 RECORD_IDS = {"id_a": "record_id_a", "id_b": "record_id_b"}
-WORDS = f"{sorted_words('name')} AS words"
 
 _ROUNDED_SCORES = [score if score == "amount_sim" else f"{round_exact(score)} AS {score}" for score in SCORES]
 
@@ -42,38 +42,41 @@ def match_fields(
     )
 
 
-def with_words(pairs: DataFrame) -> DataFrame:
-    """Add both sides' word sets to pairs whose rows did not get `WORDS` before they were joined."""
-    return pairs.selectExpr(
-        "*",
-        f"{sorted_words('name_a')} AS words_a",
-        f"IF(name_a = name_b, words_a, {sorted_words('name_b')}) AS words_b",
-    )
-
-
 def with_name_similarity(pairs: DataFrame) -> DataFrame:
-    """Add the rounded `name_sim` of the word sets `words_a` and `words_b`."""
+    """Add the rounded `name_sim` of `name_a` and `name_b`."""
     unrounded = pairs.withColumn("name_sim", _name_similarity())
     return unrounded.selectExpr(*pairs.columns, f"{round_exact('name_sim')} AS name_sim")
 
 
 def with_scores(pairs: DataFrame, settings: MatchSettings, *kept: str) -> DataFrame:
-    """The `kept` columns, four signals and confidence of pairs that hold both sides' match fields and words."""
+    """The `kept` columns, four signals and confidence of pairs that hold both sides' match fields."""
     compared = pairs.withColumns({"id_sim": similarity(Texts, "number_a", "number_b"), "name_sim": _name_similarity()})
-    return _with_confidence(compared, settings).selectExpr(*kept, computed_once(*_ROUNDED_SCORES))
+    return compared.selectExpr(
+        "*",
+        f"{signals.amount_match('cents_a', 'cents_b')} AS amount_sim",
+        f"{signals.date_proximity('day_a', 'day_b', settings.decay_days)} AS date_sim",
+        _confidence(settings),
+    ).selectExpr(*kept, computed_once(*_ROUNDED_SCORES))
 
 
-def score_blocks(blocks: Blocks, settings: MatchSettings, *carried: str) -> DataFrame:
-    """The scores of every two rows of one block, after both sides' `id` and `carried` columns, with `id_a < id_b`.
+def score_blocks(blocks: Blocks, settings: MatchSettings, bound: MatchSettings | None = None) -> DataFrame:
+    """The ids, carried columns and scores of every two rows of one block, or of those that may reach a `bound`.
 
     Texts cross into Python once per tile here, not once per pair, which makes this several times cheaper per pair
     than `with_scores`.
     """
-    plain = blocks.left.select("id", "cents", "day", *carried).dtypes
-    sides = ", ".join(f"{column}{side} {kind}" for side in ("_a", "_b") for column, kind in plain)
-    tiles = blocks.tiles("number", WORDS, *dict(plain))
-    compared = tiles.mapInArrow(compare_tiles, f"id_sim double NOT NULL, name_sim double NOT NULL, {sides}")
-    return order_sides(_with_confidence(compared, settings), "id", ["id", *carried], *_ROUNDED_SCORES)
+    carried = dict(blocks.left.drop("block", "number", "size", "name", "cents", "day").dtypes)
+    tiles = blocks.tiles("number", f"{sorted_words('name')} AS words", "cents", "day", *carried)
+    compare = partial(
+        compare_tiles,
+        decay_days=settings.decay_days,
+        weights=tuple((bound or settings).weights),
+        floor=bound.threshold - ROUNDING_SLACK if bound else 0,
+    )
+    columns = [f"{signal} double NOT NULL" for signal in SIGNALS]
+    columns += [f"{column}{side} {kind}" for side in ("_a", "_b") for column, kind in carried.items()]
+    blended = tiles.mapInArrow(compare, ", ".join(columns)).selectExpr("*", _confidence(settings))
+    return order_sides(blended, "id", list(carried), *_ROUNDED_SCORES)
 
 
 def candidate_pairs(invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
@@ -100,21 +103,15 @@ def attach_sides(pairs: DataFrame, fields: DataFrame, how: str = "inner") -> Dat
 
 def score_listed_pairs(pairs: DataFrame, invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
     """Add the scores to a list of pairs, whatever their blocks. Pairs that name an unknown invoice are dropped."""
-    compared = with_words(attach_sides(pairs, match_fields(invoices, ())))
-    return with_scores(compared, settings, *pairs.columns)
+    return with_scores(attach_sides(pairs, match_fields(invoices, ())), settings, *pairs.columns)
 
 
 def _name_similarity() -> Column:
     # Most pairs have equal names. Those are settled here and reach Python as nulls, which cost nothing to send.
-    unequal = similarity(WordSets, F.expr("nullif(words_a, words_b)"), F.expr("nullif(words_b, words_a)"))
-    return F.greatest(unequal, F.expr("double(words_a = words_b AND words_a <> '')"))
+    words = (F.expr(f"IF(name_a <> name_b, {sorted_words(name)}, NULL)") for name in ("name_a", "name_b"))
+    return F.greatest(similarity(WordSets, *words), F.expr(f"double(name_a = name_b AND {has_words('name_a')})"))
 
 
-def _with_confidence(compared: DataFrame, settings: MatchSettings) -> DataFrame:
-    """Add the other two signals and the blend of all four. Rounding comes only afterwards."""
-    return compared.selectExpr(
-        "*",
-        f"{signals.amount_match('cents_a', 'cents_b')} AS amount_sim",
-        f"{signals.date_proximity('day_a', 'day_b', settings.decay_days)} AS date_sim",
-        f"{signals.blend(settings.weights)} AS confidence",
-    )
+def _confidence(settings: MatchSettings) -> str:
+    """The blend of the unrounded signals. Rounding comes only afterwards."""
+    return f"{signals.blend(settings.weights)} AS confidence"

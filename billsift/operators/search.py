@@ -21,11 +21,12 @@ from billsift.functions.text import subsequences
 from billsift.operators import blocks
 from billsift.operators.blocks import Blocks
 from billsift.operators.frames import lookup_table, narrow_to, summarize
-from billsift.operators.scoring import WORDS, with_scores, with_words
+from billsift.operators.scoring import score_blocks, with_scores
+from billsift.schemas import SCORES
 from billsift.settings import MatchSettings
 
 # Cells above this size are split further by the invoice number.
-HUGE_CELL_ROWS = 10_000
+HUGE_CELL_ROWS = 30_000
 # Below this similarity, unrelated numbers share subsequences too often for those to separate anything.
 SELECTIVE_ID_SIM = 0.7
 # Numbers with more subsequences than this are compared directly instead.
@@ -40,6 +41,9 @@ class Region(NamedTuple):
     min_id_sim: float
 
 
+ANY_PAIR = Region(same_amount=False, max_gap=None, min_id_sim=0)
+
+
 def regions_for(settings: MatchSettings) -> list[Region]:
     """The kinds of pair that can reach the threshold, given that no signal exceeds 1."""
     weights = settings.weights
@@ -63,6 +67,28 @@ def regions_for(settings: MatchSettings) -> list[Region]:
     return regions
 
 
+def into_cells(rows: DataFrame, regions: list[Region]) -> DataFrame:
+    """Each row once per cell, which becomes its `block`. Near the end of a date band it is a `guest` in the next."""
+    entries = []
+    for place, region in enumerate(regions):
+        eligible = "size > 0" if region.min_id_sim > 0 else "true"
+        cell = f"'region', {place}, 'amount', {'cents' if region.same_amount else '0L'}"
+        if region.max_gap is None:
+            entries.append(f"IF({eligible}, named_struct({cell}, 'band', 0L, 'guest', false), NULL)")
+            continue
+        width = 2 * region.max_gap + 1
+        home, reach = f"floor(day / {width})", f"floor((day + {region.max_gap}) / {width})"
+        entries += [
+            f"IF({eligible} AND day IS NOT NULL, named_struct({cell}, 'band', {home}, 'guest', false), NULL)",
+            f"IF({eligible} AND {reach} > {home}, named_struct({cell}, 'band', {reach}, 'guest', true), NULL)",
+        ]
+    return (
+        rows.selectExpr("*", f"inline(array({', '.join(entries)}))")
+        .where("region IS NOT NULL")
+        .selectExpr("* EXCEPT (block, region, amount, band)", "struct(block.*, region, amount, band) AS block")
+    )
+
+
 @dataclass(frozen=True, eq=False)
 class Search:
     """A search among the match fields in `rows`, or between them and a usually much larger `history`.
@@ -75,14 +101,13 @@ class Search:
     history: DataFrame | None = None
     bound: MatchSettings | None = None
 
-    @cached_property
+    @property
     def regions(self) -> list[Region]:
-        return regions_for(self.bound or self.settings)
+        return self._layout[0]
 
-    @cached_property
+    @property
     def cells(self) -> Blocks:
-        cells = self._cells(self.rows)
-        return Blocks(cells, None if self.history is None else narrow_to(self._cells(self.history), cells, "block"))
+        return self._layout[1]
 
     def over(self, rows: DataFrame) -> "Search":
         """The same search for other rows."""
@@ -93,34 +118,28 @@ class Search:
 
         Both can refer to any column of either side, suffixed `_a` and `_b` as by `Blocks.pairs`.
         """
-        condition = f"{self._in_own_cell()} AND ({condition})"
-        workload = self.cells.workload
-        if workload.largest_block > HUGE_CELL_ROWS and workload.pairs > workload.cost / 2:
-            candidates = self._pairs_by_number(condition)
+        if self.regions == [ANY_PAIR] and self.history is None:
+            scored = score_blocks(self.cells, self.settings, self.bound or self.settings)
+            scored = scored.where(condition).selectExpr(*kept, *SCORES)
         else:
-            candidates = self._pairs(self.cells, condition)
-        return with_scores(candidates, self.settings, *kept).where(f"confidence >= {double(self.settings.threshold)}")
+            scored = with_scores(self._candidates(f"{self._in_own_cell()} AND ({condition})"), self.settings, *kept)
+        return scored.where(f"confidence >= {double(self.settings.threshold)}")
 
-    def _cells(self, rows: DataFrame) -> DataFrame:
-        """One row for each cell that a row lies in. Near the end of its date band it is a guest in the next one."""
-        entries = []
-        for place, region in enumerate(self.regions):
-            eligible = "size > 0" if region.min_id_sim > 0 else "true"
-            cell = f"'region', {place}, 'amount', {'cents' if region.same_amount else '0L'}"
-            if region.max_gap is None:
-                entries.append(f"IF({eligible}, named_struct({cell}, 'band', 0L, 'guest', false), NULL)")
-                continue
-            width = 2 * region.max_gap + 1
-            home, reach = f"floor(day / {width})", f"floor((day + {region.max_gap}) / {width})"
-            entries += [
-                f"IF({eligible} AND day IS NOT NULL, named_struct({cell}, 'band', {home}, 'guest', false), NULL)",
-                f"IF({eligible} AND {reach} > {home}, named_struct({cell}, 'band', {reach}, 'guest', true), NULL)",
-            ]
-        return (
-            rows.selectExpr("*", f"inline(array({', '.join(entries)}))")
-            .where("region IS NOT NULL")
-            .selectExpr("* EXCEPT (block, region, amount, band)", "struct(block, region, amount, band) AS block")
-        )
+    @cached_property
+    def _layout(self) -> tuple[list[Region], Blocks]:
+        regions = regions_for(self.bound or self.settings)
+        if not regions[-1].same_amount and regions[-1].max_gap is None:
+            # That region's cells are whole blocks. Unless they need splitting, they can serve for all the others.
+            whole = self._cells([ANY_PAIR])
+            if whole.workload.largest_block <= HUGE_CELL_ROWS:
+                return [ANY_PAIR], whole
+        return regions, self._cells(regions)
+
+    def _cells(self, regions: list[Region]) -> Blocks:
+        cells = into_cells(self.rows, regions)
+        if self.history is None:
+            return Blocks(cells)
+        return Blocks(cells, narrow_to(into_cells(self.history, regions), cells, "block"))
 
     def _in_own_cell(self) -> str:
         """True in just one of the cells that two rows may share."""
@@ -145,14 +164,17 @@ class Search:
         return f"{signals.blend(bound.weights, best_signals)} >= {double(bound.threshold - ROUNDING_SLACK)}"
 
     def _pairs(self, cells: Blocks, condition: str) -> DataFrame:
-        """The pairs worth scoring. Rows are prepared ahead of the join only if pairs outnumber them."""
+        """The pairs worth scoring. Tallying each row's digits pays off only if pairs outnumber rows."""
         if cells.workload.pairs <= cells.workload.rows:
-            return with_words(cells.pairs(condition))
+            return cells.pairs(condition)
         tally = f"{signals.tally('number', string.digits)} AS tally"
-        return cells.pairs(f"{self._within_reach()} AND {condition}", WORDS, tally).drop("tally_a", "tally_b")
+        return cells.pairs(f"{self._within_reach()} AND {condition}", tally).drop("tally_a", "tally_b")
 
-    def _pairs_by_number(self, condition: str) -> DataFrame:
-        """`_pairs`, with the huge cells split by invoice number if that measures cheaper."""
+    def _candidates(self, condition: str) -> DataFrame:
+        """The `_pairs` of all cells, with the huge ones split by invoice number if that measures cheaper."""
+        workload = self.cells.workload
+        if workload.largest_block <= HUGE_CELL_ROWS or workload.pairs < workload.cost / 2:
+            return self._pairs(self.cells, condition)
         min_id_sim = f"array({', '.join(double(region.min_id_sim) for region in self.regions)})[block.region]"
         huge, ordinary = self.cells.split(HUGE_CELL_ROWS, f"{min_id_sim} >= {double(SELECTIVE_ID_SIM)}")
         by_number = split_by_subsequence(huge, min_id_sim)

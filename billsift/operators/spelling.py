@@ -31,7 +31,8 @@ def similar_parties(parties: DataFrame, min_name_sim: float = MIN_NAME_SIM) -> D
         parties.sparkSession, lambda: _mostly_shared_words(names, floor), lambda: _nearly_equal_letters(names, floor)
     )
     candidates = order_sides(by_words, "id", ["id", "words"]).union(order_sides(by_letters, "id", ["id", "words"]))
-    similar = with_name_similarity(candidates.distinct()).where(f"name_sim >= {double(min_name_sim)} AND name_sim < 1")
+    scored = with_name_similarity(candidates.distinct().toDF("id_a", "name_a", "id_b", "name_b"))
+    similar = scored.where(f"name_sim >= {double(min_name_sim)} AND name_sim < 1")
     for side in ("_a", "_b"):
         similar = similar.join(members.selectExpr(f"id AS id{side}", f"party_id AS party_id{side}"), f"id{side}")
     return order_sides(similar, "party_id", ["party_id"], "name_sim")

@@ -45,7 +45,7 @@ def stored_settings(store: Store) -> MatchSettings | None:
     if not (recipe := store.recipe(DUPLICATE_FINDINGS)):
         return None
     fields = json.loads(recipe)
-    return MatchSettings(tuple(fields["block_on"]), Weights(*fields["weights"]), fields["decay_days"], fields["threshold"])
+    return MatchSettings(**fields | {"block_on": tuple(fields["block_on"]), "weights": Weights(*fields["weights"])})
 
 
 def stored_reasons(store: Store) -> DataFrame:

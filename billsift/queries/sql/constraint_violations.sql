@@ -11,4 +11,5 @@ FROM (SELECT party_id FROM parties GROUP BY party_id HAVING count(party_id) > 1)
 UNION ALL SELECT 'invoices', 'record_id', 'unique', count(*)
 FROM (SELECT record_id FROM invoices GROUP BY record_id HAVING count(record_id) > 1)
 UNION ALL SELECT 'invoices', 'party_id', 'reference', count(party_id) FROM invoices ANTI JOIN parties USING (party_id)
-UNION ALL SELECT 'line_items', 'record_id', 'reference', count(record_id) FROM line_items ANTI JOIN invoices USING (record_id)
+UNION ALL SELECT 'line_items', 'record_id', 'reference', count(record_id)
+FROM line_items ANTI JOIN invoices USING (record_id)

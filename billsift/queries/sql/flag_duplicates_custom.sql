@@ -9,7 +9,7 @@ pairs AS (
 ),
 blended AS (
     SELECT *,
-        0.30::DOUBLE * id_sim + 0.10::DOUBLE * name_sim + 0.40::DOUBLE * amount_sim + 0.20::DOUBLE * date_sim AS confidence
+        0.30 * id_sim + 0.10 * name_sim + 0.40 * amount_sim + 0.20 * date_sim AS confidence
     FROM {{signals}}
 )
 SELECT * FROM {{rounded_scores}} WHERE confidence >= 0.85

@@ -28,4 +28,5 @@ FROM counts, LATERAL (
 UNION ALL SELECT 'planted', trick, planted, NULL FROM tricks
 UNION ALL SELECT 'caught', trick, caught, NULL FROM tricks
 UNION ALL SELECT 'findings', check_name, count(*), severity FROM {{job_validate}} GROUP BY check_name, severity
-UNION ALL (SELECT 'top_cases', record_id::VARCHAR, priority, reasons FROM queue ORDER BY priority DESC, record_id LIMIT 10)
+UNION ALL SELECT 'top_cases', record_id::VARCHAR, priority, reasons
+FROM (SELECT * FROM queue ORDER BY priority DESC, record_id LIMIT 10)

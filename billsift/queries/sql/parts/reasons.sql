@@ -16,7 +16,8 @@ listed AS (
     SELECT record_id,
         'duplicate',
         other,
-        'duplicate: likely same bill as record ' || other || ' (confidence ' || printf('%.2f', confidence)::DOUBLE || ')',
+        'duplicate: likely same bill as record ' || other
+            || ' (confidence ' || printf('%.2f', confidence)::DOUBLE || ')',
         confidence,
         place
     FROM sides

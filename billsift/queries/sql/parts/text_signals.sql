@@ -12,7 +12,8 @@ FROM (
                 list_transform(range(0, length(two[1]) + 1), lambda place: [place]),
                 lambda ends, place: [0] || list_filter(
                     list_transform(ends, lambda reached, k: least(
-                        ends[k + 1], reached + nullif(strpos(substr(two[2], reached + 1), substr(two[1], place[1], 1)), 0)
+                        ends[k + 1],
+                        reached + nullif(strpos(substr(two[2], reached + 1), substr(two[1], place[1], 1)), 0)
                     )),
                     lambda reached: reached IS NOT NULL
                 )

@@ -1,5 +1,7 @@
 SELECT record_id,
-    CASE WHEN earlier.priority IS NULL THEN 'entered' WHEN later.priority IS NULL THEN 'left' ELSE 'changed' END AS change,
+    CASE
+        WHEN earlier.priority IS NULL THEN 'entered' WHEN later.priority IS NULL THEN 'left' ELSE 'changed'
+    END AS change,
     earlier.priority AS old_priority,
     later.priority AS new_priority,
     later.reasons AS new_reasons

@@ -6,10 +6,14 @@ counts AS (
     GROUP BY threshold
 ),
 rates AS (
-    SELECT *, coalesce(true_positives / nullif(flagged, 0), 0) AS p, coalesce(true_positives / nullif(n_true, 0), 0) AS r
+    SELECT *,
+        coalesce(true_positives / nullif(flagged, 0), 0) AS p,
+        coalesce(true_positives / nullif(n_true, 0), 0) AS r
     FROM counts
 )
-SELECT threshold, flagged, true_positives, flagged - true_positives AS false_positives, n_true - true_positives AS missed,
+SELECT threshold, flagged, true_positives,
+    flagged - true_positives AS false_positives,
+    n_true - true_positives AS missed,
     printf('%.4f', p)::DOUBLE AS "precision",
     printf('%.4f', r)::DOUBLE AS recall,
     printf('%.4f', coalesce(2 * p * r / nullif(p + r, 0), 0))::DOUBLE AS f1

@@ -40,7 +40,8 @@ def queue_changes(spark: SparkSession, folder: str) -> DataFrame:
     ledger = ParquetLedger(spark, folder)
 
     def queue_of(invoices: DataFrame) -> DataFrame:
-        return build_queue(all_reasons(check_invoices(invoices, ledger.line_items), flag_duplicates(invoices)), invoices)
+        reasons = all_reasons(check_invoices(invoices, ledger.line_items), flag_duplicates(invoices))
+        return build_queue(reasons, invoices)
 
     merged = changes.merge_changes(ledger.invoices, ledger.invoice_updates)
     old, new = run_together(spark, lambda: queue_of(ledger.invoices), lambda: queue_of(materialize(merged)))

@@ -6,6 +6,7 @@ next manifest is the commit. Nothing is ever deleted; `unused_folders` lists wha
 """
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -21,6 +22,8 @@ MANIFESTS = "_manifests"
 # Once a table has this many folders of upserts, they are merged into one.
 MAX_UPSERT_FOLDERS = 16
 
+_PART = re.compile(r"version-\d+-[0-9a-f]{8}")
+
 
 class Store:
     """The last committed tables in `folder`, plus this object's own writes. A store has one writer at a time."""
@@ -111,7 +114,7 @@ class Store:
         """The table folders that this version does not read: superseded ones, and those of unfinished jobs."""
         used = {part for entry in self._tables.values() for part in _folders(entry)}
         tables = [name for name in self.folder.names_in(".") if not name.startswith("_")]
-        parts = (f"{name}/{part}" for name in tables for part in self.folder.names_in(name) if part.startswith("version-"))
+        parts = (f"{name}/{part}" for name in tables for part in self.folder.names_in(name) if _PART.fullmatch(part))
         return sorted(self.folder.path(part) for part in parts if part not in used)
 
     def _new_part(self, table: Table) -> str:
@@ -120,7 +123,10 @@ class Store:
     def _write(self, table: Table, rows: DataFrame, *extra: str) -> str:
         """Write the table's columns, null where `rows` lack one, to a new subfolder and return its name."""
         present = set(rows.columns)
-        columns = (f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in table.types.items())
+        columns = [
+            f"CAST({column if column in present else 'NULL'} AS {kind}) AS {column}"
+            for column, kind in table.types.items()
+        ]
         part = self._new_part(table)
         rows.selectExpr(*columns, *extra).write.parquet(self.folder.path(part))
         return part

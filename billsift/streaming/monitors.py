@@ -42,10 +42,13 @@ def count_daily_findings(updates: DataFrame, store_folder: str, every: str | Non
         ["date_from_unix_date(int(floor(unix_seconds(changed_at) / 86400))) AS change_day"],
         "count(*) AS n_versions",
         *checks.failure_counts(checks.HEADER_RULES),
-        f"count_if(unix_micros(received_at) - unix_micros(changed_at) > {LATE_AFTER_HOURS * 3600}L * 1000000) AS n_late",
+        f"count_if(unix_micros(received_at) - unix_micros(changed_at) > {LATE_AFTER_HOURS * 3_600_000_000}) AS n_late",
     )
-    table = schemas.DAILY_FINDINGS
-    return write_to_store(counts, store_folder, table.name, lambda store, days: store.upsert(table, days), every, "update")
+
+    def keep(store: Store, changed_days: DataFrame) -> None:
+        store.upsert(schemas.DAILY_FINDINGS, changed_days)
+
+    return write_to_store(counts, store_folder, schemas.DAILY_FINDINGS.name, keep, every, "update")
 
 
 def screen_arrivals(
@@ -55,7 +58,7 @@ def screen_arrivals(
     every: str | None = None,
     settings: MatchSettings = DEFAULT_MATCH,
 ) -> StreamingQuery:
-    """Append an alert to `duplicate_alerts` for each arriving version and invoice in `history` that it seems to repeat."""
+    """Append an alert to `duplicate_alerts` whenever an arriving version seems to repeat an invoice in `history`."""
 
     def screen(store: Store, versions: DataFrame) -> None:
         store.append(schemas.DUPLICATE_ALERTS, screen_versions(versions, history, settings))
@@ -82,10 +85,13 @@ def pair_arrivals(
     return write_to_store(invoice_versions(updates), store_folder, schemas.VERSION_PAIRS.name, pair, every)
 
 
-def total_lines(line_items: DataFrame, invoices: DataFrame, store_folder: str, every: str | None = None) -> StreamingQuery:
+def total_lines(
+    line_items: DataFrame, invoices: DataFrame, store_folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep `line_balances` current: per record, the running total of its arriving lines against its header."""
 
     def balance(store: Store, sums: DataFrame) -> None:
         store.upsert(schemas.LINE_BALANCES, line_balances(sums, narrow_to(invoices, sums, "record_id")))
 
-    return write_to_store(checks.line_sums(line_items), store_folder, schemas.LINE_BALANCES.name, balance, every, "update")
+    running = checks.line_sums(line_items)
+    return write_to_store(running, store_folder, schemas.LINE_BALANCES.name, balance, every, "update")

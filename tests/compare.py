@@ -39,7 +39,7 @@ def row_counts(rows):
 
 
 def assert_same_rows(actual, expected):
-    """The same columns in the same order, and exactly the same rows in any order. Doubles must agree to the last bit."""
+    """The same columns in the same order, and the same rows in any order. Doubles must agree to the last bit."""
     assert actual.columns == expected.schema.names
     actual, expected = row_counts(actual), row_counts(expected)
     surplus, missing = list(actual - expected), list(expected - actual)

@@ -94,7 +94,8 @@ def invoice(record_id, **changes):
 
 def line(record_id, total="100.00", **changes):
     amount = None if total is None else Decimal(total)
-    return {"record_id": record_id, "description": "Bolts", "qty": 1, "unit_price": amount, "line_total": amount, **changes}
+    row = {"record_id": record_id, "description": "Bolts", "qty": 1, "unit_price": amount, "line_total": amount}
+    return row | changes
 
 
 def day(offset):
@@ -129,13 +130,15 @@ def awkward_ledger(seed=7, size=240):
         redrawn = rng.sample(["invoice_id", "party_id", "party_name", "invoice_date", "status"], rng.randint(0, 1))
         invoices.append({**original, **{column: fresh[column] for column in ["record_id", *redrawn]}})
         labels.append(_random_label(rng, *rng.sample([record_id, original["record_id"]], 2)))
-    labels += [_random_label(rng, rng.choice(known_or_not), rng.choice([*known_or_not, None])) for _ in range(size // 8)]
+    for _ in range(size // 8):
+        labels.append(_random_label(rng, rng.choice(known_or_not), rng.choice([*known_or_not, None])))
     labels += [*labels[:5], {**labels[0], "duplicate_of": None}, {**labels[1], "duplicate_of": labels[1]["record_id"]}]
 
     lines = [line(row["record_id"], row["invoice_amount"]) for row in invoices if rng.random() < 0.85]
     lines += [_random_line(rng, rng.choice([ids[3], rng.choice(known_or_not)])) for _ in range(size // 2)]
     lines += rng.choices(lines[-size // 2 :], k=size // 4)
-    updates = [_random_update(rng, change_id, rng.choice(known_or_not[size // 2 :]), invoices) for change_id in range(size)]
+    updated = known_or_not[size // 2 :]
+    updates = [_random_update(rng, change_id, rng.choice(updated), invoices) for change_id in range(size)]
     resent = [{**row, "po_number": "PO2"} for row in rng.sample(invoices, size // 8)]
     return {
         "parties": [_random_party(rng, f"V{number}") for number in range(1, size // 4)],

@@ -33,7 +33,7 @@ def by_id(table):
 
 
 def tweaks_of(number):
-    overwritten = {f"{number[:place]}{digit}{number[place + 1 :]}" for place in range(len(number)) for digit in range(10)}
+    overwritten = {f"{number[:at]}{digit}{number[at + 1 :]}" for at in range(len(number)) for digit in range(10)}
     return {number + "-A"} | (overwritten - {number} | {number + "1"} if re.fullmatch("[0-9]+", number) else set())
 
 
@@ -80,7 +80,8 @@ def test_copies_take_the_next_free_ids_and_their_originals_lines(run):
     copied = Counter({(copy_of[row[0]], *row[1:]): n for row, n in lines.items() if row[0] in copy_of})
     assert row_counts(run.planted.line_items) == lines + copied
     n_lines = Counter(row[0] for row in copied.elements())
-    assert tuples(run.planted.copies(), "record_id", "n_lines") == [(id_, n_lines[id_]) for id_ in sorted(copy_of.values())]
+    expected = [(copy_id, n_lines[copy_id]) for copy_id in sorted(copy_of.values())]
+    assert tuples(run.planted.copies(), "record_id", "n_lines") == expected
 
 
 def test_each_defect_makes_its_own_edit_and_nothing_else_changes(run):
@@ -140,9 +141,10 @@ def test_the_detectors_are_scored_on_each_planted_copy(run):
 def test_the_checks_catch_every_integrity_defect(run):
     planted = Counter(label.problem_type for label in run.key)
     already = Counter(finding["check_name"] for finding in run.findings)
+    checks = {"bad_date": "date_sanity", "broken_sum": "line_item_sum", "missing_po": "missing_po"}
     assert tuples(integrity_drill(run.planted)) == [
         (defect, check, planted[defect], planted[defect], already[check] + planted[defect])
-        for defect, check in [("bad_date", "date_sanity"), ("broken_sum", "line_item_sum"), ("missing_po", "missing_po")]
+        for defect, check in checks.items()
     ]
 
 

@@ -94,7 +94,8 @@ def test_the_ceiling_is_never_below_the_similarity(spark):
     a, b = (["".join(rng.choices("0001289-Aé", k=rng.randint(0, 30))) for _ in range(2000)] for _ in range(2))
     digits = "0123456789"
     ceiling = similarity_ceiling(f"({tally('a', digits)})", "length(a)", f"({tally('b', digits)})", "length(b)")
-    assert all(top >= brute_force.ratio(*two) for top, *two in zip(evaluate(spark, ceiling, a=a, b=b), a, b, strict=True))
+    for top, text_a, text_b in zip(evaluate(spark, ceiling, a=a, b=b), a, b, strict=True):
+        assert top >= brute_force.ratio(text_a, text_b)
 
 
 def test_name_keys(spark):

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from billsift import schemas
 from billsift.plans.ingest import attach
-from billsift.schemas import INVOICE_FEED, INVOICE_UPDATES, LINE_ITEMS
+from billsift.schemas import INVOICE_FEED, INVOICE_UPDATES, INVOICES, LINE_ITEMS
 from billsift.sources.parquet import ParquetLedger
 from billsift.sources.store import Store
 from billsift.streaming import monitors
@@ -23,9 +23,9 @@ STREAMS = {
     "stream_review_queue": (maintain_queue, INVOICE_UPDATES, [], schemas.REVIEW_QUEUE),
     "stream_validate": (monitors.validate_versions, INVOICE_UPDATES, [LINE_ITEMS], schemas.VERSION_FINDINGS),
     "stream_daily_findings": (monitors.count_daily_findings, INVOICE_UPDATES, [], schemas.DAILY_FINDINGS),
-    "stream_screen_duplicates": (monitors.screen_arrivals, INVOICE_UPDATES, [schemas.INVOICES], schemas.DUPLICATE_ALERTS),
+    "stream_screen_duplicates": (monitors.screen_arrivals, INVOICE_UPDATES, [INVOICES], schemas.DUPLICATE_ALERTS),
     "stream_duplicate_pairs": (monitors.pair_arrivals, INVOICE_UPDATES, [], schemas.VERSION_PAIRS),
-    "stream_line_sums": (monitors.total_lines, LINE_ITEMS, [schemas.INVOICES], schemas.LINE_BALANCES),
+    "stream_line_sums": (monitors.total_lines, LINE_ITEMS, [INVOICES], schemas.LINE_BALANCES),
 }
 
 COMMIT = Store.commit
