@@ -22,7 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIRS_PER_BATCH = 65_536
 # Few enough for their tables to stay in the processor's cache.
-TABLES_AT_ONCE = 8_192
+CHARACTERS_AT_ONCE = 262_144
 
 
 class Texts:
@@ -57,7 +57,8 @@ class Texts:
         classes = self._size_class[left] * 32 + self._size_class[right]
         for present in np.flatnonzero(np.bincount(classes)):
             alike = np.flatnonzero(classes == present)
-            for pairs in np.split(alike, range(TABLES_AT_ONCE, len(alike), TABLES_AT_ONCE)):
+            at_once = 1 + CHARACTERS_AT_ONCE // (2 ** (present // 32) + 2 ** (present % 32))
+            for pairs in np.split(alike, range(at_once, len(alike), at_once)):
                 lengths[pairs] = _fill_tables(self._columns(left[pairs]), self._columns(right[pairs]))
         return lengths
 

@@ -147,6 +147,6 @@ def all_links(invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> D
     copies = Copies.if_many(fields, blocks)
     if copies is None:
         return score_blocks(blocks, settings).selectExpr("1L AS n_pairs", *SCORES)
-    between = score_blocks(Blocks(copies.groups), settings, "copies")
+    between = score_blocks(Blocks(copies.groups), settings)
     inner = with_scores(copies.mirrored(), settings, _INNER_PAIRS)
     return between.selectExpr("copies_a * copies_b AS n_pairs", *SCORES).union(inner)

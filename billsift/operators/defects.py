@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from billsift.functions import forgery
 from billsift.functions.text import literal, literals
 from billsift.operators.checks import ERROR, fails_any, line_sums, with_line_sums
-from billsift.operators.frames import lookup_table, summarize
+from billsift.operators.frames import broadcast_if_few, summarize
 from billsift.operators.labels import DUPLICATE_FAMILY, INTEGRITY_FAMILY
 from billsift.operators.numbering import number_rows
 from billsift.operators.sampling import Lottery
@@ -131,7 +131,7 @@ class PlantedLedger:
 
     @cached_property
     def _copied_lines(self) -> DataFrame:
-        copy_ids = lookup_table(self._copies.selectExpr("duplicate_of AS record_id", "record_id AS copy_id"))
+        copy_ids = broadcast_if_few(self._copies.selectExpr("duplicate_of AS record_id", "record_id AS copy_id"))
         copied = self._original_lines.join(copy_ids, "record_id")
         return copied.selectExpr("copy_id AS record_id", *LINE_ITEMS.columns[1:])
 

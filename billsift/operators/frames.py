@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from billsift.schemas import Table
 from billsift.session import materialize
 
-# The most rows of a few fixed-width columns that are ever broadcast: some tens of megabytes.
+# The most rows of a few narrow columns that are ever broadcast: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -58,14 +58,18 @@ def latest_per(rows: DataFrame, keys: Sequence[str], *recency: str) -> DataFrame
     return latest.select(*keys, "latest.*")
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark narrow `rows`, such as ids and counts, for broadcast if a count shows them to be few."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Prepare narrow `rows`, such as ids and counts, for a join with a table that has hot keys.
+    """Prepare narrow `rows` for a join with a table that has hot keys.
 
-    They are broadcast if a count shows them to be few. Otherwise, being materialized, they get a shuffle of their
-    own, which adaptive execution needs in order to split the other side's skewed partitions.
+    If they are too many to broadcast, being materialized gives them a shuffle of their own, which adaptive execution
+    needs in order to split the other side's skewed partitions.
     """
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return broadcast_if_few(materialize(rows))
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -43,8 +43,8 @@ def ingest(spark: SparkSession, csv_folder: str, store_folder: str) -> JobResult
     sources = find_csv_tables(spark, csv_folder)
     store = Store(spark, store_folder)
     present = [table for table in LEDGER_TABLES if table.name in sources]
-    ledger = {table.name: read_csv(spark, sources[table.name], table) for table in present}
-    store_ledger(store, ledger, source_fingerprint(spark, csv_folder))
+    tables = run_together(spark, *(partial(read_csv, spark, sources[table.name], table) for table in present))
+    store_ledger(store, dict(zip(sources, tables, strict=True)), source_fingerprint(spark, csv_folder))
     store.commit()
     invoices = store.read(schemas.STORED_INVOICES).select(*INVOICES.columns, "party_name_norm")
     return JobResult(with_line_sums(invoices, line_sums(store.read(LINE_ITEMS))), _ledger_reports(store))

@@ -1,6 +1,7 @@
 """Merging ERP changes into a store and bringing its results up to date by redoing only what the changes touch."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -8,7 +9,7 @@ from billsift import schemas
 from billsift.operators import changes
 from billsift.operators.checks import check_invoices
 from billsift.operators.cleaning import with_name_key
-from billsift.operators.frames import lookup_table, stack, summarize
+from billsift.operators.frames import broadcast_if_few, lookup_table, stack, summarize
 from billsift.operators.linkage import duplicates_involving
 from billsift.operators.queue import build_queue
 from billsift.operators.scoring import attach_sides
@@ -54,29 +55,37 @@ def store_queue(store: Store) -> None:
 
 
 def apply_updates(store: Store, updates: DataFrame) -> Refreshed:
-    """Merge `updates`, then bring those of findings, duplicate pairs and queue that the store keeps up to date.
+    """Merge `updates` by `change_invoices`. Does not commit.
 
     Each record's deciding change is remembered, also when it is a delete, so a change that is repeated or arrives
-    after a newer one has no effect. Does not commit.
+    after a newer one has no effect.
     """
-    news = changes.newer_than(changes.deciding_changes(updates), store.read(schemas.APPLIED_CHANGES), *changes.RECENCY)
-    news = materialize(news)
-    before = store.read(INVOICES)
-    upserted = news.where("op = 'upsert'").select(INVOICES.columns)
-    touched = lookup_table(news.select("record_id"))
+    deciding = changes.deciding_changes(updates)
+    news = materialize(changes.newer_than(deciding, store.read(schemas.APPLIED_CHANGES), *changes.RECENCY))
+    rows = with_name_key(news).selectExpr("*", "change_id AS last_change_id", "op = 'delete' AS deleted")
+    refreshed, _ = run_together(
+        store.spark, lambda: change_invoices(store, rows), lambda: store.upsert(schemas.APPLIED_CHANGES, news)
+    )
+    return refreshed
+
 
-    *_, findings, pairs = run_together(
+def change_invoices(store: Store, rows: DataFrame) -> Refreshed:
+    """Store `rows`, or remove those marked `deleted`, and update the findings, pairs and queue that the store keeps."""
+    store.drop(schemas.BRIEFING, schemas.WORKLIST)
+    before, upserted = store.read(INVOICES), rows.where("NOT deleted").select(INVOICES.columns)
+    write_invoices = partial(store.upsert, STORED_INVOICES, rows, "deleted")
+    if not any(map(store.has, (VALIDATION_FINDINGS, DUPLICATE_FINDINGS, REVIEW_QUEUE))):
+        write_invoices()
+        return Refreshed(None, None, None)
+
+    touched = broadcast_if_few(rows.select("record_id"))
+    findings, pairs, _ = run_together(
         store.spark,
-        lambda: store.upsert(schemas.APPLIED_CHANGES, news),
-        lambda: store.upsert(
-            STORED_INVOICES, with_name_key(news).withColumnRenamed("change_id", "last_change_id"), "op = 'delete'"
-        ),
         lambda: _refresh_findings(store, upserted, touched) if store.has(VALIDATION_FINDINGS) else None,
         lambda: _refresh_pairs(store, before, upserted, touched) if store.has(DUPLICATE_FINDINGS) else None,
+        write_invoices,
     )
-    queue = _refresh_queue(store, touched, pairs) if store.has(REVIEW_QUEUE) else None
-    store.drop(schemas.BRIEFING, schemas.WORKLIST)
-    return Refreshed(findings, pairs, queue)
+    return Refreshed(findings, pairs, _refresh_queue(store, touched, pairs) if store.has(REVIEW_QUEUE) else None)
 
 
 def _refresh_findings(store: Store, upserted: DataFrame, touched: DataFrame) -> DataFrame:

@@ -12,6 +12,15 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_STRICT_READING = {
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    # Left unset, this is the NUL character, which then vanishes from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
+}
+
 # A file with quoted line breaks cannot be split, so files are kept small enough for one task each.
 MAX_RECORDS_PER_FILE = 2_000_000
 
@@ -28,7 +37,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
     """A file, or a folder of files with one header, as text columns. Empty cells are null; a ragged record fails."""
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    reader = spark.read.options(**_DIALECT, **_STRICT_READING)
+    header = spark.read.text(path, lineSep="\n").first()
+    if header and header.value.endswith("\r"):
+        # If the parser has to detect this line ending itself, it also rewrites it inside quoted cells.
+        reader = reader.option("lineSep", "\r\n")
+    return reader.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:

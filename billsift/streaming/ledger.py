@@ -8,17 +8,20 @@ from billsift.operators.changes import newer_than
 from billsift.operators.cleaning import clean_invoices
 from billsift.operators.frames import narrow_to
 from billsift.plans.audit import store_all_findings
-from billsift.plans.refresh import apply_updates, store_queue
+from billsift.plans.refresh import apply_updates, change_invoices, store_queue
 from billsift.plans.review import stored_settings
 from billsift.schemas import INVOICE_FEED, INVOICES, QUARANTINE, REVIEW_QUEUE, STORED_INVOICES
-from billsift.session import run_together
+from billsift.session import materialize, run_together
 from billsift.settings import DEFAULT_MATCH, MatchSettings
 from billsift.sources.store import Store
 from billsift.streaming.sink import write_to_store
 
 
 def ingest_feed(invoice_feed: DataFrame, store_folder: str, every: str | None = None) -> StreamingQuery:
-    """Parse and clean arriving invoice records. Each record id keeps its latest export; bad records are quarantined."""
+    """Parse and clean arriving invoice records. Each record id keeps its latest export; bad records are quarantined.
+
+    Any findings, pairs and queue that the store keeps follow the invoices.
+    """
 
     def load(store: Store, parsed: DataFrame) -> None:
         latest = feeds.latest_accepted(parsed)
@@ -26,7 +29,7 @@ def ingest_feed(invoice_feed: DataFrame, store_folder: str, every: str | None =
         rejected = feeds.rejected(parsed, INVOICE_FEED).join(store.read(QUARANTINE), list(QUARANTINE.key), "left_anti")
         run_together(
             store.spark,
-            lambda: store.upsert(STORED_INVOICES, clean_invoices(news)),
+            lambda: change_invoices(store, materialize(clean_invoices(news).selectExpr("*", "false AS deleted"))),
             lambda: store.append(QUARANTINE, rejected),
         )
 

@@ -29,9 +29,12 @@ def write_to_store(
     layout = Table(name, dict(stream.dtypes))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        applied = store.last_batches.get(name, -1)
+        if batch_id not in (applied, applied + 1):
+            raise RuntimeError(f"{store.folder} is at batch {applied} of {name}, but its checkpoint at {batch_id}")
         # A replayed batch is computed too, because that is what advances the query's state.
         rows = materialize(batch)
-        if batch_id > store.last_batches.get(name, -1):
+        if batch_id > applied:
             # The batch's own session has adaptive execution turned off; the union moves it to the caller's.
             apply(store, empty_table(spark, layout).union(rows))
             store.last_batches[name] = batch_id

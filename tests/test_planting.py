@@ -196,6 +196,13 @@ def test_the_largest_amount_can_still_be_broken(spark):
     assert len(edits) == 20 and {Decimal(edit.new_value) - largest for edit in edits} <= {-150, -75, -50}
 
 
+def test_only_numbers_of_ascii_digits_get_a_digit_overwritten(spark):
+    numbers = ["", "12\n", "١٢", "1 2"]
+    invoices = frame(spark, INVOICES, [invoice(n, invoice_id=numbers[n % 4]) for n in range(40)])
+    planted = PlantedLedger(invoices, frame(spark, LINE_ITEMS, map(line, range(40))), DefectPlan({"tweaked_number": 1}))
+    assert Counter(copy.invoice_id for copy in planted.copies().collect()) == {f"{number}-A": 10 for number in numbers}
+
+
 def test_nothing_is_planted_in_an_empty_ledger(spark, empty_folder):
     for query in (
         planting.job_plant_defects,

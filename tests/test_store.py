@@ -72,7 +72,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.mark.parametrize("table", [NOTES, Table("reversed", {"text": "string", "id": "bigint"})], ids=["last", "first"])
 def test_any_text_survives_a_csv_file(spark, tmp_path, table):
-    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "𝟐", "\ufeff", "\u2028"]
+    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "𝟐", "\ufeff", "\u2028"]
     texts = dict(enumerate("".join(chars) for size in (1, 2, 3) for chars in product(pieces, repeat=size)))
     texts |= {-1: None, -2: "007", -3: "null", -4: "\\N", -5: "x" * 100_000}
     path = str(tmp_path / "notes")
@@ -85,14 +85,14 @@ def test_any_text_survives_a_csv_file(spark, tmp_path, table):
 def test_columns_bind_by_name_and_keep_zeros_and_cents(spark, tmp_path, line_end):
     records = [
         "\ufeffinvoice_amount,batch,party_name,record_id,invoice_id,invoice_date",
-        '1234.5,B1,"Smith, ""Jones""",1,0412809,2026-01-01',
+        '1234.5,B1,"Smith,\r\n""Jones""",1,0412809,2026-01-01',
         '-0.01,B1,"",2,412809,',
         "",
     ]
     (path := tmp_path / "invoices.csv").write_bytes(line_end.join(records).encode())
     columns = ("record_id", "invoice_id", "party_name", "invoice_amount", "invoice_date", "currency")
     assert tuples(read_csv(spark, str(path), INVOICES), *columns) == [
-        (1, "0412809", 'Smith, "Jones"', Decimal("1234.50"), day(0), None),
+        (1, "0412809", 'Smith,\r\n"Jones"', Decimal("1234.50"), day(0), None),
         (2, "412809", None, Decimal("-0.01"), None, None),
     ]
 
@@ -103,6 +103,7 @@ def test_columns_bind_by_name_and_keep_zeros_and_cents(spark, tmp_path, line_end
         (["record_id,line_total\n1,12.345\n"], "line_items.line_total is not a valid"),
         (["record_id,line_total\n1,2,3\n"], "MALFORMED_RECORD"),
         (["record_id,qty\n1,2\n", "qty,record_id\n3,4\n"], "header does not conform"),
+        (['record_id,description\n1,"12"x pipe\n2,"bolt"\n'], "Unescaped quote"),
         (["id,qty\n1,2\n"], "has no column record_id"),
     ],
 )

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from billsift import schemas
 from billsift.plans.ingest import attach
+from billsift.plans.validate import validate
 from billsift.schemas import INVOICE_FEED, INVOICE_UPDATES, INVOICES, LINE_ITEMS
 from billsift.sources.parquet import ParquetLedger
 from billsift.sources.store import Store
@@ -72,3 +73,20 @@ def test_shuffled_deliveries_and_restarts_change_nothing(spark, awkward_folder,
     if job is ingest_feed:
         rejected = spark.createDataFrame(stated(awkward_folder, "feed_quarantine")).where("feed = 'invoice_feed'")
         assert tuples(store.read(schemas.QUARANTINE)) == tuples(rejected)
+
+
+def test_a_feed_keeps_the_stored_findings_current(spark, awkward_folder, tmp_path):
+    attach(spark, awkward_folder, tmp_path)
+    before = tuples(validate(spark, tmp_path).rows)
+    ingest_feed(ParquetLedger(spark, awkward_folder).stream(INVOICE_FEED), tmp_path).awaitTermination()
+    kept_current = tuples(Store.open(spark, tmp_path).read(schemas.VALIDATION_FINDINGS))
+    assert before != kept_current == tuples(validate(spark, tmp_path).rows)
+
+
+def test_a_stream_whose_checkpoint_is_lost_fails_instead_of_skipping_batches(spark, awkward_folder, tmp_path):
+    store = Store(spark, tmp_path)
+    store.last_batches[schemas.DAILY_FINDINGS.name] = 5
+    store.commit()
+    updates = ParquetLedger(spark, awkward_folder).stream(INVOICE_UPDATES)
+    with pytest.raises(StreamingQueryException, match="is at batch 5"):
+        monitors.count_daily_findings(updates, tmp_path).awaitTermination()
