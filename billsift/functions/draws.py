@@ -12,6 +12,11 @@ def ticket(seed: int, purpose: str, *keys: str) -> str:
     return f"xxhash64({seed:d}L, {literal(purpose)}, {', '.join(keys)})"
 
 
+def fraction(seed: int, purpose: str, *keys: str) -> str:
+    """The row's `ticket` as a double above 0 and up to 1."""
+    return f"((shiftright({ticket(seed, purpose, *keys)}, 11) + {2**52 + 1}L) / {2**53}D)"
+
+
 def draw(choices: int | str, seed: int, purpose: str, *keys: str) -> str:
     """A uniformly distributed bigint from 0 to `choices` - 1."""
     return f"pmod({ticket(seed, purpose, *keys)}, {choices})"

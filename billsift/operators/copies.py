@@ -1,30 +1,18 @@
-"""The flagged pairs in a form that stays small when one bill has a great many identical copies.
-
-A bill entered n times makes n(n-1)/2 flagged pairs. Copies score alike against everything, so one of them can stand
-for all while searching. Counts, clusters and per-invoice verdicts then never list those pairs at all, and a result
-that is a list of pairs unfolds only the ones that it keeps.
-"""
+"""Folding identical invoices into one row. They score alike against everything, so one can stand for all."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsift.functions.numbers import double, pairs_among
-from billsift.operators.blocks import Blocks, order_sides
-from billsift.operators.frames import lookup_table, summarize, with_group_measures
-from billsift.operators.graphs import connected_components
-from billsift.operators.scoring import attach_sides, match_fields, score_blocks, with_scores
-from billsift.operators.search import Search
-from billsift.schemas import SCORES
+from billsift.operators.blocks import Blocks, with_suffix
+from billsift.operators.frames import summarize, with_group_measures
+from billsift.operators.numbering import number_within
 from billsift.session import materialize
-from billsift.settings import DEFAULT_MATCH, MatchSettings
 
 # While no bill has more copies than this, folding them saves less than it costs.
 FOLD_ABOVE_ROWS = 2_000
 
-_INNER_PAIRS = f"{pairs_among('copies_a')} AS n_pairs"
-
 
 class Copies:
     """Match fields folded into `groups` of rows that differ only in `id`. A group goes by its lowest id."""
@@ -56,97 +44,23 @@ class Copies:
         sides = (f"{column} AS {column}{side}" for column in self.groups.columns for side in ("_a", "_b"))
         return self.groups.where("copies > 1").selectExpr(*sides)
 
+    def pick(self, links: DataFrame) -> DataFrame:
+        """Each link with its groups' ids replaced by those of one of its pairs, the `nth`, counted from 0."""
+        ranked = number_within(self.members, ["id", "member"], {"place": ["id"]})
+        for side in ("_a", "_b"):
+            links = links.join(with_suffix(self.groups.select("id", "copies"), side), f"id{side}")
+        # Inside a group, the members sit in a ring and pair first with the next one, then the one after, and so on.
+        picked = links.selectExpr(
+            "*",
+            "nth % copies_a + 1 AS place_a",
+            "(IF(id_a = id_b, place_a, 0) + nth DIV copies_a) % copies_b + 1 AS place_b",
+        )
+        for side in ("_a", "_b"):
+            picked = picked.join(with_suffix(ranked, side), [f"id{side}", f"place{side}"])
+        return picked.withColumns({"id_a": F.least("member_a", "member_b"), "id_b": F.greatest("member_a", "member_b")})
+
     def unfold(self, links: DataFrame, column: str) -> DataFrame:
         """Each link once for every member of the group in `column`, which the member's id then replaces."""
-        keyed = links.selectExpr("xxhash64(id_a, id_b) AS id", f"struct({column} AS id) AS block", "struct(*) AS link")
+        keyed = links.selectExpr("xxhash64(*) AS id", f"struct({column} AS id) AS block", "struct(*) AS link")
         paired = Blocks(materialize(keyed), self.members.selectExpr("member AS id", "struct(id) AS block")).pairs()
         return paired.selectExpr("link_a.*", "id_b AS member").withColumn(column, F.col("member")).drop("member")
-
-
-class DuplicateGraph:
-    """What a `search` finds, as `links` between groups of copies, with both sides' `carried` columns.
-
-    A link has the groups' `id_a` and `id_b`, the scores, and in `n_pairs` the number of pairs that it stands for. The
-    pairs inside a group are its link with itself. `condition` limits the links, and must not depend on ids.
-    """
-
-    def __init__(self, search: Search, *carried: str, condition: str = "true"):
-        self._within = search.history is None
-        self._carried = carried
-        self._copies = Copies.if_many(search.rows, search.cells)
-        kept = [column + side for column in ("id", *carried) for side in ("_a", "_b")]
-        if self._copies is None:
-            self.links = search.matches(*kept, "1L AS n_pairs", condition=condition)
-            return
-        n_pairs = "copies_a * copies_b AS n_pairs" if self._within else "copies_a AS n_pairs"
-        self.links = search.over(self._copies.groups).matches(*kept, n_pairs, condition=condition)
-        if self._within:
-            # Copies can fall short of the threshold too: a missing number, name or date scores 0.
-            inner = with_scores(self._copies.mirrored().where(condition), search.settings, *kept, _INNER_PAIRS)
-            self.links = self.links.union(inner.where(f"confidence >= {double(search.settings.threshold)}"))
-
-    @classmethod
-    def of(cls, invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> "DuplicateGraph":
-        """The graph of a ledger's flagged pairs."""
-        return cls(Search(settings, match_fields(invoices, settings.block_on)))
-
-    def pairs(self, wanted: str = "true") -> DataFrame:
-        """The ids, carried columns and scores of the pairs behind the `wanted` links, sided as by `Blocks.pairs`."""
-        links = self.links.where(wanted).drop("n_pairs")
-        if self._copies is None:
-            return links
-        if not self._within:
-            return self._copies.unfold(links, "id_a")
-        marked = links.selectExpr("*", "id_a = id_b AS is_inner")
-        unfolded = self._copies.unfold(self._copies.unfold(marked, "id_a"), "id_b").where("id_a < id_b OR NOT is_inner")
-        return order_sides(unfolded, "id", ["id", *self._carried], *SCORES).select(links.columns)
-
-    def standing(self) -> DataFrame:
-        """Per invoice in a flagged pair: its best `confidence`, and whether it `is_resubmission` of an earlier one."""
-        ends = self.links.selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (id, partner)", "confidence")
-        groups = summarize(ends, ["id"], "max(confidence) AS confidence", "min(partner) AS first_partner")
-        return self._per_invoice(groups).selectExpr(
-            "record_id", "confidence", "first_partner < record_id AS is_resubmission"
-        )
-
-    def clusters(self) -> DataFrame:
-        """Per invoice in a flagged pair, the cluster that chains of pairs put it in, named by its first invoice."""
-        links = materialize(self.links.select("id_a", "id_b", "n_pairs"))
-        components = connected_components(links).withColumnRenamed("component", "cluster_id")
-        groups = components.join(summarize(links, ["id_a AS id"], "sum(n_pairs) AS n_pairs"), "id", "left")
-        sized = with_group_measures(
-            materialize(self._per_invoice(groups)),
-            ["cluster_id"],
-            "count(*) AS cluster_size",
-            "sum(n_pairs) FILTER (WHERE record_id = id) AS cluster_pairs",
-        )
-        return sized.selectExpr(
-            "record_id", "cluster_id", "cluster_size", "cluster_pairs", "record_id = cluster_id AS is_original"
-        )
-
-    def mark(self, pairs: DataFrame, name: str) -> DataFrame:
-        """Add a column `name` that says of each pair of two different records whether it is flagged."""
-        grouped = pairs.selectExpr("*", "record_id_a AS group_a", "record_id_b AS group_b")
-        if self._copies is not None:
-            grouped = attach_sides(pairs, self._copies.members.toDF("id", "group"), "left")
-        linked = self.links.selectExpr("array(id_a, id_b) AS ends", "true AS linked")
-        marked = grouped.selectExpr("*", "sort_array(array(group_a, group_b)) AS ends").join(linked, "ends", "left")
-        return marked.selectExpr(*pairs.columns, f"linked IS TRUE AS {name}")
-
-    def _per_invoice(self, groups: DataFrame) -> DataFrame:
-        """Repeat each group's row for every `record_id` in the group."""
-        if self._copies is None:
-            return groups.selectExpr("id AS record_id", "*")
-        return self._copies.members.toDF("record_id", "id").join(lookup_table(groups), "id")
-
-
-def all_links(invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
-    """The `n_pairs` and scores of links, as in a `DuplicateGraph`, for every candidate pair however low it scores."""
-    fields = match_fields(invoices, settings.block_on)
-    blocks = Blocks(fields)
-    copies = Copies.if_many(fields, blocks)
-    if copies is None:
-        return score_blocks(blocks, settings).selectExpr("1L AS n_pairs", *SCORES)
-    between = score_blocks(Blocks(copies.groups), settings)
-    inner = with_scores(copies.mirrored(), settings, _INNER_PAIRS)
-    return between.selectExpr("copies_a * copies_b AS n_pairs", *SCORES).union(inner)

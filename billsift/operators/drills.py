@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from billsift.operators.checks import DATE_SANITY, LINE_ITEM_SUM, MISSING_PO, check_invoices
-from billsift.operators.copies import DuplicateGraph
 from billsift.operators.defects import PlantedLedger
+from billsift.operators.duplicate_graph import DuplicateGraph
 from billsift.operators.frames import with_group_measures
 from billsift.operators.labels import duplicate_labels
 from billsift.operators.linkage import EXACT_MATCH_KEY

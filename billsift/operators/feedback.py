@@ -3,33 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsift.functions.draws import ticket
 from billsift.functions.numbers import f1_score, share
+from billsift.operators.duplicate_graph import DuplicateGraph
 from billsift.operators.frames import latest_per, summarize
-from billsift.operators.scoring import score_listed_pairs
+from billsift.operators.scoring import RECORD_IDS, score_listed_pairs
 from billsift.schemas import PAIR_IDS
-from billsift.session import materialize
 from billsift.settings import DEFAULT_MATCH, SEED, MatchSettings
 
 
-def review_sample(flagged: DataFrame, per_band: int = 100, seed: int = SEED) -> DataFrame:
+def review_sample(flagged: DuplicateGraph, per_band: int = 100, seed: int = SEED) -> DataFrame:
     """A repeatable random sample of `per_band` flagged pairs from each of three bands of confidence."""
-    banded = materialize(
-        flagged.selectExpr(
-            "CASE WHEN confidence >= 1 THEN 'identical' WHEN confidence >= 0.95D THEN 'high' ELSE 'low' END AS band",
-            *PAIR_IDS,
-            "confidence",
-            f"{ticket(seed, 'review sample', *PAIR_IDS)} AS ticket",
-        )
-    )
-    # Spark applies the limit within each task before the shuffle, so a band is never gathered whole.
-    drawn = banded.selectExpr(
-        "*", "row_number() OVER (PARTITION BY band ORDER BY ticket, record_id_a, record_id_b) AS drawn_as"
-    ).where(f"drawn_as <= {per_band:d}")
-    three_bands = F.broadcast(summarize(banded, ["band"], "count(*) AS band_pairs"))
-    return drawn.join(three_bands, "band").selectExpr(
-        "band",
-        "bigint(row_number() OVER (PARTITION BY band ORDER BY record_id_a, record_id_b)) AS seq",
+    flagged = flagged.materialized()
+    band = "CASE WHEN confidence >= 1 THEN 'identical' WHEN confidence >= 0.95D THEN 'high' ELSE 'low' END"
+    three_bands = F.broadcast(summarize(flagged.links, [f"{band} AS stratum"], "sum(n_pairs) AS band_pairs"))
+    drawn = flagged.sample(band, per_band, seed).withColumnsRenamed(RECORD_IDS)
+    return drawn.join(three_bands, "stratum").selectExpr(
+        "stratum AS band",
+        "bigint(row_number() OVER (PARTITION BY stratum ORDER BY record_id_a, record_id_b)) AS seq",
         "band_pairs",
         *PAIR_IDS,
         "confidence",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from billsift.functions.names import name_key
 from billsift.functions.numbers import double, f1_score, pairs_among, round_exact, share, total
 from billsift.functions.text import literal, literals
-from billsift.operators.copies import DuplicateGraph
+from billsift.operators.duplicate_graph import DuplicateGraph
 from billsift.operators.frames import side_by_side, stack, summarize
 from billsift.operators.graphs import connected_components
 from billsift.operators.labels import duplicate_labels

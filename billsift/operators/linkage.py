@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from billsift.functions.numbers import double, share, total
 from billsift.operators.blocks import Blocks, order_sides
-from billsift.operators.copies import DuplicateGraph
+from billsift.operators.duplicate_graph import DuplicateGraph
 from billsift.operators.frames import narrow_to, summarize
 from billsift.operators.scoring import RECORD_IDS, attach_sides, block_key, match_fields
 from billsift.operators.search import Search

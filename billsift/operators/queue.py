@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from billsift.functions.numbers import double, round_exact, share
 from billsift.operators.checks import CHECK_ORDER, ERROR
-from billsift.operators.frames import side_by_side, summarize
+from billsift.operators.duplicate_graph import DuplicateGraph
+from billsift.operators.frames import side_by_side, stack, summarize
 from billsift.operators.numbering import Order, number_rows
+from billsift.session import materialize, run_together
 from billsift.settings import DEFAULT_PRIORITIES, Priorities
 
 NEEDS_REVIEW = "needs_review"
 AUTO_APPROVABLE = "auto_approvable"
 
+TOP_CASES = 10
+
 INVOICE_DETAILS = ("invoice_id", "party_name", "invoice_amount")
 
 # An invoice's reasons are listed by kind (findings, pairs as the earlier record, pairs as the later one), then by
@@ -107,7 +111,16 @@ def rank_queue(queue: DataFrame) -> DataFrame:
     return number_rows(queue, worst_first(), "queue_rank")
 
 
-def top_cases(reasons: DataFrame, invoices: DataFrame, limit: int = 10) -> DataFrame:
+def reasons_of_worst(findings: DataFrame, flagged: DuplicateGraph, limit: int = TOP_CASES) -> DataFrame:
+    """`all_reasons` of the `limit` worst invoices only. Their priorities find them, so no other pair is listed."""
+    findings, flagged = run_together(findings.sparkSession, lambda: materialize(findings), flagged.materialized)
+    priorities = stack([finding_reasons(findings), flagged.standing().withColumnRenamed("confidence", "priority")])
+    ranked = worst(summarize(priorities, ["record_id"], "max(priority) AS priority"), limit)
+    records = materialize(ranked.select("record_id"))
+    return all_reasons(findings, flagged.pairs_of(records)).join(records, "record_id", "left_semi")
+
+
+def top_cases(reasons: DataFrame, invoices: DataFrame, limit: int = TOP_CASES) -> DataFrame:
     """The `limit` worst invoices, numbered, with one row for each of their reasons."""
     numbered = worst(_cases(reasons, invoices), limit).selectExpr(
         "*", "row_number() OVER (ORDER BY priority DESC, record_id) AS case_no"

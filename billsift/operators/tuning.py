@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from billsift.functions.numbers import share, total
-from billsift.operators.copies import DuplicateGraph
+from billsift.operators.duplicate_graph import DuplicateGraph
 from billsift.operators.frames import cores, stack, summarize
 from billsift.operators.grading import examine_pairs
 from billsift.schemas import SIGNALS

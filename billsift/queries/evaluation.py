@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billsift.operators import feedback, grading, labels
-from billsift.operators.copies import DuplicateGraph
+from billsift.operators.duplicate_graph import DuplicateGraph
 from billsift.operators.linkage import flag_duplicates
 from billsift.operators.tuning import grade_weight_grid
 from billsift.plans.detect import grade
 from billsift.queries.workspace import scratch_store
+from billsift.settings import DEFAULT_MATCH
 from billsift.sources.parquet import ParquetLedger
 
 
@@ -42,6 +43,17 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return grading.threshold_sweep(ParquetLedger(spark, folder).invoices, true_pairs(spark, folder))
 
 
+def threshold_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall and F1 at the threshold in use. Far cheaper than the sweep, which must search down to 0.50."""
+    invoices = ParquetLedger(spark, folder).invoices
+    return grading.threshold_sweep(invoices, true_pairs(spark, folder), [DEFAULT_MATCH.threshold])
+
+
+def exact_match_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of a standard ERP duplicate check, without any fuzzy search."""
+    return grading.exact_match_baseline(ParquetLedger(spark, folder).invoices, true_pairs(spark, folder))
+
+
 def pair_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The detector's catches, false alarms and misses, with the cause of each miss."""
     invoices = ParquetLedger(spark, folder).invoices
@@ -72,7 +84,7 @@ def cluster_grading(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A hundred flagged pairs from each band of confidence, for people to confirm."""
-    return feedback.review_sample(flag_duplicates(ParquetLedger(spark, folder).invoices))
+    return feedback.review_sample(DuplicateGraph.of(ParquetLedger(spark, folder).invoices))
 
 
 def threshold_from_reviews(spark: SparkSession, folder: str) -> DataFrame:

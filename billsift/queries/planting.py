@@ -15,6 +15,16 @@ def job_plant_defects(spark: SparkSession, folder: str) -> DataFrame:
     return plant_defects(ledger.invoices, ledger.line_items, scratch_folder(spark)).rows
 
 
+def planted_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole invoice table with its planted copies and edits."""
+    return _planted(spark, folder).invoices
+
+
+def planted_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole line table with the lines of the planted copies."""
+    return _planted(spark, folder).line_items
+
+
 def plant_duplicate_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near-copies of clean invoices, forged by the four known tricks."""
     return _planted(spark, folder).copies()

@@ -24,6 +24,12 @@ def findings_summary(spark: SparkSession, folder: str) -> DataFrame:
     return checks.findings_summary(checks.check_invoices(ledger.invoices, ledger.line_items))
 
 
+def findings_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A preview of the findings: the first six by check and record."""
+    ledger = ParquetLedger(spark, folder)
+    return checks.first_findings(checks.check_invoices(ledger.invoices, ledger.line_items))
+
+
 def findings_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice quality per month, for payables and receivables."""
     ledger = ParquetLedger(spark, folder)

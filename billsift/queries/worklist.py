@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billsift.operators import queue, risk
 from billsift.operators.checks import check_invoices
-from billsift.operators.copies import DuplicateGraph
+from billsift.operators.duplicate_graph import DuplicateGraph
 from billsift.operators.feedback import without_dismissed
 from billsift.operators.linkage import flag_duplicates
 from billsift.plans.audit import store_all_findings
@@ -41,7 +41,8 @@ def queue_reasons(spark: SparkSession, folder: str) -> DataFrame:
 def top_cases(spark: SparkSession, folder: str) -> DataFrame:
     """The ten worst invoices, with their reasons one by one."""
     ledger = ParquetLedger(spark, folder)
-    return queue.top_cases(_reasons(ledger), ledger.invoices)
+    findings = check_invoices(ledger.invoices, ledger.line_items)
+    return queue.top_cases(queue.reasons_of_worst(findings, DuplicateGraph.of(ledger.invoices)), ledger.invoices)
 
 
 def worklist_export(spark: SparkSession, folder: str) -> DataFrame:

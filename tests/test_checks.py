@@ -9,6 +9,7 @@ from billsift.operators.checks import Rule, apply_rules, check_invoices
 from billsift.operators.labels import true_pairs, with_labels
 from billsift.operators.queue import all_reasons, build_queue
 from billsift.operators.reconciliation import invoice_totals
+from billsift.operators.recurrence import recurring_series
 from billsift.schemas import DUPLICATE_FINDINGS, GROUND_TRUTH, INVOICES, LINE_ITEMS, PAIR_IDS
 from tests.compare import tuples
 from tests.ledgers import day, frame, invoice, line
@@ -90,3 +91,12 @@ def test_labels_apply_in_either_order(spark):
 def test_senseless_settings_are_refused(settings, arguments):
     with pytest.raises(ValueError):
         settings(**arguments)
+
+
+def test_only_steady_series_are_recurring(spark):
+    days = {"monthly": [0, 31, 59, 59, 90, 150], "erratic": [0, 7, 40, 55, 140], "daily": [0, 1, 2, 3], "new": [0, 7]}
+    billed = [(party, day(offset)) for party, offsets in days.items() for offset in offsets] + [("monthly", None)]
+    rows = [invoice(n, party_id=party, invoice_date=date) for n, (party, date) in enumerate(billed)]
+    assert tuples(recurring_series(frame(spark, INVOICES, rows))) == [
+        ("monthly", Decimal("100.00"), 6, 5, day(0), day(150), 31, 0.75)
+    ]

@@ -7,15 +7,17 @@ from itertools import combinations
 
 import pytest
 
+from billsift.operators import copies
+from billsift.operators.duplicate_graph import DuplicateGraph
 from billsift.operators.feedback import review_sample
 from billsift.operators.profiling import estimate_confidence_histogram, estimate_currency_profile
 from billsift.operators.spelling import similar_parties
 from billsift.queries import duplicates, evaluation, loading
-from billsift.schemas import PARTIES
+from billsift.schemas import INVOICES, PARTIES
 from billsift.sources.parquet import ParquetLedger
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql, stated, tuples
-from tests.ledgers import frame
+from tests.ledgers import frame, invoice
 
 
 def exact_shares(folder):
@@ -72,20 +74,36 @@ def test_sketches_stay_accurate_once_they_are_full_and_are_null_without_amounts(
     assert dollars[4:] == pytest.approx((200_000, 360_000, 396_000), abs=2_000)
 
 
+@pytest.mark.usefixtures("folded_or_not")
 def test_the_review_sample_draws_evenly_from_each_band(spark, larger_folder):
     flagged, bands = stated(larger_folder, "flag_duplicates"), defaultdict(set)
     for pair in flagged.to_pylist():
         band = "identical" if pair["confidence"] == 1 else "high" if pair["confidence"] >= 0.95 else "low"
         bands[band].add((pair["record_id_a"], pair["record_id_b"], pair["confidence"]))
 
-    sample = evaluation.review_sample(spark, larger_folder)
+    sample = spark.createDataFrame(evaluation.review_sample(spark, larger_folder).toArrow())
     for band, pairs in bands.items():
         drawn = sorted(row[3:] for row in tuples(sample) if row[0] == band)
         assert len(set(drawn) & pairs) == min(len(pairs), 100)
         expected = [(band, seq, len(pairs), *pair) for seq, pair in enumerate(drawn, start=1)]
         assert [row for row in tuples(sample) if row[0] == band] == expected
-    assert_same_rows(review_sample(spark.createDataFrame(flagged).repartition(7)), sample)
-    assert tuples(review_sample(spark.createDataFrame(flagged), seed=1)) != tuples(sample)
+    reshuffled = DuplicateGraph.of(ParquetLedger(spark, larger_folder).invoices.repartition(7))
+    assert_same_rows(review_sample(reshuffled), sample)
+    assert tuples(review_sample(reshuffled, seed=1)) != tuples(sample)
+
+
+def test_pairs_are_sampled_evenly_from_groups_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(copies, "FOLD_ABOVE_ROWS", 1)
+    numbers = ["412809"] * 40 + ["0412809"] * 15 + ["412809-A"]
+    rows = [invoice(record_id, invoice_id=number) for record_id, number in enumerate(numbers)]
+    graph = DuplicateGraph.of(frame(spark, INVOICES, rows)).materialized()
+    assert tuples(graph.sample("1", 2_000, seed=1).drop("stratum")) == brute_force.flagged(rows)
+
+    drawn = tuples(graph.sample("1", 770, seed=1), "id_a", "id_b")
+    kinds = Counter((numbers[a], numbers[b]) for a, b in set(drawn))
+    assert kinds.total() == 770
+    for kind, n_pairs in Counter(combinations(numbers, 2)).items():
+        assert kinds[kind] == pytest.approx(n_pairs / 2, abs=2 * n_pairs**0.5)
 
 
 @pytest.mark.parametrize("floor", [0.9, 0.8])

@@ -9,7 +9,7 @@ import pytest
 from billsift import MatchSettings, Weights
 from billsift.operators import blocks, copies, frames, search
 from billsift.operators.blocks import Blocks
-from billsift.operators.copies import DuplicateGraph
+from billsift.operators.duplicate_graph import DuplicateGraph
 from billsift.operators.linkage import duplicates_involving, flag_duplicates
 from billsift.operators.scoring import candidate_pairs, match_fields, score_candidates, score_listed_pairs
 from billsift.queries import catalog
@@ -116,6 +116,7 @@ def test_the_search_loses_no_pair_under_any_settings(spark, settings):
         "duplicate_exposure",
         "duplicate_line_overlap",
         "party_risk",
+        "top_cases",
         "threshold_sweep",
         "weight_tuning",
         "twin_profiles",

@@ -208,6 +208,8 @@ def test_nothing_is_planted_in_an_empty_ledger(spark, empty_folder):
         planting.job_plant_defects,
         planting.plant_duplicate_copies,
         planting.plant_integrity_errors,
+        planting.planted_invoices,
+        planting.planted_lines,
         planting.planted_recall,
     ):
         assert query(spark, empty_folder).isEmpty()
