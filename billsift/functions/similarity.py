@@ -52,6 +52,12 @@ class Texts:
         """Twice the LCS over the combined length, in code points, for the texts at these places."""
         return _ratio(self.lcs(left, right), self.sizes[left], self.sizes[right])
 
+    def ceiling(self, tallies: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """An upper bound on `similarity`, from each text's `signals.tally`."""
+        tally_a, tally_b, size_a, size_b = tallies[left], tallies[right], self.sizes[left], self.sizes[right]
+        untallied = np.minimum(size_a - np.bitwise_count(tally_a), size_b - np.bitwise_count(tally_b))
+        return _ratio(np.bitwise_count(tally_a & tally_b) + untallied, size_a, size_b)
+
     def lcs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         lengths = np.zeros(len(left), np.int32)
         classes = self._size_class[left] * 32 + self._size_class[right]
@@ -122,23 +128,31 @@ def similarity(kind: type[Texts | WordSets], left: Column | str, right: Column |
 def compare_tiles(
     batches: Iterator[pa.RecordBatch], decay_days: int, weights: Sequence[float], floor: float
 ) -> Iterator[pa.RecordBatch]:
-    """For `Blocks.tiles`, the four signals and both members' other fields of each pair whose blend reaches `floor`."""
+    """For `Blocks.tiles`, the four signals and both members' other fields of each pair that may reach `floor`.
+
+    This is the tile-wise form of what `functions.signals` states for single pairs.
+    """
+    id_weight, name_weight, amount_weight, date_weight = weights
     for tiles in batches:
         members = pa.RecordBatch.from_struct_array(tiles["members"].flatten())
-        numbers, names = Texts(members["number"]), WordSets(members["words"])
+        numbers, names, tallies = Texts(members["number"]), WordSets(members["words"]), members["tally"].to_numpy()
         amounts = pc.dictionary_encode(members["cents"], null_encoding="encode").indices.to_numpy()
         days = members["day"].cast(pa.float64()).to_numpy(zero_copy_only=False)
-        others = members.drop_columns(["number", "words", "cents", "day"])
+        others = members.drop_columns(["number", "words", "tally", "cents", "day"])
         for left, right in _pairs_of(tiles["members"].value_lengths().to_numpy(), tiles["n_first"].to_numpy()):
-            signals = {
+            amount_sim = (amounts[left] == amounts[right]).astype(float)
+            date_sim = np.fmax(1 - abs(days[left] - days[right]) / decay_days, 0)
+            if floor > 0:
+                best_texts = id_weight * numbers.ceiling(tallies, left, right) + name_weight
+                hopeful = np.flatnonzero(best_texts + amount_weight * amount_sim + date_weight * date_sim >= floor)
+                left, right, amount_sim, date_sim = (values[hopeful] for values in (left, right, amount_sim, date_sim))
+            columns = {
                 "id_sim": numbers.similarity(left, right),
                 "name_sim": names.similarity(left, right),
-                "amount_sim": (amounts[left] == amounts[right]).astype(float),
-                "date_sim": np.fmax(1 - abs(days[left] - days[right]) / decay_days, 0),
+                "amount_sim": amount_sim,
+                "date_sim": date_sim,
             }
-            kept = sum(weight * signal for weight, signal in zip(weights, signals.values(), strict=True)) >= floor
-            columns = {name: signal[kept] for name, signal in signals.items()}
-            for side, places in (("_a", left[kept]), ("_b", right[kept])):
+            for side, places in (("_a", left), ("_b", right)):
                 columns |= {name + side: others[name].take(places) for name in others.schema.names}
             yield pa.record_batch(columns)
 

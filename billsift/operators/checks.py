@@ -114,9 +114,10 @@ def failure_counts(rules: Sequence[Rule]) -> list[str]:
 
 def findings_summary(findings: DataFrame) -> DataFrame:
     """Findings and flagged invoices per check, and in a row 'all' over every check."""
-    per_check = summarize(findings, ["check_name", "severity"], "count(*) AS n_findings", "count(*) AS n_invoices")
-    overall = findings.selectExpr("'all'", "'all'", "count(*)", "count(DISTINCT record_id)")
-    return per_check.union(overall)
+    twice = findings.selectExpr("record_id", "stack(2, check_name, severity, 'all', 'all') AS (check_name, severity)")
+    return summarize(
+        twice, ["check_name", "severity"], "count(*) AS n_findings", "count(DISTINCT record_id) AS n_invoices"
+    )
 
 
 def first_findings(findings: DataFrame, limit: int = 6) -> DataFrame:

@@ -18,11 +18,11 @@ CHECK_FOR_DEFECT = {"broken_sum": LINE_ITEM_SUM.name, "bad_date": DATE_SANITY.na
 
 def duplicate_drill(planted: PlantedLedger, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
     """Per planted copy: its confidence against its original, and whether fuzzy and exact matching found that pair."""
-    invoices = materialize(planted.invoices)
+    grouped = with_group_measures(planted.invoices, EXACT_MATCH_KEY, "min(record_id) AS exact_group")
+    invoices = materialize(grouped)
     fuzzy = DuplicateGraph.of(invoices, settings)
-    exact = with_group_measures(invoices, EXACT_MATCH_KEY, "min(record_id) AS exact_group")
 
-    copies = attach_sides(duplicate_labels(planted.answer_key), match_fields(exact, (), "exact_group"))
+    copies = attach_sides(duplicate_labels(planted.answer_key), match_fields(invoices, (), "exact_group"))
     return with_scores(
         fuzzy.mark(copies, "caught"),
         settings,

@@ -23,11 +23,12 @@ def parse_feed(feed: DataFrame, table: Table) -> DataFrame:
         f"{split_record('csv_header')} AS names",
         f"{split_record('csv_record')} AS cells",
     )
-    texts = split.selectExpr(
-        "*",
+    # This generator also splits the generated code, which as one method is too long for the JVM to compile.
+    bound_cells = computed_once(
         "array_size(names) = array_size(cells) AND names = array_distinct(names) AS well_formed",
         *(f"{named_cell('names', 'cells', column)} AS {column}_text" for column in table.columns),
     )
+    texts = split.selectExpr("feed_id", "file_name", "csv_record", bound_cells)
     typed = texts.selectExpr(
         "*", *(f"{typed_cell(f'{column}_text', kind)} AS {column}" for column, kind in table.types.items())
     )

@@ -14,7 +14,7 @@ from billsift.functions.names import name_key
 from billsift.functions.numbers import double, f1_score, pairs_among, round_exact, share, total
 from billsift.functions.text import literal, literals
 from billsift.operators.duplicate_graph import DuplicateGraph
-from billsift.operators.frames import side_by_side, stack, summarize
+from billsift.operators.frames import narrow_to, side_by_side, stack, summarize
 from billsift.operators.graphs import connected_components
 from billsift.operators.labels import duplicate_labels
 from billsift.operators.linkage import EXACT_MATCH_KEY
@@ -41,7 +41,7 @@ def examine_pairs(pairs: DataFrame, invoices: DataFrame, settings: MatchSettings
     `is_valid`: it names two different, known invoices. `is_candidate`: they also share a block. `is_exact`: exact
     matching finds it. The scores mean something only for valid pairs.
     """
-    fields = match_fields(invoices, settings.block_on, f"{block_key(EXACT_MATCH_KEY)} AS exact")
+    fields = match_fields(_named_in(pairs, invoices), settings.block_on, f"{block_key(EXACT_MATCH_KEY)} AS exact")
     compared = attach_sides(pairs, fields, "left").selectExpr(
         "*",
         "(id_a <> id_b) IS TRUE AS is_valid",
@@ -51,6 +51,11 @@ def examine_pairs(pairs: DataFrame, invoices: DataFrame, settings: MatchSettings
     return with_scores(compared, settings, *pairs.columns, "is_valid", "is_candidate", "is_exact")
 
 
+def _named_in(pairs: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Labels are usually few. Spark cannot broadcast the kept side of an outer join, so it would shuffle the ledger."""
+    return narrow_to(invoices, pairs.selectExpr("explode(array(record_id_a, record_id_b)) AS record_id"), "record_id")
+
+
 def threshold_sweep(
     invoices: DataFrame,
     truth: DataFrame,
@@ -167,10 +172,11 @@ def compare_block_keys(
 ) -> DataFrame:
     """Per named block key: the pairs it would cost, and the share of true pairs that it keeps within reach."""
     values = (f"array({', '.join(f'string({part})' for part in parts or ['NULL'])})" for parts in keys.values())
-    keyed = invoices.selectExpr("record_id AS id", f"array({', '.join(values)}) AS keys")
-    blocks = summarize(keyed.selectExpr("posexplode(keys) AS (place, key)"), ["place", "key"], "count(*) AS n")
+    keyed = ["record_id AS id", f"array({', '.join(values)}) AS keys"]
+    memberships = invoices.selectExpr(*keyed).selectExpr("posexplode(keys) AS (place, key)")
+    blocks = summarize(memberships, ["place", "key"], "count(*) AS n")
     labelled = (
-        attach_sides(truth, keyed, "left")
+        attach_sides(truth, _named_in(truth, invoices).selectExpr(*keyed), "left")
         .selectExpr("*", f"explode(sequence(0, {len(keys) - 1})) AS place")
         .selectExpr("place", "(id_a <> id_b AND keys_a[place] = keys_b[place]) IS TRUE AS kept")
     )

@@ -75,7 +75,8 @@ def numbered_reasons(reasons: DataFrame) -> DataFrame:
 
 def build_queue(reasons: DataFrame, invoices: DataFrame, *extra_columns: str) -> DataFrame:
     """One row per invoice that has a reason: its highest priority, all its reasons, and any `extra_columns` of it."""
-    return _cases(reasons, invoices).selectExpr(
+    cases = _cases(reasons).join(invoices, "record_id", "left")
+    return cases.selectExpr(
         "record_id",
         "priority",
         "bigint(size(reasons)) AS n_problems",
@@ -86,14 +87,13 @@ def build_queue(reasons: DataFrame, invoices: DataFrame, *extra_columns: str) ->
     )
 
 
-def _cases(reasons: DataFrame, invoices: DataFrame) -> DataFrame:
-    cases = summarize(
+def _cases(reasons: DataFrame) -> DataFrame:
+    return summarize(
         reasons,
         ["record_id"],
         "max(priority) AS priority",
         f"sort_array(collect_list(struct({_REASON_ORDER}, reason))).reason AS reasons",
     )
-    return cases.join(invoices, "record_id", "left")
 
 
 def worst_first() -> Order:
@@ -122,7 +122,10 @@ def reasons_of_worst(findings: DataFrame, flagged: DuplicateGraph, limit: int =
 
 def top_cases(reasons: DataFrame, invoices: DataFrame, limit: int = TOP_CASES) -> DataFrame:
     """The `limit` worst invoices, numbered, with one row for each of their reasons."""
-    numbered = worst(_cases(reasons, invoices), limit).selectExpr(
+    cases = worst(_cases(reasons), limit)
+    details = invoices.join(F.broadcast(cases.select("record_id")), "record_id", "left_semi")
+    # The broadcast above and the window below see `limit` rows at most.
+    numbered = cases.join(details, "record_id", "left").selectExpr(
         "*", "row_number() OVER (ORDER BY priority DESC, record_id) AS case_no"
     )
     return numbered.selectExpr("*", "posexplode(reasons) AS (earlier, reason)").selectExpr(

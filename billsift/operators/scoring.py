@@ -1,5 +1,6 @@
 """Scoring pairs of invoices for being the same bill."""
 
+import string
 from collections.abc import Sequence
 from functools import partial
 
@@ -16,6 +17,7 @@ from billsift.schemas import PAIR_IDS, SCORES, SIGNALS
 from billsift.settings import DEFAULT_MATCH, MatchSettings
 
 RECORD_IDS = {"id_a": "record_id_a", "id_b": "record_id_b"}
+DIGIT_TALLY = f"{signals.tally('number', string.digits)} AS tally"
 
 _ROUNDED_SCORES = [score if score == "amount_sim" else f"{round_exact(score)} AS {score}" for score in SCORES]
 
@@ -66,7 +68,8 @@ def score_blocks(blocks: Blocks, settings: MatchSettings, bound: MatchSettings |
     than `with_scores`.
     """
     carried = dict(blocks.left.drop("block", "number", "size", "name", "cents", "day").dtypes)
-    tiles = blocks.tiles("number", f"{sorted_words('name')} AS words", "cents", "day", *carried)
+    tally = DIGIT_TALLY if bound else "0L AS tally"
+    tiles = blocks.tiles("number", f"{sorted_words('name')} AS words", tally, "cents", "day", *carried)
     compare = partial(
         compare_tiles,
         decay_days=settings.decay_days,

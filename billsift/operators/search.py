@@ -7,7 +7,6 @@ step is exact; only pairs that provably cannot reach the threshold are skipped.
 """
 
 import math
-import string
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -21,7 +20,7 @@ from billsift.functions.text import subsequences
 from billsift.operators import blocks
 from billsift.operators.blocks import Blocks
 from billsift.operators.frames import lookup_table, narrow_to, summarize
-from billsift.operators.scoring import score_blocks, with_scores
+from billsift.operators.scoring import DIGIT_TALLY, score_blocks, with_scores
 from billsift.schemas import SCORES
 from billsift.settings import MatchSettings
 
@@ -167,8 +166,7 @@ class Search:
         """The pairs worth scoring. Tallying each row's digits pays off only if pairs outnumber rows."""
         if cells.workload.pairs <= cells.workload.rows:
             return cells.pairs(condition)
-        tally = f"{signals.tally('number', string.digits)} AS tally"
-        return cells.pairs(f"{self._within_reach()} AND {condition}", tally).drop("tally_a", "tally_b")
+        return cells.pairs(f"{self._within_reach()} AND {condition}", DIGIT_TALLY).drop("tally_a", "tally_b")
 
     def _candidates(self, condition: str) -> DataFrame:
         """The `_pairs` of all cells, with the huge ones split by invoice number if that measures cheaper."""

@@ -9,7 +9,7 @@ from billsift import schemas
 from billsift.operators import changes
 from billsift.operators.checks import check_invoices
 from billsift.operators.cleaning import with_name_key
-from billsift.operators.frames import broadcast_if_few, lookup_table, stack, summarize
+from billsift.operators.frames import broadcast_if_few, lookup_table, narrow_to, stack, summarize
 from billsift.operators.linkage import duplicates_involving
 from billsift.operators.queue import build_queue
 from billsift.operators.scoring import attach_sides
@@ -60,8 +60,10 @@ def apply_updates(store: Store, updates: DataFrame) -> Refreshed:
     Each record's deciding change is remembered, also when it is a delete, so a change that is repeated or arrives
     after a newer one has no effect.
     """
-    deciding = changes.deciding_changes(updates)
-    news = materialize(changes.newer_than(deciding, store.read(schemas.APPLIED_CHANGES), *changes.RECENCY))
+    applied = store.read(schemas.APPLIED_CHANGES)
+    if store.has(schemas.APPLIED_CHANGES):
+        applied = narrow_to(applied, updates, "record_id")
+    news = materialize(changes.newer_than(changes.deciding_changes(updates), applied, *changes.RECENCY))
     rows = with_name_key(news).selectExpr("*", "change_id AS last_change_id", "op = 'delete' AS deleted")
     refreshed, _ = run_together(
         store.spark, lambda: change_invoices(store, rows), lambda: store.upsert(schemas.APPLIED_CHANGES, news)

@@ -1,13 +1,14 @@
 """Writing a stream to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from billsift.operators.frames import empty_table
 from billsift.schemas import Table
-from billsift.session import materialize
+from billsift.session import is_local, materialize
 from billsift.sources.store import Store
 
 
@@ -42,4 +43,21 @@ def write_to_store(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", store.folder.path(f"_streams/{name}")).start()
+    with _state_partitions_fitted(spark):
+        return writer.option("checkpointLocation", store.folder.path(f"_streams/{name}")).start()
+
+
+@contextmanager
+def _state_partitions_fitted(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, let a query that starts now have no more state partitions than there are cores.
+
+    Each partition commits files of its own with every batch, and adaptive execution cannot merge them.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    if is_local(spark):
+        spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
