@@ -136,9 +136,9 @@ def compare_tiles(
     for tiles in batches:
         members = pa.RecordBatch.from_struct_array(tiles["members"].flatten())
         numbers, names, tallies = Texts(members["number"]), WordSets(members["words"]), members["tally"].to_numpy()
-        amounts = pc.dictionary_encode(members["cents"], null_encoding="encode").indices.to_numpy()
+        amounts = pc.dictionary_encode(members["amount"], null_encoding="encode").indices.to_numpy()
         days = members["day"].cast(pa.float64()).to_numpy(zero_copy_only=False)
-        others = members.drop_columns(["number", "words", "tally", "cents", "day"])
+        others = members.drop_columns(["number", "words", "tally", "amount", "day"])
         for left, right in _pairs_of(tiles["members"].value_lengths().to_numpy(), tiles["n_first"].to_numpy()):
             amount_sim = (amounts[left] == amounts[right]).astype(float)
             date_sim = np.fmax(1 - abs(days[left] - days[right]) / decay_days, 0)

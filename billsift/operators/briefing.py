@@ -6,7 +6,7 @@ from billsift.functions.numbers import share
 from billsift.operators.frames import side_by_side, stack, summarize
 from billsift.operators.grading import count_by_trick, examine_pairs
 from billsift.operators.labels import duplicate_labels
-from billsift.operators.queue import all_reasons, build_queue, queue_summary, worst
+from billsift.operators.queue import TOP_CASES, all_reasons, build_queue, queue_summary, worst
 from billsift.schemas import PAIR_IDS
 from billsift.session import materialize
 
@@ -14,7 +14,7 @@ SECTIONS = ("summary", "headline", "planted", "caught", "findings", "top_cases")
 
 
 def briefing(
-    invoices: DataFrame, findings: DataFrame, flagged: DataFrame, ground_truth: DataFrame, top: int = 10
+    invoices: DataFrame, findings: DataFrame, flagged: DataFrame, ground_truth: DataFrame, top: int = TOP_CASES
 ) -> DataFrame:
     """`section`, `item`, `value` and `note` for every figure, from findings and flagged pairs that already exist."""
     queue = build_queue(all_reasons(findings, flagged), invoices)

@@ -13,6 +13,7 @@ from billsift.schemas import MONEY_SUM
 ERROR = "error"
 WARNING = "warning"
 
+# The fields without which an invoice cannot be processed.
 REQUIRED_COLUMNS = ("invoice_id", "party_id", "invoice_date", "invoice_amount")
 
 
@@ -115,8 +116,12 @@ def failure_counts(rules: Sequence[Rule]) -> list[str]:
 def findings_summary(findings: DataFrame) -> DataFrame:
     """Findings and flagged invoices per check, and in a row 'all' over every check."""
     twice = findings.selectExpr("record_id", "stack(2, check_name, severity, 'all', 'all') AS (check_name, severity)")
+    always = findings.sparkSession.sql("SELECT NULL, 'all', 'all'")
     return summarize(
-        twice, ["check_name", "severity"], "count(*) AS n_findings", "count(DISTINCT record_id) AS n_invoices"
+        twice.union(always),
+        ["check_name", "severity"],
+        "count(record_id) AS n_findings",
+        "count(DISTINCT record_id) AS n_invoices",
     )
 
 

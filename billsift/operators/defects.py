@@ -118,10 +118,11 @@ class PlantedLedger:
         """One label per defect, numbered within its type by `seq`."""
         return self._forged.select("problem_type", "seq", "problem_family", "record_id", "duplicate_of", "detail")
 
-    @property
+    @cached_property
     def invoices(self) -> DataFrame:
         """All invoices, the edited ones as edited, and the copies."""
-        untouched = self._original_invoices.join(self._edits, "record_id", "left_anti")
+        edited_ids = broadcast_if_few(self._edits.select("record_id"))
+        untouched = self._original_invoices.join(edited_ids, "record_id", "left_anti")
         return untouched.union(self._forged.select(INVOICES.columns))
 
     @property

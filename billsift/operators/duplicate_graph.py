@@ -15,7 +15,7 @@ from billsift.operators.blocks import Blocks, order_sides
 from billsift.operators.copies import Copies
 from billsift.operators.frames import lookup_table, summarize, with_group_measures
 from billsift.operators.graphs import connected_components
-from billsift.operators.scoring import attach_sides, match_fields, score_blocks, with_scores
+from billsift.operators.scoring import match_fields, score_blocks, with_scores
 from billsift.operators.search import Search
 from billsift.schemas import SCORES
 from billsift.session import materialize
@@ -121,9 +121,13 @@ class DuplicateGraph:
 
     def mark(self, pairs: DataFrame, name: str) -> DataFrame:
         """Add a column `name` that says of each pair of two different records whether it is flagged."""
-        grouped = pairs.selectExpr("*", "record_id_a AS group_a", "record_id_b AS group_b")
-        if self._copies is not None:
-            grouped = attach_sides(pairs, self._copies.members.toDF("id", "group"), "left")
+        grouped = pairs
+        for side in ("_a", "_b"):
+            if self._copies is None:
+                grouped = grouped.selectExpr("*", f"record_id{side} AS group{side}")
+            else:
+                members = self._copies.members.toDF(f"record_id{side}", f"group{side}")
+                grouped = grouped.join(members, f"record_id{side}", "left")
         linked = self.links.selectExpr("array(id_a, id_b) AS ends", "true AS linked")
         marked = grouped.selectExpr("*", "sort_array(array(group_a, group_b)) AS ends").join(linked, "ends", "left")
         return marked.selectExpr(*pairs.columns, f"linked IS TRUE AS {name}")

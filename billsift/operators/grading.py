@@ -23,6 +23,7 @@ from billsift.schemas import PAIR_IDS
 from billsift.session import materialize
 from billsift.settings import DEFAULT_MATCH, DUPLICATE_TRICKS, MatchSettings
 
+# The confidence thresholds that a sweep tries unless it is given others.
 SWEEP_THRESHOLDS = (0.95, 0.90, 0.85, 0.80, 0.75, 0.70, 0.65, 0.60, 0.50)
 
 # Block keys worth comparing, as Spark SQL expressions over an invoice.

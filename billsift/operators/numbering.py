@@ -7,13 +7,17 @@ about equal size by a range shuffle. Each chunk is numbered by itself and then s
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
 
 from billsift.operators.frames import summarize
 from billsift.session import materialize
 
 Order = Sequence[Column | str]
 
+# The largest group that is left to a plain window.
+MAX_WINDOW_ROWS = 100_000
+
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Put a column `name` first that counts from 1 along `order`. The result's partitions are in that order too."""
@@ -47,6 +51,14 @@ def number_within(rows: DataFrame, order: Order, groups: Mapping[str, Sequence[s
     return chunked.selectExpr(*rows.columns, *numbers)
 
 
+def number_by_key(rows: DataFrame, key: str, order: Order, name: str) -> DataFrame:
+    """`number_within` for groups that are rarely large: a plain window will do if a count shows that none is."""
+    rows = materialize(rows)
+    if summarize(rows, [key], "count(*) AS n").where(f"n > {MAX_WINDOW_ROWS}").isEmpty():
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint"))
+    return number_within(rows, [key, *order], {name: [key]})
+
+
 def _chunked(rows: DataFrame, order: Order) -> DataFrame:
     """`rows` in order, with their `_chunk` and their `_place` in it, from 1."""
     # Sorting last by the source partition lets a long run of equal rows be cut, the same way on every retry.

@@ -7,7 +7,7 @@ from billsift.functions.numbers import double, round_exact, share
 from billsift.operators.checks import CHECK_ORDER, ERROR
 from billsift.operators.duplicate_graph import DuplicateGraph
 from billsift.operators.frames import side_by_side, stack, summarize
-from billsift.operators.numbering import Order, number_rows
+from billsift.operators.numbering import Order, number_by_key, number_rows
 from billsift.session import materialize, run_together
 from billsift.settings import DEFAULT_PRIORITIES, Priorities
 
@@ -20,7 +20,7 @@ INVOICE_DETAILS = ("invoice_id", "party_name", "invoice_amount")
 
 # An invoice's reasons are listed by kind (findings, pairs as the earlier record, pairs as the later one), then by
 # check or falling confidence, then by the other record.
-_REASON_ORDER = "kind, place, cause, other_record_id"
+_REASON_ORDER = ("kind", "place", "cause", "other_record_id")
 
 
 def finding_reasons(findings: DataFrame, priorities: Priorities = DEFAULT_PRIORITIES) -> DataFrame:
@@ -63,36 +63,21 @@ def all_reasons(findings: DataFrame, pairs: DataFrame, priorities: Priorities =
 
 def numbered_reasons(reasons: DataFrame) -> DataFrame:
     """`all_reasons` with each invoice's reasons numbered in the order in which the queue lists them."""
-    return reasons.selectExpr(
-        "record_id",
-        f"bigint(row_number() OVER (PARTITION BY record_id ORDER BY {_REASON_ORDER})) AS reason_no",
-        "cause",
-        "other_record_id",
-        "reason",
-        "priority",
-    )
+    numbered = number_by_key(reasons, "record_id", _REASON_ORDER, "reason_no")
+    return numbered.select("record_id", "reason_no", "cause", "other_record_id", "reason", "priority")
 
 
-def build_queue(reasons: DataFrame, invoices: DataFrame, *extra_columns: str) -> DataFrame:
-    """One row per invoice that has a reason: its highest priority, all its reasons, and any `extra_columns` of it."""
-    cases = _cases(reasons).join(invoices, "record_id", "left")
-    return cases.selectExpr(
-        "record_id",
-        "priority",
-        "bigint(size(reasons)) AS n_problems",
-        *INVOICE_DETAILS,
-        "array_join(reasons, ' | ') AS reasons",
-        f"'{NEEDS_REVIEW}' AS verdict",
-        *extra_columns,
-    )
-
-
-def _cases(reasons: DataFrame) -> DataFrame:
-    return summarize(
+def build_queue(reasons: DataFrame, invoices: DataFrame, *extra: str) -> DataFrame:
+    """One row per invoice that has a reason: its highest priority, all its reasons, and any `extra` columns of it."""
+    cases = summarize(
         reasons,
         ["record_id"],
         "max(priority) AS priority",
-        f"sort_array(collect_list(struct({_REASON_ORDER}, reason))).reason AS reasons",
+        "count(*) AS n_problems",
+        f"array_join(sort_array(collect_list(struct({', '.join(_REASON_ORDER)}, reason))).reason, ' | ') AS reasons",
+    )
+    return cases.join(invoices, "record_id", "left").selectExpr(
+        "record_id", "priority", "n_problems", *INVOICE_DETAILS, "reasons", f"'{NEEDS_REVIEW}' AS verdict", *extra
     )
 
 
@@ -111,25 +96,19 @@ def rank_queue(queue: DataFrame) -> DataFrame:
     return number_rows(queue, worst_first(), "queue_rank")
 
 
-def reasons_of_worst(findings: DataFrame, flagged: DuplicateGraph, limit: int = TOP_CASES) -> DataFrame:
-    """`all_reasons` of the `limit` worst invoices only. Their priorities find them, so no other pair is listed."""
+def top_cases(findings: DataFrame, flagged: DuplicateGraph, invoices: DataFrame, limit: int = TOP_CASES) -> DataFrame:
+    """The `limit` worst invoices, numbered, with one row for each of their reasons. No other reason is spelt out."""
     findings, flagged = run_together(findings.sparkSession, lambda: materialize(findings), flagged.materialized)
     priorities = stack([finding_reasons(findings), flagged.standing().withColumnRenamed("confidence", "priority")])
-    ranked = worst(summarize(priorities, ["record_id"], "max(priority) AS priority"), limit)
-    records = materialize(ranked.select("record_id"))
-    return all_reasons(findings, flagged.pairs_of(records)).join(records, "record_id", "left_semi")
-
-
-def top_cases(reasons: DataFrame, invoices: DataFrame, limit: int = TOP_CASES) -> DataFrame:
-    """The `limit` worst invoices, numbered, with one row for each of their reasons."""
-    cases = worst(_cases(reasons), limit)
-    details = invoices.join(F.broadcast(cases.select("record_id")), "record_id", "left_semi")
-    # The broadcast above and the window below see `limit` rows at most.
-    numbered = cases.join(details, "record_id", "left").selectExpr(
-        "*", "row_number() OVER (ORDER BY priority DESC, record_id) AS case_no"
-    )
-    return numbered.selectExpr("*", "posexplode(reasons) AS (earlier, reason)").selectExpr(
-        "bigint(case_no) AS case_no", "earlier + 1L AS reason_no", "record_id", "priority", *INVOICE_DETAILS, "reason"
+    # The window and the broadcasts below see these `limit` rows only.
+    top = worst(summarize(priorities, ["record_id"], "max(priority) AS priority"), limit)
+    top = materialize(top.selectExpr("*", "bigint(row_number() OVER (ORDER BY priority DESC, record_id)) AS case_no"))
+    records = F.broadcast(top.select("record_id"))
+
+    reasons = numbered_reasons(all_reasons(findings, flagged.pairs_of(records)).join(records, "record_id"))
+    cases = F.broadcast(invoices.join(F.broadcast(top), "record_id"))
+    return cases.join(reasons.drop("priority"), "record_id").select(
+        "case_no", "reason_no", "record_id", "priority", *INVOICE_DETAILS, "reason"
     )
 
 

@@ -12,6 +12,7 @@ from billsift.operators.frames import lookup_table, summarize
 from billsift.operators.numbering import number_within
 from billsift.schemas import LINE_ITEMS, MONEY_SUM
 
+# The default tax on a subtotal.
 TAX_RATE = Decimal("0.08")
 
 # Days until payment is due under each of the known terms.

@@ -38,7 +38,7 @@ def match_fields(
         "coalesce(invoice_id, '') AS number",
         "length(coalesce(invoice_id, '')) AS size",
         "party_name AS name",
-        "bigint(invoice_amount * 100) AS cents",
+        "invoice_amount AS amount",
         "unix_date(invoice_date) AS day",
         *carried,
     )
@@ -55,7 +55,7 @@ def with_scores(pairs: DataFrame, settings: MatchSettings, *kept: str) -> DataFr
     compared = pairs.withColumns({"id_sim": similarity(Texts, "number_a", "number_b"), "name_sim": _name_similarity()})
     return compared.selectExpr(
         "*",
-        f"{signals.amount_match('cents_a', 'cents_b')} AS amount_sim",
+        f"{signals.amount_match('amount_a', 'amount_b')} AS amount_sim",
         f"{signals.date_proximity('day_a', 'day_b', settings.decay_days)} AS date_sim",
         _confidence(settings),
     ).selectExpr(*kept, computed_once(*_ROUNDED_SCORES))
@@ -67,9 +67,9 @@ def score_blocks(blocks: Blocks, settings: MatchSettings, bound: MatchSettings |
     Texts cross into Python once per tile here, not once per pair, which makes this several times cheaper per pair
     than `with_scores`.
     """
-    carried = dict(blocks.left.drop("block", "number", "size", "name", "cents", "day").dtypes)
+    carried = dict(blocks.left.drop("block", "number", "size", "name", "amount", "day").dtypes)
     tally = DIGIT_TALLY if bound else "0L AS tally"
-    tiles = blocks.tiles("number", f"{sorted_words('name')} AS words", tally, "cents", "day", *carried)
+    tiles = blocks.tiles("number", f"{sorted_words('name')} AS words", tally, "amount", "day", *carried)
     compare = partial(
         compare_tiles,
         decay_days=settings.decay_days,

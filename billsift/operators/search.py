@@ -71,7 +71,7 @@ def into_cells(rows: DataFrame, regions: list[Region]) -> DataFrame:
     entries = []
     for place, region in enumerate(regions):
         eligible = "size > 0" if region.min_id_sim > 0 else "true"
-        cell = f"'region', {place}, 'amount', {'cents' if region.same_amount else '0L'}"
+        cell = f"'region', {place}, 'cell_amount', {'amount' if region.same_amount else 'NULL'}"
         if region.max_gap is None:
             entries.append(f"IF({eligible}, named_struct({cell}, 'band', 0L, 'guest', false), NULL)")
             continue
@@ -81,10 +81,11 @@ def into_cells(rows: DataFrame, regions: list[Region]) -> DataFrame:
             f"IF({eligible} AND day IS NOT NULL, named_struct({cell}, 'band', {home}, 'guest', false), NULL)",
             f"IF({eligible} AND {reach} > {home}, named_struct({cell}, 'band', {reach}, 'guest', true), NULL)",
         ]
+    cell_key = "region, cell_amount, band"
     return (
         rows.selectExpr("*", f"inline(array({', '.join(entries)}))")
         .where("region IS NOT NULL")
-        .selectExpr("* EXCEPT (block, region, amount, band)", "struct(block.*, region, amount, band) AS block")
+        .selectExpr(f"* EXCEPT (block, {cell_key})", f"struct(block.*, {cell_key}) AS block")
     )
 
 
@@ -148,7 +149,7 @@ class Search:
         fits = []
         for place, region in enumerate(self.regions):
             near = "true" if region.max_gap is None else f"abs(day_a - day_b) <= {region.max_gap}"
-            fits.append(f"WHEN (cents_a <=> cents_b) = {region.same_amount} AND {near} THEN {place}")
+            fits.append(f"WHEN (amount_a <=> amount_b) = {region.same_amount} AND {near} THEN {place}")
         return f"{hosted} AND block_a.region = CASE {' '.join(fits)} END"
 
     def _within_reach(self) -> str:
@@ -157,7 +158,7 @@ class Search:
         best_signals = (
             signals.similarity_ceiling("tally_a", "size_a", "tally_b", "size_b"),
             "1",
-            signals.amount_match("cents_a", "cents_b"),
+            "1" if self.regions[-1].same_amount else signals.amount_match("amount_a", "amount_b"),
             signals.date_proximity("day_a", "day_b", bound.decay_days),
         )
         return f"{signals.blend(bound.weights, best_signals)} >= {double(bound.threshold - ROUNDING_SLACK)}"

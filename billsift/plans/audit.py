@@ -8,11 +8,11 @@ from billsift import schemas
 from billsift.operators import feeds
 from billsift.operators.checks import STANDARD_RULES, Rule
 from billsift.operators.frames import summarize
-from billsift.operators.queue import build_queue, rank_queue, verdicts
+from billsift.operators.queue import TOP_CASES, build_queue, rank_queue, verdicts
 from billsift.plans.ingest import ingest, source_fingerprint, store_ledger
 from billsift.plans.report import stored_briefing, stored_worklist
 from billsift.plans.result import JobResult
-from billsift.plans.review import queue_reports, store_duplicates, stored_reasons, stored_settings
+from billsift.plans.review import queue_reports, store_duplicates, stored_queue, stored_reasons, stored_settings
 from billsift.plans.validate import store_findings, stored_rules
 from billsift.schemas import BRIEFING, INVOICES, LINE_ITEMS, QUARANTINE, WORKLIST
 from billsift.session import materialize, run_together
@@ -26,7 +26,7 @@ def full_audit(
     store_folder: str,
     settings: MatchSettings = DEFAULT_MATCH,
     rules: Sequence[Rule] = STANDARD_RULES,
-    top: int = 10,
+    top: int = TOP_CASES,
 ) -> JobResult:
     """Ingest, validate, review and report, and return a verdict for every invoice.
 
@@ -45,13 +45,14 @@ def full_audit(
     if store.recipe(BRIEFING) != f"top {top}":
         run_together(
             spark,
+            # The briefing has a few dozen rows, which read best as one file.
             lambda: store.export(BRIEFING, stored_briefing(store, top).repartition(1), f"top {top}"),
             lambda: store.export(WORKLIST, stored_worklist(store)),
         )
         store.commit()
 
     invoices = store.read(INVOICES)
-    queue = build_queue(stored_reasons(store), invoices)
+    queue = stored_queue(store)
     files = {table.name: store.path(table) for table in (BRIEFING, WORKLIST)}
     return JobResult(verdicts(invoices, queue), queue_reports(queue, invoices), files)
 

@@ -14,7 +14,7 @@ from billsift.operators.linkage import duplicates_involving
 from billsift.operators.queue import build_queue
 from billsift.operators.scoring import attach_sides
 from billsift.plans.result import JobResult
-from billsift.plans.review import stored_reasons, stored_settings
+from billsift.plans.review import stored_queue, stored_reasons, stored_settings
 from billsift.plans.validate import stored_rules
 from billsift.schemas import DUPLICATE_FINDINGS, INVOICES, REVIEW_QUEUE, STORED_INVOICES, VALIDATION_FINDINGS, Table
 from billsift.session import materialize, run_together
@@ -51,7 +51,7 @@ def merged_invoices(store: Store) -> DataFrame:
 
 def store_queue(store: Store) -> None:
     """Write the review queue as a table, which updates then keep current. Does not commit."""
-    store.replace(REVIEW_QUEUE, build_queue(stored_reasons(store), store.read(INVOICES)))
+    store.replace(REVIEW_QUEUE, stored_queue(store))
 
 
 def apply_updates(store: Store, updates: DataFrame) -> Refreshed:

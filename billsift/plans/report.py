@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from billsift.functions.text import literals
 from billsift.operators.briefing import SECTIONS, briefing
-from billsift.operators.queue import build_queue, rank_queue, top_cases
+from billsift.operators.queue import INVOICE_DETAILS, TOP_CASES, rank_queue, worst
 from billsift.plans.result import JobResult
-from billsift.plans.review import stored_reasons
+from billsift.plans.review import stored_queue
 from billsift.schemas import DUPLICATE_FINDINGS, GROUND_TRUTH, INVOICES, VALIDATION_FINDINGS, WORKLIST
 from billsift.sources.store import Store
 
 
 def report(
-    spark: SparkSession, store_folder: str, top: int = 10, csv_folder: str | None = None, list_all: bool = False
+    spark: SparkSession, store_folder: str, top: int = TOP_CASES, csv_folder: str | None = None, list_all: bool = False
 ) -> JobResult:
     """Return the briefing with the `top` worst cases. The whole worklist can be listed, or exported to `csv_folder`.
 
@@ -25,7 +25,9 @@ def report(
         "Briefing": lambda: figures.where("section <> 'top_cases'").orderBy(
             F.expr(f"array_position({literals(SECTIONS)}, section)"), "item"
         ),
-        "Top cases": lambda: top_cases(stored_reasons(store), store.read(INVOICES), top),
+        "Top cases": lambda: worst(stored_queue(store), top).select(
+            "record_id", "priority", *INVOICE_DETAILS, F.explode(F.split("reasons", r" \| ")).alias("reason")
+        ),
     }
     files = export_worklist(stored_worklist(store), csv_folder).files if csv_folder else {}
     return JobResult(figures, reports, files, {"Worklist": lambda: stored_worklist(store)} if list_all else {})
@@ -40,8 +42,10 @@ def export_worklist(worklist: DataFrame, csv_folder: str) -> JobResult:
 
 
 def stored_briefing(store: Store, top: int) -> DataFrame:
+    """The briefing on the stored ledger and findings."""
     return briefing(*map(store.read, (INVOICES, VALIDATION_FINDINGS, DUPLICATE_FINDINGS, GROUND_TRUTH)), top)
 
 
 def stored_worklist(store: Store) -> DataFrame:
-    return rank_queue(build_queue(stored_reasons(store), store.read(INVOICES)))
+    """The whole queue that the stored findings make, ranked."""
+    return rank_queue(stored_queue(store))

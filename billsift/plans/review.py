@@ -20,9 +20,8 @@ def review(spark: SparkSession, store_folder: str, settings: MatchSettings = DEF
     store = Store.open(spark, store_folder)
     store_duplicates(store, settings)
     store.commit()
-    invoices = store.read(INVOICES)
-    queue = build_queue(stored_reasons(store), invoices)
-    return JobResult(queue, queue_reports(queue, invoices))
+    queue = stored_queue(store)
+    return JobResult(queue, queue_reports(queue, store.read(INVOICES)))
 
 
 def queue_reports(queue: DataFrame, invoices: DataFrame) -> Reports:
@@ -51,3 +50,8 @@ def stored_settings(store: Store) -> MatchSettings | None:
 def stored_reasons(store: Store) -> DataFrame:
     """The reasons in both stored findings tables. Either may be empty or absent."""
     return all_reasons(store.read(VALIDATION_FINDINGS), store.read(DUPLICATE_FINDINGS))
+
+
+def stored_queue(store: Store) -> DataFrame:
+    """The review queue that the stored findings make."""
+    return build_queue(stored_reasons(store), store.read(INVOICES))

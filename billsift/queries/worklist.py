@@ -42,7 +42,7 @@ def top_cases(spark: SparkSession, folder: str) -> DataFrame:
     """The ten worst invoices, with their reasons one by one."""
     ledger = ParquetLedger(spark, folder)
     findings = check_invoices(ledger.invoices, ledger.line_items)
-    return queue.top_cases(queue.reasons_of_worst(findings, DuplicateGraph.of(ledger.invoices)), ledger.invoices)
+    return queue.top_cases(findings, DuplicateGraph.of(ledger.invoices), ledger.invoices)
 
 
 def worklist_export(spark: SparkSession, folder: str) -> DataFrame:

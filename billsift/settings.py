@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 SEED = 42
 
+# The known ways of resubmitting a bill, and of corrupting one.
 DUPLICATE_TRICKS = ("exact_duplicate", "leading_zero", "reworded_vendor", "tweaked_number")
 INTEGRITY_DEFECTS = ("broken_sum", "missing_po", "bad_date")
 

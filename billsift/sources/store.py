@@ -73,6 +73,7 @@ class Store:
         self._tables[table.name] = {"parts": [str(Folder(self.spark, path))]}
 
     def replace(self, table: Table, rows: DataFrame, recipe: str | None = None) -> None:
+        """Make `rows` the whole table."""
         self._tables[table.name] = {"parts": [self._write(table, rows)], "recipe": recipe}
 
     def export(self, table: Table, rows: DataFrame, recipe: str | None = None) -> None:
@@ -82,6 +83,7 @@ class Store:
         self._tables[table.name] = {"parts": [part], "recipe": recipe, "format": "csv"}
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table that is never upserted."""
         part = self._write(table, rows)
         self._tables.setdefault(table.name, {}).setdefault("parts", []).append(part)
 
@@ -101,6 +103,7 @@ class Store:
             self.replace(table, self.read(table), self.recipe(table))
 
     def drop(self, *tables: Table) -> None:
+        """Forget these tables, so that they read as empty. Their files stay."""
         for table in tables:
             self._tables.pop(table.name, None)
 

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # On data this small, most of the time goes into building and compiling plans.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that a result that leans on the session's time zone shows up.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

@@ -108,6 +108,7 @@ def test_pairs_are_sampled_evenly_from_groups_of_copies(spark, monkeypatch):
 
 @pytest.mark.parametrize("floor", [0.9, 0.8])
 def test_no_similar_name_is_missed_however_it_is_misspelt(spark, floor):
+    # The firms and their misspellings are made up.
     rng = random.Random(11)
     vocabulary = ["north", "plc", "ab", "42", "hydraulics", "laboratories", "morales", "jones", "international", "x"]
 

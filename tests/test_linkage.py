@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from billsift import MatchSettings, Weights
-from billsift.operators import blocks, copies, frames, search
+from billsift.operators import blocks, copies, frames, numbering, search
 from billsift.operators.blocks import Blocks
 from billsift.operators.duplicate_graph import DuplicateGraph
 from billsift.operators.linkage import duplicates_involving, flag_duplicates
@@ -29,6 +29,7 @@ def crowded(monkeypatch, many_tasks):
     monkeypatch.setattr(blocks, "MIN_WORK_PER_TASK", 500)
     monkeypatch.setattr(copies, "FOLD_ABOVE_ROWS", 1)
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(numbering, "MAX_WINDOW_ROWS", 1)
 
 
 def flat_fee_invoices(size, days):
@@ -117,6 +118,8 @@ def test_the_search_loses_no_pair_under_any_settings(spark, settings):
         "duplicate_line_overlap",
         "party_risk",
         "top_cases",
+        "queue_reasons",
+        "sum_error_evidence",
         "threshold_sweep",
         "weight_tuning",
         "twin_profiles",

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from billsift.operators import frames
 from billsift.queries import catalog
 
 
@@ -39,3 +40,18 @@ def test_lines_are_added_up_before_they_are_shuffled_and_their_text_is_not_read(
 
 def test_the_leading_zero_filter_reaches_the_scan(spark, sample_folder):
     assert "StringStartsWith(invoice_id,0)" in executed_plan(catalog()["leading_zero_audit"](spark, sample_folder))
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_the_partition_of_a_hot_key_is_split_in_both_kinds_of_lookup(spark, configure, monkeypatch):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        }
+    )
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, id % 100, 0) AS party")
+    sizes = frames.summarize(rows, ["party"], "count(*) AS n")
+    assert "skew=true" in executed_plan(rows.join(frames.lookup_table(sizes), "party"))
+    assert "skew=true" in executed_plan(frames.with_group_measures(rows, ["party"], "count(*) AS n"))

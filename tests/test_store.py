@@ -97,6 +97,7 @@ def test_columns_bind_by_name_and_keep_zeros_and_cents(spark, tmp_path, line_end
     ]
 
 
+# These files are made up and deliberately corrupted.
 @pytest.mark.parametrize(
     ("files", "complaint"),
     [
