@@ -1,5 +1,5 @@
 """Row-level building blocks.
 
-Except for the Arrow function in `lcs`, each takes and returns Spark SQL expression text, so it can be used in
-`selectExpr`, `where`, `F.expr` and `spark.sql` alike, and stays inside whole-stage code generation.
+`similarity` and `forest` are numpy steps that run inside tasks. Everything else takes and returns Spark SQL
+expression text, so it can be used in `selectExpr`, `where`, `F.expr` and `spark.sql` alike, and runs in the JVM.
 """

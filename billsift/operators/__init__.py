@@ -1 +1,4 @@
-"""Operators from DataFrames to DataFrames. Each needs only the columns it uses and touches no stored table."""
+"""Operators from DataFrames to DataFrames. Each needs only the columns it uses and touches no stored table.
+
+Some choose their plan from a measurement of their input, or checkpoint a step, and so run Spark jobs when called.
+"""

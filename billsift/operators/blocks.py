@@ -2,7 +2,7 @@
 
 Adaptive execution judges skew by bytes read, so it overlooks a block of modest size that yields billions of pairs.
 Here the blocks are measured first. A crowded block is cut into slices by a hash of the row id, and every two slices
-meet under a key of their own, a tile. No pair is lost or repeated, and no tile exceeds a fixed amount of work.
+meet under a key of their own, a tile. No pair is lost or repeated, and every task gets a similar amount of work.
 """
 
 import math

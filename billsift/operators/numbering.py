@@ -19,6 +19,11 @@ Order = Sequence[Column | str]
 MAX_WINDOW_ROWS = 100_000
 
 
+def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
+    """`orderBy`, except that a long run of equal rows is shared between tasks, the same way on every retry."""
+    return rows.selectExpr("*", "spark_partition_id() AS _source").orderBy(*order, "_source").drop("_source")
+
+
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Put a column `name` first that counts from 1 along `order`. The result's partitions are in that order too."""
     chunked = materialize(_chunked(rows, order))
@@ -61,9 +66,7 @@ def number_by_key(rows: DataFrame, key: str, order: Order, name: str) -> DataFra
 
 def _chunked(rows: DataFrame, order: Order) -> DataFrame:
     """`rows` in order, with their `_chunk` and their `_place` in it, from 1."""
-    # Sorting last by the source partition lets a long run of equal rows be cut, the same way on every retry.
-    ordered = rows.selectExpr("*", "spark_partition_id() AS _source").orderBy(*order, "_source")
-    return ordered.selectExpr(
+    return sort_evenly(rows, order).selectExpr(
         *rows.columns, "spark_partition_id() AS _chunk", f"monotonically_increasing_id() % {2**33} + 1 AS _place"
     )
 

@@ -48,9 +48,8 @@ def _mostly_shared_words(names: DataFrame, floor: float) -> DataFrame:
     rarest = postings.selectExpr(
         "*", "sum(length(word) + 1) OVER (PARTITION BY id ORDER BY n_uses, word) - length(word) - 1 AS rarer"
     ).where(f"rarer <= {unshared}")
-    return Blocks(*(rows.where("n_uses > 1").select("id", "words", "block") for rows in (rarest, postings))).pairs(
-        "id_a <> id_b"
-    )
+    lookups = Blocks(*(rows.where("n_uses > 1").select("id", "words", "block") for rows in (rarest, postings)))
+    return lookups.pairs("id_a <> id_b")
 
 
 def _nearly_equal_letters(names: DataFrame, floor: float) -> DataFrame:

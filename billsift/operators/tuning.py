@@ -24,7 +24,7 @@ def grade_weight_grid(
 
     The ledger is searched once. No weight is below `step`, which limits how much the four signals together can fall
     short in any flagged pair. The pairs within that limit are counted by their signals, and only those counts, whose
-    number does not grow with the ledger, meet the grid.
+    number barely grows with the ledger, meet the grid.
     """
     if step < 1 or 100 % step or 4 * step > 100:
         raise ValueError(f"step must divide 100 and leave room for four weights: {step}")

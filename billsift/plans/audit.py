@@ -89,5 +89,9 @@ def erp_audit(
 
 
 def store_all_findings(store: Store, settings: MatchSettings = DEFAULT_MATCH) -> None:
-    """Write both findings tables, which do not depend on each other, at the same time. Does not commit."""
-    run_together(store.spark, lambda: store_findings(store), lambda: store_duplicates(store, settings))
+    """Write both findings tables, which do not depend on each other, at the same time. Does not commit.
+
+    The rules are those that the store was last validated with, if it was.
+    """
+    rules = stored_rules(store) or STANDARD_RULES
+    run_together(store.spark, lambda: store_findings(store, rules), lambda: store_duplicates(store, settings))

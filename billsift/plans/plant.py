@@ -6,6 +6,7 @@ from billsift.operators.defects import PlantedLedger
 from billsift.operators.drills import duplicate_drill, integrity_drill
 from billsift.operators.grading import count_by_trick
 from billsift.operators.labels import label_breakdown
+from billsift.operators.numbering import sort_evenly
 from billsift.plans.ingest import export_csv
 from billsift.plans.result import JobResult
 from billsift.schemas import GROUND_TRUTH, INVOICES, LINE_ITEMS
@@ -19,8 +20,7 @@ def plant_defects(
     planted = PlantedLedger(invoices, line_items, plan)
     ledger = {
         INVOICES.name: planted.invoices.orderBy("record_id"),
-        # The further keys let the lines of one huge invoice be sorted by many tasks.
-        LINE_ITEMS.name: planted.line_items.orderBy(LINE_ITEMS.columns),
+        LINE_ITEMS.name: sort_evenly(planted.line_items, LINE_ITEMS.columns),
         GROUND_TRUTH.name: planted.answer_key.orderBy("record_id"),
     }
     files = export_csv(invoices.sparkSession, ledger, csv_folder)

@@ -92,7 +92,8 @@ def change_invoices(store: Store, rows: DataFrame) -> Refreshed:
 
 def _refresh_findings(store: Store, upserted: DataFrame, touched: DataFrame) -> DataFrame:
     old = _of_records(store.read(VALIDATION_FINDINGS), touched)
-    new = check_invoices(upserted, _of_records(store.read(schemas.LINE_ITEMS), touched), stored_rules(store))
+    lines = narrow_to(store.read(schemas.LINE_ITEMS), upserted, "record_id")
+    new = check_invoices(upserted, lines, stored_rules(store))
     return changes.finding_changes(_store_differences(store, VALIDATION_FINDINGS, old, new))
 
 

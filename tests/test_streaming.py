@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from billsift import schemas
+from billsift.operators.checks import PAYMENT_RULES
 from billsift.plans.ingest import attach
-from billsift.plans.validate import validate
+from billsift.plans.validate import stored_rules, validate
 from billsift.schemas import INVOICE_FEED, INVOICE_UPDATES, INVOICES, LINE_ITEMS
 from billsift.sources.parquet import ParquetLedger
 from billsift.sources.store import Store
@@ -90,3 +91,10 @@ def test_a_stream_whose_checkpoint_is_lost_fails_instead_of_skipping_batches(spa
     updates = ParquetLedger(spark, awkward_folder).stream(INVOICE_UPDATES)
     with pytest.raises(StreamingQueryException, match="is at batch 5"):
         monitors.count_daily_findings(updates, tmp_path).awaitTermination()
+
+
+def test_the_live_queue_keeps_the_rules_that_the_store_was_validated_with(spark, empty_folder, tmp_path):
+    attach(spark, empty_folder, tmp_path)
+    validate(spark, tmp_path, PAYMENT_RULES)
+    maintain_queue(ParquetLedger(spark, empty_folder).stream(INVOICE_UPDATES), tmp_path).awaitTermination()
+    assert stored_rules(Store.open(spark, tmp_path)) == PAYMENT_RULES
