@@ -33,12 +33,16 @@ def _roots(edges: pa.RecordBatch) -> pa.RecordBatch:
     nodes = ids.take(by_ticket).dictionary_encode()
     numbers = np.empty(len(ids), np.int64)
     numbers[by_ticket] = nodes.indices
-    left, right = numbers.reshape(2, -1)
+    root = lowest_connected(*numbers.reshape(2, -1), len(nodes.dictionary))
+    return pa.record_batch({"id": nodes.dictionary, "root": nodes.dictionary.take(root)})
+
 
-    root = np.arange(len(nodes.dictionary))
+def lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of the nodes numbered from 0, the lowest one that the edges from `left` to `right` connect it to."""
+    root = np.arange(n_nodes)
     while (apart := root[left] != root[right]).any():
         left, right = root[left[apart]], root[right[apart]]
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(above := root[root], root):
             root = above
-    return pa.record_batch({"id": nodes.dictionary, "root": nodes.dictionary.take(root)})
+    return root

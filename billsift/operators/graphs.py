@@ -10,24 +10,31 @@ from billsift.functions.forest import contract_edges
 from billsift.operators.frames import lookup_table, summarize, with_group_measures
 from billsift.session import materialize
 
+LAST_PASS_EDGES = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `id` in the edges `id_a`, `id_b`, the lowest id that it is connected to, as `component`.
 
     Each pass lets every task merge the nodes that its own edges connect, then links the merged nodes that share a
     member. A task keeps the node with the lowest random ticket, so each pass removes a constant share of the nodes
-    and never adds edges (randomised contraction; Boegeholz, Brand and Todor, 2020).
+    and never adds edges (randomised contraction; Boegeholz, Brand and Todor, 2020). Once a count shows that the edges
+    left fit in one task, that task finishes them.
     """
     id_type = edges.schema["id_a"].dataType.simpleString()
-    passes = []
+    passes, few_left = [], False
     for step in itertools.count():
-        merged = materialize(_spread(edges, step).mapInArrow(contract_edges, f"id {id_type}, root {id_type}"))
+        ticketed = _with_tickets(edges, step)
+        # Rebalancing splits the partition of a very busy node.
+        dealt = ticketed.coalesce(1) if few_left else ticketed.hint("rebalance", "owner")
+        merged = materialize(dealt.drop("owner").mapInArrow(contract_edges, f"id {id_type}, root {id_type}"))
         # A node has at most one row per task, so this window is small even for the busiest node.
         parents = merged.withColumn("parent", F.min("root").over(Window.partitionBy("id")))
         edges = materialize(parents.where("root <> parent").selectExpr("root AS id_a", "parent AS id_b").distinct())
         passes.append(summarize(merged, ["id"], "min(root) AS root"))
-        if edges.isEmpty():
+        if not (n_left := edges.count()):
             break
+        few_left = n_left <= LAST_PASS_EDGES
 
     roots = passes.pop()
     for earlier in reversed(passes):
@@ -36,16 +43,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return with_group_measures(roots, ["root"], "min(id) AS component").select("id", "component")
 
 
-def _spread(edges: DataFrame, step: int) -> DataFrame:
-    """Group the edges by their end with the higher ticket. Rebalancing splits the partition of a very busy node."""
-    ticketed = edges.selectExpr(
+def _with_tickets(edges: DataFrame, step: int) -> DataFrame:
+    """Draw this pass's tickets. An edge goes to the task of its `owner`, the end with the higher one."""
+    return edges.selectExpr(
         "id_a",
         "id_b",
         f"{ticket(step, 'contraction', 'id_a')} AS ticket_a",
         f"{ticket(step, 'contraction', 'id_b')} AS ticket_b",
         "greatest(ticket_a, ticket_b) AS owner",
     )
-    return ticketed.hint("rebalance", "owner").drop("owner")
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:
