@@ -8,10 +8,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from billsift.llm.batches import offsets_of, portions, ranges, text_bytes, with_text_columns
+from billsift.llm.batches import offsets_of, portions, text_bytes, with_text_columns
 from billsift.llm.byte_cnn import CHUNK_BYTES, ByteCnn, Chunks, cut_chunks
 from billsift.llm.examples import labelled_sample
 
+# A training step sees this many chunks of each of its examples.
+CHUNKS_PER_STEP = 2
+
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -19,15 +22,19 @@ class QualitySettings:
 
     Training sees at most `max_examples` labelled documents, and of each at most `chunks_per_example` chunks spread
     over its whole length: 12 MB by default. Scoring always reads every byte.
+
+    In `cipher_share` of the training chunks, the letters A-Z are swapped among each other at random. That keeps a
+    network with few examples from learning their vocabulary instead of their form; lower it where words decide.
     """
 
     max_examples: int = 8000
     chunks_per_example: int = 12
     n_filters: int = 32
     n_hidden: int = 32
-    steps: int = 600
-    batch_size: int = 32
+    steps: int = 1200
+    batch_size: int = 64
     learning_rate: float = 0.01
+    cipher_share: float = 0.5
     seed: int = 0
 
 
@@ -74,10 +81,20 @@ def _descend(
     moments = [np.zeros((2, *weights.shape), np.float32) for weights in network.weights()]
     for step in range(1, settings.steps + 1):
         drawn = random.integers(len(labels), size=settings.batch_size)
-        batch = Chunks(chunks.rows[ranges(starts[drawn], chunks.counts[drawn])], chunks.counts[drawn])
-        gradients = network.gradients(batch, labels[drawn])
+        picked = starts[drawn, None] + random.integers(chunks.counts[drawn, None], size=(len(drawn), CHUNKS_PER_STEP))
+        rows = _enciphered(chunks.rows[picked.ravel()], settings.cipher_share, random)
+        gradients = network.gradients(Chunks(rows, np.full(len(drawn), CHUNKS_PER_STEP)), labels[drawn])
         rate = settings.learning_rate * (1 - (step - 1) / settings.steps)
         for weights, gradient, (mean, square) in zip(network.weights(), gradients, moments, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+
+
+def _enciphered(rows: np.ndarray, share: float, random: np.random.Generator) -> np.ndarray:
+    """Give a `share` of the chunks each an alphabet of its own, the same in both cases."""
+    ciphers, n_changed = np.tile(np.arange(256, dtype=np.uint8), (len(rows), 1)), round(share * len(rows))
+    alphabets = random.permuted(ciphers[:n_changed, :26], axis=1)
+    for first in map(ord, "Aa"):
+        ciphers[:n_changed, first : first + 26] = first + alphabets
+    return np.take_along_axis(ciphers, rows, axis=1)
