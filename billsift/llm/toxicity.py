@@ -26,6 +26,8 @@ EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "cosin
 SCORES = "score double, evidence array<struct<doc_id: bigint, label: int, cosine: double>>"
 # The weight of an abstention in every vote, by which a few distant neighbours cannot carry it.
 ABSTENTION = 0.5
+# Roughly how many terms each example adds that are frequent enough to look telling by accident.
+TERMS_PER_EXAMPLE = 30
 
 
 @dataclass(frozen=True)
@@ -151,8 +153,7 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
 
     apart = f"{likelihood('toxic', 'clean')} + {likelihood(f'{n_toxic} - toxic', f'{n_clean} - clean')}"
     rates = f"toxic / {n_toxic}, clean / {n_clean}"
-    # The more examples there are, the more terms get a chance to look telling by accident.
-    by_chance = math.log(10 * (n_toxic + n_clean))
+    by_chance = math.log(TERMS_PER_EXAMPLE * (n_toxic + n_clean))
     telling = counts.withColumn("gain", F.expr(f"{apart} - {likelihood(n_toxic, n_clean)}")).where(
         f"gain > {by_chance} AND greatest({rates}) >= {settings.min_ratio} * least({rates})"
     )
