@@ -91,10 +91,14 @@ class DuplicateGraph:
         )
         # Spark applies the limit within each task before the shuffle, so a stratum is never gathered whole.
         ranked = timed.selectExpr("*", "row_number() OVER (PARTITION BY stratum ORDER BY time, id_a, id_b, turn) AS n")
-        start = draw("n_pairs", seed, "first pair", "id_a", "id_b")
-        drawn = ranked.where(f"n <= {size:d}").selectExpr(
-            "*", f"({start} + turn * greatest(n_pairs DIV {size:d}, 1)) % n_pairs AS nth"
-        )
+        quotas = summarize(ranked.where(f"n <= {size:d}"), ["stratum", *self.links.columns], "count(*) AS quota")
+        # Each draw picks one of the pairs that are left, and steps over those that are taken.
+        among_rest = draw("n_pairs - turn", seed, "pair", "id_a", "id_b", "turn")
+        next_pair = f"aggregate(sort_array(taken), {among_rest}, (nth, gone) -> nth + int(gone <= nth))"
+        chosen = f"""aggregate(
+            sequence(0, quota - 1), CAST(array() AS array<bigint>), (taken, turn) -> array_append(taken, {next_pair})
+        )"""
+        drawn = quotas.selectExpr("*", f"explode({chosen}) AS nth")
         return (drawn if self._copies is None else self._copies.pick(drawn)).select("stratum", "id_a", "id_b", *SCORES)
 
     def standing(self) -> DataFrame:

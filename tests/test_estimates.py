@@ -106,6 +106,13 @@ def test_pairs_are_sampled_evenly_from_groups_of_copies(spark, monkeypatch):
         assert kinds[kind] == pytest.approx(n_pairs / 2, abs=2 * n_pairs**0.5)
 
 
+@pytest.mark.parametrize("n_copies", [2_000, 2_001, 4_001])
+def test_a_sample_of_many_copies_dwells_on_no_invoice(spark, n_copies):
+    graph = DuplicateGraph.of(frame(spark, INVOICES, map(invoice, range(n_copies))))
+    drawn = set(tuples(review_sample(graph), "record_id_a", "record_id_b"))
+    assert len(drawn) == 100 and max(Counter(record for pair in drawn for record in pair).values()) <= 4
+
+
 @pytest.mark.parametrize("floor", [0.9, 0.8])
 def test_no_similar_name_is_missed_however_it_is_misspelt(spark, floor):
     # The firms and their misspellings are made up.
