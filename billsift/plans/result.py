@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 
 Reports = Mapping[str, Callable[[], DataFrame]]
 
-MAX_TABLE_ROWS = 10_000
+PAGE_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -23,10 +24,10 @@ class JobResult:
     listings: Reports = field(default_factory=dict)
 
     def show(self) -> None:
-        """Print everything that is meant for people. Listings are fetched one partition at a time."""
+        """Print everything that is meant for people. Rows are fetched one partition at a time."""
         for title, report in self.reports.items():
             print(title)
-            report().show(MAX_TABLE_ROWS, truncate=False)
+            _print_aligned(report())
         for title, listing in self.listings.items():
             rows = listing()
             print(title, "\t".join(rows.columns), sep="\n")
@@ -34,3 +35,13 @@ class JobResult:
                 print(*row, sep="\t")
         for name, path in self.files.items():
             print(f"{name}: {path}")
+
+
+def _print_aligned(rows: DataFrame) -> None:
+    """Print all `rows` under their column names, with the columns lined up within each page."""
+    for page in batched(chain([rows.columns], rows.toLocalIterator()), PAGE_ROWS):
+        cells = [["" if value is None else str(value) for value in row] for row in page]
+        widths = [max(map(len, column)) for column in zip(*cells, strict=True)]
+        for row in cells:
+            print("  ".join(map(str.ljust, row, widths)).rstrip())
+    print()
