@@ -80,16 +80,19 @@ class WordSets:
         encoded = names.fill_null("").dictionary_encode()
         self._name = encoded.indices.to_numpy().astype(np.int64)
         self._texts = Texts(encoded.dictionary)
-        self._words = [name.split() for name in encoded.dictionary.to_pylist()]
-        self._word_bits = np.array([sum({1 << hash(word) % 63 for word in words}) for words in self._words], np.int64)
+        split = pc.split_pattern(encoded.dictionary.cast(pa.string()), " ")
+        self._words, self._first_word = split.values.dictionary_encode(), split.offsets.to_numpy()
+        self._word = self._words.indices.to_numpy().astype(np.int64)
+        self._word_bits = np.bitwise_or.reduceat(1 << self._word % 63, self._first_word[:-1])
+        self._memberships = pa.array(split.value_parent_indices().to_numpy() << 32 | self._word)
 
     def similarity(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The best `Texts.similarity` among: the shared words, and each name written as shared words, then its own."""
         left, right = self._name[left], self._name[right]
         scores = ((self._texts.sizes[left] > 0) & (self._texts.sizes[right] > 0)).astype(float)
         unequal = np.flatnonzero((left != right) & (scores > 0))
-        distinct, place = np.unique(left[unequal] * len(self._words) + right[unequal], return_inverse=True)
-        scores[unequal] = self._compare(*np.divmod(distinct, len(self._words)))[place]
+        distinct, place = np.unique(left[unequal] * len(self._word_bits) + right[unequal], return_inverse=True)
+        scores[unequal] = self._compare(*np.divmod(distinct, len(self._word_bits)))[place]
         return scores
 
     def _compare(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -99,7 +102,7 @@ class WordSets:
         common[~may_share] = self._texts.lcs(left[~may_share], right[~may_share])
 
         names, others = np.r_[left[may_share], right[may_share]], np.r_[right[may_share], left[may_share]]
-        own = Texts(pa.array(map(self._own_words, names.tolist(), others.tolist()), pa.string()))
+        own = Texts(self._own_words(names, others))
         own_left, own_right = np.arange(len(names)).reshape(2, -1)
         prefix = self._texts.sizes[left[may_share]] - own.sizes[own_left]
         shared[may_share] = np.maximum(prefix - (own.sizes[own_left] > 0), 0)
@@ -109,9 +112,14 @@ class WordSets:
         shorter = np.minimum(size_left, size_right)
         return np.maximum(_ratio(shared, shared, shorter), _ratio(np.minimum(common, shorter), size_left, size_right))
 
-    def _own_words(self, name: int, other: int) -> str:
-        others = set(self._words[other])
-        return " ".join([word for word in self._words[name] if word not in others])
+    def _own_words(self, names: np.ndarray, others: np.ndarray) -> pa.Array:
+        """Each of the `names` without the words that its counterpart among the `others` has."""
+        n_words = self._first_word[names + 1] - self._first_word[names]
+        ends = n_words.cumsum()
+        words = self._word[np.arange(n_words.sum()) + np.repeat(self._first_word[names + 1] - ends, n_words)]
+        own = ~pc.is_in(np.repeat(others, n_words) << 32 | words, self._memberships).to_numpy(zero_copy_only=False)
+        offsets = np.r_[0, own.cumsum()[ends - 1]]
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self._words.dictionary.take(words[own])), " ")
 
 
 def similarity(kind: type[Texts | WordSets], left: Column | str, right: Column | str) -> Column:
@@ -126,11 +134,17 @@ def similarity(kind: type[Texts | WordSets], left: Column | str, right: Column |
 
 
 def compare_tiles(
-    batches: Iterator[pa.RecordBatch], decay_days: int, weights: Sequence[float], floor: float
+    batches: Iterator[pa.RecordBatch],
+    decay_days: int,
+    weights: Sequence[float],
+    floor: float,
+    carried: Sequence[str],
+    regions: Sequence[tuple[bool, int | None]],
 ) -> Iterator[pa.RecordBatch]:
-    """For `Blocks.tiles`, the four signals and both members' other fields of each pair that may reach `floor`.
+    """For `Blocks.tiles`, the four signals and both members' `carried` fields of each pair that may reach `floor`.
 
-    This is the tile-wise form of what `functions.signals` states for single pairs.
+    This is the tile-wise form of what `functions.signals` states for single pairs. Given `regions`, a pair counts only
+    in the first one whose amount and gap it fits, and not where both its members are guests.
     """
     id_weight, name_weight, amount_weight, date_weight = weights
     for tiles in batches:
@@ -138,8 +152,14 @@ def compare_tiles(
         numbers, names, tallies = Texts(members["number"]), WordSets(members["words"]), members["tally"].to_numpy()
         amounts = pc.dictionary_encode(members["amount"], null_encoding="encode").indices.to_numpy()
         days = members["day"].cast(pa.float64()).to_numpy(zero_copy_only=False)
-        others = members.drop_columns(["number", "words", "tally", "amount", "day"])
+        if regions:
+            guests, own_regions = members["guest"].to_numpy(zero_copy_only=False), members["region"].to_numpy()
         for left, right in _pairs_of(tiles["members"].value_lengths().to_numpy(), tiles["n_first"].to_numpy()):
+            if regions:
+                same, gap = amounts[left] == amounts[right], abs(days[left] - days[right])
+                fits = [(same == wanted) & (max_gap is None or gap <= max_gap) for wanted, max_gap in regions]
+                here = (np.select(fits, range(len(fits)), -1) == own_regions[left]) & ~(guests[left] & guests[right])
+                left, right = left[here], right[here]
             amount_sim = (amounts[left] == amounts[right]).astype(float)
             date_sim = np.fmax(1 - abs(days[left] - days[right]) / decay_days, 0)
             if floor > 0:
@@ -153,7 +173,7 @@ def compare_tiles(
                 "date_sim": date_sim,
             }
             for side, places in (("_a", left), ("_b", right)):
-                columns |= {name + side: others[name].take(places) for name in others.schema.names}
+                columns |= {name + side: members[name].take(places) for name in carried}
             yield pa.record_batch(columns)
 
 

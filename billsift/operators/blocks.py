@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from billsift.functions.text import computed_once
 from billsift.operators import frames
+from billsift.session import materialize
 
 MIN_SLICE_ROWS = 256
 MAX_SLICE_ROWS = 4096
 TILES_PER_TASK = 32
 
-# Only the largest blocks are sliced, which bounds the broadcast. Any other holds under 1/50,000 of the rows.
-MAX_SLICED_BLOCKS = 50_000
+# The sizes of up to this many crowded blocks are broadcast. If there are more, they are joined by a shuffle.
+MAX_BROADCAST_BLOCKS = 50_000
 
 MAX_ROWS_PER_TASK = 2_000_000
 MAX_PAIRS_PER_TASK = 200_000_000
@@ -119,17 +120,29 @@ class Blocks:
         return part(chosen), part(f"NOT ({chosen})")
 
     @cached_property
-    def _census(self) -> pa.Table:
-        """A row of totals, then one per crowded block with its `block_hash` and its rows on each side."""
+    def _sizes(self) -> DataFrame:
+        """Each block's hash and its rows on each side."""
         hashed = "xxhash64(block) AS own_hash"
         if self.within:
-            sizes = frames.summarize(self.left, [hashed], "count(*) AS n_a", "count(*) AS n_b")
-        else:
-            both = self.left.selectExpr(hashed, "true AS is_left").union(self.right.selectExpr(hashed, "false"))
-            sizes = frames.summarize(both, ["own_hash"], "count_if(is_left) AS n_a", "count_if(NOT is_left) AS n_b")
+            return frames.summarize(self.left, [hashed], "count(*) AS n_a", "count(*) AS n_b")
+        both = self.left.selectExpr(hashed, "true AS is_left").union(self.right.selectExpr(hashed, "false"))
+        return frames.summarize(both, ["own_hash"], "count_if(is_left) AS n_a", "count_if(NOT is_left) AS n_b")
+
+    @cached_property
+    def _crowded(self) -> DataFrame:
+        """`block_hash`, `n_a` and `n_b` of every block that may need slicing."""
+        if len(self._census) > MAX_BROADCAST_BLOCKS:
+            crowded = self._sizes.where(f"greatest(n_a, n_b) > {MIN_SLICE_ROWS}")
+            return materialize(crowded.withColumnRenamed("own_hash", "block_hash"))
+        listed = self._census.slice(1).select(["block_hash", "n_a", "n_b"])
+        return F.broadcast(self.left.sparkSession.createDataFrame(listed))
+
+    @cached_property
+    def _census(self) -> pa.Table:
+        """A row of totals, then the largest crowded blocks with their `block_hash` and their rows on each side."""
         counted_under = f"IF(greatest(n_a, n_b) > {MIN_SLICE_ROWS}, array(NULL, own_hash), array(NULL))"
         census = frames.summarize(
-            sizes.selectExpr("*", f"explode({counted_under}) AS block_hash"),
+            self._sizes.selectExpr("*", f"explode({counted_under}) AS block_hash"),
             ["block_hash"],
             "sum(n_a) AS n_a",
             "sum(n_b) AS n_b",
@@ -137,7 +150,7 @@ class Blocks:
             f"sum({'n_a / 2 * (n_a - 1)' if self.within else 'double(n_a) * n_b'}) AS pairs",
             "max(greatest(n_a, n_b)) AS largest_block",
         )
-        return census.orderBy(F.expr("-rows"), "block_hash").limit(MAX_SLICED_BLOCKS + 1).toArrow()
+        return census.orderBy(F.expr("-rows"), "block_hash").limit(MAX_BROADCAST_BLOCKS + 1).toArrow()
 
     @cached_property
     def _slice_rows(self) -> int:
@@ -151,8 +164,7 @@ class Blocks:
 
     def _with_sizes(self, rows: DataFrame) -> DataFrame:
         """Add `n_a` and `n_b` to the rows of crowded blocks. Blocks whose hashes collide are merely sliced finer."""
-        crowded = rows.sparkSession.createDataFrame(self._census.slice(1).select(["block_hash", "n_a", "n_b"]))
-        return rows.join(F.broadcast(crowded), F.expr("xxhash64(block) = block_hash"), "left")
+        return rows.join(self._crowded, F.expr("xxhash64(block) = block_hash"), "left")
 
     def _shuffle_within(self, rows: DataFrame) -> DataFrame:
         return self._shuffle(rows, "slices_a", "slices_a", "least(slice, met) * slices_a + greatest(slice, met)")

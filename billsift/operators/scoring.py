@@ -13,7 +13,7 @@ from billsift.functions.numbers import ROUNDING_SLACK, round_exact
 from billsift.functions.similarity import Texts, WordSets, compare_tiles, similarity
 from billsift.functions.text import computed_once
 from billsift.operators.blocks import Blocks, order_sides, with_suffix
-from billsift.schemas import PAIR_IDS, SCORES, SIGNALS
+from billsift.schemas import SCORES, SIGNALS
 from billsift.settings import DEFAULT_MATCH, MatchSettings
 
 RECORD_IDS = {"id_a": "record_id_a", "id_b": "record_id_b"}
@@ -61,20 +61,25 @@ def with_scores(pairs: DataFrame, settings: MatchSettings, *kept: str) -> DataFr
     ).selectExpr(*kept, computed_once(*_ROUNDED_SCORES))
 
 
-def score_blocks(blocks: Blocks, settings: MatchSettings, bound: MatchSettings | None = None) -> DataFrame:
+def score_blocks(
+    blocks: Blocks, settings: MatchSettings, bound: MatchSettings | None = None, regions: Sequence[tuple] = ()
+) -> DataFrame:
     """The ids, carried columns and scores of every two rows of one block, or of those that may reach a `bound`.
 
     Texts cross into Python once per tile here, not once per pair, which makes this several times cheaper per pair
-    than `with_scores`.
+    than `with_scores`. If the blocks are the cells of a search, its `regions` keep each pair to one of them.
     """
-    carried = dict(blocks.left.drop("block", "number", "size", "name", "amount", "day").dtypes)
+    carried = dict(blocks.left.drop("block", "number", "size", "name", "amount", "day", "guest").dtypes)
     tally = DIGIT_TALLY if bound else "0L AS tally"
-    tiles = blocks.tiles("number", f"{sorted_words('name')} AS words", tally, "amount", "day", *carried)
+    cell = ("guest", "block.region") if regions else ()
+    tiles = blocks.tiles("number", f"{sorted_words('name')} AS words", tally, "amount", "day", *cell, *carried)
     compare = partial(
         compare_tiles,
         decay_days=settings.decay_days,
         weights=tuple((bound or settings).weights),
         floor=bound.threshold - ROUNDING_SLACK if bound else 0,
+        carried=list(carried),
+        regions=[(same_amount, max_gap) for same_amount, max_gap, _ in regions],
     )
     columns = [f"{signal} double NOT NULL" for signal in SIGNALS]
     columns += [f"{column}{side} {kind}" for side in ("_a", "_b") for column, kind in carried.items()]
@@ -82,19 +87,20 @@ def score_blocks(blocks: Blocks, settings: MatchSettings, bound: MatchSettings |
     return order_sides(blended, "id", list(carried), *_ROUNDED_SCORES)
 
 
-def candidate_pairs(invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
-    """The ids of every two invoices of one block, with `record_id_a < record_id_b`."""
-    rows = invoices.selectExpr("record_id AS id", f"{block_key(settings.block_on)} AS block")
-    return Blocks(rows).pairs().toDF(*PAIR_IDS)
+def candidate_pairs(invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH, *carried: str) -> DataFrame:
+    """The ids and `carried` columns of every two invoices of one block, with `record_id_a < record_id_b`."""
+    rows = invoices.selectExpr("record_id AS id", f"{block_key(settings.block_on)} AS block", *carried)
+    return Blocks(rows).pairs().withColumnsRenamed(RECORD_IDS)
 
 
-def score_candidates(invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
-    """The signals and confidence of every candidate pair.
+def score_candidates(invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH, *carried: str) -> DataFrame:
+    """The `candidate_pairs` with their signals and confidence.
 
     The result grows with the square of a block's size. Where a threshold applies, `linkage` finds the same pairs
     without listing the others.
     """
-    return score_blocks(Blocks(match_fields(invoices, settings.block_on)), settings).withColumnsRenamed(RECORD_IDS)
+    fields = match_fields(invoices, settings.block_on, *carried)
+    return score_blocks(Blocks(fields), settings).withColumnsRenamed(RECORD_IDS)
 
 
 def attach_sides(pairs: DataFrame, fields: DataFrame, how: str = "inner") -> DataFrame:

@@ -19,7 +19,7 @@ from billsift.functions.numbers import ROUNDING_SLACK, double
 from billsift.functions.text import subsequences
 from billsift.operators import blocks
 from billsift.operators.blocks import Blocks
-from billsift.operators.frames import lookup_table, narrow_to, summarize
+from billsift.operators.frames import lookup_table, narrow_to, stack, summarize
 from billsift.operators.scoring import DIGIT_TALLY, score_blocks, with_scores
 from billsift.schemas import SCORES
 from billsift.settings import MatchSettings
@@ -118,20 +118,40 @@ class Search:
 
         Both can refer to any column of either side, suffixed `_a` and `_b` as by `Blocks.pairs`.
         """
-        if self.regions == [ANY_PAIR] and self.history is None:
-            scored = score_blocks(self.cells, self.settings, self.bound or self.settings)
-            scored = scored.where(condition).selectExpr(*kept, *SCORES)
-        else:
-            scored = with_scores(self._candidates(f"{self._in_own_cell()} AND ({condition})"), self.settings, *kept)
-        return scored.where(f"confidence >= {double(self.settings.threshold)}")
+        by_tile, by_pair = self._routes()
+        parts = []
+        if by_tile:
+            regions = () if self.regions == [ANY_PAIR] else self.regions
+            scored = score_blocks(by_tile, self.settings, self.bound or self.settings, regions)
+            parts.append(scored.where(condition).selectExpr(*kept, *SCORES))
+        if by_pair:
+            candidates = self._candidates(by_pair, f"{self._in_own_cell()} AND ({condition})")
+            parts.append(with_scores(candidates, self.settings, *kept))
+        return stack(parts).where(f"confidence >= {double(self.settings.threshold)}")
+
+    def _routes(self) -> tuple[Blocks | None, Blocks | None]:
+        """The cells to score by the tile, and those to score by the pair.
+
+        Tiles are cheaper where many pairs need a score. Pairs are cheaper where the numbers rule out nearly all, which
+        the join then does. Taking both routes reads the rows twice, which only a huge cell repays.
+        """
+        dense = [str(place) for place, region in enumerate(self.regions) if region.min_id_sim < SELECTIVE_ID_SIM]
+        if self.history is not None or not dense:
+            return None, self.cells
+        if self.regions != [ANY_PAIR] and self.cells.workload.largest_block <= HUGE_CELL_ROWS:
+            return None, self.cells
+        if len(dense) == len(self.regions):
+            return self.cells, None
+        is_dense = f"block.region IN ({', '.join(dense)})"
+        return Blocks(self.cells.left.where(is_dense)), Blocks(self.cells.left.where(f"NOT {is_dense}"))
 
     @cached_property
     def _layout(self) -> tuple[list[Region], Blocks]:
         regions = regions_for(self.bound or self.settings)
         if not regions[-1].same_amount and regions[-1].max_gap is None:
-            # That region's cells are whole blocks. Unless they need splitting, they can serve for all the others.
+            # That region's cells are whole blocks. Unless the numbers must split them, they serve for all the others.
             whole = self._cells([ANY_PAIR])
-            if whole.workload.largest_block <= HUGE_CELL_ROWS:
+            if regions[-1].min_id_sim < SELECTIVE_ID_SIM or whole.workload.largest_block <= HUGE_CELL_ROWS:
                 return [ANY_PAIR], whole
         return regions, self._cells(regions)
 
@@ -169,16 +189,16 @@ class Search:
             return cells.pairs(condition)
         return cells.pairs(f"{self._within_reach()} AND {condition}", DIGIT_TALLY).drop("tally_a", "tally_b")
 
-    def _candidates(self, condition: str) -> DataFrame:
-        """The `_pairs` of all cells, with the huge ones split by invoice number if that measures cheaper."""
-        workload = self.cells.workload
+    def _candidates(self, cells: Blocks, condition: str) -> DataFrame:
+        """The `_pairs` of `cells`, with the huge ones split by invoice number if that measures cheaper."""
+        workload = cells.workload
         if workload.largest_block <= HUGE_CELL_ROWS or workload.pairs < workload.cost / 2:
-            return self._pairs(self.cells, condition)
+            return self._pairs(cells, condition)
         min_id_sim = f"array({', '.join(double(region.min_id_sim) for region in self.regions)})[block.region]"
-        huge, ordinary = self.cells.split(HUGE_CELL_ROWS, f"{min_id_sim} >= {double(SELECTIVE_ID_SIM)}")
+        huge, ordinary = cells.split(HUGE_CELL_ROWS, f"{min_id_sim} >= {double(SELECTIVE_ID_SIM)}")
         by_number = split_by_subsequence(huge, min_id_sim)
         if by_number.workload.cost >= huge.workload.cost:
-            return self._pairs(self.cells, condition)
+            return self._pairs(cells, condition)
         found = self._pairs(by_number, f"id_a < id_b AND {condition}" if huge.within else condition)
         return self._pairs(ordinary, condition).unionByName(found.distinct())
 

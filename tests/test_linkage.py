@@ -166,10 +166,23 @@ def test_no_tile_holds_a_large_share_of_a_hot_block(spark):
 
 
 @pytest.mark.usefixtures("crowded")
-def test_blocks_beyond_the_sliced_ones_still_give_all_their_pairs(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "MAX_SLICED_BLOCKS", 2)
-    rows = spark.range(100).selectExpr("id", "struct(id % 5 AS party) AS block")
-    assert tuples(Blocks(rows).pairs()) == [(a, b) for a, b in combinations(range(100), 2) if a % 5 == b % 5]
+def test_every_crowded_block_is_sliced_when_they_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BROADCAST_BLOCKS", 2)
+    rows = spark.range(200).selectExpr("id", "struct(id % 5 AS party) AS block")
+    assert tuples(Blocks(rows).pairs()) == [(a, b) for a, b in combinations(range(200), 2) if a % 5 == b % 5]
+    assert Blocks(rows).tiles("id").selectExpr("max(size(members))").first()[0] < 30
+
+
+@pytest.mark.parametrize(("threshold", "shuffle_cost"), [(0.5, 0.2), (0.5, 250), (0.4, 0.2)])
+def test_a_huge_party_is_scored_by_the_tile_at_a_low_threshold(spark, monkeypatch, threshold, shuffle_cost):
+    monkeypatch.setattr(blocks, "MIN_SLICE_ROWS", 20)
+    monkeypatch.setattr(blocks, "SHUFFLE_COST", shuffle_cost)
+    monkeypatch.setattr(search, "HUGE_CELL_ROWS", 60)
+    hot = [{**row, "invoice_amount": Decimal(row["record_id"] % 7)} for row in flat_fee_invoices(200, days=300)]
+    rows, settings = hot + AWKWARD_INVOICES[2:60], MatchSettings(threshold=threshold)
+    found = flag_duplicates(frame(spark, INVOICES, rows), settings)
+    assert "MapInArrow" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert tuples(found) == brute_force.flagged(rows, settings)
 
 
 def test_a_huge_group_of_copies_is_counted_without_listing_its_pairs(spark):
