@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from billsift.functions.numbers import share
 from billsift.operators.frames import side_by_side, stack, summarize
-from billsift.operators.grading import count_by_trick, examine_pairs
+from billsift.operators.grading import count_by_trick, look_up_pairs
 from billsift.operators.labels import duplicate_labels
-from billsift.operators.queue import TOP_CASES, all_reasons, build_queue, queue_summary, worst
+from billsift.operators.queue import TOP_CASES, all_reasons, case_priorities, queue_summary, worst_of_queue
 from billsift.schemas import PAIR_IDS
 from billsift.session import materialize
 
@@ -17,11 +17,11 @@ def briefing(
     invoices: DataFrame, findings: DataFrame, flagged: DataFrame, ground_truth: DataFrame, top: int = TOP_CASES
 ) -> DataFrame:
     """`section`, `item`, `value` and `note` for every figure, from findings and flagged pairs that already exist."""
-    queue = build_queue(all_reasons(findings, flagged), invoices)
+    reasons = all_reasons(findings, flagged)
     outcomes = materialize(label_outcomes(invoices, flagged, ground_truth))
     return stack(
         [
-            _section("summary", queue_summary(queue, invoices)),
+            _section("summary", queue_summary(case_priorities(reasons), invoices)),
             _section("headline", fuzzy_vs_exact(outcomes, flagged)),
             count_by_trick(outcomes.select("problem_type", "caught")).selectExpr(
                 "stack(2, 'planted', trick, double(planted), 'caught', trick, double(caught)) AS (section, item, value)"
@@ -29,7 +29,7 @@ def briefing(
             summarize(findings, ["check_name AS item", "severity AS note"], "double(count(*)) AS value").selectExpr(
                 "'findings' AS section", "*"
             ),
-            worst(queue, top).selectExpr(
+            worst_of_queue(reasons, invoices, top).selectExpr(
                 "'top_cases' AS section", "string(record_id) AS item", "priority AS value", "reasons AS note"
             ),
         ]
@@ -38,7 +38,7 @@ def briefing(
 
 def label_outcomes(invoices: DataFrame, flagged: DataFrame, ground_truth: DataFrame) -> DataFrame:
     """For each duplicate label, whether its pair is among the `flagged` ones and whether exact matching finds it."""
-    labels = examine_pairs(duplicate_labels(ground_truth).select("problem_type", *PAIR_IDS), invoices)
+    labels = look_up_pairs(duplicate_labels(ground_truth).select("problem_type", *PAIR_IDS), invoices)
     return labels.join(flagged.selectExpr(*PAIR_IDS, "true AS caught"), list(PAIR_IDS), "left").selectExpr(
         "problem_type", *PAIR_IDS, "caught IS TRUE AS caught", "is_exact AS exact_caught"
     )

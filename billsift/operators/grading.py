@@ -36,19 +36,24 @@ BLOCK_KEYS = {
 }
 
 
-def examine_pairs(pairs: DataFrame, invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
-    """Add to each labelled pair what the detectors would make of it.
+def look_up_pairs(pairs: DataFrame, invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
+    """Add to each labelled pair both sides' match fields, and what follows from them without a score.
 
     `is_valid`: it names two different, known invoices. `is_candidate`: they also share a block. `is_exact`: exact
-    matching finds it. The scores mean something only for valid pairs.
+    matching finds it.
     """
     fields = match_fields(_named_in(pairs, invoices), settings.block_on, f"{block_key(EXACT_MATCH_KEY)} AS exact")
-    compared = attach_sides(pairs, fields, "left").selectExpr(
+    return attach_sides(pairs, fields, "left").selectExpr(
         "*",
         "(id_a <> id_b) IS TRUE AS is_valid",
         "is_valid AND block_a = block_b AS is_candidate",
         "is_valid AND exact_a = exact_b AS is_exact",
     )
+
+
+def examine_pairs(pairs: DataFrame, invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH) -> DataFrame:
+    """Each labelled pair with the three verdicts of `look_up_pairs`, and scores that mean something if it is valid."""
+    compared = look_up_pairs(pairs, invoices, settings)
     return with_scores(compared, settings, *pairs.columns, "is_valid", "is_candidate", "is_exact")
 
 
@@ -66,7 +71,11 @@ def threshold_sweep(
     """Precision, recall and F1 per threshold, from one search. Recall is over all true pairs, reachable or not."""
     thresholds = thresholds or SWEEP_THRESHOLDS
     found = DuplicateGraph.of(invoices, replace(settings, threshold=min(thresholds))).links
-    labelled = examine_pairs(truth, invoices, settings)
+    return grade_links(found, examine_pairs(truth, invoices, settings), thresholds)
+
+
+def grade_links(found: DataFrame, labelled: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """The sweep of the links `found` at the lowest threshold, given the true pairs as by `examine_pairs`."""
     tallies = stack(
         [
             found.select("confidence", "n_pairs"),
@@ -110,11 +119,14 @@ def count_pairs(invoices: DataFrame, key: Sequence[str], name: str) -> DataFrame
 
 def exact_match_baseline(invoices: DataFrame, truth: DataFrame) -> DataFrame:
     """One row that grades exact matching, the check that the fuzzy detector has to beat."""
+    return grade_exact_matching(invoices, look_up_pairs(truth, invoices))
+
+
+def grade_exact_matching(invoices: DataFrame, labelled: DataFrame) -> DataFrame:
+    """`exact_match_baseline`, given the true pairs as by `look_up_pairs`."""
     counts = side_by_side(
         count_pairs(invoices, EXACT_MATCH_KEY, "exact_flagged"),
-        examine_pairs(truth, invoices).selectExpr(
-            "count_if(is_exact) AS exact_true_positives", "count(*) AS n_true_pairs"
-        ),
+        labelled.selectExpr("count_if(is_exact) AS exact_true_positives", "count(*) AS n_true_pairs"),
     )
     return counts.selectExpr(
         "n_true_pairs",

@@ -81,6 +81,17 @@ def build_queue(reasons: DataFrame, invoices: DataFrame, *extra: str) -> DataFra
     )
 
 
+def case_priorities(reasons: DataFrame) -> DataFrame:
+    """Just the `record_id` and `priority` of the queue's rows. No reason is spelt out for this."""
+    return summarize(reasons, ["record_id"], "max(priority) AS priority")
+
+
+def worst_of_queue(reasons: DataFrame, invoices: DataFrame, limit: int) -> DataFrame:
+    """The first `limit` rows of `build_queue`, for which only their own reasons are spelt out."""
+    records = F.broadcast(worst(case_priorities(reasons), limit).select("record_id"))
+    return worst(build_queue(*(rows.join(records, "record_id", "left_semi") for rows in (reasons, invoices))), limit)
+
+
 def worst_first() -> Order:
     """The order of the queue."""
     return [F.desc("priority"), "record_id"]
@@ -101,7 +112,7 @@ def top_cases(findings: DataFrame, flagged: DuplicateGraph, invoices: DataFrame,
     findings, flagged = run_together(findings.sparkSession, lambda: materialize(findings), flagged.materialized)
     priorities = stack([finding_reasons(findings), flagged.standing().withColumnRenamed("confidence", "priority")])
     # The window and the broadcasts below see these `limit` rows only.
-    top = worst(summarize(priorities, ["record_id"], "max(priority) AS priority"), limit)
+    top = worst(case_priorities(priorities), limit)
     top = materialize(top.selectExpr("*", "bigint(row_number() OVER (ORDER BY priority DESC, record_id)) AS case_no"))
     records = F.broadcast(top.select("record_id"))
 
