@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsift.operators.frames import summarize
+from billsift.operators.frames import lookup_table, summarize
 from billsift.operators.graphs import trace_roots
-from billsift.operators.scoring import attach_sides
+from billsift.operators.scoring import attach_sides, candidate_pairs, score_candidates
 from billsift.schemas import PAIR_IDS
+from billsift.settings import DEFAULT_MATCH, MatchSettings
 
 DUPLICATE_FAMILY = "duplicate"
 INTEGRITY_FAMILY = "integrity"
@@ -36,6 +37,33 @@ def with_labels(pairs: DataFrame, truth: DataFrame) -> DataFrame:
     )
 
 
+def labelled_candidates(
+    invoices: DataFrame, truth: DataFrame, settings: MatchSettings = DEFAULT_MATCH, scored: bool = True
+) -> DataFrame:
+    """Every candidate pair with its `label` and, if `scored`, its scores.
+
+    The labels travel with the invoices, so the pairs, which are far more, are never shuffled for a join.
+    """
+    marked = invoices.join(lookup_table(labelled_partners(truth)), "record_id", "left")
+    pairs = (score_candidates if scored else candidate_pairs)(marked, settings, "partners")
+    listed = "array_contains(partners_a, record_id_b) OR array_contains(partners_b, record_id_a)"
+    return pairs.selectExpr("* EXCEPT (partners_a, partners_b)", f"bigint(({listed}) IS TRUE) AS label")
+
+
+def labelled_partners(truth: DataFrame) -> DataFrame:
+    """The `true_pairs` as lists of `partners`, each pair under the one of its records that is in fewer pairs.
+
+    So a record with a great many labels has a short list: none is longer than the root of twice the number of pairs.
+    """
+    ends = truth.selectExpr("explode(array(record_id_a, record_id_b)) AS id")
+    counted = attach_sides(truth, summarize(ends, ["id"], "count(*) AS n"))
+    return summarize(
+        counted,
+        ["IF(n_a < n_b, record_id_a, record_id_b) AS record_id"],
+        "collect_list(IF(n_a < n_b, record_id_b, record_id_a)) AS partners",
+    )
+
+
 def label_breakdown(ground_truth: DataFrame) -> DataFrame:
     """Labels and labelled records per problem family and type."""
     return summarize(

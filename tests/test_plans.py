@@ -5,7 +5,9 @@ import re
 import pytest
 
 from billsift.operators import frames
+from billsift.operators.labels import labelled_candidates, labelled_partners
 from billsift.queries import catalog
+from tests.compare import tuples
 
 
 def executed_plan(rows):
@@ -32,6 +34,33 @@ def test_pairing_scans_and_shuffles_the_invoices_once_and_scores_each_pair_once(
     assert "po_number" not in plan
 
 
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("name", ["label_pairs", "ml_stratified_split", "ml_fit_predict"])
+def test_pairs_are_labelled_without_being_shuffled(spark, sample_folder, monkeypatch, name):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    plan = executed_plan(catalog()[name](spark, sample_folder))
+    # The last shuffle is the one that deals the invoices into tiles.
+    assert "REPARTITION_BY_NUM" in re.search("Exchange .*", plan)[0]
+
+
+def test_an_invoice_with_very_many_labels_carries_none_of_them(spark):
+    invoices = spark.range(300).selectExpr("id AS record_id", "'V1' AS party_id")
+    truth = spark.range(5_000).where("id <> 7").selectExpr("least(id, 7) record_id_a", "greatest(id, 7) record_id_b")
+    assert labelled_partners(truth).selectExpr("max(size(partners))").first()[0] == 1
+    positives = labelled_candidates(invoices, truth, scored=False).where("label = 1").drop("label")
+    assert tuples(positives) == tuples(truth.where("record_id_b < 300"))
+
+
+@pytest.mark.parametrize("name", ["exact_match_baseline", "ml_class_balance"])
+def test_no_python_runs_where_no_score_is_read(spark, sample_folder, name):
+    assert not re.search("Python|Arrow", executed_plan(catalog()[name](spark, sample_folder)))
+
+
+def test_the_briefing_spells_out_reasons_once_and_only_for_its_top_cases(spark, sample_folder):
+    plan = catalog()["job_report"](spark, sample_folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list") == 1 and "Join LeftSemi" in plan.partition("collect_list")[2]
+
+
 def test_lines_are_added_up_before_they_are_shuffled_and_their_text_is_not_read(spark, sample_folder):
     plan = executed_plan(catalog()["findings_by_month"](spark, sample_folder))
     assert "partial_sum(line_total" in plan
