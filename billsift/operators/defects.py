@@ -64,9 +64,9 @@ def choose_targets(invoices: DataFrame, line_items: DataFrame, plan: DefectPlan
 
     No invoice is drawn twice. Copies get consecutive ids above every id in use, that of orphan lines included.
     """
-    summed = with_line_sums(invoices, line_sums(line_items))
-    eligible = summed.where(f"party_name IS NOT NULL AND NOT {fails_any(ERROR)}")
-    ids = invoices.select("record_id").union(line_items.select("record_id"))
+    sums = materialize(line_sums(line_items))
+    eligible = with_line_sums(invoices, sums).where(f"party_name IS NOT NULL AND NOT {fails_any(ERROR)}")
+    ids = invoices.select("record_id").union(sums.select("record_id"))
     clean, (highest_id,) = run_together(
         invoices.sparkSession,
         lambda: materialize(eligible.selectExpr("record_id", "po_number IS NOT NULL AS has_po")),
@@ -128,17 +128,18 @@ class PlantedLedger:
     @property
     def line_items(self) -> DataFrame:
         """All lines, and each copied invoice's lines once more under its copy's id."""
-        return self._original_lines.union(self._copied_lines)
+        marked = self._original_lines.join(self._copy_ids, "record_id", "left")
+        owners = "explode(nvl2(copy_id, array(record_id, copy_id), array(record_id))) AS record_id"
+        return marked.selectExpr(owners, *LINE_ITEMS.columns[1:])
 
     @cached_property
-    def _copied_lines(self) -> DataFrame:
-        copy_ids = broadcast_if_few(self._copies.selectExpr("duplicate_of AS record_id", "record_id AS copy_id"))
-        copied = self._original_lines.join(copy_ids, "record_id")
-        return copied.selectExpr("copy_id AS record_id", *LINE_ITEMS.columns[1:])
+    def _copy_ids(self) -> DataFrame:
+        return broadcast_if_few(self._copies.selectExpr("duplicate_of AS record_id", "record_id AS copy_id"))
 
     def copies(self) -> DataFrame:
         """Each forged copy with its label, its compared fields and the number of its lines."""
-        n_lines = summarize(self._copied_lines, ["record_id"], "count(*) AS n_lines")
+        copied = self._original_lines.join(self._copy_ids, "record_id")
+        n_lines = summarize(copied, ["copy_id AS record_id"], "count(*) AS n_lines")
         return self._copies.join(n_lines, "record_id", "left").selectExpr(
             "problem_type",
             "seq",

@@ -20,7 +20,7 @@ def plant_defects(
     planted = PlantedLedger(invoices, line_items, plan)
     ledger = {
         INVOICES.name: planted.invoices.orderBy("record_id"),
-        LINE_ITEMS.name: sort_evenly(planted.line_items, LINE_ITEMS.columns),
+        LINE_ITEMS.name: sort_evenly(planted.line_items, ["record_id"]),
         GROUND_TRUTH.name: planted.answer_key.orderBy("record_id"),
     }
     files = export_csv(invoices.sparkSession, ledger, csv_folder)

@@ -203,6 +203,23 @@ def test_only_numbers_of_ascii_digits_get_a_digit_overwritten(spark):
     assert Counter(copy.invoice_id for copy in planted.copies().collect()) == {f"{number}-A": 10 for number in numbers}
 
 
+def test_each_planting_query_returns_its_own_part_of_the_planted_ledger(spark, sample_folder):
+    ledger = ParquetLedger(spark, sample_folder)
+    planted = PlantedLedger(ledger.invoices, ledger.line_items)
+    parts = {
+        planting.job_plant_defects: planted.answer_key,
+        planting.plant_duplicate_copies: planted.copies(),
+        planting.plant_integrity_errors: planted.edits(),
+        planting.planted_invoices: planted.invoices,
+        planting.planted_lines: planted.line_items,
+        planting.planted_recall: duplicate_drill(planted),
+        planting.integrity_vs_answer_key: integrity_drill(planted),
+    }
+    for query, expected in parts.items():
+        assert not expected.isEmpty()
+        assert_same_rows(query(spark, sample_folder), expected)
+
+
 def test_nothing_is_planted_in_an_empty_ledger(spark, empty_folder):
     for query in (
         planting.job_plant_defects,
