@@ -30,9 +30,14 @@ def split_record(record: str) -> str:
     END"""
 
 
+def cell_text(cell: str) -> str:
+    """The text of one of the cells that `split_record` gives. Null if it is empty."""
+    return f"""nullif(replace({cell}, '""', '"'), '')"""
+
+
 def named_cell(header: str, cells: str, name: str) -> str:
     """The text of the cell that `header` calls `name`. Null if the cell is empty or there is no such column."""
-    return f"""nullif(replace(get({cells}, int(array_position({header}, '{name}')) - 1), '""', '"'), '')"""
+    return cell_text(f"get({cells}, int(array_position({header}, '{name}')) - 1)")
 
 
 def typed_cell(text: str, kind: str) -> str:

@@ -1,29 +1,23 @@
 """Headed RFC 4180 files that lose nothing: leading zeros, cents, outer spaces, quotes and line breaks all survive."""
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from billsift.functions.csv_cells import typed_cell
+from billsift.functions.csv_cells import cell_text, split_record, typed_cell
+from billsift.functions.text import computed_once
 from billsift.schemas import Table
+from billsift.sources.csv_records import read_records
 
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-_STRICT_READING = {
-    "multiLine": True,
-    "enforceSchema": False,
-    "mode": "FAILFAST",
-    "unescapedQuoteHandling": "RAISE_ERROR",
-    # Left unset, this is the NUL character, which then vanishes from quoted cells.
-    "charToEscapeQuoteEscaping": '"',
-}
-
-# A file with quoted line breaks cannot be split, so files are kept small enough for one task each.
-MAX_RECORDS_PER_FILE = 2_000_000
-
 
 def as_text(rows: DataFrame) -> DataFrame:
     """Every column as exact text: money with its two decimals and no exponent, dates as YYYY-MM-DD."""
@@ -32,29 +26,46 @@ def as_text(rows: DataFrame) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write to a new folder, whose files, taken by name, keep the rows' order. Null and empty text are empty cells."""
-    as_text(rows).write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(path)
+    as_text(rows).write.options(**_DIALECT).csv(path)
+
+
+def read_cells(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:
+    """A file, or a folder of files with one header, as text columns. Empty cells are null; a ragged record fails.
 
+    If `position` names a column, that comes first and numbers the records from 1, in place of any of that name.
+    """
+    headers, records = read_records(spark, path)
+    names = next(csv.reader(list(headers.values())[:1]), [])
+    for file, header in headers.items():
+        if next(csv.reader([header])) != names:
+            raise ValueError(f"in {file}, the header does not conform to that of the first file")
+    parsed = records.selectExpr("*", computed_once(f"{split_record('record')} AS cells"))
+    whole_cells = f"""CASE
+        WHEN cells IS NULL THEN raise_error(concat('Unescaped quote or line break in: ', left(record, 200)))
+        WHEN size(cells) <> {len(names)} THEN raise_error(concat('Not {len(names)} cells in: ', left(record, 200)))
+        ELSE cells
+    END AS cells"""
+    columns = [F.expr(cell_text(f"cells[{place}]")).alias(name) for place, name in enumerate(names) if name != position]
+    numbers = [F.col("position").alias(position)] if position else []
+    return parsed.selectExpr("position", computed_once(whole_cells)).select(*numbers, *columns)
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """A file, or a folder of files with one header, as text columns. Empty cells are null; a ragged record fails."""
-    reader = spark.read.options(**_DIALECT, **_STRICT_READING)
-    header = spark.read.text(path, lineSep="\n").first()
-    if header and header.value.endswith("\r"):
-        # If the parser has to detect this line ending itself, it also rewrites it inside quoted cells.
-        reader = reader.option("lineSep", "\r\n")
-    return reader.csv(path)
 
+def read_csv(spark: SparkSession, path: str, table: Table, position: str | None = None) -> DataFrame:
+    """The columns of `table`, bound by header name. Absent ones are null; an unreadable value fails the read.
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The columns of `table`, bound by header name. Absent ones are null; an unreadable value fails the read."""
-    cells = read_cells(spark, path)
+    `position` is as in `read_cells`.
+    """
+    cells = read_cells(spark, path, position)
     if table.columns[0] not in cells.columns:
         raise ValueError(f"{path} has no column {table.columns[0]}")
 
     def value(column: str, kind: str) -> str:
         if column not in cells.columns:
             return f"CAST(NULL AS {kind})"
+        if kind == "string":
+            return column
         complaint = f"raise_error(concat('{table.name}.{column} is not a valid {kind}: ', {column}))"
         return f"coalesce({typed_cell(column, kind)}, nvl2({column}, {complaint}, NULL))"
 
-    return cells.selectExpr(*(f"{value(column, kind)} AS {column}" for column, kind in table.types.items()))
+    values = (f"{value(column, kind)} AS {column}" for column, kind in table.types.items())
+    return cells.selectExpr(*([position] if position else []), *values)
