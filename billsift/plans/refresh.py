@@ -9,7 +9,7 @@ from billsift import schemas
 from billsift.operators import changes
 from billsift.operators.checks import check_invoices
 from billsift.operators.cleaning import with_name_key
-from billsift.operators.frames import broadcast_if_few, lookup_table, narrow_to, stack, summarize
+from billsift.operators.frames import broadcast_if_few, lookup_table, stack, summarize
 from billsift.operators.linkage import duplicates_involving
 from billsift.operators.queue import build_queue
 from billsift.operators.scoring import attach_sides
@@ -18,6 +18,7 @@ from billsift.plans.review import stored_queue, stored_reasons, stored_settings
 from billsift.plans.validate import stored_rules
 from billsift.schemas import DUPLICATE_FINDINGS, INVOICES, REVIEW_QUEUE, STORED_INVOICES, VALIDATION_FINDINGS, Table
 from billsift.session import materialize, run_together
+from billsift.sources.lookups import look_up
 from billsift.sources.store import Store
 
 
@@ -62,7 +63,7 @@ def apply_updates(store: Store, updates: DataFrame) -> Refreshed:
     """
     applied = store.read(schemas.APPLIED_CHANGES)
     if store.has(schemas.APPLIED_CHANGES):
-        applied = narrow_to(applied, updates, "record_id")
+        applied = look_up(applied, updates, "record_id")
     news = materialize(changes.newer_than(changes.deciding_changes(updates), applied, *changes.RECENCY))
     rows = with_name_key(news).selectExpr("*", "change_id AS last_change_id", "op = 'delete' AS deleted")
     refreshed, _ = run_together(
@@ -73,7 +74,7 @@ def apply_updates(store: Store, updates: DataFrame) -> Refreshed:
 
 def change_invoices(store: Store, rows: DataFrame) -> Refreshed:
     """Store `rows`, or remove those marked `deleted`, and update the findings, pairs and queue that the store keeps."""
-    store.drop(schemas.BRIEFING, schemas.WORKLIST)
+    store.drop(schemas.BRIEFING)
     before, upserted = store.read(INVOICES), rows.where("NOT deleted").select(INVOICES.columns)
     write_invoices = partial(store.upsert, STORED_INVOICES, rows, "deleted")
     if not any(map(store.has, (VALIDATION_FINDINGS, DUPLICATE_FINDINGS, REVIEW_QUEUE))):
@@ -92,7 +93,7 @@ def change_invoices(store: Store, rows: DataFrame) -> Refreshed:
 
 def _refresh_findings(store: Store, upserted: DataFrame, touched: DataFrame) -> DataFrame:
     old = _of_records(store.read(VALIDATION_FINDINGS), touched)
-    lines = narrow_to(store.read(schemas.LINE_ITEMS), upserted, "record_id")
+    lines = look_up(store.read(schemas.LINE_ITEMS), upserted, "record_id")
     new = check_invoices(upserted, lines, stored_rules(store))
     return changes.finding_changes(_store_differences(store, VALIDATION_FINDINGS, old, new))
 

@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,8 +27,13 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(app_name: str = "billsift") -> SparkSession:
     """The running session, or a new one with the recommended settings. Master and sizing come from spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
-    return SparkSession.getActiveSession() or builder.getOrCreate()
+    if running := SparkSession.getActiveSession():
+        return running
+    spark = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    if is_local(spark) and not spark.sparkContext.getConf().contains(PARTITIONS_SETTING):
+        # Each partition of a stream's state commits files with every batch, and adaptive execution cannot merge them.
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from billsift.operators import feeds
 from billsift.operators.changes import newer_than
 from billsift.operators.cleaning import clean_invoices
-from billsift.operators.frames import narrow_to
 from billsift.plans.audit import store_all_findings
 from billsift.plans.refresh import apply_updates, change_invoices, store_queue
 from billsift.plans.review import stored_settings
 from billsift.schemas import INVOICE_FEED, INVOICES, QUARANTINE, REVIEW_QUEUE, STORED_INVOICES
 from billsift.session import materialize, run_together
 from billsift.settings import DEFAULT_MATCH, MatchSettings
+from billsift.sources.lookups import look_up
 from billsift.sources.store import Store
 from billsift.streaming.sink import write_to_store
 
@@ -25,8 +25,9 @@ def ingest_feed(invoice_feed: DataFrame, store_folder: str, every: str | None =
 
     def load(store: Store, parsed: DataFrame) -> None:
         latest = feeds.latest_accepted(parsed)
-        news = newer_than(latest, narrow_to(store.read(STORED_INVOICES), parsed, "record_id"), "feed_id")
-        rejected = feeds.rejected(parsed, INVOICE_FEED).join(store.read(QUARANTINE), list(QUARANTINE.key), "left_anti")
+        news = newer_than(latest, look_up(store.read(STORED_INVOICES), parsed, "record_id"), "feed_id")
+        rejected = feeds.rejected(parsed, INVOICE_FEED)
+        rejected = rejected.join(look_up(store.read(QUARANTINE), rejected, "feed_id"), [*QUARANTINE.key], "left_anti")
         run_together(
             store.spark,
             lambda: change_invoices(store, materialize(clean_invoices(news).selectExpr("*", "false AS deleted"))),

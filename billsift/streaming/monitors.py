@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from billsift import schemas
 from billsift.operators import checks
 from billsift.operators.changes import invoice_versions
-from billsift.operators.frames import narrow_to, summarize
+from billsift.operators.frames import summarize
 from billsift.operators.linkage import duplicate_versions, screen_versions
 from billsift.operators.reconciliation import line_balances
+from billsift.operators.scoring import block_key
 from billsift.session import run_together
 from billsift.settings import DEFAULT_MATCH, MatchSettings
+from billsift.sources.lookups import FixedTable
 from billsift.sources.store import Store
 from billsift.streaming.sink import write_to_store
 
@@ -27,9 +29,10 @@ def validate_versions(
     rules: Sequence[checks.Rule] = checks.STANDARD_RULES,
 ) -> StreamingQuery:
     """Check each arriving invoice version by itself and append its findings to `version_findings`."""
+    sums = FixedTable(checks.line_sums(line_items), "record_id")
 
     def check(store: Store, versions: DataFrame) -> None:
-        summed = checks.with_line_sums(versions, checks.line_sums(narrow_to(line_items, versions, "record_id")))
+        summed = checks.with_line_sums(versions, sums.matching(versions))
         store.append(schemas.VERSION_FINDINGS, checks.apply_rules(summed, rules, ["change_id", "record_id"]))
 
     return write_to_store(invoice_versions(updates), store_folder, schemas.VERSION_FINDINGS.name, check, every)
@@ -59,9 +62,12 @@ def screen_arrivals(
     settings: MatchSettings = DEFAULT_MATCH,
 ) -> StreamingQuery:
     """Append an alert to `duplicate_alerts` whenever an arriving version seems to repeat an invoice in `history`."""
+    block_hash = f"xxhash64({block_key(settings.block_on)}) AS block_hash"
+    by_block = FixedTable(history.selectExpr("*", block_hash), "block_hash")
 
     def screen(store: Store, versions: DataFrame) -> None:
-        store.append(schemas.DUPLICATE_ALERTS, screen_versions(versions, history, settings))
+        nearby = by_block.matching(versions.selectExpr(block_hash))
+        store.append(schemas.DUPLICATE_ALERTS, screen_versions(versions, nearby, settings))
 
     return write_to_store(invoice_versions(updates), store_folder, schemas.DUPLICATE_ALERTS.name, screen, every)
 
@@ -89,9 +95,10 @@ def total_lines(
     line_items: DataFrame, invoices: DataFrame, store_folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep `line_balances` current: per record, the running total of its arriving lines against its header."""
+    amounts = FixedTable(invoices.select("record_id", "invoice_amount"), "record_id")
 
     def balance(store: Store, sums: DataFrame) -> None:
-        store.upsert(schemas.LINE_BALANCES, line_balances(sums, narrow_to(invoices, sums, "record_id")))
+        store.upsert(schemas.LINE_BALANCES, line_balances(sums, amounts.matching(sums)))
 
     running = checks.line_sums(line_items)
     return write_to_store(running, store_folder, schemas.LINE_BALANCES.name, balance, every, "update")

@@ -1,14 +1,14 @@
 """Writing a stream to a store exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from billsift.operators.frames import empty_table
 from billsift.schemas import Table
-from billsift.session import is_local, materialize
+from billsift.session import materialize
+from billsift.sources.folders import Folder
 from billsift.sources.store import Store
 
 
@@ -26,10 +26,11 @@ def write_to_store(
     batch's number is committed with its writes, so a batch that Spark replays after a failure is applied only once.
     """
     spark = stream.sparkSession
-    store = Store(spark, store_folder)
     layout = Table(name, dict(stream.dtypes))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Opened anew each time, so that the store can be compacted between two batches.
+        store = Store(spark, store_folder)
         applied = store.last_batches.get(name, -1)
         if batch_id not in (applied, applied + 1):
             raise RuntimeError(f"{store.folder} is at batch {applied} of {name}, but its checkpoint at {batch_id}")
@@ -43,21 +44,4 @@ def write_to_store(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    with _state_partitions_fitted(spark):
-        return writer.option("checkpointLocation", store.folder.path(f"_streams/{name}")).start()
-
-
-@contextmanager
-def _state_partitions_fitted(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, let a query that starts now have no more state partitions than there are cores.
-
-    Each partition commits files of its own with every batch, and adaptive execution cannot merge them.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    if is_local(spark):
-        spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+    return writer.option("checkpointLocation", Folder(spark, store_folder).path(f"_streams/{name}")).start()
