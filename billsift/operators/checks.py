@@ -1,5 +1,6 @@
 """Integrity checks: is each invoice valid in itself?"""
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -25,6 +26,10 @@ class Rule(NamedTuple):
     condition: str
     detail: str
 
+    @property
+    def needs_lines(self) -> bool:
+        return bool(re.search(r"\b(n_lines|line_sum)\b", f"{self.condition} {self.detail}", re.IGNORECASE))
+
 
 LINE_ITEM_SUM = Rule(
     "line_item_sum",

@@ -17,6 +17,7 @@ from billsift.plans.validate import store_findings, stored_rules
 from billsift.schemas import BRIEFING, INVOICES, LINE_ITEMS, QUARANTINE, WORKLIST
 from billsift.session import materialize, run_together
 from billsift.settings import DEFAULT_MATCH, MatchSettings
+from billsift.sources.exports import export_tables
 from billsift.sources.store import Store
 
 
@@ -43,17 +44,15 @@ def full_audit(
         store_duplicates(store, settings)
         store.commit()
     if store.recipe(BRIEFING) != f"top {top}":
-        run_together(
-            spark,
-            # The briefing has a few dozen rows, which read best as one file.
-            lambda: store.export(BRIEFING, stored_briefing(store, top).repartition(1), f"top {top}"),
-            lambda: store.export(WORKLIST, stored_worklist(store)),
-        )
+        # The briefing has a few dozen rows, which read best as one file.
+        tables = {BRIEFING.name: stored_briefing(store, top).repartition(1), WORKLIST.name: stored_worklist(store)}
+        export_tables(spark, tables, store_folder)
+        store.note(BRIEFING, f"top {top}")
         store.commit()
 
     invoices = store.read(INVOICES)
     queue = stored_queue(store)
-    files = {table.name: store.path(table) for table in (BRIEFING, WORKLIST)}
+    files = {table.name: store.folder.path(f"{table.name}.csv") for table in (BRIEFING, WORKLIST)}
     return JobResult(verdicts(invoices, queue), queue_reports(queue, invoices), files)
 
 
@@ -62,7 +61,7 @@ def erp_audit(
 ) -> JobResult:
     """Audit two raw ERP exports, with no party master and no labels, and return the queue with each source `feed_id`.
 
-    Quarantine, ledger, findings and worklist replace those of an earlier run in one commit.
+    Quarantine, ledger and findings replace those of an earlier run in one commit, and then so does the worklist.
     """
     spark = invoice_feed.sparkSession
     invoices, lines = run_together(
@@ -77,15 +76,15 @@ def erp_audit(
     run_together(spark, lambda: store.replace(QUARANTINE, rejected), lambda: store_all_findings(store, settings))
     stored_invoices = store.read(schemas.STORED_INVOICES)
     worklist = rank_queue(build_queue(stored_reasons(store), stored_invoices, "feed_id"))
-    store.export(WORKLIST, worklist)
     store.commit()
+    files = export_tables(spark, {WORKLIST.name: worklist.select(WORKLIST.columns)}, store_folder, [BRIEFING.name])
 
     queue = worklist.drop("queue_rank")
     reports = {
         "Rejected records": lambda: summarize(store.read(QUARANTINE), ["feed", "reason"], "count(*) AS n_records"),
         **queue_reports(queue, stored_invoices),
     }
-    return JobResult(queue, reports, {WORKLIST.name: store.path(WORKLIST)})
+    return JobResult(queue, reports, files)
 
 
 def store_all_findings(store: Store, settings: MatchSettings = DEFAULT_MATCH) -> None:

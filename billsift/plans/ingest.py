@@ -14,6 +14,7 @@ from billsift.plans.result import JobResult, Reports
 from billsift.schemas import GROUND_TRUTH, INVOICES, LEDGER_TABLES, LINE_ITEMS, PARTIES, Table
 from billsift.session import run_together
 from billsift.sources.csv_files import read_csv
+from billsift.sources.exports import export_tables, find_tables
 from billsift.sources.folders import Folder
 from billsift.sources.store import Store
 
@@ -25,7 +26,6 @@ DERIVED_TABLES = (
     schemas.DUPLICATE_FINDINGS,
     schemas.REVIEW_QUEUE,
     schemas.BRIEFING,
-    schemas.WORKLIST,
     schemas.APPLIED_CHANGES,
     schemas.QUARANTINE,
 )
@@ -38,12 +38,17 @@ class BrokenKeyError(ValueError):
 def ingest(spark: SparkSession, csv_folder: str, store_folder: str) -> JobResult:
     """Load, clean and store a ledger's CSV files in place of the stored ledger, and clear its findings.
 
-    Returns the stored invoices with the count and sum of their lines. If the job fails, the old store stands.
+    Lines are numbered in the order of their files. Returns the stored invoices with the count and sum of their lines.
+    If the job fails, the old store stands.
     """
     sources = find_csv_tables(spark, csv_folder)
     store = Store(spark, store_folder)
     present = [table for table in LEDGER_TABLES if table.name in sources]
-    tables = run_together(spark, *(partial(read_csv, spark, sources[table.name], table) for table in present))
+
+    def read(table: Table) -> DataFrame:
+        return read_csv(spark, sources[table.name], table, position="line_id" if table is LINE_ITEMS else None)
+
+    tables = run_together(spark, *(partial(read, table) for table in present))
     store_ledger(store, dict(zip(sources, tables, strict=True)), source_fingerprint(spark, csv_folder))
     store.commit()
     invoices = store.read(schemas.STORED_INVOICES).select(*INVOICES.columns, "party_name_norm")
@@ -65,23 +70,15 @@ def attach(spark: SparkSession, parquet_folder: str, store_folder: str) -> JobRe
 
 def export_csv(spark: SparkSession, ledger: Mapping[str, DataFrame], csv_folder: str) -> dict[str, str]:
     """Export ledger tables, given by name, in place of an earlier export. Returns each table's CSV folder."""
-    export = Store(spark, csv_folder)
-    tables = [table for table in LEDGER_TABLES if table.name in ledger]
-    export.drop(*LEDGER_TABLES)
-    run_together(spark, *(partial(export.export, table, ledger[table.name]) for table in tables))
-    export.commit()
-    return {table.name: export.path(table) for table in tables}
+    tables = {table.name: ledger[table.name].select(table.columns) for table in LEDGER_TABLES if table.name in ledger}
+    return export_tables(spark, tables, csv_folder, superseded=[table.name for table in LEDGER_TABLES])
 
 
 def find_csv_tables(spark: SparkSession, csv_folder: str) -> dict[str, str]:
-    """The path of each ledger table: `<name>.csv`, a file or a folder of files, or else as `export_csv` left it."""
-    export, found = Store(spark, csv_folder), {}
-    for table in LEDGER_TABLES:
-        if export.folder.exists(f"{table.name}.csv"):
-            found[table.name] = export.folder.path(f"{table.name}.csv")
-        elif export.has(table):
-            found[table.name] = export.path(table)
-        elif table in REQUIRED_TABLES:
+    """The path of each ledger table: `<name>.csv`, a file or a folder of files."""
+    found = find_tables(spark, csv_folder, [table.name for table in LEDGER_TABLES])
+    for table in REQUIRED_TABLES:
+        if table.name not in found:
             raise FileNotFoundError(f"there is no {table.name}.csv in {csv_folder}")
     return found
 
@@ -98,11 +95,14 @@ def store_ledger(store: Store, ledger: Mapping[str, DataFrame], recipe: str | No
     def rows(table: Table) -> DataFrame:
         return ledger[table.name] if table.name in ledger else empty_table(spark, table)
 
+    def numbered(lines: DataFrame) -> DataFrame:
+        return lines if "line_id" in lines.columns else cleaning.with_line_ids(lines)
+
     run_together(
         spark,
         lambda: store.replace(schemas.STORED_PARTIES, cleaning.with_name_key(rows(PARTIES))),
         lambda: store.replace(schemas.STORED_INVOICES, cleaning.clean_invoices(rows(INVOICES)), recipe),
-        lambda: store.replace(schemas.STORED_LINES, cleaning.with_line_ids(rows(LINE_ITEMS))),
+        lambda: store.replace(schemas.STORED_LINES, numbered(rows(LINE_ITEMS))),
         lambda: store.replace(GROUND_TRUTH, rows(GROUND_TRUTH)),
     )
     store.drop(*DERIVED_TABLES)

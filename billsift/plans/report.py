@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from billsift.functions.text import literals
 from billsift.operators.briefing import SECTIONS, briefing
-from billsift.operators.queue import INVOICE_DETAILS, TOP_CASES, rank_queue, worst
+from billsift.operators.queue import INVOICE_DETAILS, TOP_CASES, rank_queue, worst_of_queue
 from billsift.plans.result import JobResult
-from billsift.plans.review import stored_queue
+from billsift.plans.review import stored_queue, stored_reasons
 from billsift.schemas import DUPLICATE_FINDINGS, GROUND_TRUTH, INVOICES, VALIDATION_FINDINGS, WORKLIST
+from billsift.sources.csv_files import read_csv
+from billsift.sources.exports import export_tables
 from billsift.sources.store import Store
 
 
@@ -25,20 +27,19 @@ def report(
         "Briefing": lambda: figures.where("section <> 'top_cases'").orderBy(
             F.expr(f"array_position({literals(SECTIONS)}, section)"), "item"
         ),
-        "Top cases": lambda: worst(stored_queue(store), top).select(
+        "Top cases": lambda: worst_of_queue(stored_reasons(store), store.read(INVOICES), top).select(
             "record_id", "priority", *INVOICE_DETAILS, F.explode(F.split("reasons", r" \| ")).alias("reason")
         ),
     }
-    files = export_worklist(stored_worklist(store), csv_folder).files if csv_folder else {}
+    files = export_tables(spark, {WORKLIST.name: stored_worklist(store)}, csv_folder) if csv_folder else {}
     return JobResult(figures, reports, files, {"Worklist": lambda: stored_worklist(store)} if list_all else {})
 
 
 def export_worklist(worklist: DataFrame, csv_folder: str) -> JobResult:
     """Write the ranked queue as CSV in rank order, in place of an earlier export, and return it as read back."""
-    export = Store(worklist.sparkSession, csv_folder)
-    export.export(WORKLIST, worklist)
-    export.commit()
-    return JobResult(export.read(WORKLIST), files={WORKLIST.name: export.path(WORKLIST)})
+    spark = worklist.sparkSession
+    files = export_tables(spark, {WORKLIST.name: worklist.select(WORKLIST.columns)}, csv_folder)
+    return JobResult(read_csv(spark, files[WORKLIST.name], WORKLIST), files=files)
 
 
 def stored_briefing(store: Store, top: int) -> DataFrame:

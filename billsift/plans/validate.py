@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from billsift.operators.checks import STANDARD_RULES, Rule, check_invoices, findings_summary, first_findings
 from billsift.plans.result import JobResult
-from billsift.schemas import BRIEFING, INVOICES, LINE_ITEMS, REVIEW_QUEUE, VALIDATION_FINDINGS, WORKLIST
+from billsift.schemas import BRIEFING, INVOICES, LINE_ITEMS, REVIEW_QUEUE, VALIDATION_FINDINGS
 from billsift.sources.store import Store
 
 
@@ -25,9 +25,11 @@ def validate(spark: SparkSession, store_folder: str, rules: Sequence[Rule] = STA
 
 def store_findings(store: Store, rules: Sequence[Rule] = STANDARD_RULES) -> None:
     """Write the findings together with the rules behind them, and drop what was built on the old ones."""
+    if not store.has(LINE_ITEMS) and (needy := [rule.name for rule in rules if rule.needs_lines]):
+        raise FileNotFoundError(f"the store has no {LINE_ITEMS.name}, which the rule {needy[0]} needs")
     findings = check_invoices(store.read(INVOICES), store.read(LINE_ITEMS), rules)
     store.replace(VALIDATION_FINDINGS, findings, json.dumps(list(rules)))
-    store.drop(REVIEW_QUEUE, BRIEFING, WORKLIST)
+    store.drop(REVIEW_QUEUE, BRIEFING)
 
 
 def stored_rules(store: Store) -> tuple[Rule, ...] | None:

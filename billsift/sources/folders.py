@@ -49,6 +49,12 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(self.path(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is still free."""
+        self._files.mkdirs(self._child(new_name).getParent())
+        if self.exists(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"cannot move {self.path(name)} to {self.path(new_name)}")
+
     def fingerprint(self, name: str) -> str:
         """A digest of the paths, sizes and modification times of the files at or under `name`."""
         listing, files = self._files.listFiles(self._child(name), True), []

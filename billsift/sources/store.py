@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billsift.operators.frames import empty_table, latest_per
 from billsift.schemas import Table
-from billsift.sources.csv_files import read_csv, write_csv
 from billsift.sources.folders import Folder
 
 MANIFESTS = "_manifests"
 
 # Once a table has this many folders of upserts, they are merged into one.
 MAX_UPSERT_FOLDERS = 16
+# This many appended folders of equal rank become one of the next rank, so a row is rewritten only a few times.
+APPENDS_PER_MERGE = 8
 
 _PART = re.compile(r"version-\d+-[0-9a-f]{8}")
 
@@ -53,14 +54,12 @@ class Store:
         return self._tables.get(table.name, {}).get("recipe")
 
     def path(self, table: Table) -> str:
-        """Where the files of a table that was replaced or exported as a whole are."""
+        """Where the files of a table that was replaced as a whole are."""
         return self.folder.path(self._tables[table.name]["parts"][0])
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later writes do not change the result. A table that was never written is empty."""
         entry = self._tables.get(table.name, {})
-        if entry.get("format") == "csv":
-            return read_csv(self.spark, self.path(table), table)
         rows = self._scan(table.ddl, entry["parts"]) if entry.get("parts") else empty_table(self.spark, table)
         if not entry.get("upserts"):
             return rows
@@ -76,16 +75,19 @@ class Store:
         """Make `rows` the whole table."""
         self._tables[table.name] = {"parts": [self._write(table, rows)], "recipe": recipe}
 
-    def export(self, table: Table, rows: DataFrame, recipe: str | None = None) -> None:
-        """`replace`, as CSV."""
-        part = self._new_part(table)
-        write_csv(rows.select(table.columns), self.folder.path(part))
-        self._tables[table.name] = {"parts": [part], "recipe": recipe, "format": "csv"}
+    def note(self, table: Table, recipe: str) -> None:
+        """Keep just the `recipe` of a table that lies outside the store, until the table is dropped."""
+        self._tables[table.name] = {"recipe": recipe}
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table that is never upserted."""
-        part = self._write(table, rows)
-        self._tables.setdefault(table.name, {}).setdefault("parts", []).append(part)
+        """Add rows to a table that is never upserted. Its folders grow only with the logarithm of the appends."""
+        entry = self._tables.setdefault(table.name, {})
+        parts = entry.setdefault("parts", [])
+        parts.append(self._write(table, rows))
+        entry["appends"] = count = entry.get("appends", 0) + 1
+        while count % APPENDS_PER_MERGE == 0:
+            parts[-APPENDS_PER_MERGE:] = [self._write(table, self._scan(table.ddl, parts[-APPENDS_PER_MERGE:]))]
+            count //= APPENDS_PER_MERGE
 
     def upsert(self, table: Table, rows: DataFrame, deleted: str = "false") -> None:
         """Put `rows` in place of those with the same key, or remove the key where `deleted` holds.
@@ -94,7 +96,9 @@ class Store:
         """
         upserts = self._tables.setdefault(table.name, {}).setdefault("upserts", [])
         if len(upserts) >= MAX_UPSERT_FOLDERS:
-            upserts[:] = [self._write(table, self._latest_upserts(table), "deleted", "0 AS layer")]
+            upserts[:] = [self._write(table, self._latest_upserts(table).orderBy(*table.key), "deleted", "0 AS layer")]
+        # In key order, Parquet's statistics let a lookup skip most of a file.
+        rows = rows.sortWithinPartitions(*table.key)
         upserts.append(self._write(table, rows, f"{deleted} AS deleted", f"{len(upserts)} AS layer"))
 
     def compact(self, table: Table) -> None:

@@ -1,5 +1,6 @@
 """The store's promise that writes take effect together or not at all, and the CSV files' that nothing is lost."""
 
+import csv
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
@@ -64,6 +65,16 @@ def test_upserts_replace_delete_and_restore_rows_also_once_merged(spark, tmp_pat
     assert tuples(spark.read.parquet(store.path(NOTES))) == sorted(expected.items())
 
 
+def test_appended_folders_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "APPENDS_PER_MERGE", 3)
+    store = Store(spark, tmp_path)
+    store.replace(NOTES, notes(spark, {-1: "base"}))
+    for number in range(10):
+        store.append(NOTES, notes(spark, {number: "added"}))
+    assert tuples(store.read(NOTES), "id") == [(number,) for number in range(-1, 10)]
+    assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -97,14 +108,40 @@ def test_columns_bind_by_name_and_keep_zeros_and_cents(spark, tmp_path, line_end
     ]
 
 
+@pytest.mark.parametrize("line_ends", [("\n", "\r\n"), ("\r\n", "\n")])
+def test_files_with_different_line_endings_load_exactly(spark, tmp_path, line_ends):
+    for place, end in enumerate(line_ends):
+        Path(tmp_path, f"{place}.csv").write_bytes(f'id,text{end}{place},"c\r\nx\ny"{end}{end}7,plain{end}'.encode())
+    assert tuples(read_csv(spark, str(tmp_path), NOTES, "place")) == [
+        (1, 0, "c\r\nx\ny"),
+        (2, 7, "plain"),
+        (3, 1, "c\r\nx\ny"),
+        (4, 7, "plain"),
+    ]
+
+
+@pytest.mark.parametrize("split_bytes", [211, 4096])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure, split_bytes):
+    cells = ["plain", 'a "quote"', "two\nlines", '\n\n9,"like a record"\r\n', "longer than a split\n" * 30]
+    texts = [cells[n * n % 11 % 5] for n in range(60)]
+    with (tmp_path / "notes.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([NOTES.columns, *enumerate(texts)])
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 5})
+    loaded = read_csv(spark, str(tmp_path / "notes.csv"), NOTES, "place")
+    assert loaded.rdd.getNumPartitions() > (tmp_path / "notes.csv").stat().st_size / split_bytes > 2
+    assert tuples(loaded) == [(n + 1, n, text) for n, text in enumerate(texts)]
+
+
 # These files are made up and deliberately corrupted.
 @pytest.mark.parametrize(
     ("files", "complaint"),
     [
         (["record_id,line_total\n1,12.345\n"], "line_items.line_total is not a valid"),
-        (["record_id,line_total\n1,2,3\n"], "MALFORMED_RECORD"),
+        (["record_id,line_total\n1,2,3\n"], "Not 2 cells"),
         (["record_id,qty\n1,2\n", "qty,record_id\n3,4\n"], "header does not conform"),
         (['record_id,description\n1,"12"x pipe\n2,"bolt"\n'], "Unescaped quote"),
+        (['record_id,description\n1,12" pipe\n2,bolt\n'], "never closed"),
+        ([""], "has no column record_id"),
         (["id,qty\n1,2\n"], "has no column record_id"),
     ],
 )

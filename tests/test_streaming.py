@@ -12,6 +12,7 @@ from billsift.operators.checks import PAYMENT_RULES
 from billsift.plans.ingest import attach
 from billsift.plans.validate import stored_rules, validate
 from billsift.schemas import INVOICE_FEED, INVOICE_UPDATES, INVOICES, LINE_ITEMS
+from billsift.sources import lookups
 from billsift.sources.parquet import ParquetLedger
 from billsift.sources.store import Store
 from billsift.streaming import monitors
@@ -76,6 +77,44 @@ def test_shuffled_deliveries_and_restarts_change_nothing(spark, awkward_folder,
         assert tuples(store.read(schemas.QUARANTINE)) == tuples(rejected)
 
 
+def test_forty_batches_leave_few_folders_and_prepare_the_lines_once(spark, sample_folder, tmp_path, monkeypatch):
+    ledger, inbox = ParquetLedger(spark, sample_folder), ParquetLedger(spark, tmp_path)
+    rows, store_folder = pq.read_table(ledger.path(INVOICE_UPDATES)), tmp_path / "store"
+    Path(inbox.path(INVOICE_UPDATES)).mkdir()
+    for part in range(40):
+        pq.write_table(rows.take(list(range(part, len(rows), 40))), f"{inbox.path(INVOICE_UPDATES)}/{part}.parquet")
+    # A second copy would fail, because this folder exists by then.
+    monkeypatch.setattr(lookups, "scratch_folder", lambda _: str(tmp_path / "prepared"))
+
+    def commit_then_compact(store):
+        COMMIT(store)
+        if store.version == 5:
+            other = Store.open(spark, store_folder)
+            other.compact(schemas.VERSION_FINDINGS)
+            COMMIT(other)
+
+    monkeypatch.setattr(Store, "commit", commit_then_compact)
+    monitors.validate_versions(inbox.stream(INVOICE_UPDATES, 1), ledger.line_items, store_folder).awaitTermination()
+    store = Store.open(spark, store_folder)
+    findings = store.read(schemas.VERSION_FINDINGS)
+    assert list(store.last_batches.values()) == [39] and (tmp_path / "prepared").exists()
+    assert len({Path(file).parent for file in findings.inputFiles()}) <= 8
+    assert_same_rows(findings, stated(sample_folder, "stream_validate"))
+
+
+def test_a_lookup_in_a_fixed_table_reads_only_the_files_that_hold_its_keys(spark, many_tasks):
+    table = lookups.FixedTable(spark.range(80_000).selectExpr("id * 7919 % 80000 AS record_id"), "record_id")
+    wanted = spark.sql(f"SELECT explode(array(5L, 79990L, NULL, {2**63 - 1}L, {-(2**63)}L)) AS record_id")
+    n_read = []
+    for _ in range(2):
+        found = table.matching(wanted)
+        assert tuples(found) == [(5,), (79_990,)]
+        scan = found._jdf.queryExecution().executedPlan().finalPhysicalPlan().collectLeaves().head()
+        n_read.append(scan.metrics().apply("numOutputRows").value())
+    assert n_read[1] < n_read[0] / 2
+    assert table.matching(wanted.limit(0)).isEmpty()
+
+
 def test_a_feed_keeps_the_stored_findings_current(spark, awkward_folder, tmp_path):
     attach(spark, awkward_folder, tmp_path)
     before = tuples(validate(spark, tmp_path).rows)
