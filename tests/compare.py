@@ -5,6 +5,8 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from billsift.queries.sql import statement
 from tests.ledgers import INPUT_TABLES
@@ -46,6 +48,19 @@ def assert_same_rows(actual, expected):
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
+def assert_same_types(actual, expected):
+    """Each column has the type of its statement. DuckDB picks widths of its own; here every integer must be 64 bits."""
+
+    def widened(kind):
+        return pa.decimal128(38, kind.scale) if pa.types.is_decimal(kind) else kind
+
+    def promised(kind):
+        return pa.int64() if pa.types.is_integer(kind) or widened(kind) == pa.decimal128(38, 0) else widened(kind)
+
+    found = {field.name: widened(field.type) for field in to_arrow_schema(actual.schema)}
+    assert found == {field.name: promised(field.type) for field in expected.schema}
+
+
 def tuples(rows, *columns):
     """The named columns, or all, as a sorted list of tuples."""
     return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_nulls_first)
