@@ -43,5 +43,6 @@ def odd_documents(first_id=9000):
     """Null, empty, blank and very long texts, a repeated row, a repeated id, and rows without an id."""
     texts = [None, "", " \t\r\n", "?!", " İ\U0001f600 ß\x00", prose("long", 60_000), "x" * 300_000]
     rows = list(enumerate(texts, first_id))
-    twice, shared_id = (first_id + 50, prose("twice", 30)), first_id + 51
-    return [*rows, twice, twice, (shared_id, prose("one", 30)), (shared_id, prose("two", 30)), (None, "no id"), (None, None)]
+    repeated_row = [(first_id + 50, prose("twice", 30))] * 2
+    repeated_id = [(first_id + 51, prose(seed, 30)) for seed in ("one", "two")]
+    return [*rows, *repeated_row, *repeated_id, (None, "no id"), (None, None)]

@@ -55,7 +55,8 @@ def leaks(spark, rows, items, settings=LeakSettings()):
 def test_a_fingerprint_is_the_majority_of_each_bit(spark):
     draw, sizes = random.Random(0), [1, 3, 7, 15, 19, 35, 63]
     hashes = [signed(draw.getrandbits(64)) for _ in range(70)]
-    starts = frame(spark, [(hashes, n) for n in range(70)], pa.schema({"hashes": pa.list_(pa.int64()), "start": pa.int32()}))
+    layout = pa.schema({"hashes": pa.list_(pa.int64()), "start": pa.int32()})
+    starts = frame(spark, [(hashes, n) for n in range(70)], layout)
 
     def majority(window):
         return signed(sum(1 << bit for bit in range(64) if 2 * sum(own >> bit & 1 for own in window) > len(window)))
@@ -69,16 +70,22 @@ def test_every_fingerprint_within_the_radius_shares_a_key(spark, radius):
     draw, layout = random.Random(radius), pa.schema({"n": pa.int32(), "size": pa.int32(), "fingerprint": pa.int64()})
     indexed = [(n, 7, signed(draw.getrandbits(64))) for n in range(300)]
     probes = [(n, 7, signed(own ^ sum(1 << bit for bit in draw.sample(range(64), radius)))) for n, _, own in indexed]
-    met = with_block_keys(frame(spark, probes, layout)).join(with_nearby_keys(frame(spark, indexed, layout), radius), ["n", "key"])
+    index = with_nearby_keys(frame(spark, indexed, layout), radius)
+    met = with_block_keys(frame(spark, probes, layout)).join(index, ["n", "key"])
     assert met.select("n").distinct().count() == 300
 
 
 @pytest.mark.parametrize("lengths", [(12, 13, 14, 15, 30, 66, 150), (1, 2, 5, 6, 20)], ids=["usual", "tiny"])
 def test_copies_are_found_at_every_offset(spark, many_tasks, lengths):
     items = [(n, prose(f"item {n}", n).replace("a", "ya")) for n in lengths]
-    rows = [(10 * n + lead, f"{prose(n, lead)} {text.upper().replace(' ', ',\n')}. {prose(lead, lead % 2 * 9)}") for n, text in items for lead in range(6)]
+    rows = [
+        (10 * n + lead, f"{prose(n, lead)} {text.upper().replace(' ', ',\n')}. {prose(lead, lead % 2 * 9)}")
+        for n, text in items
+        for lead in range(6)
+    ]
     last = items[-1][1]
-    rows += [(5000, f"{prose('far', 3000)} {last}"), (None, last), (5001, last), (5001, last), (5001, "clean"), (5002, f"{last} {last}")]
+    rows += [(5000, f"{prose('far', 3000)} {last}"), (5002, f"{last} {last}")]
+    rows += [(None, last), (5001, last), (5001, last), (5001, "clean")]
     items += [items[0], (None, last), (900, None), (901, "..."), (902, prose("absent", 20))]
     found = leaks(spark, rows + odd_documents(), items, LeakSettings(index_rows=4000))
     assert found == pytest.approx(brute_force(rows + odd_documents(), items)) and len(found) >= 6 * len(lengths) + 4
@@ -86,7 +93,8 @@ def test_copies_are_found_at_every_offset(spark, many_tasks, lengths):
 
 def test_edited_copies_are_verified_by_their_shingles(spark):
     items = [(n, prose(f"item {n}", 40 + n)) for n in range(40)]
-    rows = [(n, f"{prose(n, n % 9)} {edited(items[n % 40][1], n, 1 + n // 120)} {prose(-n - 1, 9)}") for n in range(240)]
+    copies = [edited(items[n % 40][1], n, 1 + n // 120) for n in range(240)]
+    rows = [(n, f"{prose(n, n % 9)} {copy} {prose(-n - 1, 9)}") for n, copy in enumerate(copies)]
     found, expected = leaks(spark, rows, items), brute_force(rows, items)
     assert all(0.8 <= similarity <= expected[key] + 1e-9 for key, similarity in found.items())
     assert 60 < 0.95 * len(expected) <= len(found) < 200
@@ -116,7 +124,8 @@ def test_the_query_on_the_sample_runs_no_python(spark, sample_folder, monkeypatc
     monkeypatch.setattr(decontamination, "materialize", recording)
     found = recording(queries.benchmark_contamination(spark, sample_folder))
     rows = tuples(queries.read_table(spark, sample_folder, "documents"), "doc_id", "text")
-    n_items = Counter(doc_id for doc_id, _ in brute_force(rows, tuples(queries.read_table(spark, sample_folder, "benchmark"))))
+    items = tuples(queries.read_table(spark, sample_folder, "benchmark"))
+    n_items = Counter(doc_id for doc_id, _ in brute_force(rows, items))
     assert tuples(found, "doc_id", "contaminated", "n_items") == [(n, n in n_items, n_items[n]) for n, _ in rows]
     assert n_items and not re.search("Python|Arrow|Pandas", "".join(plans))
 

@@ -36,7 +36,8 @@ def test_plans_keep_their_recall_as_cells_get_finer():
     assert small.n_lattices < large.n_lattices
     for plan in (small, large):
         tables = (plan.cells(units, table) for table in range(plan.n_tables))
-        assert np.any([visits(cells, first, second) | visits(cells, second, first) for cells in tables], 0).mean() > 0.95
+        met = np.any([visits(cells, first, second) | visits(cells, second, first) for cells in tables], axis=0)
+        assert met.mean() > 0.95
 
 
 def test_recall_just_above_the_threshold_and_nothing_just_below(spark):
@@ -62,8 +63,8 @@ def test_a_crowd_is_tiled_and_each_link_counted_once(spark, small_batches):
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     alike = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (22, [1e-300, 2e-300])]
-    found = grouped(spark, [*enumerate(unusable), *alike, (23, [1.0, 2.0, 0.0]), (24, [-1.0, -2.0]), (None, [1.0, 2.0])])
-    assert found == [
+    apart = [(23, [1.0, 2.0, 0.0]), (24, [-1.0, -2.0]), (None, [1.0, 2.0])]
+    assert grouped(spark, [*enumerate(unusable), *alike, *apart]) == [
         (None, 0, None, True),
         *((n, 0, n, True) for n in range(12)),
         *((vec_id, 3, 20, vec_id == 20) for vec_id, _ in alike),

@@ -59,7 +59,8 @@ def test_a_very_long_text_is_read_to_its_end(spark):
 
 def test_held_out_accuracy(spark, larger_folder):
     docs = queries.read_table(spark, larger_folder, "documents")
-    outcomes = tuples(queries.language_predictions(spark, larger_folder).where("held_out").join(docs, "doc_id"), "lang", "lang_pred")
+    held_out = queries.language_predictions(spark, larger_folder).where("held_out")
+    outcomes = tuples(held_out.join(docs, "doc_id"), "lang", "lang_pred")
     assert sum(lang == predicted for lang, predicted in outcomes) >= 0.97 * len(outcomes)
 
 

@@ -1,20 +1,21 @@
 """Diagonal voting finds every place of a license's name, and notices that were reworded."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from billsift.llm import queries
 from billsift.llm.license_templates import LICENSE_NAMES, NOTICES, Template
 from billsift.llm.licenses import find_licenses
-from tests.compare import tuples
+from tests.compare import row_counts, tuples
 from tests.llm.corpora import frame, odd_documents, prose, with_clashing_columns, words
 
 
 def brute_force(doc_id, text):
     found = re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
     phrases = [(name.label, name.text.lower().encode().split()) for name in LICENSE_NAMES]
-    hits = [(at, label) for label, phrase in phrases for at in range(len(found)) if found[at : at + len(phrase)] == phrase]
+    hits = [(at, label) for label, own in phrases for at in range(len(found)) if found[at : at + len(own)] == own]
     starts, labels = [at for at, _ in hits], ",".join(sorted({label for _, label in hits}))
     return doc_id, len(found), len(hits), min(starts, default=None), max(starts, default=None), labels
 
@@ -38,7 +39,7 @@ def test_names_are_found_as_by_brute_force(spark, tmp_path, many_tasks):
     ]
     rows = [*enumerate(texts), (1, texts[1]), (2, "cc by"), (None, "apache license"), *odd_documents()]
     found = summary(spark, tmp_path, rows)
-    assert sorted(tuples(found.drop("labels", "score")), key=repr) == sorted((brute_force(*row) for row in rows), key=repr)
+    assert row_counts(found.drop("labels", "score")) == Counter(brute_force(*row) for row in rows)
     assert tuples(found.where("doc_id IN (3, 8)"), "labels", "score") == [("", 0.0), ("cc-by,cc-by-nc", 1.0)]
 
 
@@ -52,7 +53,8 @@ def test_edits_shift_diagonals_that_are_merged_again(spark):
         5: [*wording[20:], *wording[:20]],
         6: [*wording, *lead, *wording],
     }
-    docs = frame(spark, [*((n, " ".join([*lead, *passage, *lead])) for n, passage in passages.items()), (7, " ".join(wording[3:38]))])
+    rows = [(n, " ".join([*lead, *passage, *lead])) for n, passage in passages.items()]
+    docs = frame(spark, [*rows, (7, " ".join(wording[3:38]))])
     found = find_licenses(docs, [Template("own", " ".join(wording), 0.8)])
     assert tuples(found, "doc_id", "start", "stop", "votes", "similarity") == [
         (1, 7, 47, 37, 1.0),

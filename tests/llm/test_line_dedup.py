@@ -22,7 +22,8 @@ def brute_force(rows, min_length=40, min_documents=5):
     for doc_id, text in rows:
         for line in (text or "").split("\n"):
             holders[key(line)].add((-1 if doc_id is None else doc_id, repr(text)))
-    keeper = {line: max(own)[0] for line, own in holders.items() if len(line) >= min_length and len(own) >= min_documents}
+    common = (line for line, own in holders.items() if len(line) >= min_length and len(own) >= min_documents)
+    keeper = {line: max(holders[line])[0] for line in common}
     for doc_id, text in rows:
         lines = (text or "").split("\n")
         yield doc_id, lines, [line for line in lines if keeper.get(key(line), doc_id) == doc_id]
@@ -52,8 +53,8 @@ def test_kept_lines_equal_brute_force(spark, configure, small_batches, partition
 
 
 def test_of_two_texts_with_one_id_just_one_keeps_the_line(spark):
-    line = prose("line", 9)
-    bitmaps = keep_bitmaps(frame(spark, [(1, f"a\n{line}"), (1, f"b\n{line}")]), LineSettings(min_documents=2)).collect()
+    docs = frame(spark, [(1, f"{first}\n{prose('line', 9)}") for first in "ab"])
+    bitmaps = keep_bitmaps(docs, LineSettings(min_documents=2)).collect()
     assert [unpack_bitmap(row.keep_bitmap, 2).tolist() for row in bitmaps] == [[True, False]]
 
 

@@ -25,7 +25,7 @@ def test_the_encoder_equals_the_tokenizer(tokenizer_dir, name):
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
     fragment = st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=3)
 
-    @settings(max_examples=400, deadline=None, database=None)
+    @settings(max_examples=1000, deadline=None, database=None)
     @given(st.lists(st.lists(fragment, max_size=12).map("".join), min_size=1, max_size=5))
     def check(texts):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -48,7 +48,8 @@ def test_best_fit_and_the_fullest_window_goes_when_none_fits():
 
 @pytest.mark.parametrize("max_gap", [0, 3, 64])
 def test_every_token_is_packed_once(spark, tokenizer_dir, small_batches, max_gap):
-    rows = [(n, prose(n, n * 7 % 45)) for n in range(300)] + [(n, text and text[:40_000]) for n, text in odd_documents()]
+    rows = [(n, prose(n, n * 7 % 45)) for n in range(300)]
+    rows += [(n, text and text[:40_000]) for n, text in odd_documents()]
     vocabulary = str(tokenizer_dir / queries.TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(vocabulary)
     expected = Counter()
@@ -63,7 +64,8 @@ def test_every_token_is_packed_once(spark, tokenizer_dir, small_batches, max_gap
         for piece in sequence.pieces:
             assert piece.offset == offset and piece.length > 0 and (max_gap < 64 or piece.start % 64 == 0)
             offset += piece.length
-            found.update((piece.doc_id, piece.doc_tokens, *own) for own in enumerate(ids[piece.offset : offset], piece.start))
+            tokens = enumerate(ids[piece.offset : offset], piece.start)
+            found.update((piece.doc_id, piece.doc_tokens, *token) for token in tokens)
         assert offset == len(ids) <= 64 and sequence.padding == (0 if offset.bit_count() == 1 else 64 - offset)
     assert found == expected
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)

@@ -1,14 +1,13 @@
 """Each stage of the pipeline removes what was planted for it, and nothing else."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from billsift.llm.queries import TOKENIZER_FILE, read_table
 from tests.compare import tuples
-from tests.llm.corpora import frame, odd_documents, prose, with_clashing_columns
+from tests.llm.corpora import LABELS, frame, odd_documents, prose, with_clashing_columns
 
 FOOTER, ITEM = prose("footer", 10), prose("item", 25)
 
@@ -17,7 +16,7 @@ def write_tables(spark, folder, rows):
     docs = frame(spark, rows).selectExpr("*", "string(NULL) AS lang", "bigint(length(text)) AS n_chars")
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n < 20)) for n in range(5, 90) if rows]
-    frame(spark, labels, pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})).write.parquet(f"{folder}/labels.parquet")
+    frame(spark, labels, LABELS).toDF("doc_id", "toxic").write.parquet(f"{folder}/labels.parquet")
     frame(spark, [(0, ITEM)] if rows else []).toDF("item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 

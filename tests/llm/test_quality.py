@@ -34,8 +34,8 @@ def test_the_forward_pass_is_a_plain_convolution(network):
         return sum(network.filters[place, chunk[start + place]] for place in range(FILTER_BYTES))
 
     def probability(text):
-        starts = range(CHUNK_BYTES - FILTER_BYTES + 1)
-        pooled = np.max([[response(chunk, start) for start in starts] for chunk in cut_chunks(pa.array([text])).rows], 1)
+        starts, chunks = range(CHUNK_BYTES - FILTER_BYTES + 1), cut_chunks(pa.array([text])).rows
+        pooled = np.max([[response(chunk, start) for start in starts] for chunk in chunks], axis=1)
         features = np.maximum(pooled @ network.hidden + network.hidden_bias, 0).mean(axis=0)
         return 1 / (1 + np.exp(-features @ network.output - network.output_bias[0]))
 
@@ -57,7 +57,8 @@ def test_gradients_match_finite_differences(network):
 
 def test_held_out_accuracy(spark, larger_folder):
     labels = queries.read_table(spark, larger_folder, "labels")
-    outcomes = tuples(queries.quality_scores(spark, larger_folder).where("held_out").join(labels, "doc_id"), "quality", "predicted")
+    held_out = queries.quality_scores(spark, larger_folder).where("held_out")
+    outcomes = tuples(held_out.join(labels, "doc_id"), "quality", "predicted")
     assert sum(label == predicted for label, predicted in outcomes) >= 0.95 * len(outcomes)
     assert outcomes.count((0, 0)) > 2 * outcomes.count((0, 1))
 
