@@ -38,6 +38,7 @@ MAX_BOUNDARY = 512
 HEADS_TRIED = 2
 
 PREFIXES = "doc_id bigint, size int, digest binary, prefix array<bigint>, levels array<tinyint>, scan_cost double"
+EVERY_SLICE = "explode(sequence(0, n_slices - 1)) AS slice"
 
 
 @dataclass(frozen=True)
@@ -230,8 +231,14 @@ def _may_match(other: str, percent: int) -> str:
 
 
 def _pairs_with_heads(entries: DataFrame, percent: int) -> DataFrame:
-    """Each set with the most promising heads of its lists."""
-    meetings = entries.where(f"doc_id <> head_doc_id AND {_may_match('head', percent)}")
+    """Each set with the most promising heads of its lists. That of a sliced list is the best of its slices' heads."""
+    own_head = "struct(head_position, head_doc_id, head_size)"
+    overall = summarize(entries.where("n_slices > 1"), ["key", "n_slices"], f"min({own_head}) AS head")
+    per_slice = overall.selectExpr("key", "head", EVERY_SLICE)
+    sliced = entries.where("n_slices > 1").join(per_slice, ["key", "slice"])
+    whole = entries.where("n_slices = 1").selectExpr("*", f"{own_head} AS head")
+    headed = whole.unionByName(sliced).select("doc_id", "size", "position", "proves", "head.*")
+    meetings = headed.where(f"doc_id <> head_doc_id AND {_may_match('head', percent)}")
     pairs = summarize(
         meetings,
         ["doc_id AS id_a", "head_doc_id AS id_b"],
@@ -258,15 +265,14 @@ def _pairs_still_apart(entries: DataFrame, components: DataFrame, boundary: int,
         "max_by(component, struct(n_sets, component)) AS largest",
         "min(least_size) AS least_size",
     )
-    every_slice = "explode(sequence(0, n_slices - 1)) AS slice"
-    mixed = lists.where("n_components > 1").selectExpr("key", "largest", "least_size", every_slice)
+    mixed = lists.where("n_components > 1").selectExpr("key", "largest", "least_size", EVERY_SLICE)
     listed = materialize(
         entries.join(mixed, ["key", "slice"])
         .where(_has_room("size", "position", "least_size", percent))
         .select("key", "slice", "n_slices", "proves", "largest", "doc_id", "size", "position", "component")
     )
     strays = listed.where("component <> largest").selectExpr(
-        "key", every_slice, *(f"{column} AS stray_{column}" for column in ("doc_id", "size", "position", "component"))
+        "key", EVERY_SLICE, *(f"{column} AS stray_{column}" for column in ("doc_id", "size", "position", "component"))
     )
     meetings = strays.join(listed, ["key", "slice"]).where(
         f"(component = largest OR component < stray_component) AND {_may_match('stray', percent)}"
