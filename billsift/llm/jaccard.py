@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from billsift.llm.batches import portions
 from billsift.llm.joins import salted_join
 from billsift.llm.shingles import set_digest, shingle_sets
-from billsift.operators.frames import lookup_table, narrow_to, summarize
+from billsift.operators.frames import lookup_table, summarize, with_group_measures
 from billsift.operators.graphs import connected_components
 from billsift.session import materialize
 
@@ -36,6 +36,7 @@ SCANS_PER_ENTRY = 20
 # The boundary is sought up to this size, at which a set has thousands of subsets.
 MAX_BOUNDARY = 512
 HEADS_TRIED = 2
+PARTNERS_PER_BATCH = 64
 
 PREFIXES = "doc_id bigint, size int, digest binary, prefix array<bigint>, levels array<tinyint>, scan_cost double"
 EVERY_SLICE = "explode(sequence(0, n_slices - 1)) AS slice"
@@ -71,7 +72,7 @@ def jaccard_components(docs: DataFrame, settings: JaccardSettings = JaccardSetti
     copies = materialize(_copies(linkable.select("doc_id", "digest")))
     sets = linkable.join(lookup_table(copies.select("doc_id", "digest")), ["doc_id", "digest"], "left_anti")
     boundary = _cheapest_boundary(sets, settings.percent) if settings.boundary is None else settings.boundary
-    entries = materialize(_shared_entries(_list_entries(sets, boundary, settings.percent)))
+    entries = materialize(_shared_entries(_list_entries(sets, boundary, settings.percent), settings.percent))
 
     first_links = materialize(_verified(_pairs_with_heads(entries, settings.percent), texts, settings))
     still_apart = _pairs_still_apart(entries, connected_components(first_links), boundary, settings.percent)
@@ -203,17 +204,19 @@ def _list_entries(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
     )
 
 
-def _shared_entries(entries: DataFrame) -> DataFrame:
-    """Slice the lists, drop those with one set, and name each slice's head: the set with the fewest rarer shingles."""
-    own_slice = F.expr("int(pmod(xxhash64(key, doc_id), n_slices))")
-    whole_slice = (
-        Window.partitionBy("key", "slice")
-        .orderBy("position", "doc_id", "size")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    head = {f"head_{column}": F.first(column).over(whole_slice) for column in ("doc_id", "size", "position")}
-    sliced = entries.withColumn("slice", own_slice).withColumns(head | {"n_sets": F.count("*").over(whole_slice)})
-    return sliced.where("n_sets > 1 OR n_slices > 1").drop("n_sets")
+def _shared_entries(entries: DataFrame, percent: int) -> DataFrame:
+    """Slice the lists and name each slice's head, the set with the fewest rarer shingles.
+
+    Of a list that is whole, entries go if they come too late in their set for even its smallest one, or are alone.
+    """
+    own_slice = Window.partitionBy("key", "slice")
+    in_order = own_slice.orderBy("position", "doc_id", "size")
+    sliced = entries.withColumn("slice", F.expr("int(pmod(xxhash64(key, doc_id), n_slices))"))
+    measured = sliced.withColumns({"n_sets": F.count("*").over(own_slice), "least": F.min("size").over(own_slice)})
+    hopeful = measured.where(f"n_slices > 1 OR n_sets > 1 AND {_has_room('size', 'position', 'least', percent)}")
+    shared = hopeful.withColumn("n_sets", F.count("*").over(own_slice)).where("n_slices > 1 OR n_sets > 1")
+    head = {f"head_{column}": F.first(column).over(in_order) for column in ("doc_id", "size", "position")}
+    return shared.drop("n_sets", "least").withColumns(head)
 
 
 def _has_room(size: str, position: str, other_size: str, percent: int) -> str:
@@ -283,20 +286,34 @@ def _pairs_still_apart(entries: DataFrame, components: DataFrame, boundary: int,
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The `pairs` (`id_a`, `id_b`) whose whole sets are similar enough."""
-    ends = materialize(pairs).selectExpr("*", "explode(array(id_a, id_b)) AS doc_id")
-    wanted = narrow_to(texts, ends.select("doc_id").distinct(), "doc_id")
-    with_texts = salted_join(ends, wanted, "doc_id", ["id_a", "id_b"])
-    others = with_texts.where("doc_id = id_b").selectExpr("id_a", "id_b", "text AS other_text")
-    both = with_texts.where("doc_id = id_a").join(others, ["id_a", "id_b"])
-    return both.mapInArrow(partial(_similar_pairs, settings=settings), "id_a bigint, id_b bigint")
+    """The `pairs` (`id_a`, `id_b`) whose whole sets are similar enough.
+
+    The partners of an `id_b` are dealt into batches, and its text is sent once to each batch.
+    """
+    counted = with_group_measures(materialize(pairs), ["id_b"], "count(*) AS n_partners")
+    batch = f"pmod(xxhash64(id_a), ceil(n_partners / {PARTNERS_PER_BATCH})) AS batch"
+    wanted = counted.selectExpr("id_b", batch, "explode(array(id_a, id_b)) AS doc_id").distinct()
+    batches = texts.join(lookup_table(wanted), "doc_id").repartition("id_b", "batch")
+    in_order = batches.sortWithinPartitions("id_b", "batch", F.expr("doc_id <> id_b"))
+    return in_order.mapInArrow(partial(_similar_pairs, settings=settings), "id_a bigint, id_b bigint")
 
 
 def _similar_pairs(batches: Iterator[pa.RecordBatch], settings: JaccardSettings) -> Iterator[pa.RecordBatch]:
+    """Compare each text with those of its `id_b`, which come before it."""
+
     def similar(left: np.ndarray, right: np.ndarray) -> bool:
         n_shared = len(np.intersect1d(left, right, assume_unique=True))
         return n_shared > 0 and 100 * n_shared >= settings.percent * (len(left) + len(right) - n_shared)
 
+    current, own_sets = None, {}
     for part in portions(batches):
-        sides = (shingle_sets(part[column], settings.width) for column in ("text", "other_text"))
-        yield part.select(["id_a", "id_b"]).filter(pa.array(map(similar, *sides), pa.bool_()))
+        linked = np.zeros(len(part), bool)
+        rows = zip(part["doc_id"].to_pylist(), part["id_b"].to_pylist(), shingle_sets(part["text"], settings.width))
+        for row, (doc_id, id_b, shingles) in enumerate(rows):
+            if id_b != current:
+                current, own_sets = id_b, {}
+            if doc_id == id_b:
+                own_sets[set_digest(shingles)] = shingles
+            else:
+                linked[row] = any(similar(shingles, own) for own in own_sets.values())
+        yield pa.record_batch({"id_a": part["doc_id"], "id_b": part["id_b"]}).filter(linked)
