@@ -2,6 +2,8 @@
 
 import itertools
 import json
+import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +18,14 @@ ENTRY_BYTES = 120
 WORDS_PER_CALL = 256
 # The bytes with which white space can start in UTF-8.
 SPACE_STARTS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 class Encoder:
     """Gives the ids that the tokenizer with the JSON `definition` gives, without added special tokens.
 
-    A plain byte-level BPE never merges across the space before a word. With such a one, each distinct word is encoded
-    once and remembered, which is several times faster than encoding whole texts.
+    A plain byte-level BPE never merges across the space before a word or the end of its letters. With such a one, each
+    distinct word is encoded once and remembered, which is several times faster than encoding whole texts.
     """
 
     def __init__(self, definition: str):
@@ -37,6 +40,8 @@ class Encoder:
             self._token_bytes = np.bincount(list(spellings), list(map(len, spellings.values()))).astype(np.int64)
             self._starts_word = np.ones(256, bool)
             self._starts_word[[*SPACE_STARTS, *(content[0] for content in added.values())]] = False
+            self._ends_word = ~IS_LETTER & (np.arange(256) < 0x80)
+            self._ends_word[list(b"".join(added.values()))] = False
             self._known, self._known_bytes = {}, 0
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -44,38 +49,47 @@ class Encoder:
         if not self._by_word:
             return [np.array(ids, TOKEN) for ids in self._encode_whole(texts.to_pylist())]
         data, offsets = text_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        spaces = spaces[self._starts_word[data[spaces + 1]] & ~np.isin(spaces + 1, offsets, kind="table")]
-        cuts = np.sort(np.concatenate([spaces, offsets]), kind="stable")
-        cuts = cuts[run_starts(cuts)]
+        cuts = self._cuts(data, offsets)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
         if self._known_bytes > MAX_REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        self._learn([word for word in distinct if word not in self._known])
-        ids, word_starts = text_bytes(pa.array(map(self._known.get, distinct), pa.large_binary()).take(words.indices))
+        packed = list(map(self._known.get, distinct))
+        learned = self._learn([word for word, own in zip(distinct, packed) if own is None])
+        by_word = pa.array([own or next(learned) for own in packed], pa.large_binary())
+        ids, word_starts = text_bytes(by_word.take(words.indices))
         return np.split(ids.view(TOKEN), word_starts[np.searchsorted(cuts, offsets[1:-1])] // TOKEN.itemsize)
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Places that no token spans: the edges of texts, a space before a word, and the end of ASCII letters."""
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        spaces = spaces[self._starts_word[data[spaces + 1]] & ~np.isin(spaces + 1, offsets, kind="table")]
+        ends = np.flatnonzero(IS_LETTER.take(data[:-1]) & self._ends_word.take(data[1:])) + 1
+        cuts = np.sort(np.concatenate([spaces, ends, offsets]), kind="stable")
+        return cuts[run_starts(cuts)]
+
     def _encode_whole(self, texts: list[str]) -> list[list[int]]:
         return [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode many words per call, and tell their ids apart by the bytes that each token covers."""
+    def _learn(self, words: list[bytes]) -> Iterator[bytes]:
+        """Encode and remember `words`, many per call. Their ids are told apart by the bytes that each token covers."""
         if not words:
-            return
+            return iter(())
         joined, starts = b"".join(words), offsets_of(list(map(len, words)))
         data = np.frombuffer(joined + b" ", np.uint8)
-        # The first word of a text has no space before it, so it cannot follow another one.
+        # Only a word with a space before it can follow another one without merging with it.
         follows = (data[starts[:-1]] == ord(" ")) & self._starts_word[data[starts[:-1] + 1]] & (np.diff(starts) > 1)
         follows[::WORDS_PER_CALL] = False
         calls = itertools.pairwise([*starts[:-1][~follows], len(joined)])
         encoded = self._encode_whole([joined[start:stop].decode() for start, stop in calls])
         ids = np.fromiter(itertools.chain.from_iterable(encoded), TOKEN)
         edges = np.searchsorted(offsets_of(self._token_bytes[ids]), starts) * TOKEN.itemsize
-        packed = ids.tobytes()
-        self._known.update(zip(words, (packed[start:stop] for start, stop in itertools.pairwise(edges.tolist()))))
-        self._known_bytes += len(joined) + len(packed) + ENTRY_BYTES * len(words)
+        whole = ids.tobytes()
+        packed = [whole[start:stop] for start, stop in itertools.pairwise(edges.tolist())]
+        self._known.update(zip(words, packed))
+        self._known_bytes += len(joined) + len(whole) + ENTRY_BYTES * len(words)
+        return iter(packed)
 
 
 def _splits_at_words(parts: dict) -> bool:
