@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from billsift.llm.batches import portions
 from billsift.llm.joins import salted_join
-from billsift.llm.shingles import set_digest, shingle_sets
-from billsift.operators.frames import lookup_table, summarize, with_group_measures
+from billsift.llm.shingles import SKETCH_WORDS, parity_sketch, set_digest, shingle_sets
+from billsift.operators.frames import lookup_table, stack, summarize, with_group_measures
 from billsift.operators.graphs import connected_components
 from billsift.session import materialize
 
@@ -35,10 +35,15 @@ SLICE_SETS = 512
 SCANS_PER_ENTRY = 20
 # The boundary is sought up to this size, at which a set has thousands of subsets.
 MAX_BOUNDARY = 512
+# In lists with more sets than this, comparing sketches saves more than it costs to send them.
+SKETCH_ABOVE_SETS = 16
 HEADS_TRIED = 2
 PARTNERS_PER_BATCH = 64
 
-PREFIXES = "doc_id bigint, size int, digest binary, prefix array<bigint>, levels array<tinyint>, scan_cost double"
+PREFIXES = (
+    "doc_id bigint, size int, digest binary, sketch array<bigint>,"
+    " prefix array<bigint>, levels array<tinyint>, scan_cost double"
+)
 EVERY_SLICE = "explode(sequence(0, n_slices - 1)) AS slice"
 
 
@@ -75,7 +80,8 @@ def jaccard_components(docs: DataFrame, settings: JaccardSettings = JaccardSetti
     entries = materialize(_shared_entries(_list_entries(sets, boundary, settings.percent), settings.percent))
 
     first_links = materialize(_verified(_pairs_with_heads(entries, settings.percent), texts, settings))
-    still_apart = _pairs_still_apart(entries, connected_components(first_links), boundary, settings.percent)
+    unsettled = materialize(_mixed_lists(entries, connected_components(first_links), settings.percent))
+    still_apart = _pairs_still_apart(_with_sketches(unsettled, sets), boundary, settings.percent)
     links = first_links.union(_verified(still_apart, texts, settings)).union(copies.select("doc_id", "original"))
     components = connected_components(links).withColumnRenamed("id", "doc_id")
     return rows.join(components, "doc_id", "left").selectExpr(
@@ -146,6 +152,7 @@ def _prefixes(
                 "doc_id": part["doc_id"],
                 "size": pa.array(map(len, sets), pa.int32()),
                 "digest": pa.array(map(set_digest, sets), pa.binary()),
+                "sketch": pa.array(map(parity_sketch, sets), pa.list_(pa.int64())),
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
                 "levels": pa.array(prefix_levels, pa.list_(pa.int8())),
                 "scan_cost": pa.array([np.ldexp(1.0, own).sum() for own in prefix_levels], pa.float64()),
@@ -253,11 +260,8 @@ def _pairs_with_heads(entries: DataFrame, percent: int) -> DataFrame:
     return best.select("id_a", "id_b")
 
 
-def _pairs_still_apart(entries: DataFrame, components: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """Every pair in different `components` that shares a subset, or two shingles if one of its sets is large.
-
-    In such a pair, at least one set lies outside its list's largest component. Only those strays scan the list.
-    """
+def _mixed_lists(entries: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """The entries of the lists that span several `components`, with their own and their list's `largest` one."""
     known = lookup_table(components.withColumnRenamed("id", "doc_id"))
     entries = entries.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     shares = summarize(entries, ["key", "n_slices", "component"], "count(*) AS n_sets", "min(size) AS least_size")
@@ -265,21 +269,35 @@ def _pairs_still_apart(entries: DataFrame, components: DataFrame, boundary: int,
         shares,
         ["key", "n_slices"],
         "count(*) AS n_components",
+        f"sum(n_sets) > {SKETCH_ABOVE_SETS} AS is_long",
         "max_by(component, struct(n_sets, component)) AS largest",
         "min(least_size) AS least_size",
     )
-    mixed = lists.where("n_components > 1").selectExpr("key", "largest", "least_size", EVERY_SLICE)
-    listed = materialize(
-        entries.join(mixed, ["key", "slice"])
-        .where(_has_room("size", "position", "least_size", percent))
-        .select("key", "slice", "n_slices", "proves", "largest", "doc_id", "size", "position", "component")
-    )
-    strays = listed.where("component <> largest").selectExpr(
-        "key", EVERY_SLICE, *(f"{column} AS stray_{column}" for column in ("doc_id", "size", "position", "component"))
-    )
+    mixed = lists.where("n_components > 1").selectExpr("key", "is_long", "largest", "least_size", EVERY_SLICE)
+    hopeful = entries.join(mixed, ["key", "slice"]).where(_has_room("size", "position", "least_size", percent))
+    return hopeful.drop("least_size", "head_doc_id", "head_size", "head_position")
+
+
+def _with_sketches(listed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Give the entries of long lists their set's `sketch`."""
+    long = listed.where("is_long")
+    wanted = sets.join(lookup_table(long.select("doc_id").distinct()), "doc_id", "left_semi")
+    sketches = wanted.select("doc_id", "size", "sketch").distinct()
+    return stack([long.join(sketches, ["doc_id", "size"]), listed.where("NOT is_long")])
+
+
+def _pairs_still_apart(listed: DataFrame, boundary: int, percent: int) -> DataFrame:
+    """Every pair in different components that may match and shares a subset, or two shingles if a set is large.
+
+    In such a pair, at least one set lies outside its list's largest component. Only those strays scan the list.
+    """
+    own = (f"{column} AS stray_{column}" for column in ("doc_id", "size", "position", "component", "sketch"))
+    strays = listed.where("component <> largest").selectExpr("key", EVERY_SLICE, *own)
+    n_differing = " + ".join(f"bit_count(sketch[{word}] ^ stray_sketch[{word}])" for word in range(SKETCH_WORDS))
     meetings = strays.join(listed, ["key", "slice"]).where(
         f"(component = largest OR component < stray_component) AND {_may_match('stray', percent)}"
         f" AND (proves = {SUBSET_SIZE} OR greatest(size, stray_size) > {boundary})"
+        f" AND (NOT is_long OR {100 + percent}L * ({n_differing}) <= {100 - percent}L * (size + stray_size))"
     )
     pair = ["greatest(doc_id, stray_doc_id) AS id_a", "least(doc_id, stray_doc_id) AS id_b"]
     return summarize(meetings, pair, "sum(proves) AS n_shared").where(f"n_shared >= {SUBSET_SIZE}").drop("n_shared")

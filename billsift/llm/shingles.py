@@ -9,6 +9,7 @@ from billsift.llm.batches import offsets_of, ranges, run_starts
 
 # An odd multiplier that folds the hashes of a shingle's words into one: 2^64 over the golden ratio.
 FOLD = np.uint64(0x9E3779B97F4A7C15)
+SKETCH_WORDS = 16
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -40,3 +41,12 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def set_digest(shingles: np.ndarray) -> bytes:
     """128 bits that equal sets share."""
     return xxhash.xxh3_128_digest(shingles.tobytes())
+
+
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """`SKETCH_WORDS` integers in which each shingle flips one bit (Sandes, Teodoro and Melo, 2020).
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    n_bits = 64 * SKETCH_WORDS
+    return np.packbits(np.bincount(shingles % n_bits, minlength=n_bits) % 2).view(np.int64)

@@ -53,8 +53,9 @@ def test_the_second_reading_alone_is_exact(spark, monkeypatch, small_batches):
     assert components(spark, corpus(), JaccardSettings(3, 70, boundary=30)) == brute_force(corpus(), 3, 70)
 
 
-def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
-    rows = [(n, edited(prose("crowd", 150), n, n % 7)) for n in range(900)]
+@pytest.mark.parametrize("fewest_edits", [0, 2], ids=["with the original", "without it"])
+def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch, fewest_edits):
+    rows = [(n, edited(prose("crowd", 150), n, fewest_edits + n % 7)) for n in range(900)]
     verify, n_compared = jaccard._verified, []
 
     def counting(pairs, *others):
