@@ -147,6 +147,8 @@ def _prefixes(
             rarest_first = np.argsort(levels[shingles & (FREQUENCY_CELLS - 1)], kind="stable")
             prefixes.append(shingles[rarest_first[: _prefix_length(len(shingles), settings.percent)]])
         prefix_levels = [levels[prefix & (FREQUENCY_CELLS - 1)] for prefix in prefixes]
+        # Most of a longer list is settled by its head and never scanned.
+        scan_costs = [np.minimum(np.ldexp(1.0, own), SLICE_SETS).sum() for own in prefix_levels]
         yield pa.record_batch(
             {
                 "doc_id": part["doc_id"],
@@ -155,7 +157,7 @@ def _prefixes(
                 "sketch": pa.array(map(parity_sketch, sets), pa.list_(pa.int64())),
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
                 "levels": pa.array(prefix_levels, pa.list_(pa.int8())),
-                "scan_cost": pa.array([np.ldexp(1.0, own).sum() for own in prefix_levels], pa.float64()),
+                "scan_cost": pa.array(scan_costs, pa.float64()),
             }
         )
 
