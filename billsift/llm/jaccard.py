@@ -1,8 +1,6 @@
 """Grouping documents whose word shingles overlap, by an exact size-aware join (after Deng, Tao and Li, 2018).
 
-With shingles ordered rarest first, two similar sets share at least two shingles of their short prefixes. Small sets
-find each other by enumerating the two-shingle subsets of the prefix. Large sets would have too many subsets, so they
-scan the inverted lists of single shingles and count. The boundary is where the estimated cost is least.
+Small sets enumerate subsets and large ones scan inverted lists; `prefix_lists` builds both kinds of list.
 
 The lists are read twice so that a big group of near copies does not cost all its pairs. First each set is compared
 with the heads of its lists, which connects most of a group. Then only pairs that are still apart are looked at.
@@ -19,31 +17,17 @@ from pyspark.sql import functions as F
 
 from billsift.llm.batches import portions
 from billsift.llm.joins import salted_join
-from billsift.llm.shingles import SKETCH_WORDS, parity_sketch, set_digest, shingle_sets
+from billsift.llm.prefix_lists import SUBSET_SIZE, cheapest_boundary, list_entries, set_prefixes
+from billsift.llm.shingles import SKETCH_WORDS, set_digest, shingle_sets
 from billsift.operators.frames import lookup_table, stack, summarize, with_group_measures
 from billsift.operators.graphs import connected_components
 from billsift.session import materialize
 
-SUBSET_SIZE = 2
-# The cells of the table of shingle frequencies that every task gets, one byte each.
-FREQUENCY_CELLS = 1 << 22
-# How many shingles a task holds while it looks for those that repeat.
-SHINGLES_AT_ONCE = 4_000_000
-# A list is cut into slices of about this many sets.
-SLICE_SETS = 512
-# Shuffling a list entry costs about as much as scanning this many.
-SCANS_PER_ENTRY = 20
-# The boundary is sought up to this size, at which a set has thousands of subsets.
-MAX_BOUNDARY = 512
 # In lists with more sets than this, comparing sketches saves more than it costs to send them.
 SKETCH_ABOVE_SETS = 16
 HEADS_TRIED = 2
 PARTNERS_PER_BATCH = 64
 
-PREFIXES = (
-    "doc_id bigint, size int, digest binary, sketch array<bigint>,"
-    " prefix array<bigint>, levels array<tinyint>, scan_cost double"
-)
 EVERY_SLICE = "explode(sequence(0, n_slices - 1)) AS slice"
 
 
@@ -63,35 +47,56 @@ class JaccardSettings:
             raise ValueError("width must be positive, and percent above 50 and at most 100")
 
 
-def jaccard_components(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
-    """For every row its `doc_id`, `n_shingles` and `component_id`, the smallest id that links lead to.
+class JaccardJoin:
+    """The self-join of documents by their whole texts (see `shingle_sets`). A similarity right at the threshold links.
 
-    Whole texts are compared (see `shingle_sets`), and a similarity right at the threshold links. A null or blank text
-    links with nothing. Rows that share an id are one document with the links of all its texts. A row without an id
-    takes no part, and its `component_id` is null.
+    Documents with equal sets are folded: `copies` gives for each `doc_id` but the smallest that `original`, which
+    stands for them all. A null or blank text links with nothing, and neither does a row without an id. Rows that
+    share an id are one document with the links of all its texts.
     """
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    take_prefixes = partial(_prefixes, levels=_frequency_levels(texts, settings.width), settings=settings)
-    rows = materialize(texts.mapInArrow(take_prefixes, PREFIXES))
-    linkable = rows.where("doc_id IS NOT NULL AND size > 0")
-    copies = materialize(_copies(linkable.select("doc_id", "digest")))
-    sets = linkable.join(lookup_table(copies.select("doc_id", "digest")), ["doc_id", "digest"], "left_anti")
-    boundary = _cheapest_boundary(sets, settings.percent) if settings.boundary is None else settings.boundary
-    entries = materialize(_shared_entries(_list_entries(sets, boundary, settings.percent), settings.percent))
-
-    first_links = materialize(_verified(_pairs_with_heads(entries, settings.percent), texts, settings))
-    unsettled = materialize(_mixed_lists(entries, connected_components(first_links), settings.percent))
-    still_apart = _pairs_still_apart(_with_sketches(unsettled, sets), boundary, settings.percent)
-    links = first_links.union(_verified(still_apart, texts, settings)).union(copies.select("doc_id", "original"))
-    components = connected_components(links).withColumnRenamed("id", "doc_id")
-    return rows.join(components, "doc_id", "left").selectExpr(
-        "doc_id", "bigint(size) AS n_shingles", "coalesce(component, doc_id) AS component_id"
-    )
+
+    def __init__(self, docs: DataFrame, settings: JaccardSettings = JaccardSettings()):
+        self._texts, self._settings = docs.selectExpr("bigint(doc_id) AS doc_id", "text"), settings
+        self._rows = materialize(set_prefixes(self._texts, settings.width, settings.percent))
+        linkable = self._rows.where("doc_id IS NOT NULL AND size > 0")
+        copies = materialize(_copies(linkable.select("doc_id", "digest")))
+        self.copies = copies.select("doc_id", "original")
+        self._sets = linkable.join(lookup_table(copies.select("doc_id", "digest")), ["doc_id", "digest"], "left_anti")
+        self.boundary = settings.boundary
+        if self.boundary is None:
+            self.boundary = cheapest_boundary(self._sets, settings.percent)
+        entries = list_entries(self._sets, self.boundary, settings.percent)
+        self._entries = materialize(_shared_entries(entries, settings.percent))
+
+    def links(self) -> DataFrame:
+        """Every link between different sets: `id_a`, the smaller `id_b`, and their `similarity`.
+
+        A group of near copies has as many links as pairs. `components` does without most of them.
+        """
+        return self._links_across(self._entries.withColumn("component", F.col("doc_id")))
+
+    def components(self) -> DataFrame:
+        """For every row its `doc_id`, `n_shingles` and `component_id`, the smallest id that links lead to, or null."""
+        with_heads = _pairs_with_heads(self._entries, self._settings.percent)
+        first_links = materialize(_verified(with_heads, self._texts, self._settings).drop("similarity"))
+        so_far = lookup_table(connected_components(first_links).withColumnRenamed("id", "doc_id"))
+        entries = self._entries.join(so_far, "doc_id", "left")
+        more_links = self._links_across(entries.withColumn("component", F.coalesce("component", "doc_id")))
+        components = connected_components(first_links.union(more_links.drop("similarity")).union(self.copies))
+        return self._rows.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").selectExpr(
+            "doc_id", "bigint(size) AS n_shingles", "coalesce(component, doc_id) AS component_id"
+        )
+
+    def _links_across(self, entries: DataFrame) -> DataFrame:
+        """The links between the sets of `entries` that differ in `component`."""
+        unsettled = materialize(_mixed_lists(entries, self._settings.percent))
+        pairs = _pairs_still_apart(_with_sketches(unsettled, self._sets), self.boundary, self._settings.percent)
+        return _verified(pairs, self._texts, self._settings)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """Keep of each component one row: that with the smallest id and then the least text. Rows without an id stay."""
-    components = jaccard_components(docs, settings)
+    components = JaccardJoin(docs, settings).components()
     by_id = summarize(components, ["doc_id"], "count(*) AS n_rows", "min(component_id) = doc_id AS stays")
     affected = materialize(by_id.where("NOT stays OR stays AND n_rows > 1"))
     untouched = docs.join(lookup_table(affected.select("doc_id")), "doc_id", "left_anti")
@@ -100,68 +105,6 @@ def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSet
     return untouched.unionByName(single).to(docs.schema.toNullable())
 
 
-def _frequency_levels(texts: DataFrame, width: int) -> np.ndarray:
-    """By cell of shingle hashes, the base-2 logarithm of how many sets hold the cell's most frequent shingle.
-
-    Every text is read, but a task reports only what it sees twice. That is accurate for frequent shingles, and an
-    error changes the cost of the join, never its result: any order serves as long as all sets use the same.
-    """
-    repeats = texts.select("text").mapInArrow(partial(_repeated_shingles, width=width), "shingle bigint, n bigint")
-    totals = summarize(repeats, ["shingle"], "sum(n) AS n")
-    cell = f"int(shingle & {FREQUENCY_CELLS - 1}) AS cell"
-    cells = summarize(totals, [cell], "tinyint(ceil(log2(max(n)))) AS level").toArrow()
-    levels = np.zeros(FREQUENCY_CELLS, np.int8)
-    levels[cells["cell"].to_numpy()] = cells["level"].to_numpy()
-    return levels
-
-
-def _repeated_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    def repeats(sets: dict[bytes, np.ndarray]) -> pa.RecordBatch:
-        shingles = np.concatenate(list(sets.values()))
-        shingles.sort()
-        repeated, n_again = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
-        return pa.record_batch({"shingle": repeated, "n": n_again + 1})
-
-    held = {}
-    for part in portions(batches):
-        held.update((set_digest(shingles), shingles) for shingles in shingle_sets(part["text"], width))
-        if sum(map(len, held.values())) >= SHINGLES_AT_ONCE or len(held) >= SHINGLES_AT_ONCE // 64:
-            yield repeats(held)
-            held = {}
-    if held:
-        yield repeats(held)
-
-
-def _prefix_length(size: int | np.ndarray, percent: int) -> int | np.ndarray:
-    """As many shingles as a similar set may lack, and `SUBSET_SIZE` more."""
-    return np.minimum(size, size * (100 - percent) // 100 + SUBSET_SIZE)
-
-
-def _prefixes(
-    batches: Iterator[pa.RecordBatch], levels: np.ndarray, settings: JaccardSettings
-) -> Iterator[pa.RecordBatch]:
-    for part in portions(batches):
-        sets = shingle_sets(part["text"], settings.width)
-        prefixes = []
-        for shingles in sets:
-            rarest_first = np.argsort(levels[shingles & (FREQUENCY_CELLS - 1)], kind="stable")
-            prefixes.append(shingles[rarest_first[: _prefix_length(len(shingles), settings.percent)]])
-        prefix_levels = [levels[prefix & (FREQUENCY_CELLS - 1)] for prefix in prefixes]
-        # Most of a longer list is settled by its head and never scanned.
-        scan_costs = [np.minimum(np.ldexp(1.0, own), SLICE_SETS).sum() for own in prefix_levels]
-        yield pa.record_batch(
-            {
-                "doc_id": part["doc_id"],
-                "size": pa.array(map(len, sets), pa.int32()),
-                "digest": pa.array(map(set_digest, sets), pa.binary()),
-                "sketch": pa.array(map(parity_sketch, sets), pa.list_(pa.int64())),
-                "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-                "levels": pa.array(prefix_levels, pa.list_(pa.int8())),
-                "scan_cost": pa.array(scan_costs, pa.float64()),
-            }
-        )
-
-
 def _copies(members: DataFrame) -> DataFrame:
     """The members whose set is also that of a smaller id, their `original`."""
     groups = summarize(members, ["digest"], "min(doc_id) AS original", "max(doc_id) AS last")
@@ -169,50 +112,6 @@ def _copies(members: DataFrame) -> DataFrame:
     return salted_join(members, shared, "digest", ["doc_id"]).where("doc_id > original")
 
 
-def _cheapest_boundary(sets: DataFrame, percent: int) -> int:
-    """The largest size to count as small, from the number of sets and their cost of scanning by size."""
-    by_size = summarize(sets, [f"least(size, {MAX_BOUNDARY + 1})"], "count(*)", "sum(scan_cost)")
-    n_sets, scan_costs = np.zeros((2, MAX_BOUNDARY + 2))
-    for size, count, scan_cost in by_size.collect():
-        n_sets[size], scan_costs[size] = count, scan_cost
-    return choose_boundary(n_sets, scan_costs, percent)
-
-
-def choose_boundary(n_sets: np.ndarray, scan_costs: np.ndarray, percent: int) -> int:
-    """The boundary with the least work, given by set size the number of sets and the list entries they would scan."""
-    sizes = np.arange(len(n_sets))
-    lengths = _prefix_length(sizes, percent)
-
-    def cost(boundary: int) -> float:
-        small, listed = sizes <= boundary, 100 * sizes >= percent * (boundary + 1)
-        n_entries = n_sets @ (small * lengths * (lengths - 1) / 2 + listed * lengths)
-        return SCANS_PER_ENTRY * n_entries + scan_costs[~small].sum()
-
-    return min(range(len(sizes) - 1), key=cost)
-
-
-def _list_entries(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """A row for each set and list (`key`) that it enters, with how many shared shingles that key `proves`.
-
-    Small sets enter the lists of their subsets. Large sets enter those of their shingles, as do the small sets that
-    are big enough to match a large one. `position` is that of the key's last shingle in the set.
-    """
-    shingles = sets.selectExpr("doc_id", "size", "prefix", "levels", "posexplode(prefix) AS (position, shingle)")
-    alone = f"100L * size >= {percent * (boundary + 1)}"
-    # A partner is an earlier position that completes a subset; the position itself stands for the shingle alone.
-    paired = shingles.where(f"position > 0 OR {alone}").selectExpr(
-        "*", f"explode(sequence(if(size <= {boundary}, 0, position), position - if({alone}, 0, 1))) AS partner"
-    )
-    return paired.selectExpr(
-        "if(partner = position, shingle, xxhash64(prefix[partner], shingle)) AS key",
-        f"if(partner = position, 1, {SUBSET_SIZE}) AS proves",
-        f"int(greatest(shiftleft(1L, levels[partner]) DIV {SLICE_SETS}, 1)) AS n_slices",
-        "doc_id",
-        "size",
-        "position",
-    )
-
-
 def _shared_entries(entries: DataFrame, percent: int) -> DataFrame:
     """Slice the lists and name each slice's head, the set with the fewest rarer shingles.
 
@@ -262,10 +161,8 @@ def _pairs_with_heads(entries: DataFrame, percent: int) -> DataFrame:
     return best.select("id_a", "id_b")
 
 
-def _mixed_lists(entries: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """The entries of the lists that span several `components`, with their own and their list's `largest` one."""
-    known = lookup_table(components.withColumnRenamed("id", "doc_id"))
-    entries = entries.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+def _mixed_lists(entries: DataFrame, percent: int) -> DataFrame:
+    """The entries of the lists that span several values of `component`, with their list's `largest` one."""
     shares = summarize(entries, ["key", "n_slices", "component"], "count(*) AS n_sets", "min(size) AS least_size")
     lists = summarize(
         shares,
@@ -306,7 +203,7 @@ def _pairs_still_apart(listed: DataFrame, boundary: int, percent: int) -> DataFr
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The `pairs` (`id_a`, `id_b`) whose whole sets are similar enough.
+    """The `pairs` (`id_a`, `id_b`) whose whole sets are similar enough, with that `similarity`.
 
     The partners of an `id_b` are dealt into batches, and its text is sent once to each batch.
     """
@@ -315,19 +212,22 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: JaccardSettings) ->
     wanted = counted.selectExpr("id_b", batch, "explode(array(id_a, id_b)) AS doc_id").distinct()
     batches = texts.join(lookup_table(wanted), "doc_id").repartition("id_b", "batch")
     in_order = batches.sortWithinPartitions("id_b", "batch", F.expr("doc_id <> id_b"))
-    return in_order.mapInArrow(partial(_similar_pairs, settings=settings), "id_a bigint, id_b bigint")
+    compare = partial(_similar_pairs, settings=settings)
+    return in_order.mapInArrow(compare, "id_a bigint, id_b bigint, similarity double")
 
 
 def _similar_pairs(batches: Iterator[pa.RecordBatch], settings: JaccardSettings) -> Iterator[pa.RecordBatch]:
     """Compare each text with those of its `id_b`, which come before it."""
 
-    def similar(left: np.ndarray, right: np.ndarray) -> bool:
+    def similarity(left: np.ndarray, right: np.ndarray) -> float:
+        """Zero below the threshold, which is tested in integers."""
         n_shared = len(np.intersect1d(left, right, assume_unique=True))
-        return n_shared > 0 and 100 * n_shared >= settings.percent * (len(left) + len(right) - n_shared)
+        n_all = max(len(left) + len(right) - n_shared, 1)
+        return n_shared / n_all if 100 * n_shared >= settings.percent * n_all else 0
 
     current, own_sets = None, {}
     for part in portions(batches):
-        linked = np.zeros(len(part), bool)
+        best = np.zeros(len(part))
         rows = zip(part["doc_id"].to_pylist(), part["id_b"].to_pylist(), shingle_sets(part["text"], settings.width))
         for row, (doc_id, id_b, shingles) in enumerate(rows):
             if id_b != current:
@@ -335,5 +235,5 @@ def _similar_pairs(batches: Iterator[pa.RecordBatch], settings: JaccardSettings)
             if doc_id == id_b:
                 own_sets[set_digest(shingles)] = shingles
             else:
-                linked[row] = any(similar(shingles, own) for own in own_sets.values())
-        yield pa.record_batch({"id_a": part["doc_id"], "id_b": part["id_b"]}).filter(linked)
+                best[row] = max(similarity(shingles, own) for own in own_sets.values())
+        yield pa.record_batch({"id_a": part["doc_id"], "id_b": part["id_b"], "similarity": best}).filter(best > 0)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from billsift.llm.decontamination import find_leaks
 from billsift.llm.embedding_dedup import embedding_components
-from billsift.llm.jaccard import jaccard_components
+from billsift.llm.jaccard import JaccardJoin
 from billsift.llm.joins import DOCUMENT_KEY, keyed_texts
 from billsift.llm.language import identify_languages, learn_languages
 from billsift.llm.license_templates import LICENSE_NAMES
@@ -73,7 +73,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each document, where documents link if they share 80% of their five-word shingles."""
-    return jaccard_components(read_table(spark, folder, "documents"))
+    return JaccardJoin(read_table(spark, folder, "documents")).components()
 
 
 def license_summary(spark: SparkSession, folder: str) -> DataFrame:

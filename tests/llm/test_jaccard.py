@@ -6,18 +6,20 @@ import re
 import numpy as np
 import pytest
 
-from billsift.llm import jaccard, queries
-from billsift.llm.jaccard import JaccardSettings, choose_boundary, drop_near_duplicates, jaccard_components
+from billsift.llm import jaccard, prefix_lists, queries
+from billsift.llm.jaccard import JaccardJoin, JaccardSettings, drop_near_duplicates
+from billsift.llm.prefix_lists import choose_boundary
 from tests.compare import row_counts, tuples
 from tests.llm.corpora import edited, frame, odd_documents, prose, with_clashing_columns, words
 
 
-def brute_force(rows, width=5, percent=80):
-    def shingles(text):
-        found = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        return {tuple(found[start : start + width]) for start in range(max(len(found) - width + 1, len(found) > 0))}
+def shingles(text, width=5):
+    found = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
+    return frozenset(tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, len(found) > 0)))
+
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+def brute_force(rows, width=5, percent=80):
+    sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
     component = {doc_id: doc_id for doc_id, _ in sets}
     for (a, left), (b, right) in itertools.combinations([row for row in sets if row[0] is not None and row[1]], 2):
         n_shared = len(left & right)
@@ -38,21 +40,30 @@ def corpus():
 
 
 def components(spark, rows, settings=JaccardSettings()):
-    return sorted(tuples(jaccard_components(with_clashing_columns(frame(spark, rows)), settings)), key=repr)
+    return sorted(tuples(JaccardJoin(with_clashing_columns(frame(spark, rows)), settings).components()), key=repr)
 
 
 @pytest.mark.parametrize("boundary", [None, 0, 48, 300], ids=["by cost", "all scanned", "both", "subsets"])
 def test_every_boundary_gives_the_groups_of_brute_force(spark, monkeypatch, boundary):
-    monkeypatch.setattr(jaccard, "SLICE_SETS", 4)
+    monkeypatch.setattr(prefix_lists, "SLICE_SETS", 4)
     assert components(spark, corpus(), JaccardSettings(boundary=boundary)) == brute_force(corpus())
 
 
 def test_the_second_reading_alone_is_exact(spark, monkeypatch, small_batches):
     monkeypatch.setattr(jaccard, "HEADS_TRIED", 0)
-    monkeypatch.setattr(jaccard, "SLICE_SETS", 4)
+    monkeypatch.setattr(prefix_lists, "SLICE_SETS", 4)
     assert components(spark, corpus(), JaccardSettings(3, 70, boundary=30)) == brute_force(corpus(), 3, 70)
 
 
+def test_links_and_copies_hold_every_similar_pair(spark):
+    rows = sorted(set(corpus()) - set(odd_documents()))
+    originals = {shingles(text): doc_id for doc_id, text in reversed(rows)}
+    scored = ((originals[a], originals[b], len(a & b) / len(a | b)) for a, b in itertools.permutations(originals, 2))
+    join = JaccardJoin(frame(spark, rows), JaccardSettings(boundary=48))
+    assert tuples(join.links()) == sorted(link for link in scored if link[0] > link[1] and link[2] >= 0.8)
+    assert tuples(join.copies) == [(n, originals[shingles(text)]) for n, text in rows if n not in originals.values()]
+
+
 @pytest.mark.parametrize("fewest_edits", [0, 2], ids=["with the original", "without it"])
 def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch, fewest_edits):
     rows = [(n, edited(prose("crowd", 150), n, fewest_edits + n % 7)) for n in range(900)]
