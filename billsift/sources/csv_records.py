@@ -82,7 +82,8 @@ def _tally_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = ~blank & ~(is_first & (rows["offset"].to_numpy() == 0))
             tallies = totals + np.cumsum([np.ones_like(odd), odd, starts & ~open_before, starts & open_before], axis=1)
             totals = tallies[:, -1:]
-            origin = {name: pc.if_else(is_first, rows[name], None) for name in ("file", "offset")}
+            first_only = pa.array(np.arange(len(rows)), mask=~is_first)
+            origin = {name: rows[name].take(first_only) for name in ("file", "offset")}
             own = {"split": rows["split"], **origin, "line": rows["value"], "odd": odd == 1}
             yield pa.record_batch(own | dict(zip(_TALLIES, tallies, strict=True)))
 

@@ -44,7 +44,10 @@ def configure(spark):
 
     yield change
     for key, value in earlier.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -109,7 +109,8 @@ def test_columns_bind_by_name_and_keep_zeros_and_cents(spark, tmp_path, line_end
 
 
 @pytest.mark.parametrize("line_ends", [("\n", "\r\n"), ("\r\n", "\n")])
-def test_files_with_different_line_endings_load_exactly(spark, tmp_path, line_ends):
+def test_files_with_different_line_endings_load_exactly(spark, tmp_path, configure, line_ends):
+    configure({"spark.sql.files.minPartitionNum": 1})
     for place, end in enumerate(line_ends):
         Path(tmp_path, f"{place}.csv").write_bytes(f'id,text{end}{place},"c\r\nx\ny"{end}{end}7,plain{end}'.encode())
     assert tuples(read_csv(spark, str(tmp_path), NOTES, "place")) == [
