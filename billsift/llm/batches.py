@@ -1,6 +1,6 @@
 """Feeding texts to numpy and Arrow code in portions of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -61,3 +61,9 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     starts = np.ones(len(values), bool)
     starts[1:] = values[1:] != values[:-1]
     return starts
+
+
+def key_changes(rows: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    """Whether each row differs from the one before it in any of the integer `columns`."""
+    parts = (part for column in columns for part in (rows[column].fill_null(0), rows[column].is_null()))
+    return np.logical_or.reduce([run_starts(part.to_numpy(zero_copy_only=False)) for part in parts])

@@ -8,19 +8,22 @@ return counts and spanning trees, never the pairs themselves.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from billsift.functions.forest import lowest_connected
+from billsift.llm.batches import key_changes
 from billsift.llm.joins import salted_join
-from billsift.llm.lattice import LatticeHash, plan_hash, visits
+from billsift.llm.lattice import NO_CELL, LatticeHash, meeting_cells, plan_hash
 from billsift.operators.frames import lookup_table, stack, summarize
 from billsift.operators.graphs import connected_components
 from billsift.session import materialize
 
 VECTORS_AT_ONCE = 2048
+TILE_KEY = ("cell", "table", "low_block", "high_block")
 USABLE = (
     "vec_id IS NOT NULL AND embedding IS NOT NULL"
     " AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
@@ -59,13 +62,9 @@ def embedding_components(vectors: DataFrame, settings: EmbeddingSettings = Embed
         summarize(members, ["digest"], "min(vec_id) AS id", "count(*) AS copies", "any_value(embedding) AS embedding")
     )
     tables = plan_hash(folded.count(), settings.threshold, settings.recall, settings.n_probes, settings.seed)
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, tables, settings.threshold)
-
-    tiles = _tiles(folded, tables, settings.block_rows).groupBy("table", "cell", "low_block", "high_block")
+    tiles = _tiles(folded, tables, settings.block_rows).repartition(*TILE_KEY).sortWithinPartitions(*TILE_KEY)
     layout = folded.selectExpr("digest", "id", "id AS root", "id AS n_links").schema
-    found = materialize(tiles.applyInArrow(compare, layout))
+    found = materialize(tiles.mapInArrow(partial(_compare, tables=tables, threshold=settings.threshold), layout))
 
     others = summarize(found, ["digest"], "sum(n_links) AS n_others")
     totals = folded.join(others, "digest", "left").selectExpr(
@@ -101,15 +100,31 @@ def _tiles(folded: DataFrame, tables: LatticeHash, block_rows: int) -> DataFrame
 
 def _place(batches: Iterator[pa.RecordBatch], tables: LatticeHash) -> Iterator[pa.RecordBatch]:
     """Copy each vector to its home and its probes in every table."""
+    for alike in _by_length(batches):
+        for rows in pa.table(alike).to_batches(VECTORS_AT_ONCE):
+            matrix, norms = _matrix(rows["embedding"])
+            for table in range(tables.n_tables):
+                in_table = rows.append_column("table", pa.array(np.full(len(rows), table, np.int32)))
+                for cells in tables.cells(matrix / norms[:, None], table).T:
+                    yield in_table.append_column("cell", pa.array(cells))
+
+
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = batch["embedding"].value_lengths().to_numpy()
         for length in np.unique(lengths):
-            for rows in pa.table(batch.filter(lengths == length)).to_batches(VECTORS_AT_ONCE):
-                matrix, norms = _matrix(rows["embedding"])
-                for table in range(tables.n_tables):
-                    in_table = rows.append_column("table", pa.array(np.full(len(rows), table, np.int32)))
-                    for cells in tables.cells(matrix / norms[:, None], table).T:
-                        yield in_table.append_column("cell", pa.array(cells))
+            yield batch.filter(lengths == length)
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted rows anew, so that no tile spans two batches."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        last_start = np.flatnonzero(key_changes(rows, TILE_KEY))[-1]
+        yield rows[:last_start]
+        unfinished = [rows[last_start:]]
+    yield from unfinished
 
 
 def _matrix(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -119,20 +134,26 @@ def _matrix(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return matrix, np.linalg.norm(matrix, axis=1)
 
 
-def _compare_tile(tile: pa.Table, tables: LatticeHash, threshold: float) -> pa.Table:
-    """For each vector that gains links in this tile, their number and the `root` of its group here."""
-    table, cell, low_block, high_block = (tile[key][0].as_py() for key in ("table", "cell", "low_block", "high_block"))
-    matrix, norms = _matrix(tile["embedding"].combine_chunks())
-    low, high = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low_block, high_block))
-    close = matrix[low] @ matrix[high].T / np.outer(norms[low], norms[high]) >= threshold
-    rows, columns = np.nonzero(np.triu(close, 1) if low_block == high_block else close)
-    left, right = _first_met_here(low[rows], high[columns], matrix / norms[:, None], tables, table, cell)
-
-    copies = tile["copies"].to_numpy()
-    n_links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-    roots = tile["id"].take(lowest_connected(left, right, len(tile)))
-    found = pa.table({"digest": tile["digest"], "id": tile["id"], "root": roots, "n_links": n_links.astype(np.int64)})
-    return found.filter(n_links > 0)
+def _compare(batches: Iterator[pa.RecordBatch], tables: LatticeHash, threshold: float) -> Iterator[pa.RecordBatch]:
+    """For each vector and tile in which it gains links, their number and the `root` of its group there."""
+    for rows in _by_length(_whole_tiles(batches)):
+        matrix, norms = _matrix(rows["embedding"])
+        keys = np.column_stack([rows[key] for key in TILE_KEY])
+        blocks, copies = rows["block"].to_numpy(), rows["copies"].to_numpy()
+        n_links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        edges = [*np.flatnonzero(key_changes(rows, TILE_KEY)), len(rows)]
+        for tile in (slice(start, stop) for start, stop in pairwise(edges) if stop - start > 1):
+            cell, table, *sides = keys[tile.start]
+            low, high = (np.flatnonzero(blocks[tile] == side) for side in sides)
+            cosines = matrix[tile][low] @ matrix[tile][high].T / (norms[tile][low, None] * norms[tile][high])
+            left, right = np.nonzero((cosines >= threshold) & ((low[:, None] < high) | (sides[0] != sides[1])))
+            if len(left):
+                units = matrix[tile] / norms[tile, None]
+                left, right = _first_met_here(low[left], high[right], units, tables, table, cell)
+                np.add.at(n_links[tile], np.append(left, right), copies[tile][np.append(right, left)])
+                roots[tile] = tile.start + lowest_connected(left, right, len(units))
+        found = {"digest": rows["digest"], "id": rows["id"], "root": rows["id"].take(roots), "n_links": n_links}
+        yield pa.record_batch(found).filter(n_links > 0)
 
 
 def _first_met_here(
@@ -140,8 +161,7 @@ def _first_met_here(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Keep the pairs that this cell must count, so that each is counted once without ever being shuffled.
 
-    A pair meets in the home of one if the other is there too. It belongs to the first table in which it meets, and
-    there to the lower of the two homes that qualify.
+    A pair belongs to the first table in which it shares a cell, and there to the lowest such cell.
     """
     for current in range(table + 1):
         if not len(left):
@@ -149,12 +169,6 @@ def _first_met_here(
         involved = np.bincount(np.concatenate([left, right]), minlength=len(units)) > 0
         cells = np.zeros((len(units), tables.n_probes + 1), np.int64)
         cells[involved] = tables.cells(units[involved], current)
-        at_left, at_right = visits(cells, right, left), visits(cells, left, right)
-        if current < table:
-            kept = ~(at_left | at_right)
-        else:
-            left_home, right_home = cells[left, 0], cells[right, 0]
-            at_left &= ~at_right | (left_home <= right_home)
-            kept = np.where(at_left, left_home == cell, at_right & (right_home == cell))
+        kept = meeting_cells(cells[left], cells[right]) == (cell if current == table else NO_CELL)
         left, right = left[kept], right[kept]
     return left, right

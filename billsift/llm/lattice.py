@@ -7,11 +7,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 # How far a projected coordinate differs, in lattice units, between two vectors right at the threshold.
-SPREAD = 0.17
-MAX_LATTICES = 6
+SPREAD = 0.14
+MAX_LATTICES = 7
 # Shuffling a vector costs about as much as this many dot products inside a matrix product.
 PRODUCTS_PER_ROW = 1000
 TRIAL_PAIRS = 4000
+NO_CELL = np.iinfo(np.int64).max
 
 
 def _roots() -> np.ndarray:
@@ -66,10 +67,12 @@ class LatticeHash:
         return np.column_stack([homes, homes[:, None] + steps[closest]])
 
 
-def visits(cells: np.ndarray, visitors: np.ndarray, hosts: np.ndarray) -> np.ndarray:
-    """For pairs of rows of `cells`, whether the visitor lives in or probes the home of the host."""
-    homes = cells[hosts, 0]
-    return np.logical_or.reduce([column[visitors] == homes for column in cells.T])
+def meeting_cells(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the `cells` of both vectors of some pairs, the lowest cell that they share, or else `NO_CELL`."""
+    lowest = np.full(len(left), NO_CELL)
+    for own, other in itertools.product(left.T, right.T):
+        np.minimum(lowest, own, out=lowest, where=own == other)
+    return lowest
 
 
 def plan_hash(n_vectors: int, threshold: float, recall: float, n_probes: int, seed: int) -> LatticeHash:
@@ -81,7 +84,6 @@ def plan_hash(n_vectors: int, threshold: float, recall: float, n_probes: int, se
     random = np.random.default_rng(seed)
     left, across = np.linalg.qr(random.normal(size=(TRIAL_PAIRS, 128, 2))).Q.transpose(2, 0, 1)
     trials = np.concatenate([left, threshold * left + math.sqrt(1 - threshold**2) * across])
-    first, second = np.arange(2 * TRIAL_PAIRS).reshape(2, -1)
     coarsest = LatticeHash(SPREAD / math.sqrt(2 - 2 * threshold), 1, n_probes, 1, seed)
     shares = np.unique(coarsest.cells(left, 0)[:, 0], return_counts=True)[1] / TRIAL_PAIRS
     by_chance = shares @ shares
@@ -90,7 +92,8 @@ def plan_hash(n_vectors: int, threshold: float, recall: float, n_probes: int, se
     for n_lattices in range(1, MAX_LATTICES + 1):
         plan = replace(coarsest, n_lattices=n_lattices)
         cells = np.concatenate([plan.cells(some, 0) for some in np.array_split(trials, 8)])
-        n_met = (visits(cells, first, second) | visits(cells, second, first)).sum()
+        n_met = (meeting_cells(*np.split(cells, 2)) != NO_CELL).sum()
         n_tables = math.ceil(math.log(1 - recall) / math.log(1 - (n_met + 1) / (TRIAL_PAIRS + 2)))
         plans.append(replace(plan, n_tables=n_tables))
-    return min(plans, key=lambda plan: plan.n_tables * (PRODUCTS_PER_ROW + n_vectors * by_chance**plan.n_lattices))
+    n_rows = n_vectors * (1 + n_probes)
+    return min(plans, key=lambda plan: plan.n_tables * (PRODUCTS_PER_ROW + n_rows * by_chance**plan.n_lattices))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsift.llm.batches import portions, run_starts
+from billsift.llm.batches import key_changes, portions
 from billsift.llm.joins import DOCUMENT_KEY, join_to_documents, keyed_texts
 from billsift.operators.frames import summarize
 from billsift.session import materialize
@@ -120,8 +120,8 @@ def _stream_repeats(batches: Iterator[pa.RecordBatch], min_documents: int) -> It
     recent, at_start = [], True
     for batch in filter(len, batches):
         rows = pa.concat_batches([*recent, batch])
-        rows = rows.filter(_changes(rows, rows.column_names))
-        new_line, new_holder = _changes(rows, LINE_KEY), _changes(rows, LINE_KEY + DOCUMENT_KEY)
+        rows = rows.filter(key_changes(rows, rows.column_names))
+        new_line, new_holder = key_changes(rows, LINE_KEY), key_changes(rows, LINE_KEY + DOCUMENT_KEY)
         line, holder = np.cumsum(new_line) - 1, np.cumsum(new_holder) - 1
         is_common = np.bincount(line, new_holder) >= min_documents
         yield verdict(rows.filter(is_common[line] & (holder > holder[new_line][line])), dropped=True)
@@ -133,12 +133,6 @@ def _stream_repeats(batches: Iterator[pa.RecordBatch], min_documents: int) -> It
         yield verdict(rows, dropped=False)
 
 
-def _changes(rows: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    """Whether each row differs from the one before it in any of the integer `columns`."""
-    parts = (part for column in columns for part in (rows[column].fill_null(0), rows[column].is_null()))
-    return np.logical_or.reduce([run_starts(part.to_numpy(zero_copy_only=False)) for part in parts])
-
-
 def _pack_bitmaps(n_lines: pa.Array, dropped: pa.Array) -> pa.Array:
     return pa.array(map(pack_bitmap, n_lines.to_pylist(), dropped.to_pylist()), pa.binary())
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from billsift.llm.embedding_dedup import EmbeddingSettings, embedding_components
-from billsift.llm.lattice import ROOTS, nearest_e8, plan_hash, visits
+from billsift.llm.lattice import NO_CELL, ROOTS, meeting_cells, nearest_e8, plan_hash
 from tests.compare import tuples
 from tests.llm.corpora import frame, with_clashing_columns
 
@@ -31,12 +31,12 @@ def test_decoding_gives_the_nearest_lattice_point():
 
 
 def test_plans_keep_their_recall_as_cells_get_finer():
-    units, (first, second) = pairs_at(0.9, 1000, 5), np.arange(2000).reshape(2, -1)
+    units = pairs_at(0.9, 1000, 5)
     small, large = (plan_hash(n_vectors, 0.9, 0.98, 2, seed=0) for n_vectors in (10**3, 10**9))
     assert small.n_lattices < large.n_lattices
     for plan in (small, large):
         tables = (plan.cells(units, table) for table in range(plan.n_tables))
-        met = np.any([visits(cells, first, second) | visits(cells, second, first) for cells in tables], axis=0)
+        met = np.any([meeting_cells(*np.split(cells, 2)) != NO_CELL for cells in tables], axis=0)
         assert met.mean() > 0.95
 
 
