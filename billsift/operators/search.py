@@ -25,7 +25,7 @@ from billsift.schemas import SCORES
 from billsift.settings import MatchSettings
 
 # Cells above this size are split further by the invoice number.
-HUGE_CELL_ROWS = 30_000
+HUGE_CELL_ROWS = 40_000
 # Below this similarity, unrelated numbers share subsequences too often for those to separate anything.
 SELECTIVE_ID_SIM = 0.7
 # Numbers with more subsequences than this are compared directly instead.
