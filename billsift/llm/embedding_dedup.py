@@ -1,8 +1,9 @@
 """Grouping near-duplicate embeddings by lattice hashing.
 
-Equal vectors are folded into one. In each of several tables, a vector then goes to its lattice cell and visits the
-nearest neighbouring cells, where exact cosines are computed. Crowded cells are shared between tasks as tiles. Tasks
-return counts and spanning trees, never the pairs themselves.
+Equal vectors are folded into one. In each of several tables, a vector belongs to its lattice cell and probes the
+nearest neighbouring cells. Only its 32-byte sketch goes to all of these. The vector itself follows to the few cells in
+which that sketch is near another, and there exact cosines are computed. Crowded cells are shared between tasks as
+tiles. Tasks return counts and spanning trees, never the pairs themselves.
 """
 
 from collections.abc import Iterator
@@ -15,14 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from billsift.functions.forest import lowest_connected
-from billsift.llm.batches import key_changes
+from billsift.llm.batches import key_changes, text_bytes
 from billsift.llm.joins import salted_join
 from billsift.llm.lattice import NO_CELL, LatticeHash, meeting_cells, plan_hash
+from billsift.llm.sign_sketch import differing_bits, sign_sketches, sketch_radius
 from billsift.operators.frames import lookup_table, stack, summarize
 from billsift.operators.graphs import connected_components
 from billsift.session import materialize
 
 VECTORS_AT_ONCE = 2048
+# Of the pairs that may be missed, the share that is left to the sketches. The rest is left to the lattices.
+MISSES_BY_SKETCH = 0.1
+VISIT = "vector bigint, table int, cell bigint"
 TILE_KEY = ("cell", "table", "low_block", "high_block")
 USABLE = (
     "vec_id IS NOT NULL AND embedding IS NOT NULL"
@@ -61,8 +66,13 @@ def embedding_components(vectors: DataFrame, settings: EmbeddingSettings = Embed
     folded = materialize(
         summarize(members, ["digest"], "min(vec_id) AS id", "count(*) AS copies", "any_value(embedding) AS embedding")
     )
-    tables = plan_hash(folded.count(), settings.threshold, settings.recall, settings.n_probes, settings.seed)
-    tiles = _tiles(folded, tables, settings.block_rows).repartition(*TILE_KEY).sortWithinPartitions(*TILE_KEY)
+    miss_rate = MISSES_BY_SKETCH * (1 - settings.recall)
+    recall = settings.recall + miss_rate
+    tables = plan_hash(folded.count(), settings.threshold, recall, settings.n_probes, settings.seed)
+    keyed = folded.selectExpr("*", "xxhash64(digest) AS vector")
+    visits = _promising_visits(keyed, tables, sketch_radius(settings.threshold, miss_rate), settings.block_rows)
+    wanted = lookup_table(_tiled(materialize(visits), settings.block_rows))
+    tiles = _by_tile(keyed.join(wanted, "vector").drop("vector"))
     layout = folded.selectExpr("digest", "id", "id AS root", "id AS n_links").schema
     found = materialize(tiles.mapInArrow(partial(_compare, tables=tables, threshold=settings.threshold), layout))
 
@@ -82,15 +92,26 @@ def embedding_components(vectors: DataFrame, settings: EmbeddingSettings = Embed
     )
 
 
-def _tiles(folded: DataFrame, tables: LatticeHash, block_rows: int) -> DataFrame:
-    """A row per vector and tile that it takes part in."""
-    layout = folded.selectExpr("*", "0 AS table", "0L AS cell").schema
-    placed = folded.mapInArrow(partial(_place, tables=tables), layout)
+def _promising_visits(vectors: DataFrame, tables: LatticeHash, radius: int, block_rows: int) -> DataFrame:
+    """Each `vector` with the `table` and `cell` in which its sketch lies within `radius` bits of another.
+
+    Where the very same group of sketches meets again, it has no new pair, so only its first cell is kept. That is
+    the order of `_first_met_here`: a pair's first cell is always among the visits of both its vectors.
+    """
+    place = partial(_place, tables=tables)
+    placed = vectors.select("vector", "embedding").mapInArrow(place, f"{VISIT}, sketch binary")
+    near = _by_tile(_tiled(placed, block_rows)).mapInArrow(partial(_screen, radius=radius), f"{VISIT}, company bigint")
+    firsts = summarize(near, ["vector", "company"], "min(struct(table, cell)) AS visit")
+    return firsts.select("vector", "visit.*").distinct()
+
+
+def _tiled(placed: DataFrame, block_rows: int) -> DataFrame:
+    """A row per visit and tile that it takes part in."""
     sizes = summarize(placed, ["cell"], f"int(ceil(count(*) / {block_rows})) AS n_blocks")
     blocked = (
         placed.join(lookup_table(sizes.where("n_blocks > 1")), "cell", "left")
         .fillna({"n_blocks": 1})
-        .selectExpr("*", "int(pmod(xxhash64(digest), n_blocks)) AS block")
+        .selectExpr("*", "int(pmod(vector, n_blocks)) AS block")
         .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS other")
     )
     return blocked.selectExpr(
@@ -98,15 +119,20 @@ def _tiles(folded: DataFrame, tables: LatticeHash, block_rows: int) -> DataFrame
     )
 
 
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*TILE_KEY).sortWithinPartitions(*TILE_KEY)
+
+
 def _place(batches: Iterator[pa.RecordBatch], tables: LatticeHash) -> Iterator[pa.RecordBatch]:
-    """Copy each vector to its home and its probes in every table."""
+    """Copy each vector's sketch to its home and its probes in every table."""
     for alike in _by_length(batches):
         for rows in pa.table(alike).to_batches(VECTORS_AT_ONCE):
             matrix, norms = _matrix(rows["embedding"])
+            sketches = pa.array(map(bytes, sign_sketches(matrix, tables.seed)), pa.binary())
             for table in range(tables.n_tables):
-                in_table = rows.append_column("table", pa.array(np.full(len(rows), table, np.int32)))
+                in_table = {"vector": rows["vector"], "table": np.full(len(rows), table, np.int32)}
                 for cells in tables.cells(matrix / norms[:, None], table).T:
-                    yield in_table.append_column("cell", pa.array(cells))
+                    yield pa.record_batch(in_table | {"cell": cells, "sketch": sketches})
 
 
 def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,20 +160,41 @@ def _matrix(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return matrix, np.linalg.norm(matrix, axis=1)
 
 
+def _tiles_of(rows: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each tile of several rows, the places within it of its two sides, and which of their pairs it must compare."""
+    blocks, low_blocks, high_blocks = (rows[name].to_numpy() for name in ("block", "low_block", "high_block"))
+    for start, stop in pairwise([*np.flatnonzero(key_changes(rows, TILE_KEY)), len(rows)]):
+        if stop - start > 1:
+            low, high = (np.flatnonzero(blocks[start:stop] == side[start]) for side in (low_blocks, high_blocks))
+            yield slice(start, stop), low, high, (low[:, None] < high) | (low_blocks[start] != high_blocks[start])
+
+
+def _screen(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+    """The visits whose sketch is near another, each with a hash of the vectors that such steps lead to in its tile."""
+    for rows in filter(len, _whole_tiles(batches)):
+        sketches = text_bytes(rows["sketch"])[0].reshape(len(rows), -1)
+        roots = np.arange(len(rows))
+        for tile, low, high, wanted in _tiles_of(rows):
+            left, right = np.nonzero(wanted & (differing_bits(sketches[tile][low], sketches[tile][high]) <= radius))
+            if len(left):
+                roots[tile] = tile.start + lowest_connected(low[left], high[right], tile.stop - tile.start)
+        companies = np.zeros(len(rows), np.int64)
+        np.add.at(companies, roots, rows["vector"].to_numpy())
+        visits = rows.select(["vector", "table", "cell"]).append_column("company", pa.array(companies[roots]))
+        yield visits.filter(np.bincount(roots)[roots] > 1)
+
+
 def _compare(batches: Iterator[pa.RecordBatch], tables: LatticeHash, threshold: float) -> Iterator[pa.RecordBatch]:
     """For each vector and tile in which it gains links, their number and the `root` of its group there."""
     for rows in _by_length(_whole_tiles(batches)):
         matrix, norms = _matrix(rows["embedding"])
-        keys = np.column_stack([rows[key] for key in TILE_KEY])
-        blocks, copies = rows["block"].to_numpy(), rows["copies"].to_numpy()
+        copies = rows["copies"].to_numpy()
         n_links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        edges = [*np.flatnonzero(key_changes(rows, TILE_KEY)), len(rows)]
-        for tile in (slice(start, stop) for start, stop in pairwise(edges) if stop - start > 1):
-            cell, table, *sides = keys[tile.start]
-            low, high = (np.flatnonzero(blocks[tile] == side) for side in sides)
+        for tile, low, high, wanted in _tiles_of(rows):
             cosines = matrix[tile][low] @ matrix[tile][high].T / (norms[tile][low, None] * norms[tile][high])
-            left, right = np.nonzero((cosines >= threshold) & ((low[:, None] < high) | (sides[0] != sides[1])))
+            left, right = np.nonzero(wanted & (cosines >= threshold))
             if len(left):
+                table, cell = (rows[name][tile.start].as_py() for name in ("table", "cell"))
                 units = matrix[tile] / norms[tile, None]
                 left, right = _first_met_here(low[left], high[right], units, tables, table, cell)
                 np.add.at(n_links[tile], np.append(left, right), copies[tile][np.append(right, left)])

@@ -9,8 +9,8 @@ import numpy as np
 # How far a projected coordinate differs, in lattice units, between two vectors right at the threshold.
 SPREAD = 0.14
 MAX_LATTICES = 7
-# Shuffling a vector costs about as much as this many dot products inside a matrix product.
-PRODUCTS_PER_ROW = 1000
+# Sending a row to a cell is weighed like this many comparisons inside one.
+COMPARISONS_PER_ROW = 1000
 TRIAL_PAIRS = 4000
 NO_CELL = np.iinfo(np.int64).max
 
@@ -96,4 +96,4 @@ def plan_hash(n_vectors: int, threshold: float, recall: float, n_probes: int, se
         n_tables = math.ceil(math.log(1 - recall) / math.log(1 - (n_met + 1) / (TRIAL_PAIRS + 2)))
         plans.append(replace(plan, n_tables=n_tables))
     n_rows = n_vectors * (1 + n_probes)
-    return min(plans, key=lambda plan: plan.n_tables * (PRODUCTS_PER_ROW + n_rows * by_chance**plan.n_lattices))
+    return min(plans, key=lambda plan: plan.n_tables * (COMPARISONS_PER_ROW + n_rows * by_chance**plan.n_lattices))

@@ -5,8 +5,10 @@ import math
 import numpy as np
 import pyarrow as pa
 
+from billsift.llm import embedding_dedup
 from billsift.llm.embedding_dedup import EmbeddingSettings, embedding_components
 from billsift.llm.lattice import NO_CELL, ROOTS, meeting_cells, nearest_e8, plan_hash
+from billsift.llm.sign_sketch import differing_bits, sign_sketches, sketch_radius
 from tests.compare import tuples
 from tests.llm.corpora import frame, with_clashing_columns
 
@@ -40,6 +42,29 @@ def test_plans_keep_their_recall_as_cells_get_finer():
         assert met.mean() > 0.95
 
 
+def test_sketches_let_close_pairs_pass_and_stop_distant_ones():
+    def passing(cosine):
+        left, right = np.split(sign_sketches(pairs_at(cosine, 2000, 7), seed=0), 2)
+        distances = differing_bits(left, right).diagonal()
+        assert (distances == np.unpackbits(left ^ right, axis=1).sum(axis=1)).all()
+        return (distances <= sketch_radius(0.9, 0.01)).mean()
+
+    assert 0.985 < passing(0.9) < 1 and passing(0.5) < 0.001
+
+
+def test_only_vectors_with_a_near_sketch_travel_and_a_pair_only_once(spark, monkeypatch):
+    screen, n_visits = embedding_dedup._promising_visits, []
+
+    def counting(*arguments):
+        visits = screen(*arguments)
+        n_visits.append(visits.count())
+        return visits
+
+    monkeypatch.setattr(embedding_dedup, "_promising_visits", counting)
+    found = grouped(spark, list(enumerate([*pairs_at(0.999, 100, 1), *pairs_at(0, 400, 2)])))
+    assert sum(row[1] for row in found) == 200 and n_visits == [200]
+
+
 def test_recall_just_above_the_threshold_and_nothing_just_below(spark):
     found = grouped(spark, list(enumerate([*pairs_at(0.9001, 300, 1), *pairs_at(0.8999, 300, 2)])))
     assert all(row == (row[0], 0, row[0], True) for row in found[600:])
