@@ -28,6 +28,11 @@ def block_key(expressions: Sequence[str]) -> str:
     return f"struct({fields})"
 
 
+def with_block_hash(invoices: DataFrame, block_on: Sequence[str]) -> DataFrame:
+    """Set `block_hash`, a bigint that the invoices of one block share, by which they can be sorted and looked up."""
+    return invoices.drop("block_hash").selectExpr("*", f"xxhash64({block_key(block_on)}) AS block_hash")
+
+
 def match_fields(
     invoices: DataFrame, block_on: Sequence[str], *carried: str, id_column: str = "record_id"
 ) -> DataFrame:

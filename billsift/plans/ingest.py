@@ -27,6 +27,7 @@ DERIVED_TABLES = (
     schemas.REVIEW_QUEUE,
     schemas.BRIEFING,
     schemas.APPLIED_CHANGES,
+    schemas.INVOICES_BY_BLOCK,
     schemas.QUARANTINE,
 )
 

@@ -11,15 +11,17 @@ from billsift.operators.checks import check_invoices
 from billsift.operators.cleaning import with_name_key
 from billsift.operators.frames import broadcast_if_few, lookup_table, stack, summarize
 from billsift.operators.linkage import duplicates_involving
-from billsift.operators.queue import build_queue
-from billsift.operators.scoring import attach_sides
+from billsift.operators.queue import all_reasons, build_queue
+from billsift.operators.scoring import attach_sides, with_block_hash
 from billsift.plans.result import JobResult
-from billsift.plans.review import stored_queue, stored_reasons, stored_settings
+from billsift.plans.review import stored_queue, stored_settings
 from billsift.plans.validate import stored_rules
 from billsift.schemas import DUPLICATE_FINDINGS, INVOICES, REVIEW_QUEUE, STORED_INVOICES, VALIDATION_FINDINGS, Table
 from billsift.session import materialize, run_together
-from billsift.sources.lookups import look_up
-from billsift.sources.store import Store
+from billsift.sources.lookups import KeyRanges, look_up
+from billsift.sources.store import Store, in_lookup_order
+
+RESULTS = (VALIDATION_FINDINGS, DUPLICATE_FINDINGS, REVIEW_QUEUE)
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,19 @@ def store_queue(store: Store) -> None:
     store.replace(REVIEW_QUEUE, stored_queue(store))
 
 
+def prepare_lookups(store: Store) -> None:
+    """Sort the stored results by record, and keep a copy of the invoices sorted by block. Does not commit.
+
+    An update then reads only the files that hold its records and their possible partners.
+    """
+    hashed = with_block_hash(store.read(INVOICES), stored_settings(store).block_on)
+    run_together(
+        store.spark,
+        partial(store.replace, schemas.INVOICES_BY_BLOCK, in_lookup_order(schemas.INVOICES_BY_BLOCK, hashed)),
+        *(partial(store.sort, table) for table in filter(store.has, RESULTS)),
+    )
+
+
 def apply_updates(store: Store, updates: DataFrame) -> Refreshed:
     """Merge `updates` by `change_invoices`. Does not commit.
 
@@ -77,11 +92,15 @@ def change_invoices(store: Store, rows: DataFrame) -> Refreshed:
     store.drop(schemas.BRIEFING)
     before, upserted = store.read(INVOICES), rows.where("NOT deleted").select(INVOICES.columns)
     write_invoices = partial(store.upsert, STORED_INVOICES, rows, "deleted")
-    if not any(map(store.has, (VALIDATION_FINDINGS, DUPLICATE_FINDINGS, REVIEW_QUEUE))):
+    if not any(map(store.has, RESULTS)):
         write_invoices()
         return Refreshed(None, None, None)
 
-    touched = broadcast_if_few(rows.select("record_id"))
+    touched = _Records(broadcast_if_few(rows.select("record_id")))
+    if store.has(schemas.INVOICES_BY_BLOCK) and (settings := stored_settings(store)):
+        hashed = with_block_hash(rows, settings.block_on)
+        before = look_up(store.read(schemas.INVOICES_BY_BLOCK), hashed.where("NOT deleted"), "block_hash")
+        store.upsert(schemas.INVOICES_BY_BLOCK, hashed, "deleted")
     findings, pairs, _ = run_together(
         store.spark,
         lambda: _refresh_findings(store, upserted, touched) if store.has(VALIDATION_FINDINGS) else None,
@@ -91,35 +110,45 @@ def change_invoices(store: Store, rows: DataFrame) -> Refreshed:
     return Refreshed(findings, pairs, _refresh_queue(store, touched, pairs) if store.has(REVIEW_QUEUE) else None)
 
 
-def _refresh_findings(store: Store, upserted: DataFrame, touched: DataFrame) -> DataFrame:
-    old = _of_records(store.read(VALIDATION_FINDINGS), touched)
+class _Records:
+    """Some distinct record `ids`, and the `ranges` of a stored table that can hold them."""
+
+    def __init__(self, ids: DataFrame):
+        self.ids, self.ranges = ids, KeyRanges(ids, "record_id")
+
+    def rows_in(self, rows: DataFrame) -> DataFrame:
+        return self.ranges.narrow(rows, "record_id").join(self.ids, "record_id", "left_semi")
+
+
+def _refresh_findings(store: Store, upserted: DataFrame, touched: _Records) -> DataFrame:
+    old = touched.rows_in(store.read(VALIDATION_FINDINGS))
     lines = look_up(store.read(schemas.LINE_ITEMS), upserted, "record_id")
     new = check_invoices(upserted, lines, stored_rules(store))
     return changes.finding_changes(_store_differences(store, VALIDATION_FINDINGS, old, new))
 
 
-def _refresh_pairs(store: Store, before: DataFrame, upserted: DataFrame, touched: DataFrame) -> DataFrame:
-    marked = attach_sides(store.read(DUPLICATE_FINDINGS), touched.toDF("id"), "left")
+def _refresh_pairs(store: Store, before: DataFrame, upserted: DataFrame, touched: _Records) -> DataFrame:
+    stored = touched.ranges.narrow(store.read(DUPLICATE_FINDINGS), *schemas.PAIR_IDS)
+    marked = attach_sides(stored, touched.ids.toDF("id"), "left")
     old = marked.where("id_a IS NOT NULL OR id_b IS NOT NULL").drop("id_a", "id_b")
-    new = duplicates_involving(upserted, before.join(touched, "record_id", "left_anti"), stored_settings(store))
+    new = duplicates_involving(upserted, before.join(touched.ids, "record_id", "left_anti"), stored_settings(store))
     return changes.pair_changes(_store_differences(store, DUPLICATE_FINDINGS, old, new))
 
 
-def _refresh_queue(store: Store, touched: DataFrame, changed_pairs: DataFrame | None) -> DataFrame:
+def _refresh_queue(store: Store, touched: _Records, changed_pairs: DataFrame | None) -> DataFrame:
     """Rebuild the rows of the updated invoices and of those that gained or lost them as a partner."""
     affected = touched
     if changed_pairs is not None:
         partners = changed_pairs.selectExpr("explode(array(record_id_a, record_id_b)) AS record_id")
-        affected = lookup_table(stack([touched, partners]).distinct())
-    old = _of_records(store.read(REVIEW_QUEUE), affected)
-    new = build_queue(_of_records(stored_reasons(store), affected), _of_records(store.read(INVOICES), affected))
+        affected = _Records(lookup_table(stack([touched.ids, partners]).distinct()))
+    old = affected.rows_in(store.read(REVIEW_QUEUE))
+    findings = affected.ranges.narrow(store.read(VALIDATION_FINDINGS), "record_id")
+    pairs = affected.ranges.narrow(store.read(DUPLICATE_FINDINGS), *schemas.PAIR_IDS)
+    reasons = all_reasons(findings, pairs).join(affected.ids, "record_id", "left_semi")
+    new = build_queue(reasons, affected.rows_in(store.read(INVOICES)))
     return changes.queue_changes(_store_differences(store, REVIEW_QUEUE, old, new))
 
 
-def _of_records(rows: DataFrame, record_ids: DataFrame) -> DataFrame:
-    return rows.join(record_ids, "record_id", "left_semi")
-
-
 def _store_differences(store: Store, table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
     """Turn the table's `old` rows into the `new` ones, writing only those that differ, and return the differences."""
     differing = materialize(changes.differences(old, new, table.key))

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from billsift.operators.linkage import flag_duplicates
 from billsift.operators.queue import all_reasons, build_queue, priority_bands, queue_summary, worst
 from billsift.plans.result import JobResult, Reports
-from billsift.schemas import BRIEFING, DUPLICATE_FINDINGS, INVOICES, REVIEW_QUEUE, VALIDATION_FINDINGS
+from billsift.schemas import (
+    BRIEFING,
+    DUPLICATE_FINDINGS,
+    INVOICES,
+    INVOICES_BY_BLOCK,
+    REVIEW_QUEUE,
+    VALIDATION_FINDINGS,
+)
 from billsift.settings import DEFAULT_MATCH, MatchSettings, Weights
 from billsift.sources.store import Store
 
@@ -36,7 +43,7 @@ def queue_reports(queue: DataFrame, invoices: DataFrame) -> Reports:
 def store_duplicates(store: Store, settings: MatchSettings = DEFAULT_MATCH) -> None:
     """Write the flagged pairs together with the settings behind them, and drop what was built on the old ones."""
     store.replace(DUPLICATE_FINDINGS, flag_duplicates(store.read(INVOICES), settings), json.dumps(asdict(settings)))
-    store.drop(REVIEW_QUEUE, BRIEFING)
+    store.drop(REVIEW_QUEUE, BRIEFING, INVOICES_BY_BLOCK)
 
 
 def stored_settings(store: Store) -> MatchSettings | None:

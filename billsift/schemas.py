@@ -9,11 +9,15 @@ MONEY_SUM = "decimal(28,2)"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their Spark SQL types, and the columns that identify a row."""
+    """A table's name, its columns with their Spark SQL types, and the columns that identify a row.
+
+    `looked_up_by` names the columns by which its rows are sought, if that is not the key.
+    """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
+    looked_up_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -151,7 +155,12 @@ APPLIED_CHANGES = Table(
 
 # What the streams store.
 
-INVOICE_VERSIONS = Table("invoice_versions", {"change_id": "bigint", **INVOICES.types}, key=("change_id",))
+INVOICES_BY_BLOCK = Table(
+    "invoices_by_block", {**INVOICES.types, "block_hash": "bigint"}, INVOICES.key, looked_up_by=("block_hash",)
+)
+INVOICE_VERSIONS = Table(
+    "invoice_versions", {"change_id": "bigint", **INVOICES_BY_BLOCK.types}, ("change_id",), looked_up_by=("block_hash",)
+)
 VERSION_FINDINGS = Table(
     "version_findings", {"change_id": "bigint", **VALIDATION_FINDINGS.types}, key=("change_id", "check_name")
 )
@@ -189,6 +198,7 @@ STORED_TABLES = (
     REVIEW_QUEUE,
     QUARANTINE,
     APPLIED_CHANGES,
+    INVOICES_BY_BLOCK,
     INVOICE_VERSIONS,
     VERSION_FINDINGS,
     VERSION_PAIRS,

@@ -10,19 +10,33 @@ from billsift.session import scratch_folder
 MAX_RANGES = 32
 
 
-def look_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """`narrow_to` for a bigint column, with a predicate by which Parquet skips files and pages that are sorted by it.
+class KeyRanges:
+    """A few ranges that cover the values of the bigint column `key` in `wanted` and leave out the widest gaps.
 
-    The predicate is a few ranges that cover the wanted keys and leave out the widest gaps between them.
+    `listed` has the values. If they are too many to broadcast it is None, and everything is covered.
     """
-    listed = wanted.select(key).dropna().distinct().limit(frames.BROADCAST_ROWS + 1).toArrow()
-    if len(listed) > frames.BROADCAST_ROWS:
+
+    def __init__(self, wanted: DataFrame, key: str):
+        listed = wanted.select(key).dropna().distinct().limit(frames.BROADCAST_ROWS + 1).toArrow()
+        self.listed = listed if len(listed) <= frames.BROADCAST_ROWS else None
+        keys = np.sort(listed[key].to_numpy())
+        widest = np.argsort(np.diff(keys).view(np.uint64))[1 - MAX_RANGES :]
+        self._ranges = [(run[0], run[-1]) for run in np.split(keys, np.sort(widest) + 1) if len(run)]
+
+    def narrow(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The rows with any of `columns` in a range. Parquet skips the files and pages that hold none."""
+        if self.listed is None:
+            return rows
+        covered = (f"{name} >= {low}L AND {name} <= {high}L" for name in columns for low, high in self._ranges)
+        return rows.where(" OR ".join(covered) or "false")
+
+
+def look_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """`narrow_to` for a bigint column, reading only the `KeyRanges` of `wanted`."""
+    ranges = KeyRanges(wanted, key)
+    if ranges.listed is None:
         return rows
-    keys = np.sort(listed[key].to_numpy())
-    widest = np.argsort(np.diff(keys).view(np.uint64))[1 - MAX_RANGES :]
-    runs = np.split(keys, np.sort(widest) + 1)
-    covered = " OR ".join(f"{key} >= {run[0]}L AND {key} <= {run[-1]}L" for run in runs if len(run))
-    return frames.narrow_to(rows.where(covered or "false"), rows.sparkSession.createDataFrame(listed), key)
+    return frames.narrow_to(ranges.narrow(rows, key), rows.sparkSession.createDataFrame(ranges.listed), key)
 
 
 class FixedTable:

@@ -86,7 +86,8 @@ class Store:
         parts.append(self._write(table, rows))
         entry["appends"] = count = entry.get("appends", 0) + 1
         while count % APPENDS_PER_MERGE == 0:
-            parts[-APPENDS_PER_MERGE:] = [self._write(table, self._scan(table.ddl, parts[-APPENDS_PER_MERGE:]))]
+            merged = in_lookup_order(table, self._scan(table.ddl, parts[-APPENDS_PER_MERGE:]))
+            parts[-APPENDS_PER_MERGE:] = [self._write(table, merged)]
             count //= APPENDS_PER_MERGE
 
     def upsert(self, table: Table, rows: DataFrame, deleted: str = "false") -> None:
@@ -101,10 +102,14 @@ class Store:
         rows = rows.sortWithinPartitions(*table.key)
         upserts.append(self._write(table, rows, f"{deleted} AS deleted", f"{len(upserts)} AS layer"))
 
+    def sort(self, table: Table) -> None:
+        """Rewrite a table as one folder, `in_lookup_order`."""
+        self.replace(table, in_lookup_order(table, self.read(table)), self.recipe(table))
+
     def compact(self, table: Table) -> None:
         """Rewrite a table that has gathered appends or upserts as one folder, to make it cheaper to read."""
         if len(_folders(self._tables.get(table.name, {}))) > 1:
-            self.replace(table, self.read(table), self.recipe(table))
+            self.sort(table)
 
     def drop(self, *tables: Table) -> None:
         """Forget these tables, so that they read as empty. Their files stay."""
@@ -147,5 +152,11 @@ class Store:
         return upserts if len(parts) == 1 else latest_per(upserts, table.key, "layer")
 
 
+def in_lookup_order(table: Table, rows: DataFrame) -> DataFrame:
+    """Sort a table's rows so that Parquet's statistics let a lookup skip most files."""
+    order = [*table.looked_up_by, *table.key]
+    return rows.orderBy(*order) if order else rows
+
+
 def _folders(entry: dict[str, Any]) -> list[str]:
     return [*entry.get("parts", []), *entry.get("upserts", [])]

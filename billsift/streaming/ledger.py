@@ -7,7 +7,7 @@ from billsift.operators import feeds
 from billsift.operators.changes import newer_than
 from billsift.operators.cleaning import clean_invoices
 from billsift.plans.audit import store_all_findings
-from billsift.plans.refresh import apply_updates, change_invoices, store_queue
+from billsift.plans.refresh import apply_updates, change_invoices, prepare_lookups, store_queue
 from billsift.plans.review import stored_settings
 from billsift.schemas import INVOICE_FEED, INVOICES, QUARANTINE, REVIEW_QUEUE, STORED_INVOICES
 from billsift.session import materialize, run_together
@@ -50,5 +50,6 @@ def maintain_queue(
     if not store.has(REVIEW_QUEUE) or stored_settings(store) != settings:
         store_all_findings(store, settings)
         store_queue(store)
+        prepare_lookups(store)
         store.commit()
     return upsert_invoices(updates, store_folder, every)

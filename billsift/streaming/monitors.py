@@ -11,11 +11,11 @@ from billsift.operators.changes import invoice_versions
 from billsift.operators.frames import summarize
 from billsift.operators.linkage import duplicate_versions, screen_versions
 from billsift.operators.reconciliation import line_balances
-from billsift.operators.scoring import block_key
+from billsift.operators.scoring import block_key, with_block_hash
 from billsift.session import run_together
 from billsift.settings import DEFAULT_MATCH, MatchSettings
-from billsift.sources.lookups import FixedTable
-from billsift.sources.store import Store
+from billsift.sources.lookups import FixedTable, look_up
+from billsift.sources.store import Store, in_lookup_order
 from billsift.streaming.sink import write_to_store
 
 LATE_AFTER_HOURS = 24
@@ -62,11 +62,10 @@ def screen_arrivals(
     settings: MatchSettings = DEFAULT_MATCH,
 ) -> StreamingQuery:
     """Append an alert to `duplicate_alerts` whenever an arriving version seems to repeat an invoice in `history`."""
-    block_hash = f"xxhash64({block_key(settings.block_on)}) AS block_hash"
-    by_block = FixedTable(history.selectExpr("*", block_hash), "block_hash")
+    by_block = FixedTable(with_block_hash(history, settings.block_on), "block_hash")
 
     def screen(store: Store, versions: DataFrame) -> None:
-        nearby = by_block.matching(versions.selectExpr(block_hash))
+        nearby = by_block.matching(with_block_hash(versions, settings.block_on))
         store.append(schemas.DUPLICATE_ALERTS, screen_versions(versions, nearby, settings))
 
     return write_to_store(invoice_versions(updates), store_folder, schemas.DUPLICATE_ALERTS.name, screen, every)
@@ -78,14 +77,19 @@ def pair_arrivals(
     """Append to `version_pairs` each two arriving versions that seem to be one bill, however far apart they arrive.
 
     Earlier versions are kept in a table rather than in keyed state, where a large party would be one task's to search.
+    It is sorted by block, and sorted anew if the stream is restarted with another `block_on`.
     """
+    kept, recipe = schemas.INVOICE_VERSIONS, block_key(settings.block_on)
 
     def pair(store: Store, versions: DataFrame) -> None:
-        earlier = store.read(schemas.INVOICE_VERSIONS)
+        if store.recipe(kept) != recipe:
+            store.replace(kept, in_lookup_order(kept, with_block_hash(store.read(kept), settings.block_on)), recipe)
+        hashed = with_block_hash(versions, settings.block_on)
+        earlier = look_up(store.read(kept), hashed, "block_hash")
         run_together(
             store.spark,
             lambda: store.append(schemas.VERSION_PAIRS, duplicate_versions(versions, earlier, settings)),
-            lambda: store.append(schemas.INVOICE_VERSIONS, versions),
+            lambda: store.append(kept, hashed.sortWithinPartitions("block_hash")),
         )
 
     return write_to_store(invoice_versions(updates), store_folder, schemas.VERSION_PAIRS.name, pair, every)

@@ -9,15 +9,18 @@ from pyspark.errors import StreamingQueryException
 
 from billsift import schemas
 from billsift.operators.checks import PAYMENT_RULES
+from billsift.plans import refresh
 from billsift.plans.ingest import attach
 from billsift.plans.validate import stored_rules, validate
 from billsift.schemas import INVOICE_FEED, INVOICE_UPDATES, INVOICES, LINE_ITEMS
+from billsift.settings import MatchSettings
 from billsift.sources import lookups
 from billsift.sources.parquet import ParquetLedger
 from billsift.sources.store import Store
 from billsift.streaming import monitors
 from billsift.streaming.ledger import ingest_feed, maintain_queue, upsert_invoices
 from tests.compare import assert_same_rows, stated, tuples
+from tests.ledgers import FIRST_MOMENT, arrow_table, frame, invoice, line, write_ledger
 
 # By the query that states its result: a stream's job, what arrives, the fixed tables it needs, and what it keeps.
 STREAMS = {
@@ -34,6 +37,10 @@ STREAMS = {
 COMMIT = Store.commit
 
 
+def upsert(record_id, **changes):
+    return invoice(record_id, **changes) | {"change_id": record_id, "op": "upsert", "changed_at": FIRST_MOMENT}
+
+
 def fail_before_commit(store):
     raise OSError(f"simulated failure before version {store.version + 1}")
 
@@ -115,6 +122,41 @@ def test_a_lookup_in_a_fixed_table_reads_only_the_files_that_hold_its_keys(spark
     assert table.matching(wanted.limit(0)).isEmpty()
 
 
+def test_an_update_of_the_live_queue_filters_every_scan(spark, tmp_path, monkeypatch):
+    invoices = [invoice(n, party_id=f"V{n // 2}") for n in range(40)]
+    write_ledger(tmp_path, {INVOICES.name: invoices, LINE_ITEMS.name: list(map(line, range(40)))})
+    attach(spark, tmp_path, tmp_path / "store")
+    maintain_queue(ParquetLedger(spark, tmp_path).stream(INVOICE_UPDATES), tmp_path / "store").awaitTermination()
+    store = Store.open(spark, tmp_path / "store")
+    tables = (INVOICES, LINE_ITEMS, schemas.INVOICES_BY_BLOCK, *refresh.RESULTS)
+    filters, materialize, search = {}, refresh.materialize, refresh.duplicates_involving
+
+    def noting_scans(rows):
+        leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName().startswith("Scan parquet"):
+                folder = leaf.relation().location().rootPaths().head().toString()
+                filters.setdefault(folder, []).append(leaf.metadata().apply("PushedFilters"))
+        return rows
+
+    monkeypatch.setattr(refresh, "materialize", lambda rows: materialize(noting_scans(rows)))
+    monkeypatch.setattr(refresh, "duplicates_involving", lambda new, old, how: search(new, noting_scans(old), how))
+    moved = refresh.apply_updates(store, frame(spark, INVOICE_UPDATES, [upsert(3, party_id="V10")]))
+    changed = tuples(moved.pairs, *schemas.PAIR_IDS, "change")
+    assert changed == [(2, 3, "removed"), (3, 20, "added"), (3, 21, "added")]
+    assert all("GreaterThanOrEqual" in pushed for table in tables for pushed in filters[store.path(table)])
+
+
+def test_arrivals_are_still_paired_after_a_restart_with_another_block_key(spark, tmp_path):
+    inbox = ParquetLedger(spark, tmp_path)
+    Path(inbox.path(INVOICE_UPDATES)).mkdir()
+    for n, column in enumerate(["party_id", "invoice_amount"]):
+        pq.write_table(arrow_table(INVOICE_UPDATES, [upsert(n)]), f"{inbox.path(INVOICE_UPDATES)}/{n}.parquet")
+        settings = MatchSettings(block_on=(column,))
+        monitors.pair_arrivals(inbox.stream(INVOICE_UPDATES), tmp_path / "store", settings=settings).awaitTermination()
+    assert tuples(Store.open(spark, tmp_path / "store").read(schemas.VERSION_PAIRS), *schemas.PAIR_IDS) == [(0, 1)]
+
+
 def test_a_feed_keeps_the_stored_findings_current(spark, awkward_folder, tmp_path):
     attach(spark, awkward_folder, tmp_path)
     before = tuples(validate(spark, tmp_path).rows)
