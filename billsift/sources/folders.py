@@ -31,6 +31,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._child(name))]
 
+    def n_bytes(self, name: str) -> int:
+        """The size of the files at or under `name`."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
