@@ -23,8 +23,9 @@ from billsift.llm.packing import pack_documents
 from billsift.llm.quality import score_quality, train_quality
 from billsift.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from billsift.llm.warc import read_warc, write_warc
-from billsift.operators.frames import summarize
+from billsift.operators.frames import cores, summarize
 from billsift.session import scratch_folder
+from billsift.sources.folders import Folder
 
 # The documents whose labels, and whose language, are never learned from, so that accuracy can be measured on them.
 LABEL_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
@@ -32,12 +33,22 @@ LANGUAGE_HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+# Parquet's default size of a row group, which a scan cannot split.
+ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The `documents`. A lone file that may be a single row group, and so a single task, is dealt over all cores."""
+    docs = read_table(spark, folder, "documents")
+    if len(docs.inputFiles()) == 1 and Folder(spark, folder).n_bytes("documents.parquet") <= ROW_GROUP_BYTES:
+        return docs.repartition(cores(docs))
+    return docs
+
+
 def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
     """One column of the labels that may be learned from, as `label`."""
     labels = read_table(spark, folder, "labels").where(f"NOT ({LABEL_HELD_OUT})")
@@ -66,19 +77,19 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality; from 0.3 on it is predicted to be."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     scored = score_quality(docs, train_quality(docs, training_labels(spark, folder, "quality")))
     return scored.selectExpr("doc_id", f"{LABEL_HELD_OUT} AS held_out", "score", "int(score >= 0.3D) AS predicted")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each document, where documents link if they share 80% of their five-word shingles."""
-    return JaccardJoin(read_table(spark, folder, "documents")).components()
+    return JaccardJoin(read_documents(spark, folder)).components()
 
 
 def license_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how often and where it names a common license, all labels found, and the best similarity."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     names_only = f"FILTER (WHERE template < {len(LICENSE_NAMES)})"
     found = summarize(
         find_licenses(docs),
@@ -95,7 +106,7 @@ def license_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, by profiles learned from two thirds of them."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     identified = identify_languages(docs, learn_languages(docs.where(f"NOT ({LANGUAGE_HELD_OUT})")))
     return identified.selectExpr("doc_id", f"{LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score")
 
@@ -107,7 +118,7 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, and how near the nearest example is; from 0.5 on it is predicted to be."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     return score_toxicity(docs, toxicity_model(docs, folder)).selectExpr(
         "doc_id",
         f"{LABEL_HELD_OUT} AS held_out",
@@ -119,12 +130,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where the tokens of each document lie in sequences of 2,048."""
-    return packed_pieces_of(read_table(spark, folder, "documents")).drop("ids")
+    return packed_pieces_of(read_documents(spark, folder)).drop("ids")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: whether it holds benchmark items, how many, and the best similarity."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     leaks = find_leaks(docs, read_table(spark, folder, "benchmark"))
     found = summarize(leaks, DOCUMENT_KEY, "true AS contaminated", "count(*) AS n_items", "max(similarity) AS score")
     every_row = _with_findings(keyed_texts(docs).drop("text"), found)
@@ -133,7 +144,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its lines, how many of them are dropped as boilerplate, and the SHA-256 of the rest."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_documents(spark, folder).select("doc_id", "text")
     kept = apply_keep_bitmaps(docs, keep_bitmaps(docs)).select("row.doc_id", "kept.*")
     return kept.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256")
 
