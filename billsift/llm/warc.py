@@ -40,6 +40,8 @@ RECORDS = pa.schema(
 )
 # Zstandard refuses to train on fewer samples than about this.
 MIN_SAMPLES = 16
+# The schemes that Hadoop names otherwise than Arrow does.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 @dataclass(frozen=True)
@@ -160,4 +162,5 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _locate(path: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a path as Spark prints it, which has a scheme but is not percent-encoded."""
-    return FileSystem.from_uri(quote(path, safe=":/@"))
+    scheme, _, rest = path.partition(":")
+    return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe=':/@')}")

@@ -3,11 +3,13 @@
 import base64
 import hashlib
 import struct
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 import zstandard
 
+from billsift.llm import warc
 from billsift.llm.warc import ArchiveSettings, read_warc, write_warc
 from billsift.llm.warc_format import parse_archive
 from tests.compare import tuples
@@ -81,3 +83,10 @@ def test_a_used_folder_is_refused_and_a_cut_file_is_noticed(spark, tmp_path):
     archive.write_bytes(archive.read_bytes()[:-9])
     with archive.open("rb") as file, pytest.raises(ValueError, match="ends within a record"):
         list(parse_archive(file))
+
+
+def test_hadoop_paths_are_given_to_arrow_in_its_own_terms(monkeypatch):
+    # The locations are made up for the test.
+    monkeypatch.setattr(warc, "FileSystem", SimpleNamespace(from_uri=str))
+    assert warc._locate("s3a://example/my pages") == "s3://example/my%20pages"
+    assert warc._locate("hdfs://example:8020/100%") == "hdfs://example:8020/100%25"
