@@ -16,8 +16,9 @@ from billsift.llm.joins import DOCUMENT_KEY, keyed_texts
 from billsift.llm.license_templates import STANDARD_TEMPLATES, Template
 from billsift.operators.frames import summarize
 
-# A word is a run of a-z, digits and characters beyond ASCII, once A-Z are lower-cased.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII; A-Z are lower-cased. The JVM matches this class
+# several times faster than the same one written as a negation.
+WORD = "[a-zA-Z0-9\x80-\U0010ffff]+"
 WORDS = (
     "regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),"
     f" {literal(WORD)}, 0)"
@@ -47,7 +48,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = STANDARD_TEMP
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """For every row, the `DOCUMENT_KEY` and `n_words` as `find_licenses` counts them."""
-    return keyed_texts(docs).selectExpr(*DOCUMENT_KEY, f"bigint(size({WORDS})) AS n_words")
+    return keyed_texts(docs).selectExpr(*DOCUMENT_KEY, f"bigint(regexp_count(text, {literal(WORD)})) AS n_words")
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template], short_gram: int) -> DataFrame:

@@ -36,6 +36,7 @@ def test_names_are_found_as_by_brute_force(spark, tmp_path, many_tasks):
         f"{prose('long', 50_000)} mit license",
         "mit license " * 500,
         "Licensed under CC BY-NC 4.0.",
+        " ".join(f"cc{chr(point)}by" for point in [*range(0x100), 0x2028, 0xFFFF, 0x10000, 0x10FFFF]),
     ]
     rows = [*enumerate(texts), (1, texts[1]), (2, "cc by"), (None, "apache license"), *odd_documents()]
     found = summary(spark, tmp_path, rows)
