@@ -2,6 +2,8 @@
 
 `from_csv` and plain casts forgive too much for a ledger: they repair stray quotes, trim spaces and round a third
 decimal away. Here anything doubtful becomes null, so that the caller can reject it.
+
+The one relaxation on offer is `inch_marks`: a quote is then plain text in a cell that starts without one.
 """
 
 from billsift.schemas import MONEY
@@ -12,6 +14,9 @@ _CELL = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
 _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _UNQUOTED_RECORD = r'\A[^"\r\n]++\z'
 _CELL_TEXT = rf'"?((?<="){_QUOTED_TEXT}|[^,]*+)"?,'
+_INCH_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,\r\n]*+)'
+_INCH_RECORD = rf"\A{_INCH_CELL}(?:,{_INCH_CELL})*+\z"
+_UNFINISHED_RECORD = rf'\A(?:{_INCH_CELL},)*+"{_QUOTED_TEXT}\z'
 
 # How a value of each type must be written.
 _FORMATS = {
@@ -21,15 +26,39 @@ _FORMATS = {
 }
 
 
-def split_record(record: str) -> str:
-    """The cells of one record, without their outer quotes. Null if the record is null, empty or malformed."""
+def split_record(record: str, inch_marks: bool = False) -> str:
+    """The cells of one record as they would stand between quotes. Null if the record is null, empty or malformed."""
+    with_inch_marks = f"""WHEN {record} <> '' AND {record} RLIKE r'{_INCH_RECORD}' THEN transform(
+        regexp_extract_all(concat({record}, ','), r'({_INCH_CELL}),', 1),
+        cell -> IF(startswith(cell, '"'), substring(cell, 2, length(cell) - 2), replace(cell, '"', '""'))
+    )"""
     return f"""CASE
         WHEN {record} RLIKE r'{_UNQUOTED_RECORD}' THEN split({record}, ',')
         WHEN {record} <> '' AND {record} RLIKE r'{_RECORD}'
             THEN regexp_extract_all(concat({record}, ','), r'{_CELL_TEXT}', 1)
+        {with_inch_marks if inch_marks else ""}
     END"""
 
 
+def opens_quote(line: str, inch_marks: bool = False) -> str:
+    """Whether a record that starts with `line` is inside a quoted cell where the line ends."""
+    if inch_marks:
+        return f"""(contains({line}, '"') AND {line} RLIKE r'{_UNFINISHED_RECORD}')"""
+    return f"""((octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1)"""
+
+
+def closes_quote(line: str, inch_marks: bool = False) -> str:
+    """Whether a record that is inside a quoted cell where `line` starts ends with that line, well-formed or not."""
+    if inch_marks:
+        return f"""(contains({line}, '"') AND NOT concat('"', {line}) RLIKE r'{_UNFINISHED_RECORD}')"""
+    return opens_quote(line)
+
+
+def without_line_end(line: str) -> str:
+    """`line`, which was cut at a line feed, without the carriage return that may have come before that."""
+    return rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+
 def cell_text(cell: str) -> str:
     """The text of one of the cells that `split_record` gives. Null if it is empty."""
     return f"""nullif(replace({cell}, '""', '"'), '')"""

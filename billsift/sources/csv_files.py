@@ -29,43 +29,56 @@ def write_csv(rows: DataFrame, path: str) -> None:
     as_text(rows).write.options(**_DIALECT).csv(path)
 
 
-def read_cells(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:
-    """A file, or a folder of files with one header, as text columns. Empty cells are null; a ragged record fails.
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """A file, or a folder of files with one header, as text columns. Empty cells are null; a ragged record fails."""
+    names, records = _split_records(spark, path, inch_marks=False)
+    return records.select(*(F.expr(cell_text(f"cells[{place}]")).alias(name) for place, name in enumerate(names)))
 
-    If `position` names a column, that comes first and numbers the records from 1, in place of any of that name.
-    """
-    headers, records = read_records(spark, path)
-    names = next(csv.reader(list(headers.values())[:1]), [])
-    for file, header in headers.items():
-        if next(csv.reader([header])) != names:
-            raise ValueError(f"in {file}, the header does not conform to that of the first file")
-    parsed = records.selectExpr("*", computed_once(f"{split_record('record')} AS cells"))
-    whole_cells = f"""CASE
-        WHEN cells IS NULL THEN raise_error(concat('Unescaped quote or line break in: ', left(record, 200)))
-        WHEN size(cells) <> {len(names)} THEN raise_error(concat('Not {len(names)} cells in: ', left(record, 200)))
-        ELSE cells
-    END AS cells"""
-    columns = [F.expr(cell_text(f"cells[{place}]")).alias(name) for place, name in enumerate(names) if name != position]
-    numbers = [F.col("position").alias(position)] if position else []
-    return parsed.selectExpr("position", computed_once(whole_cells)).select(*numbers, *columns)
 
+def read_csv(
+    spark: SparkSession, path: str, table: Table, position: str | None = None, inch_marks: bool = False
+) -> DataFrame:
+    """The columns of `table`, bound by header name. Absent ones are null.
 
-def read_csv(spark: SparkSession, path: str, table: Table, position: str | None = None) -> DataFrame:
-    """The columns of `table`, bound by header name. Absent ones are null; an unreadable value fails the read.
-
-    `position` is as in `read_cells`.
+    A malformed record or an unreadable value fails the read, naming its file and line. With `inch_marks`, a quote is
+    text in a cell that starts without one. If `position` names a column, that comes first and numbers the records
+    from 1. The files are read when the result is, and must stay as they are until then.
     """
-    cells = read_cells(spark, path, position)
-    if table.columns[0] not in cells.columns:
+    names, records = _split_records(spark, path, inch_marks)
+    if table.columns[0] not in names:
         raise ValueError(f"{path} has no column {table.columns[0]}")
+    if repeated := [column for column in table.columns if names.count(column) > 1]:
+        raise ValueError(f"{path} has more than one column {repeated[0]}")
 
     def value(column: str, kind: str) -> str:
-        if column not in cells.columns:
+        if column not in names:
             return f"CAST(NULL AS {kind})"
         if kind == "string":
             return column
-        complaint = f"raise_error(concat('{table.name}.{column} is not a valid {kind}: ', {column}))"
+        complaint = _complaint(f"{table.name}.{column} is not a valid {kind}", column)
         return f"coalesce({typed_cell(column, kind)}, nvl2({column}, {complaint}, NULL))"
 
+    texts = (f"{cell_text(f'cells[{names.index(column)}]')} AS {column}" for column in table.columns if column in names)
     values = (f"{value(column, kind)} AS {column}" for column, kind in table.types.items())
-    return cells.selectExpr(*([position] if position else []), *values)
+    return records.selectExpr("*", *texts).selectExpr(*([f"position AS {position}"] if position else []), *values)
+
+
+def _split_records(spark: SparkSession, path: str, inch_marks: bool) -> tuple[list[str], DataFrame]:
+    """The names in the files' header, and the records with as many `cells`. Blank lines are skipped."""
+    headers, records = read_records(spark, path, inch_marks)
+    names = next(csv.reader(list(headers.values())[:1]), [])
+    for file, header in headers.items():
+        if next(csv.reader([header])) != names:
+            raise ValueError(f"in {file}, the header does not conform to that of the first file")
+    filled = records.where("record <> ''")
+    parsed = filled.selectExpr("*", computed_once(f"{split_record('record', inch_marks)} AS cells"))
+    whole_cells = f"""CASE
+        WHEN cells IS NULL THEN {_complaint("Unescaped quote or line break in", "record")}
+        WHEN size(cells) <> {len(names)} THEN {_complaint(f"Not {len(names)} cells in", "record")}
+        ELSE cells
+    END AS cells"""
+    return names, parsed.selectExpr("file", "line_no", "position", computed_once(whole_cells))
+
+
+def _complaint(problem: str, text: str) -> str:
+    return f"raise_error(concat(file, ', line ', line_no, ': {problem}: ', left({text}, 200)))"

@@ -1,102 +1,113 @@
 """Reading the records of CSV files in parallel, although a quoted cell may hold line breaks.
 
-A task that starts in the middle of a file cannot know whether it starts inside quotes. So it numbers its lines for
-both cases, and the count of quotes in the splits before it then says which case holds. Only the lines of records that
-have several are shuffled.
+A task that starts in the middle of a file cannot know whether it starts inside quotes. So a first pass follows both
+cases to the end of each split and keeps only how they end. Chaining these ends says which case holds, and the files
+are read again. Only the lines of records that have several are shuffled.
 """
 
 import sys
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
+from billsift.functions.csv_cells import closes_quote, opens_quote, without_line_end
 from billsift.operators.frames import summarize
-from billsift.session import materialize
+from billsift.sources.text_splits import Columns, follow_splits, read_lines, splits_by_file, with_split_facts
 
 # Tasks receive this module's code with the plan, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TALLIES = ("n_lines", "n_odd", "starts_if_closed", "starts_if_open")
-_LINES = f"split bigint, file string, offset bigint, line string, odd boolean, {' bigint, '.join(_TALLIES)} bigint"
-_SPLITS = pa.schema({"split": pa.int64(), "place": pa.int32(), "open": pa.bool_(), "before": pa.int64()})
+# Whether a split begins with a quote open.
+_CASES = ("closed", "open")
+_TALLIES = "nth bigint, is_edge boolean, " + ", ".join(
+    f"runs_on_if_{case} boolean, begun_if_{case} bigint, records_if_{case} bigint" for case in _CASES
+)
+_STARTS = pa.schema({"split": pa.int64(), "open": pa.bool_(), "lines_before": pa.int64(), "records_before": pa.int64()})
 
 
-def read_records(spark: SparkSession, path: str) -> tuple[dict[str, str], DataFrame]:
-    """The first line of each file at `path`, and all other records as `record` with their `position` from 1.
+def read_records(spark: SparkSession, path: str, inch_marks: bool = False) -> tuple[dict[str, str], DataFrame]:
+    """`join_lines` for the files at `path`. With `inch_marks`, a quote is text in a cell that starts without one."""
+    marks = f"{opens_quote('line', inch_marks)} AS opens", f"{closes_quote('line', inch_marks)} AS closes"
+    return join_lines(read_lines(spark, path).selectExpr("*", *marks))
 
-    Files count in the order of their names. Each record may end in LF or CRLF, and blank lines are skipped.
+
+def join_lines(lines: DataFrame) -> tuple[dict[str, str], DataFrame]:
+    """The first line of each file, and every other `record` with its `file`, first `line_no` and `n_lines`.
+
+    A record whose first line `opens` runs on to the next line that `closes`, and may end in LF or CRLF. `position`
+    counts the records that are not blank from 1, through the files in the order of their names.
     """
-    texts = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS offset",
-        "xxhash64(file, offset) AS split",
-        "value",
+    marked = lines.selectExpr("*", "offset = 0 AS has_header", r"line IN ('', '\r') AS is_blank")
+    tallied = follow_splits(marked, ["opens", "closes", "has_header", "is_blank"], _follow_quotes, _TALLIES)
+    files = splits_by_file(
+        summarize(
+            tallied.where("is_edge"),
+            ["file", "offset", "split"],
+            "max(IF(has_header AND nth = 1, line, NULL)) AS header",
+            f"max(struct({', '.join(tallied.columns[len(marked.columns) :])})) AS last",
+        )
     )
-    lines = materialize(texts.mapInArrow(_tally_lines, _LINES))
-    splits = summarize(
-        lines,
-        ["split"],
-        "collect_list(nvl2(file, struct(file, offset, line), NULL))[0] AS first",
-        *(f"max({tally}) AS {tally}" for tally in _TALLIES),
-    ).collect()
-    splits.sort(key=lambda split: split.first)
-    headers = {split.first.file: split.first.line.removesuffix("\r") for split in splits if split.first.offset == 0}
-
-    placed = lines.where("NOT offset <=> 0").join(F.broadcast(spark.createDataFrame(_chain(splits))), "split")
-    placed = placed.selectExpr(
-        "*",
-        "before + IF(open, starts_if_open, starts_if_closed) AS position",
-        "odd OR open <> (n_odd % 2 = 1) AS is_part",
+
+    def actual(tally: str) -> str:
+        return f"IF(open, {tally}_if_open, {tally}_if_closed)"
+
+    placed = with_split_facts(tallied.where("NOT has_header OR nth > 1"), _chain(files)).selectExpr(
+        "file",
+        f"records_before + {actual('records')} AS position",
+        "lines_before + nth AS line_no",
+        "line",
+        f"{actual('runs_on')} OR {actual('begun')} < nth AS is_part",
     )
-    single = placed.where(r"NOT is_part AND line NOT IN ('', '\r')").select("position", "line")
-    rejoined = r"array_join(sort_array(collect_list(struct(place, n_lines, line))).line, '\n')"
-    records = single.union(summarize(placed.where("is_part"), ["position"], rejoined))
-    without_ending = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
-    return headers, records.selectExpr("position", without_ending)
+    single = placed.where("NOT is_part").selectExpr("file", "position", "line_no", "1L AS n_lines", "line")
+    rejoined = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
+    several = summarize(placed.where("is_part"), ["file", "position"], "min(line_no)", "count(*)", rejoined)
+    headers = {file: splits[0].header.removesuffix("\r") for file, splits in files.items()}
+    return headers, single.union(several).selectExpr("* EXCEPT (line)", f"{without_line_end('line')} AS record")
 
 
-def _tally_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each line its split's running `_TALLIES`. Only a split's first line keeps its `file` and `offset`.
+def _follow_quotes(runs: Iterator[Columns]) -> Iterator[Columns]:
+    """Number a split's lines from 1 as `nth`, and tally them for both `_CASES`.
 
-    A line is `odd` if it has an odd number of quotes. Records that start are counted once as if the split began with
-    all quotes closed, and once as if it began with one open. A header starts none.
+    The tallies say whether a line's record `runs_on`, on which line it has `begun` (0: in an earlier split), and how
+    many `records` that are not blank have begun so far. A header is no record.
     """
-    current = totals = None
-    for batch in batches:
-        runs = pc.run_end_encode(batch["split"])
-        ends = runs.run_ends.to_pylist()
-        for split, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            if split != current:
-                current, totals = split, np.zeros((len(_TALLIES), 1), np.int64)
-            rows = batch[start:end]
-            is_first = totals[0] + np.arange(len(rows)) == 0
-            odd = pc.count_substring(rows["value"], '"').to_numpy() % 2
-            open_before = (totals[1] + odd.cumsum() - odd) % 2
-            blank = pc.is_in(rows["value"], pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
-            starts = ~blank & ~(is_first & (rows["offset"].to_numpy() == 0))
-            tallies = totals + np.cumsum([np.ones_like(odd), odd, starts & ~open_before, starts & open_before], axis=1)
-            totals = tallies[:, -1:]
-            first_only = pa.array(np.arange(len(rows)), mask=~is_first)
-            origin = {name: rows[name].take(first_only) for name in ("file", "offset")}
-            own = {"split": rows["split"], **origin, "line": rows["value"], "odd": odd == 1}
-            yield pa.record_batch(own | dict(zip(_TALLIES, tallies, strict=True)))
-
-
-def _chain(splits: list[Row]) -> pa.Table:
-    """For splits in order: whether each begins with a quote `open`, and how many records start `before` it."""
-    chained, before = [], 0
-    for file, own_splits in groupby(splits, lambda split: split.first.file):
-        is_open = False
-        for split in own_splits:
-            chained.append({"split": split["split"], "place": len(chained), "open": is_open, "before": before})
-            before += split.starts_if_open if is_open else split.starts_if_closed
-            is_open ^= split.n_odd % 2 == 1
+    last = {"runs_on": np.array([[False], [True]]), "begun": np.zeros((2, 1), int), "records": np.zeros((2, 1), int)}
+    n_before = 0
+    for marks in runs:
+        places = np.arange(len(marks["opens"]))
+        nth = n_before + 1 + places
+        is_header = marks["has_header"] & (nth == 1)
+        opens = marks["opens"] & ~is_header
+        # A line that both opens and closes turns the state around. One that does just one of these settles it.
+        turned = np.logical_xor.accumulate(opens & marks["closes"])
+        settled = np.maximum.accumulate(np.where(opens != marks["closes"], places, -1))
+        runs_on = np.where(settled >= 0, (opens ^ turned)[settled], last["runs_on"]) ^ turned
+        begins = ~np.hstack([last["runs_on"], runs_on[:, :-1]])
+        tallies = {
+            "runs_on": runs_on,
+            "begun": np.maximum.accumulate(np.where(begins, nth, last["begun"]), axis=1),
+            "records": last["records"] + np.cumsum(begins & ~marks["is_blank"] & ~is_header, axis=1),
+        }
+        by_case = {f"{name}_if_{case}": both[row] for row, case in enumerate(_CASES) for name, both in tallies.items()}
+        yield {"nth": nth, "is_edge": (nth == 1) | (nth == nth[-1]), **by_case}
+        n_before, last = nth[-1], {name: both[:, -1:] for name, both in tallies.items()}
+
+
+def _chain(files: dict[str, list[Row]]) -> pa.Table:
+    """For each split: whether it begins with a quote `open`, and how many lines and records come before it."""
+    starts, n_records = [], 0
+    for file, splits in files.items():
+        is_open, n_lines = False, 0
+        for split in splits:
+            starts.append(dict(zip(_STARTS.names, (split["split"], is_open, n_lines, n_records), strict=True)))
+            case = _CASES[is_open]
+            if begun := split.last[f"begun_if_{case}"]:
+                last_begun = n_lines + begun
+            n_lines, n_records = n_lines + split.last.nth, n_records + split.last[f"records_if_{case}"]
+            is_open = split.last[f"runs_on_if_{case}"]
         if is_open:
-            raise ValueError(f"{file} has a quote that is never closed")
-    return pa.Table.from_pylist(chained, _SPLITS)
+            raise ValueError(f"{file}, line {last_begun}: the record has a quote that is never closed")
+    return pa.Table.from_pylist(starts, _STARTS)
