@@ -4,8 +4,33 @@
 and the row's key does not, and different purposes give independent draws.
 """
 
+import sys
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import cloudpickle
+
 from billsift.functions.text import literal
 
+# Tasks receive this module's code with the plan, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+FIRST_TICKET, LAST_TICKET = -(2**63), 2**63 - 1
+# The five primes of the XXH64 specification.
+_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+
+
+class PairDraw(NamedTuple):
+    """The pairs whose `ticket` of both ids, the lower first, lies in a range.
+
+    `lowest` and `highest` are expressions of one row. A pair's range is the smallest that holds those of both its rows.
+    """
+
+    seed: int
+    purpose: str
+    lowest: str = f"{FIRST_TICKET}L"
+    highest: str = f"{LAST_TICKET}L"
+
 
 def ticket(seed: int, purpose: str, *keys: str) -> str:
     """A uniformly distributed bigint for the row with these keys."""
@@ -20,3 +45,22 @@ def fraction(seed: int, purpose: str, *keys: str) -> str:
 def draw(choices: int | str, seed: int, purpose: str, *keys: str) -> str:
     """A uniformly distributed bigint from 0 to `choices` - 1."""
     return f"pmod({ticket(seed, purpose, *keys)}, {choices})"
+
+
+def ticket_at(share: float) -> int:
+    """The ticket below which that `share` of all tickets lies."""
+    return min(max(FIRST_TICKET + round(share * 2**64), FIRST_TICKET), LAST_TICKET)
+
+
+def with_one_more_key(tickets: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """What each `ticket` would be with a further bigint key. Spark hashes each key with the hash so far as the seed."""
+    first, second, third, fourth, fifth = map(np.uint64, _PRIMES)
+
+    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
+        return values << bits | values >> (64 - bits)
+
+    mixed = (tickets.view(np.uint64) + fifth + 8) ^ (rotated(keys.view(np.uint64) * second, 31) * first)
+    mixed = rotated(mixed, 27) * first + fourth
+    mixed = (mixed ^ mixed >> 33) * second
+    mixed = (mixed ^ mixed >> 29) * third
+    return (mixed ^ mixed >> 32).view(np.int64)

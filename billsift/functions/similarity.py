@@ -17,6 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from billsift.functions.draws import with_one_more_key
+
 # Tasks receive this module's code with the plan, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -144,7 +146,8 @@ def compare_tiles(
     """For `Blocks.tiles`, the four signals and both members' `carried` fields of each pair that may reach `floor`.
 
     This is the tile-wise form of what `functions.signals` states for single pairs. Given `regions`, a pair counts only
-    in the first one whose amount and gap it fits, and not where both its members are guests.
+    in the first one whose amount and gap it fits, and not where both its members are guests. Members with a `draw`
+    form only the pairs of that `PairDraw`; the others are never compared.
     """
     id_weight, name_weight, amount_weight, date_weight = weights
     for tiles in batches:
@@ -155,6 +158,8 @@ def compare_tiles(
         if regions:
             guests, own_regions = members["guest"].to_numpy(zero_copy_only=False), members["region"].to_numpy()
         for left, right in _pairs_of(tiles["members"].value_lengths().to_numpy(), tiles["n_first"].to_numpy()):
+            if "draw" in members.column_names:
+                left, right = _drawn(members["draw"], left, right)
             if regions:
                 same, gap = amounts[left] == amounts[right], abs(days[left] - days[right])
                 fits = [(same == wanted) & (max_gap is None or gap <= max_gap) for wanted, max_gap in regions]
@@ -177,6 +182,15 @@ def compare_tiles(
             yield pa.record_batch(columns)
 
 
+def _drawn(draws: pa.StructArray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ids, own_tickets, lowest, highest = (field.to_numpy() for field in draws.flatten())
+    lower = np.where(ids[left] < ids[right], left, right)
+    tickets = with_one_more_key(own_tickets[lower], ids[left + right - lower])
+    from_lowest = tickets >= np.minimum(lowest[left], lowest[right])
+    wanted = np.flatnonzero(from_lowest & (tickets <= np.maximum(highest[left], highest[right])))
+    return left[wanted], right[wanted]
+
+
 def _pairs_of(sizes: np.ndarray, n_first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places of both members of every pair in consecutive tiles, about `PAIRS_PER_BATCH` at a time."""
     member, tile_end = np.arange(sizes.sum()), np.repeat(sizes.cumsum(), sizes)

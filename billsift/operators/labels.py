@@ -44,8 +44,17 @@ def labelled_candidates(
 
     The labels travel with the invoices, so the pairs, which are far more, are never shuffled for a join.
     """
-    marked = invoices.join(lookup_table(labelled_partners(truth)), "record_id", "left")
-    pairs = (score_candidates if scored else candidate_pairs)(marked, settings, "partners")
+    pair_up = score_candidates if scored else candidate_pairs
+    return labels_from_partners(pair_up(with_partners(invoices, truth), settings, "partners"))
+
+
+def with_partners(invoices: DataFrame, truth: DataFrame) -> DataFrame:
+    """Add each invoice's `labelled_partners`, which most do not have."""
+    return invoices.join(lookup_table(labelled_partners(truth)), "record_id", "left")
+
+
+def labels_from_partners(pairs: DataFrame) -> DataFrame:
+    """Turn the `partners` that both sides of each pair carry into its `label`."""
     listed = "array_contains(partners_a, record_id_b) OR array_contains(partners_b, record_id_a)"
     return pairs.selectExpr("* EXCEPT (partners_a, partners_b)", f"bigint(({listed}) IS TRUE) AS label")
 

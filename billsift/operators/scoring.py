@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsift.functions import signals
+from billsift.functions.draws import PairDraw, ticket
 from billsift.functions.names import has_words, sorted_words
 from billsift.functions.numbers import ROUNDING_SLACK, round_exact
 from billsift.functions.similarity import Texts, WordSets, compare_tiles, similarity
@@ -67,17 +68,26 @@ def with_scores(pairs: DataFrame, settings: MatchSettings, *kept: str) -> DataFr
 
 
 def score_blocks(
-    blocks: Blocks, settings: MatchSettings, bound: MatchSettings | None = None, regions: Sequence[tuple] = ()
+    blocks: Blocks,
+    settings: MatchSettings,
+    bound: MatchSettings | None = None,
+    regions: Sequence[tuple] = (),
+    draw: PairDraw | None = None,
 ) -> DataFrame:
     """The ids, carried columns and scores of every two rows of one block, or of those that may reach a `bound`.
 
     Texts cross into Python once per tile here, not once per pair, which makes this several times cheaper per pair
-    than `with_scores`. If the blocks are the cells of a search, its `regions` keep each pair to one of them.
+    than `with_scores`. If the blocks are the cells of a search, its `regions` keep each pair to one of them. Given a
+    `draw`, the pairs outside it are dropped before they are scored.
     """
     carried = dict(blocks.left.drop("block", "number", "size", "name", "amount", "day", "guest").dtypes)
     tally = DIGIT_TALLY if bound else "0L AS tally"
     cell = ("guest", "block.region") if regions else ()
-    tiles = blocks.tiles("number", f"{sorted_words('name')} AS words", tally, "amount", "day", *cell, *carried)
+    fields = ["number", f"{sorted_words('name')} AS words", tally, "amount", "day", *cell, *carried]
+    if draw:
+        own_ticket = ticket(draw.seed, draw.purpose, "bigint(id)")
+        fields.append(f"struct(bigint(id), {own_ticket}, {draw.lowest}, {draw.highest}) AS draw")
+    tiles = blocks.tiles(*fields)
     compare = partial(
         compare_tiles,
         decay_days=settings.decay_days,
@@ -98,14 +108,16 @@ def candidate_pairs(invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH
     return Blocks(rows).pairs().withColumnsRenamed(RECORD_IDS)
 
 
-def score_candidates(invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH, *carried: str) -> DataFrame:
-    """The `candidate_pairs` with their signals and confidence.
+def score_candidates(
+    invoices: DataFrame, settings: MatchSettings = DEFAULT_MATCH, *carried: str, draw: PairDraw | None = None
+) -> DataFrame:
+    """The `candidate_pairs`, or those of a `draw`, with their signals and confidence.
 
     The result grows with the square of a block's size. Where a threshold applies, `linkage` finds the same pairs
     without listing the others.
     """
     fields = match_fields(invoices, settings.block_on, *carried)
-    return score_blocks(Blocks(fields), settings).withColumnsRenamed(RECORD_IDS)
+    return score_blocks(Blocks(fields), settings, draw=draw).withColumnsRenamed(RECORD_IDS)
 
 
 def attach_sides(pairs: DataFrame, fields: DataFrame, how: str = "inner") -> DataFrame:

@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from billsift.functions.draws import ticket, with_one_more_key
+from billsift.operators import holdout
 from billsift.queries import classifier
 from billsift.schemas import PAIR_IDS, SIGNALS
 from tests.brute_force import logistic_optimum, probabilities
@@ -76,6 +78,28 @@ def test_held_out_pairs_get_the_training_optimums_probability(spark, folder, pai
     assert (predicted.predicted == (predicted.probability > 0.5)).all()
 
 
+def test_tasks_draw_the_same_tickets_as_spark(spark):
+    keys = spark.range(-50, 50).selectExpr("id AS a", "IF(id % 2 = 0, id, xxhash64(id)) AS b")
+    drawn = keys.selectExpr(ticket(7, "test", "a"), "b", ticket(7, "test", "a", "b")).toArrow()
+    first, second, both = (column.to_numpy() for column in drawn.columns)
+    np.testing.assert_array_equal(with_one_more_key(first, second), both)
+
+
+def test_fitting_and_predicting_score_nearly_every_pair_just_once(spark, larger_folder, monkeypatch):
+    score, passes = holdout.score_candidates, []
+
+    def recording(*arguments, **options):
+        passes.append(score(*arguments, **options))
+        return passes[-1]
+
+    monkeypatch.setattr(holdout, "score_candidates", recording)
+    predicted = by_pair(classifier.ml_fit_predict(spark, larger_folder))
+    split = by_pair(classifier.ml_stratified_split(spark, larger_folder))
+    assert predicted.label.equals(split.label[split.split == "test"])
+    for_fitting, for_predicting = (scored.count() / len(split) for scored in passes)
+    assert 0.7 < for_fitting < 0.77 and 0.3 < for_predicting < 0.35
+
+
 def test_a_reloaded_model_scores_listed_pairs(spark, folder, pairs):
     listed = stated(folder, "score_pairs").to_pandas().sort_values("review_id")
     rated = classifier.ml_score_pairs(spark, folder).toPandas().sort_values("review_id")
