@@ -1,5 +1,7 @@
 """Parsing raw CSV records that each come with their own header, and setting aside those that cannot be loaded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from billsift.functions.csv_cells import named_cell, split_record, typed_cell
@@ -11,29 +13,31 @@ from billsift.schemas import MONEY, Table
 REJECTIONS = {"bigint": "integer", "date": "date", MONEY: "money"}
 
 
-def parse_feed(feed: DataFrame, table: Table) -> DataFrame:
-    """Each record with the typed columns of `table`, or with the `reason` for its rejection. Works on streams too.
+def parse_feed(
+    feed: DataFrame, table: Table, origin: Sequence[str] = ("feed_id", "file_name"), inch_marks: bool = False
+) -> DataFrame:
+    """Each record's `origin` with the typed columns of `table`, or with the `reason` for its rejection.
 
-    The header's names bind the cells. Unknown columns are ignored; absent columns and empty cells are null.
+    The header's names bind the cells. Unknown columns are ignored; absent columns and empty cells are null. With
+    `inch_marks`, a quote is text in a cell that starts without one. Works on streams too.
     """
     split = feed.selectExpr(
-        "feed_id",
-        "file_name",
+        *origin,
         "csv_record",
-        f"{split_record('csv_header')} AS names",
-        f"{split_record('csv_record')} AS cells",
+        f"{split_record('csv_header', inch_marks)} AS names",
+        f"{split_record('csv_record', inch_marks)} AS cells",
     )
     # This generator also splits the generated code, which as one method is too long for the JVM to compile.
     bound_cells = computed_once(
         "array_size(names) = array_size(cells) AND names = array_distinct(names) AS well_formed",
         *(f"{named_cell('names', 'cells', column)} AS {column}_text" for column in table.columns),
     )
-    texts = split.selectExpr("feed_id", "file_name", "csv_record", bound_cells)
+    texts = split.selectExpr(*origin, "csv_record", bound_cells)
     typed = texts.selectExpr(
         "*", *(f"{typed_cell(f'{column}_text', kind)} AS {column}" for column, kind in table.types.items())
     )
     return typed.selectExpr("*", f"{_rejection(table)} AS reason").selectExpr(
-        "feed_id", "file_name", computed_once("reason", "nvl2(reason, csv_record, NULL) AS csv_record", *table.columns)
+        *origin, computed_once("reason", "nvl2(reason, csv_record, NULL) AS csv_record", *table.columns)
     )
 
 

@@ -29,6 +29,9 @@ DERIVED_TABLES = (
     schemas.APPLIED_CHANGES,
     schemas.INVOICES_BY_BLOCK,
     schemas.QUARANTINE,
+    schemas.SALVAGED_INVOICES,
+    schemas.SALVAGED_LINES,
+    schemas.UNREADABLE_RECORDS,
 )
 
 
@@ -40,14 +43,16 @@ def ingest(spark: SparkSession, csv_folder: str, store_folder: str) -> JobResult
     """Load, clean and store a ledger's CSV files in place of the stored ledger, and clear its findings.
 
     Lines are numbered in the order of their files. Returns the stored invoices with the count and sum of their lines.
-    If the job fails, the old store stands.
+    An inch mark in an unquoted cell is text. Any other flaw fails the job with its file and line, and the old store
+    stands; `plans.salvage` loads such files.
     """
     sources = find_csv_tables(spark, csv_folder)
     store = Store(spark, store_folder)
     present = [table for table in LEDGER_TABLES if table.name in sources]
 
     def read(table: Table) -> DataFrame:
-        return read_csv(spark, sources[table.name], table, position="line_id" if table is LINE_ITEMS else None)
+        position = "line_id" if table is LINE_ITEMS else None
+        return read_csv(spark, sources[table.name], table, position, inch_marks=True)
 
     tables = run_together(spark, *(partial(read, table) for table in present))
     store_ledger(store, dict(zip(sources, tables, strict=True)), source_fingerprint(spark, csv_folder))
@@ -114,6 +119,14 @@ def store_ledger(store: Store, ledger: Mapping[str, DataFrame], recipe: str | No
         )
 
 
+def stored_ledger(store: Store) -> tuple[DataFrame, DataFrame]:
+    """The stored invoices and lines. Either may be empty, but a table that is absent is not taken to be."""
+    for table in REQUIRED_TABLES:
+        if not store.has(table):
+            raise FileNotFoundError(f"the store in {store.folder} has no {table.name}")
+    return store.read(INVOICES), store.read(LINE_ITEMS)
+
+
 def _ledger_reports(store: Store) -> Reports:
     return {
         "Rows per table": lambda: dataset_profile(*map(store.read, LEDGER_TABLES)),

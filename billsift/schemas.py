@@ -149,6 +149,14 @@ QUARANTINE = Table(
     {"feed": "string", "feed_id": "bigint", "file_name": "string", "reason": "string", "csv_record": "string"},
     key=("feed", "feed_id"),
 )
+_FILE_PLACE = {"file": "string", "line_no": "bigint", "n_lines": "bigint"}
+SALVAGED_INVOICES = Table("salvaged_invoices", {**_FILE_PLACE, **INVOICES.types}, key=("file", "line_no"))
+SALVAGED_LINES = Table("salvaged_lines", {**_FILE_PLACE, **LINE_ITEMS.types}, key=("file", "line_no"))
+UNREADABLE_RECORDS = Table(
+    "unreadable_records",
+    {"table_name": "string", **_FILE_PLACE, "reason": "string", "csv_record": "string"},
+    key=("file", "line_no"),
+)
 APPLIED_CHANGES = Table(
     "applied_changes", {"record_id": "bigint", "changed_at": "timestamp", "change_id": "bigint"}, key=("record_id",)
 )
@@ -197,6 +205,9 @@ STORED_TABLES = (
     DUPLICATE_FINDINGS,
     REVIEW_QUEUE,
     QUARANTINE,
+    SALVAGED_INVOICES,
+    SALVAGED_LINES,
+    UNREADABLE_RECORDS,
     APPLIED_CHANGES,
     INVOICES_BY_BLOCK,
     INVOICE_VERSIONS,
