@@ -1,8 +1,9 @@
-"""CSV exports at paths that a reader can know in advance: `<folder>/<table>.csv`.
+"""CSV exports at paths that a reader can know in advance, as a rule `<folder>/<table>.csv`.
 
-An export is written aside and takes those paths only once it is whole. Nothing is deleted: the export that it
-replaces is kept under `_replaced`. Each table is stamped with its export, so files from anywhere else are never
-touched, and tables that do not belong together are noticed.
+An export is written aside and takes those paths only once it is whole. The swap is noted under `_swapping` before it
+begins, so that the next export finishes one that was interrupted. Nothing is deleted: the export that it replaces is
+kept under `_replaced`. Each table is stamped with its export, so files from anywhere else are never touched, and
+tables that do not belong together are noticed.
 """
 
 import json
@@ -18,6 +19,7 @@ from billsift.sources.csv_files import write_csv
 from billsift.sources.folders import Folder
 
 STAMP = "_EXPORT"
+SWAPS = "_swapping"
 
 
 class MixedExportError(ValueError):
@@ -28,34 +30,79 @@ def export_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], path: str, superseded: Sequence[str] = ()
 ) -> dict[str, str]:
     """Export `tables` in place of earlier exports of them and of the `superseded` ones. Returns each table's path."""
-    folder, export_id = Folder(spark, path), f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
-    earlier = _stamps(folder, [*tables, *superseded])
-    if foreign := [name for name, stamp in earlier.items() if stamp is None]:
-        raise FileExistsError(f"{folder.path(f'{foreign[0]}.csv')} is not an earlier export; use another folder")
+    folder = Folder(spark, path)
+    _export(spark, folder, {file_name(name): rows for name, rows in tables.items()}, [*map(file_name, superseded)])
+    return {name: folder.path(file_name(name)) for name in tables}
 
-    def write(name: str) -> None:
-        write_csv(tables[name], folder.path(f"_drafts/{export_id}-{name}"))
-        folder.publish_text(f"_drafts/{export_id}-{name}/{STAMP}", json.dumps({"id": export_id, "tables": [*tables]}))
 
-    run_together(spark, *(partial(write, name) for name in tables))
-    for name in earlier:
-        folder.move(f"{name}.csv", f"_replaced/{export_id}/{name}.csv")
-    for name in tables:
-        folder.move(f"_drafts/{export_id}-{name}", f"{name}.csv")
-    return {name: folder.path(f"{name}.csv") for name in tables}
+def export_to(rows: DataFrame, path: str) -> str:
+    """Export one table at exactly `path`, in place of an earlier export there. Returns the full path."""
+    folder, name = Folder.holding(rows.sparkSession, path)
+    _export(rows.sparkSession, folder, {name: rows}, [])
+    return folder.path(name)
+
+
+def finish_swaps(folder: Folder) -> None:
+    """Put in place each export that is whole but not yet, or only partly, at its paths. Can be repeated at will."""
+    for note in _pending_swaps(folder):
+        swap = json.loads(folder.read_text(note))
+        for name, stamp in _own_stamps(folder, swap["replaced"]).items():
+            if stamp["id"] != swap["id"]:
+                folder.move(name, f"_replaced/{swap['id']}/{name}")
+        for name in swap["files"]:
+            if folder.exists(_draft(swap["id"], name)):
+                folder.move(_draft(swap["id"], name), name)
+        folder.move(note, f"_replaced/{swap['id']}/swap.json")
 
 
 def find_tables(spark: SparkSession, path: str, names: Sequence[str]) -> dict[str, str]:
-    """The paths of those of the named tables that exist: either none from an export, or the whole of one."""
+    """The paths of those of the named tables that exist: either none from an export, or all that one export has."""
     folder = Folder(spark, path)
-    stamps = _stamps(folder, names)
+    if _pending_swaps(folder):
+        raise MixedExportError(f"an export to {path} was interrupted; export again to finish it")
+    stamps = _stamps(folder, [*map(file_name, names)])
     if stamp := next(filter(None, stamps.values()), None):
-        if stamps != dict.fromkeys(stamp["tables"], stamp):
+        if stamps != {file_name(name): stamp for name in stamp["tables"] if name in names}:
             raise MixedExportError(f"the CSV tables in {path} are not those of a single export")
-    return {name: folder.path(f"{name}.csv") for name in stamps}
+    return {name: folder.path(file_name(name)) for name in names if file_name(name) in stamps}
+
+
+def file_name(table: str) -> str:
+    return f"{table}.csv"
+
+
+def _export(spark: SparkSession, folder: Folder, files: Mapping[str, DataFrame], superseded: Sequence[str]) -> None:
+    finish_swaps(folder)
+    export_id = f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+    swap = {"id": export_id, "files": [*files], "replaced": [*_own_stamps(folder, [*superseded, *files])]}
+    stamp = {"id": export_id, "tables": [name.removesuffix(".csv") for name in files]}
+
+    def write(name: str) -> None:
+        write_csv(files[name], folder.path(_draft(export_id, name)))
+        folder.publish_text(f"{_draft(export_id, name)}/{STAMP}", json.dumps(stamp))
+
+    run_together(spark, *(partial(write, name) for name in files))
+    folder.publish_text(f"{SWAPS}/{export_id}.json", json.dumps(swap))
+    finish_swaps(folder)
+
+
+def _draft(export_id: str, name: str) -> str:
+    return f"_drafts/{export_id}-{name}"
+
+
+def _pending_swaps(folder: Folder) -> list[str]:
+    return sorted(f"{SWAPS}/{name}" for name in folder.names_in(SWAPS) if name.endswith(".json"))
+
+
+def _own_stamps(folder: Folder, names: Sequence[str]) -> dict[str, dict]:
+    """The `_stamps` of files that are about to be replaced, each of which must have one."""
+    stamps = _stamps(folder, names)
+    if foreign := [name for name, stamp in stamps.items() if stamp is None]:
+        raise FileExistsError(f"{folder.path(foreign[0])} is not an earlier export; use another folder")
+    return stamps
 
 
 def _stamps(folder: Folder, names: Sequence[str]) -> dict[str, dict | None]:
-    """The stamp, if it has one, of each named table that exists."""
-    stamps = {name: f"{name}.csv/{STAMP}" for name in names if folder.exists(f"{name}.csv")}
+    """The stamp, if it has one, of each named file that exists."""
+    stamps = {name: f"{name}/{STAMP}" for name in names if folder.exists(name)}
     return {name: json.loads(folder.read_text(own)) if folder.exists(own) else None for name, own in stamps.items()}

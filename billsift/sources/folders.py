@@ -16,6 +16,12 @@ class Folder:
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._files.makeQualified(root)
 
+    @classmethod
+    def holding(cls, spark: SparkSession, path: str) -> tuple["Folder", str]:
+        """The folder in which `path` lies, and its name there."""
+        own = cls(spark, path)._root
+        return cls(spark, own.getParent().toString()), own.getName()
+
     def __str__(self) -> str:
         return self._root.toString()
 
