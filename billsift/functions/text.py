@@ -1,4 +1,4 @@
-"""Literals, and two helpers for writing expressions."""
+"""Literals, and helpers for writing expressions."""
 
 from collections.abc import Iterable
 
@@ -23,6 +23,12 @@ def computed_once(*named: str) -> str:
     return f"inline(array(struct({', '.join(named)})))"
 
 
+def digest(*values: str) -> str:
+    """A struct of 128 bits that stands for the `values`. `xxhash64` skips nulls, so their places are hashed too."""
+    marked = ", ".join(f"({value}) IS NULL, {value}" for value in values)
+    return f"named_struct('high', xxhash64({marked}), 'low', xxhash64(1, {marked}))"
+
+
 def subsequences(text: str, deletions: str) -> str:
     """Every distinct text that is left after deleting exactly `deletions` characters."""
     one_shorter = "transform(sequence(1, length(kept)), place -> overlay(kept, '', place, 1))"
