@@ -108,6 +108,14 @@ class DuplicateGraph:
             "record_id", "confidence", "first_partner < record_id AS is_resubmission"
         )
 
+    def degrees(self) -> DataFrame:
+        """Per invoice in a flagged pair, its `n_partners`."""
+        ends = self.links.selectExpr("explode(array(id_a, id_b)) AS id", "n_pairs")
+        groups = summarize(ends, ["id"], "sum(n_pairs) AS n_partners")
+        if self._copies is not None:
+            groups = groups.join(self._copies.groups, "id").selectExpr("id", "n_partners DIV copies AS n_partners")
+        return self._per_invoice(groups).select("record_id", "n_partners")
+
     def clusters(self) -> DataFrame:
         """Per invoice in a flagged pair, the cluster that chains of pairs put it in, named by its first invoice."""
         links = materialize(self.links.select("id_a", "id_b", "n_pairs"))

@@ -19,6 +19,7 @@ TOPICS = (
     "classifier",
     "planting",
     "updates",
+    "payments",
     "streams",
 )
 
