@@ -13,7 +13,7 @@ PORTION_BYTES = 2 << 20
 PORTION_ROWS = 1024
 
 
-def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterable[pa.RecordBatch], max_rows: int = PORTION_ROWS) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each has little `text`, or else a single row. Null texts become empty."""
     for batch in batches:
         batch = batch.set_column(batch.schema.get_field_index("text"), "text", batch["text"].fill_null(""))
@@ -21,7 +21,7 @@ def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
         while start < len(batch):
             fitting = int(np.searchsorted(before, before[start] + PORTION_BYTES, "right")) - 1 - start
-            n_rows = min(max(fitting, 1), PORTION_ROWS)
+            n_rows = min(max(fitting, 1), max_rows, PORTION_ROWS)
             yield batch.slice(start, n_rows)
             start += n_rows
 

@@ -20,8 +20,10 @@ def join_to_documents(docs: DataFrame, results: DataFrame, how: str) -> DataFram
     return docs.join(results, same, how).drop(*(results[column] for column in DOCUMENT_KEY))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
-    """The inner join of `rows`, in which a `key` may be hot, with a `table` that has a row or so per key.
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The inner or left join of `rows`, in which a `key` may be hot, with a `table` that has a row or so per key.
 
     A key's rows are dealt over all shuffle partitions by the columns `spread_by`, and its row of `table` is copied
     to just those partitions that need it. `rows` are read twice.
@@ -29,4 +31,4 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), n_salts))
     copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"]).drop("salt")
+    return salted.join(copies, [key, "salt"], how).drop("salt")

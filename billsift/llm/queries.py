@@ -1,6 +1,6 @@
 """Each operator applied to a folder of Parquet tables with the settings used in production.
 
-The folder holds `documents` (`doc_id`, `text`, `lang`), `labels` (`doc_id`, `quality`, `toxic`), `benchmark`
+The folder holds `documents` (`doc_id`, `text`, `lang`, `source`), `labels` (`doc_id`, `quality`, `toxic`), `benchmark`
 (`item_id`, `text`), `pages` (`page_id`, `url`, `html`) and `embeddings` (`vec_id`, `embedding`). The results are
 compact: they give digests and counts where the operators return texts, tokens or files.
 """
@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 
 from billsift.llm.decontamination import find_leaks
 from billsift.llm.embedding_dedup import embedding_components
+from billsift.llm.filter_audit import TEXT_FILTERS, audit_filters, filter_signals
 from billsift.llm.jaccard import JaccardJoin
 from billsift.llm.joins import DOCUMENT_KEY, keyed_texts
 from billsift.llm.language import identify_languages, learn_languages
+from billsift.llm.lexical_search import rank_documents
 from billsift.llm.license_templates import LICENSE_NAMES
 from billsift.llm.licenses import find_licenses, word_counts
 from billsift.llm.line_dedup import apply_keep_bitmaps, keep_bitmaps
 from billsift.llm.packing import pack_documents
 from billsift.llm.quality import score_quality, train_quality
+from billsift.llm.quality_rules import judge_documents
+from billsift.llm.text_measures import MEASURES
 from billsift.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from billsift.llm.warc import read_warc, write_warc
 from billsift.operators.frames import cores, summarize
@@ -149,6 +153,25 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return kept.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256")
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item, by BM25."""
+    return rank_documents(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its measures, whether it is kept, and what it loses of the lines that its source repeats."""
+    return judge_documents(read_documents(spark, folder)).select(
+        "row.doc_id", *MEASURES, "base_failed", "kept", "n_removed_lines", "n_removed_words", "depleted"
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, what five text filters remove at each step of each order, and how much of it is good or toxic."""
+    labels = summarize(read_table(spark, folder, "labels"), ["doc_id"], "any(quality = 1) good", "any(toxic = 1) toxic")
+    signals = filter_signals(read_documents(spark, folder), "source").join(labels, "doc_id", "left")
+    return audit_filters(signals, TEXT_FILTERS, "source", {"good_lost": "good", "toxic_lost": "toxic"})
+
+
 def _with_findings(rows: DataFrame, found: DataFrame) -> DataFrame:
     """Left-join two frames by the `DOCUMENT_KEY`, of which `doc_id` remains."""
     found = found.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})

@@ -10,15 +10,22 @@ STATED = {
     queries.warc_round_trip: statements.WARC_ROUND_TRIP_SQL,
     queries.near_duplicate_groups: statements.NEAR_DUPLICATE_GROUPS_SQL,
     queries.deduplicated_lines: statements.DEDUPLICATED_LINES_SQL,
+    queries.ranked_documents: statements.RANKED_DOCUMENTS_SQL,
+    queries.rule_verdicts: statements.RULE_VERDICTS_SQL,
+    queries.filter_interactions: statements.FILTER_INTERACTIONS_SQL,
 }
+# The only integers of 32 bits.
+ORDINALS = ("rank", "step")
 
 
 @pytest.mark.parametrize("query", STATED)
 def test_query_equals_its_statement(spark, larger_folder, query):
     with duckdb.connect() as connection:
-        for table in ("documents", "pages"):
+        for table in ("documents", "pages", "benchmark", "labels"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{larger_folder}/{table}.parquet'")
         expected = connection.sql(STATED[query]).to_arrow_table()
     actual = query(spark, larger_folder)
     assert_same_rows(actual, expected)
-    assert_same_types(actual, expected)
+    ordinals = [name for name, kind in actual.dtypes if kind == "int"]
+    assert ordinals == [name for name in ORDINALS if name in actual.columns]
+    assert_same_types(actual.drop(*ordinals), expected.drop_columns(ordinals))
