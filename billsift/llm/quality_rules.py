@@ -7,7 +7,7 @@ task counts its own first, so neither a large host nor a common line weighs on o
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsift.functions.text import computed_once
@@ -42,52 +42,49 @@ class RuleSettings:
 
 
 def judge_documents(docs: DataFrame, host: str = "source", settings: RuleSettings = RuleSettings()) -> DataFrame:
-    """Every input `row` as a struct, with the `MEASURES` of its whole text and what the rules make of it.
+    """Every input `row` as a struct without its text, the `MEASURES` of that whole text, and what the rules make of it.
 
-    That is `base_failed` (it fails by itself), `n_removed_lines`, `n_removed_words`, `depleted`, `kept` (neither failed
-    nor depleted) and the `clean_text`. Unless the text is asked for, none is shuffled.
+    That is `base_failed` (it fails by itself), the `removed_lines` by position from 0, `n_removed_lines`,
+    `n_removed_words`, `depleted` and `kept` (neither failed nor depleted). No text is shuffled.
 
     `host` is an expression, such as `parse_url(url, 'HOST')`; null is a host like any other. Lines end at line feeds
     and are compared in lower case, with white space collapsed and every number as 0. Lines without a word always stay,
     and a count right at a limit passes.
 
-    A null or empty text has no words and fails; a null one stays null. Rows equal in `doc_id`, host and text count as
-    one document, null ids included, and each gets its verdict. No rows give no rows. As the input's other columns lie
-    inside `row`, they may have any name.
+    A null or empty text has no words and fails. Rows equal in `doc_id`, host and text count as one document, null ids
+    included, and each gets its verdict. No rows give no rows. As the input's other columns lie inside `row`, they may
+    have any name.
     """
-    passed = {f"input_{place}": name for place, name in enumerate(docs.columns)}
-    keyed = docs.selectExpr("*", f"xxhash64({host})", f"xxhash64({host}, doc_id, text)", "coalesce(text, '')")
-    keyed = keyed.toDF(*passed, "host", "doc", "text")
+    return _judged(docs, F.struct("*").dropFields("text"), host, settings)
+
+
+def apply_quality_rules(docs: DataFrame, host: str = "source", settings: RuleSettings = RuleSettings()) -> DataFrame:
+    """The rows that `judge_documents` keeps, without their removed lines and with their other columns as they were."""
+    kept = _judged(docs, F.struct("*"), host, settings).where("kept")
+    split = kept.selectExpr("row", "removed_lines", computed_once(r"split(row.text, '\n') AS lines"))
+    staying = "transform(array_except(sequence(0, array_size(lines) - 1), removed_lines), position -> lines[position])"
+    return split.select(F.col("row").withField("text", F.array_join(F.expr(staying), "\n")).alias("row")).select("row.*")
+
+
+def _judged(docs: DataFrame, row: Column, host: str, settings: RuleSettings) -> DataFrame:
+    keys = f"xxhash64({host})", f"xxhash64({host}, doc_id, text)", "coalesce(text, '')"
+    keyed = docs.select(row, *map(F.expr, keys)).toDF("row", "host", "doc", "text")
     losses = summarize(
-        _common_lines(keyed, settings),
-        ["host", "doc"],
-        "count(*) AS n_removed_lines",
-        "sum(line_words) AS n_removed_words",
-        "collect_list(position) AS removed",
+        _common_lines(keyed, settings), ["host", "doc"], "collect_list(position) AS positions", "sum(line_words) AS lost"
     )
-    row = F.struct(*(F.col(column).alias(name) for column, name in passed.items()))
-    measured = with_measures(keyed).join(losses, ["host", "doc"], "left").withColumn("row", row)
-    n_left, lines = "(n_words - n_removed_words)", r"split(row.text, '\n')"
-    staying = "transform(array_except(sequence(0, size(lines) - 1), removed), position -> lines[position])"
-    return measured.fillna(0, ["n_removed_lines", "n_removed_words"]).selectExpr(
+    too_few = f"100 * (n_words - lost) < greatest({100 * settings.min_words}, {settings.min_left_percent} * n_words)"
+    return with_measures(keyed).join(losses, ["host", "doc"], "left").selectExpr(
         "row",
         *MEASURES,
         f"n_words < {settings.min_words} OR 100 * n_repeat_words > {settings.max_repeat_percent} * n_words base_failed",
-        "n_removed_lines",
-        "n_removed_words",
-        f"""n_removed_lines > 0
-            AND ({n_left} < {settings.min_words} OR 100 * {n_left} < {settings.min_left_percent} * n_words) depleted""",
+        "coalesce(sort_array(positions), array()) AS removed_lines",
+        "bigint(size(removed_lines)) AS n_removed_lines",
+        "coalesce(lost, 0) AS n_removed_words",
+        f"({too_few}) IS TRUE AS depleted",
         "NOT (base_failed OR depleted) AS kept",
-        rf"nvl2(removed, transform(array({lines}), lines -> array_join({staying}, '\n'))[0], row.text) AS clean_text",
     )
 
 
-def apply_quality_rules(docs: DataFrame, host: str = "source", settings: RuleSettings = RuleSettings()) -> DataFrame:
-    """The rows that `judge_documents` keeps, without their removed lines and with their other columns as they were."""
-    kept = judge_documents(docs, host, settings).where("kept")
-    return kept.select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*")
-
-
 def _common_lines(keyed: DataFrame, settings: RuleSettings) -> DataFrame:
     """The `host`, `doc`, `position` and `line_words` of each line that is above the limits."""
     lines = keyed.selectExpr("host", "doc", r"posexplode(split(text, '\n')) AS (position, line)")

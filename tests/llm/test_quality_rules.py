@@ -36,7 +36,7 @@ def test_measures_equal_plain_counting(spark):
     assert row_counts(judged.select("row.doc_id", *MEASURES, "base_failed")) == Counter(
         (doc_id, *measures(text or "")) for doc_id, text in rows
     )
-    assert judged.where("kept = base_failed OR NOT clean_text <=> row.text").isEmpty()
+    assert judged.where("kept = base_failed").isEmpty()
 
 
 def test_lines_go_by_their_count_or_share_within_the_host(spark, many_tasks):
@@ -75,7 +75,8 @@ def test_the_query_runs_no_python_and_shuffles_no_text(spark, tmp_path, many_tas
     plan = queries.rule_verdicts(spark, str(tmp_path))._jdf.queryExecution()
     explained = spark._jvm.PythonSQLUtils.explainString(plan, "formatted")
     assert not re.search("Python|Arrow", explained)
-    assert not re.search(r"\) Exchange\nInput .*\b(text|row|words)#", explained)
+    assert not re.search(r"\) Exchange\nInput .*\b(text|words|lines)#", explained)
+    assert judge_documents(frame(spark, [], HOSTED), "host").schema["row"].dataType.names == ["doc_id", "host"]
 
 
 def test_no_rows(spark):
