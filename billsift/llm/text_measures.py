@@ -23,16 +23,20 @@ def with_measures(rows: DataFrame) -> DataFrame:
     """
     worded_lines = rf"filter(split(text, '\n'), line -> line RLIKE r'{WORD}')"
     split = rows.selectExpr("*", computed_once(f"{words_of('text')} AS words", f"{worded_lines} AS lines"))
-    window = ", ".join(f"words[start + {place}]" for place in range(WINDOW_WORDS))
-    hashes = f"transform(array_repeat(0, size(words) - {WINDOW_WORDS - 1}), (unused, start) -> xxhash64({window}))"
-    # Hashes clear most texts at little cost. In the others, the windows are sorted so that equal ones are neighbours.
-    windows = f"""IF(size(array_distinct(hashes)) = size(hashes), array(), sort_array(
-        transform(hashes, (hash, start) -> struct(struct(hash, concat_ws(' ', {window})) AS window, start))
-    ))"""
-    repeats = """sort_array(filter(
-        windows, (own, place) -> own.window IN (get(windows, place - 1).window, get(windows, place + 1).window)
-    ).start)"""
-    for step in (f"{hashes} AS hashes", f"{windows} AS windows", f"{repeats} AS repeats"):
+    # A window's key is a hash of its words followed by its start. Only windows whose hashes recur are spelt out.
+    mixed = " ^ ".join(f"shiftleft(hashes[start + {place}], {place})" for place in range(WINDOW_WORDS))
+    starts = f"array_repeat(0, size(words) - {WINDOW_WORDS - 1})"
+    keys = f"sort_array(transform(window_hashes, (hash, start) -> hash & {-(2**31)}L | start))"
+    start = f"int(key & {2**31 - 1})"
+    spelt_out = f"struct(concat_ws(' ', slice(words, {start} + 1, {WINDOW_WORDS})) AS words, {start} AS start)"
+    steps = (
+        "transform(words, word -> xxhash64(word)) AS hashes",
+        f"transform({starts}, (unused, start) -> {mixed}) AS window_hashes",
+        f"IF(size(array_distinct(window_hashes)) < size(window_hashes), {keys}, array()) AS keys",
+        f"sort_array(transform({_recurring('keys', 'shiftright({}, 31)')}, key -> {spelt_out})) AS windows",
+        f"sort_array({_recurring('windows', '{}.words')}.start) AS repeats",
+    )
+    for step in steps:
         split = split.selectExpr("*", computed_once(step))
     newly_covered = f"transform(repeats, (start, place) -> least(start - get(repeats, place - 1), {WINDOW_WORDS}))"
     return split.selectExpr(
@@ -43,3 +47,9 @@ def with_measures(rows: DataFrame) -> DataFrame:
         "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
         f"aggregate({newly_covered}, 0L, (total, n) -> total + n) AS n_repeat_words",
     )
+
+
+def _recurring(entries: str, part: str) -> str:
+    """Those of the sorted `entries` that equal a neighbour in their `part`, a template for an expression of one."""
+    own, before, after = map(part.format, ("own", f"get({entries}, place - 1)", f"get({entries}, place + 1)"))
+    return f"filter({entries}, (own, place) -> {own} IN ({before}, {after}))"
