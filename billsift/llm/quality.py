@@ -1,5 +1,7 @@
 """Scoring the quality of documents with a byte-level convolutional network that is trained on their labels."""
 
+import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame
 from billsift.llm.batches import offsets_of, portions, text_bytes, with_text_columns
 from billsift.llm.byte_cnn import CHUNK_BYTES, ByteCnn, Chunks, cut_chunks
 from billsift.llm.examples import labelled_sample
+from billsift.session import materialize
 
 # A training step sees this many chunks of each of its examples.
 CHUNKS_PER_STEP = 2
@@ -20,15 +23,14 @@ CHUNKS_PER_STEP = 2
 class QualitySettings:
     """The network's size and training.
 
-    Training sees at most `max_examples` labelled documents, and of each at most `chunks_per_example` chunks spread
-    over its whole length: 12 MB by default. Scoring always reads every byte.
+    Training draws from at most `max_examples` labelled documents, and from every chunk of these alike. The draws are
+    made in the tasks, so only the chunks that the steps use are fetched: 20 MB by default. Scoring reads every byte.
 
     In `cipher_share` of the training chunks, the letters A-Z are swapped among each other at random. That keeps a
     network with few examples from learning their vocabulary instead of their form; lower it where words decide.
     """
 
     max_examples: int = 8000
-    chunks_per_example: int = 12
     n_filters: int = 32
     n_hidden: int = 32
     steps: int = 1200
@@ -40,49 +42,49 @@ class QualitySettings:
 
 def train_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> ByteCnn:
     """Fit the network to `labels` (`doc_id`, `label`; see `labelled_sample`). Without any, every text scores 0.5."""
-    sample = labelled_sample(docs, labels, settings.max_examples, settings.seed)
-    spread = partial(_spread_chunks, most=settings.chunks_per_example)
-    examples = sample.mapInArrow(spread, "label int, chunks binary").toArrow()
+    sample = materialize(labelled_sample(docs, labels, settings.max_examples, settings.seed))
     random = np.random.default_rng(settings.seed)
     network = ByteCnn.untrained(settings.n_filters, settings.n_hidden, random)
-    if len(examples):
+    if n_examples := sample.count():
+        n_visits = math.ceil(settings.steps * settings.batch_size / n_examples)
+        draw = partial(_draw_chunks, n_draws=n_visits * CHUNKS_PER_STEP, seed=settings.seed)
+        examples = sample.mapInArrow(draw, "label int, chunks binary").toArrow()
         examples = examples.sort_by([("chunks", "ascending"), ("label", "ascending")])
-        data, offsets = text_bytes(examples["chunks"].combine_chunks())
-        chunks = Chunks(data.reshape(-1, CHUNK_BYTES), np.diff(offsets) // CHUNK_BYTES)
-        _descend(network, chunks, examples["label"].to_numpy(), settings, random)
+        visits = text_bytes(examples["chunks"].combine_chunks())[0].reshape(-1, CHUNKS_PER_STEP, CHUNK_BYTES)
+        _descend(network, visits, np.repeat(examples["label"].to_numpy(), n_visits), settings, random)
     return network
 
 
 def score_quality(docs: DataFrame, network: ByteCnn) -> DataFrame:
     """Add to every row its `score`, the probability of label 1, which depends on the whole text and nothing else.
 
-    A null text scores as the empty one, which is a single chunk of padding.
+    A null text scores as the empty one, which is a single chunk of padding. Repeated rows score alike, and no rows give
+    no rows. A column named `score` is replaced, and all others are kept.
     """
     return with_text_columns(
         docs, lambda texts: pa.record_batch({"score": network.probabilities(cut_chunks(texts))}), "score double"
     )
 
 
-def _spread_chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+def _draw_chunks(batches: Iterator[pa.RecordBatch], n_draws: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """For each text, so many draws among all its chunks. They depend on nothing but the text and the seed."""
     for part in portions(batches):
         rows, counts = cut_chunks(part["text"])
-        kept = [
-            rows[start + np.linspace(0, count - 1, min(count, most)).astype(int)].tobytes()
-            for start, count in zip(offsets_of(counts)[:-1], counts, strict=True)
+        drawn = [
+            np.random.default_rng([seed, zlib.crc32(own)]).choice(own, n_draws).tobytes()
+            for own in np.split(rows, offsets_of(counts)[1:-1])
         ]
-        yield pa.record_batch({"label": part["label"], "chunks": pa.array(kept, pa.binary())})
+        yield pa.record_batch({"label": part["label"], "chunks": pa.array(drawn, pa.binary())})
 
 
 def _descend(
-    network: ByteCnn, chunks: Chunks, labels: np.ndarray, settings: QualitySettings, random: np.random.Generator
+    network: ByteCnn, visits: np.ndarray, labels: np.ndarray, settings: QualitySettings, random: np.random.Generator
 ) -> None:
-    """Adam (Kingma and Ba, 2015) on random batches, at a rate that falls to zero."""
-    starts = offsets_of(chunks.counts)
+    """Adam (Kingma and Ba, 2015) on the `visits` to the examples in random order, at a rate that falls to zero."""
     moments = [np.zeros((2, *weights.shape), np.float32) for weights in network.weights()]
-    for step in range(1, settings.steps + 1):
-        drawn = random.integers(len(labels), size=settings.batch_size)
-        picked = starts[drawn, None] + random.integers(chunks.counts[drawn, None], size=(len(drawn), CHUNKS_PER_STEP))
-        rows = _enciphered(chunks.rows[picked.ravel()], settings.cipher_share, random)
+    batches = random.permutation(len(visits))[: settings.steps * settings.batch_size].reshape(settings.steps, -1)
+    for step, drawn in enumerate(batches, 1):
+        rows = _enciphered(visits[drawn].reshape(-1, CHUNK_BYTES), settings.cipher_share, random)
         gradients = network.gradients(Chunks(rows, np.full(len(drawn), CHUNKS_PER_STEP)), labels[drawn])
         rate = settings.learning_rate * (1 - (step - 1) / settings.steps)
         for weights, gradient, (mean, square) in zip(network.weights(), gradients, moments, strict=True):

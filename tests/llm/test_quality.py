@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from billsift.llm import queries
+from billsift.llm import quality, queries
 from billsift.llm.byte_cnn import CHUNK_BYTES, FILTER_BYTES, PADDING, ByteCnn, cut_chunks
 from billsift.llm.quality import QualitySettings, score_quality, train_quality
 from tests.compare import tuples
@@ -79,6 +79,13 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, small_batches):
     assert dict(tuples(score_quality(docs, again), "doc_id", "score")) == pytest.approx(by_id)
 
 
+def test_training_can_draw_every_chunk_of_a_long_example(spark, monkeypatch):
+    text, seen = prose("long", 2000), set()
+    monkeypatch.setattr(quality, "_descend", lambda _, visits, *rest: seen.update(map(bytes, np.vstack(visits))))
+    train_quality(frame(spark, [(1, text)]), frame(spark, [(1, 1)], LABELS), BRIEFLY)
+    assert seen == set(map(bytes, cut_chunks(pa.array([text])).rows)) and len(seen) > 100
+
+
 def test_without_labels_or_rows(spark):
     untrained = train_quality(frame(spark, []), frame(spark, [], LABELS))
     assert tuples(score_quality(frame(spark, [(1, "text")]), untrained), "score") == [(0.5,)]
