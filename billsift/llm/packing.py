@@ -25,7 +25,8 @@ from billsift.session import materialize
 
 PIECE = pa.struct(dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "offset"), pa.int64()))
 WINDOWS = pa.schema({"sequence_id": pa.int64(), "open": pa.bool_(), "ids": pa.binary(), "pieces": pa.list_(PIECE)})
-# A sequence's id is its task's partition times this, plus its number there. Merged ones use the upper half.
+# A sequence's id is its task's partition times this, plus its number there. A merge numbers its sequences in the
+# upper half of the ids of the first task whose leftovers it gets, since a caller may run several merges in one task.
 IDS_PER_TASK = 1 << 32
 TASKS_PER_MERGE = 16
 WINDOWS_PER_BATCH = 256
@@ -57,8 +58,10 @@ def pack_documents(
     reach the full length; a sequence whose length is a power of two needs none. Each of the `pieces` says that the
     `length` ids at `offset` are those from `start` of `doc_id`, which has `doc_tokens` in all.
 
-    A null or empty text is just `end_id`. Repeated rows are each packed, and a null id is passed on. Which documents
-    share a sequence depends on how `docs` are partitioned.
+    A null or empty text is just `end_id`, and a long one fills as many sequences as it needs. Repeated rows are each
+    packed, a null id is passed on, and no rows give no sequences. No other column is read. Of windows that fit equally
+    well, the one that reached that room first is taken. Which documents share a sequence depends on how `docs` are
+    partitioned, but not on what is done with the result.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     layout = from_arrow_schema(WINDOWS)
@@ -160,21 +163,27 @@ def _pack_texts(
                 yield Piece(doc_id, 0, len(ids) + 1, np.append(ids, TOKEN.type(end_id)))
 
     packer = Packer(settings)
-    return _to_batches(itertools.chain(packer.place(documents()), packer.windows), first_number=0)
+    first_id = TaskContext.get().partitionId() * IDS_PER_TASK
+    return _to_batches(itertools.chain(packer.place(documents()), packer.windows), first_id)
 
 
 def _merge_leftovers(batches: Iterator[pa.RecordBatch], settings: PackingSettings) -> Iterator[pa.RecordBatch]:
+    leftovers = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    if (first := next(leftovers, None)) is None:
+        return iter(())
+
     def pieces() -> Iterator[Piece]:
-        for window in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+        for window in itertools.chain([first], leftovers):
             ids = np.frombuffer(window["ids"], TOKEN)
             for own in window["pieces"]:
                 yield Piece(own["doc_id"], own["start"], own["doc_tokens"], ids[own["offset"] :][: own["length"]])
 
     packer = Packer(settings)
-    return _to_batches(itertools.chain(packer.place(pieces()), packer.drain()), first_number=IDS_PER_TASK // 2)
+    first_id = first["sequence_id"] // IDS_PER_TASK * IDS_PER_TASK + IDS_PER_TASK // 2
+    return _to_batches(itertools.chain(packer.place(pieces()), packer.drain()), first_id)
 
 
-def _to_batches(windows: Iterator[Window], first_number: int) -> Iterator[pa.RecordBatch]:
+def _to_batches(windows: Iterator[Window], first_id: int) -> Iterator[pa.RecordBatch]:
     def describe(sequence_id: int, window: Window) -> dict:
         offsets = itertools.accumulate((len(piece.ids) for piece in window.pieces), initial=0)
         return {
@@ -187,6 +196,5 @@ def _to_batches(windows: Iterator[Window], first_number: int) -> Iterator[pa.Rec
             ],
         }
 
-    numbered = enumerate(windows, TaskContext.get().partitionId() * IDS_PER_TASK + first_number)
-    for rows in itertools.batched(itertools.starmap(describe, numbered), WINDOWS_PER_BATCH):
+    for rows in itertools.batched(itertools.starmap(describe, enumerate(windows, first_id)), WINDOWS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(rows, WINDOWS)

@@ -72,6 +72,13 @@ def test_every_token_is_packed_once(spark, tokenizer_dir, small_batches, max_gap
     assert sum(64 - len(sequence.ids) // 4 > max_gap for sequence in sequences) <= 1
 
 
+def test_sequence_ids_stay_distinct_when_several_merges_run_in_one_task(spark, tokenizer_dir, many_tasks):
+    docs = frame(spark, [(n, prose(n, 5 + n % 20)) for n in range(400)], partitions=40)
+    packed = pack_documents(docs, str(tokenizer_dir / queries.TOKENIZER_FILE), 1, PackingSettings(64, 4))
+    together = tuples(packed.coalesce(1), "sequence_id", "ids")
+    assert together == tuples(packed, "sequence_id", "ids") and len(dict(together)) == len(together)
+
+
 def test_the_query_on_the_sample(spark, sample_folder, tokenizer_dir):
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / queries.TOKENIZER_FILE))
     rows = tuples(queries.read_table(spark, sample_folder, "documents"), "doc_id", "text")
