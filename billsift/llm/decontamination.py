@@ -3,7 +3,7 @@
 Documents are fingerprinted in windows as long as the items, less a few words so that a window need not start at every
 word. Each item is indexed by all its windows of that size, so a copy of it always holds one that is looked up. Near
 fingerprints propose an alignment, and the item-sized passage there is compared with the item shingle by shingle.
-Only such passages are shuffled.
+All this happens during the scan, and only the passages that prove to be leaks are shuffled.
 """
 
 import math
@@ -12,14 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsift.llm.joins import DOCUMENT_KEY, join_to_documents, keyed_texts, salted_join
+from billsift.llm.joins import DOCUMENT_KEY, join_to_documents, keyed_texts
 from billsift.llm.simhash import window_fingerprints, with_block_keys, with_nearby_keys, word_hashes
 from billsift.operators.frames import lookup_table, stack, summarize
 from billsift.session import materialize
 
 # A word is a run of letters, marks and digits, in lower case.
 WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
-MAX_STRIDE = 4
+# An item is sought in the windows that start at every so many words. Each of these strides divides the longer ones.
+STRIDE = "CASE WHEN size(words) >= 12 THEN 4 WHEN size(words) >= 6 THEN 2 ELSE 1 END"
 # Window sizes are 1, 3, 7, 11 and so on up to this. A longer item is found by any of its parts.
 MAX_WINDOW = 63
 
@@ -28,8 +29,8 @@ MAX_WINDOW = 63
 class LeakSettings:
     """A passage is a leak if the weighted Jaccard similarity of its `width`-word shingles reaches `min_similarity`.
 
-    Passages are proposed by fingerprints that differ in at most `radius` bits. The index is broadcast in parts of
-    about `index_rows` narrow rows, and each part takes one pass over the documents. An item has some 400 rows.
+    Passages are proposed by fingerprints that differ in at most `radius` bits. The index is broadcast with its items, in
+    parts of about `index_rows` narrow rows, and each part takes one pass over the documents. An item has some 400.
     """
 
     width: int = 5
@@ -45,21 +46,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     punctuation and spacing do not count, and a copy that differs only in those is always found. A shingle weighs one
     over the number of items that have it, so a shared instruction is no leak; one that the item lacks weighs one.
 
-    Documents and items that are null or have no word match nothing. Repeated rows of either count once.
+    Whether a document holds an item depends on no other item, but for those that share a shingle with it. Texts are
+    searched whole, however long. Documents and items that are null or have no word match nothing, and an empty table
+    of either gives no rows. Repeated rows of either count once. No other column is read.
     """
-    items = materialize(_items(benchmark, settings.width))
-    shortest = items.selectExpr("coalesce(min(size(words)), 1)").first()[0]
-    stride = min(max(shortest // 3, 1), MAX_STRIDE)
-    fitting = f"least((size(words) + 2 - {stride}) DIV 4 * 4 - 1, {MAX_WINDOW})"
-    items = items.withColumn("window", F.expr(f"int(greatest({fitting}, 1))"))
-    sizes = sorted(row.window for row in items.select("window").distinct().collect()) or [1]
+    window = f"int(greatest(least((size(words) + 2 - stride) DIV 4 * 4 - 1, {MAX_WINDOW}), 1)) AS window"
+    items = materialize(_items(benchmark, settings.width).selectExpr("*", f"{STRIDE} AS stride", window))
+    layouts = items.select("stride", "window").distinct().collect() or [(1, 1)]
+    strides, sizes = (sorted(set(values)) for values in zip(*layouts, strict=True))
 
     index = materialize(_index(items, sizes, settings.radius))
     n_parts = max(math.ceil(index.count() / settings.index_rows), 1)
-    probes = with_block_keys(window_fingerprints(_window_starts(docs, stride), sizes))
-    parts = (index.where(f"pmod(xxhash64(key, item, offset), {n_parts}) = {part}") for part in range(n_parts))
-    proposed = stack(materialize(_aligned_passages(probes, part, settings.radius).distinct()) for part in parts)
-    return _verified(proposed, items, settings)
+    probes = with_block_keys(window_fingerprints(_window_starts(docs, strides[0]), sizes))
+
+    def leaks_in(part: int) -> DataFrame:
+        own_index, own_items = (F.broadcast(rows.where(f"pmod(item, {n_parts}) = {part}")) for rows in (index, items))
+        return materialize(_verified(_aligned_passages(probes, own_index, settings.radius), own_items, settings))
+
+    best = "max_by(struct(start, passage, similarity), struct(similarity, -start, passage)) AS best"
+    leaks = summarize(stack(map(leaks_in, range(n_parts))), [*DOCUMENT_KEY, "item_id"], best)
+    return leaks.select(*DOCUMENT_KEY, "item_id", "best.*")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -85,11 +91,11 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _index(items: DataFrame, sizes: list[int], radius: int) -> DataFrame:
-    hashed = items.selectExpr("item", "window", f"{word_hashes('words')} AS hashes")
+    hashed = items.selectExpr("item", "stride", "window", f"{word_hashes('words')} AS hashes")
     starts = hashed.selectExpr("*", "explode(sequence(0, size(hashes) - window)) AS start")
     windows = window_fingerprints(starts, sizes).where("size = window")
     return with_nearby_keys(windows, radius).selectExpr(
-        "key", "item", "start AS offset", "size(hashes) AS item_words", "fingerprint AS item_fingerprint"
+        "key", "item", "stride", "start AS offset", "size(hashes) AS item_words", "fingerprint AS item_fingerprint"
     )
 
 
@@ -101,14 +107,14 @@ def _window_starts(docs: DataFrame, stride: int) -> DataFrame:
 
 def _aligned_passages(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
     """For each window near one of an item, the words that the whole item would cover there."""
-    near = probes.join(F.broadcast(index), "key").where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
+    near = probes.join(index, "key").where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius} AND start % stride = 0")
     first = "greatest(start - offset, 0)"
     passage = f"array_join(slice(words, {first} + 1, item_words + least(start - offset, 0)), ' ')"
     return near.selectExpr(*DOCUMENT_KEY, "item", f"bigint({first}) AS start", f"{passage} AS passage")
 
 
 def _verified(proposed: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
-    compared = salted_join(proposed, items.select("item", "item_id", "weighted"), "item", DOCUMENT_KEY)
+    compared = proposed.join(items.select("item", "item_id", "weighted"), "item")
     weight_of = "aggregate({}, 0D, (total, entry) -> total + entry.weight)".format
     scored = (
         compared.selectExpr("*", "split(passage, ' ') AS words")
@@ -119,5 +125,4 @@ def _verified(proposed: DataFrame, items: DataFrame, settings: LeakSettings) ->
         )
     )
     leaks = scored.where(F.col("similarity") >= settings.min_similarity)
-    best = "max_by(struct(start, passage, similarity), struct(similarity, -start, passage)) AS best"
-    return summarize(leaks, [*DOCUMENT_KEY, "item_id"], best).select(*DOCUMENT_KEY, "item_id", "best.*")
+    return leaks.select(*DOCUMENT_KEY, "item_id", "start", "passage", "similarity")

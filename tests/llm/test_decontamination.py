@@ -98,6 +98,7 @@ def test_edited_copies_are_verified_by_their_shingles(spark):
     found, expected = leaks(spark, rows, items), brute_force(rows, items)
     assert all(0.8 <= similarity <= expected[key] + 1e-9 for key, similarity in found.items())
     assert 60 < 0.95 * len(expected) <= len(found) < 200
+    assert leaks(spark, rows, [*items, (99, "three unrelated words")]) == found
 
 
 def test_a_shared_instruction_is_no_leak(spark):
