@@ -52,7 +52,8 @@ class JaccardJoin:
 
     Documents with equal sets are folded: `copies` gives for each `doc_id` but the smallest that `original`, which
     stands for them all. A null or blank text links with nothing, and neither does a row without an id. Rows that
-    share an id are one document with the links of all its texts.
+    share an id are one document with the links of all its texts. Texts of any length count whole, an empty table has
+    no components, and no other column is read.
     """
 
     def __init__(self, docs: DataFrame, settings: JaccardSettings = JaccardSettings()):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from billsift.llm.batches import portions
 from billsift.llm.shingles import parity_sketch, set_digest, shingle_sets
-from billsift.operators.frames import summarize
+from billsift.operators.frames import lookup_table, summarize
 
 SUBSET_SIZE = 2
 # The cells of the table of shingle frequencies that every task gets, one byte each.
@@ -28,10 +28,7 @@ SCANS_PER_ENTRY = 20
 # The boundary is sought up to this size, at which a set has thousands of subsets.
 MAX_BOUNDARY = 512
 
-PREFIXES = (
-    "doc_id bigint, size int, digest binary, sketch array<bigint>,"
-    " prefix array<bigint>, levels array<tinyint>, scan_cost double"
-)
+PREFIXES = "doc_id bigint, size int, digest binary, sketch array<bigint>, prefix array<bigint>, scan_cost double"
 
 
 def set_prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -96,7 +93,6 @@ def _prefixes(
                 "digest": pa.array(map(set_digest, sets), pa.binary()),
                 "sketch": pa.array(map(parity_sketch, sets), pa.list_(pa.int64())),
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-                "levels": pa.array(prefix_levels, pa.list_(pa.int8())),
                 "scan_cost": pa.array(scan_costs, pa.float64()),
             }
         )
@@ -128,19 +124,21 @@ def list_entries(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
     """A row for each set and list (`key`) that it enters, with how many shared shingles that key `proves`.
 
     Small sets enter the lists of their subsets. Large sets enter those of their shingles, as do the small sets that
-    are big enough to match a large one. `position` is that of the key's last shingle in the set.
+    are big enough to match a large one. `position` is that of the key's last shingle in the set. A list's
+    `n_slices` follow from an exact count of its entries, never from the estimated frequencies.
     """
-    shingles = sets.selectExpr("doc_id", "size", "prefix", "levels", "posexplode(prefix) AS (position, shingle)")
+    shingles = sets.selectExpr("doc_id", "size", "prefix", "posexplode(prefix) AS (position, shingle)")
     alone = f"100L * size >= {percent * (boundary + 1)}"
     # A partner is an earlier position that completes a subset; the position itself stands for the shingle alone.
     paired = shingles.where(f"position > 0 OR {alone}").selectExpr(
         "*", f"explode(sequence(if(size <= {boundary}, 0, position), position - if({alone}, 0, 1))) AS partner"
     )
-    return paired.selectExpr(
+    entries = paired.selectExpr(
         "if(partner = position, shingle, xxhash64(prefix[partner], shingle)) AS key",
         f"if(partner = position, 1, {SUBSET_SIZE}) AS proves",
-        f"int(greatest(shiftleft(1L, levels[partner]) DIV {SLICE_SETS}, 1)) AS n_slices",
         "doc_id",
         "size",
         "position",
     )
+    long_lists = summarize(entries, ["key"], f"int(count(*) DIV {SLICE_SETS}) AS n_slices").where("n_slices > 1")
+    return entries.join(lookup_table(long_lists), "key", "left").fillna({"n_slices": 1})

@@ -78,6 +78,17 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch,
     assert sum(n_compared) < 5 * len(rows)
 
 
+@pytest.mark.parametrize("level", [0, 20], ids=["no repeat seen", "every cell full"])
+def test_lists_are_sliced_by_their_true_length_however_wrong_the_frequencies(spark, monkeypatch, level):
+    monkeypatch.setattr(prefix_lists, "SLICE_SETS", 8)
+    monkeypatch.setattr(prefix_lists, "_frequency_levels", lambda *_: np.full(prefix_lists.FREQUENCY_CELLS, level, "i1"))
+    rows = [(n, f"{prose(n // 2, 20)} {n} {prose('footer', 20)}") for n in range(200)]
+    join = JaccardJoin(frame(spark, rows), JaccardSettings(percent=70, boundary=0))
+    slices = row_counts(join._entries.select("key", "slice"))
+    assert max(slices.values()) < 3 * 8 and min(row_counts(join._entries.select("key")).values()) > 1
+    assert sorted(tuples(join.components()), key=repr) == brute_force(rows, percent=70)
+
+
 def test_the_boundary_rises_with_the_cost_of_scanning():
     n_sets = np.ones(200)
     cheap, dear = (choose_boundary(n_sets, np.where(np.arange(200) <= 100, cost, 0), 80) for cost in (1, 1e6))
