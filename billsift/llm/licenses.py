@@ -35,7 +35,8 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = STANDARD_TEMP
 
     The columns are the `DOCUMENT_KEY`, `template` (its place in `templates`), `label`, `start` and `stop` (in words
     from 0, the second exclusive), `votes` and `similarity`: 1 less the word edits per word of the template. Null and
-    empty texts have no passages, and those of a repeated row are listed once.
+    empty texts have no passages, and those of a repeated row are listed once. Texts of any length are searched whole.
+    Templates that match a passage equally well each get their row. No rows give no rows, and no other column is read.
     """
     lengths = [len(re.findall(WORD, template.text.lower())) for template in templates]
     if not lengths or min(lengths) < 1 or sum(lengths) > MAX_TEMPLATE_WORDS:

@@ -48,7 +48,8 @@ def keep_bitmaps(docs: DataFrame, settings: LineSettings = LineSettings()) -> Da
 
     Texts are split at line feeds, and a null or empty one is a single empty line. Boilerplate stays, as often as it
     occurs there, only in the document with the largest id. A null id is least, and a tie between different texts is
-    broken by their hashes. Rows equal in id and text are one document.
+    broken by their hashes. Rows equal in id and text are one document. Texts and lines of any length count whole, an
+    empty table gives no bitmaps, and no other column is read.
     """
     order = [*LINE_KEY, F.desc("doc_id"), "text_hash", "position"]
     stream = partial(_stream_repeats, min_documents=settings.min_documents)

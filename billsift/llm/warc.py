@@ -67,7 +67,7 @@ def write_warc(pages: DataFrame, folder: str, date: str, settings: ArchiveSettin
     largest id (then URL; null is least) is a response and the others revisit it. A repeated row is written twice
     alike. Null html is an empty payload, a null id is left out of the record, a missing URL becomes `about:blank`,
     and characters that a URL may not hold are percent-encoded. No pages make no files. A folder that has any
-    content is refused.
+    content is refused. A payload of any length is stored whole, and no other column is read.
     """
     target = Folder(pages.sparkSession, folder)
     if target.names_in("."):

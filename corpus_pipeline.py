@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of input tables.
-All but the last return the columns that they were given. The operators' docstrings say how odd rows are treated.
+All but the last return the columns that they were given, whatever their names. Every stage reads texts whole, however
+long, and turns an empty table into an empty one. The operators' docstrings say how ties and repeated rows are treated.
 """
 
 from pyspark.sql import DataFrame, SparkSession
