@@ -1,56 +1,102 @@
 """Exact top-k search by dot product in an inverted index with block maxima (after Ding and Suel, 2011)."""
 
+from typing import NamedTuple
+
 import numpy as np
 
-from billsift.llm.batches import offsets_of, ranges
+from billsift.llm.batches import offsets_of
+from billsift.llm.terms import Vectors
 
-BLOCK_ROWS = 64
+BLOCK_ROWS = 256
+QUERIES_AT_ONCE = 256
 # Products are compared at this many decimals, so that equal vectors tie whatever the order of summation.
 DECIMALS = 12
 
 
+class Block(NamedTuple):
+    """The posting lists of some `rows`: per term, its list's length and greatest weight; then all lists in a row."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    lengths: np.ndarray
+    maxima: np.ndarray
+    places: np.ndarray
+    weights: np.ndarray
+
+
 class BlockMaxIndex:
-    """Sparse vectors with positive weights, given as parallel arrays of row, term and weight.
+    """`n_rows` sparse vectors with positive weights.
 
     Each term's postings are cut at the same blocks of rows, and the greatest weight of each piece is kept. That
-    bounds what any row of a block can score without reading its postings.
+    bounds what any row of a block can score without reading its postings. Similar rows share a block, which makes the
+    bounds tight. The size follows the number of postings alone.
     """
 
-    def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int):
-        n_blocks = rows.max(initial=0) // BLOCK_ROWS + 1
-        pieces = terms * n_blocks + rows // BLOCK_ROWS
-        order = np.lexsort((rows, terms))
-        self._places, self._weights = (rows[order] % BLOCK_ROWS).astype(np.uint8), weights[order]
-        self._starts = offsets_of(np.bincount(pieces, minlength=n_terms * n_blocks))
-        self._maxima = np.zeros((n_terms, n_blocks))
-        np.maximum.at(self._maxima.reshape(-1), pieces, weights)
+    def __init__(self, vectors: Vectors, n_rows: int):
+        self._n_rows = max(n_rows, 1)
+        self.blocks = [_block(vectors, rows) for rows in _similar_rows(vectors, n_rows)]
+
+    def search(self, queries: Vectors, n_queries: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, the `k` rows with the greatest products and these products. Ties go to earlier rows.
+
+        Where fewer rows share a term with a query, the last products are 0.
+        """
+        ranks = np.zeros((n_queries, k), np.int64)
+        for first in range(0, n_queries if self.blocks else 0, QUERIES_AT_ONCE):
+            span = slice(*np.searchsorted(queries.owners, [first, first + QUERIES_AT_ONCE]))
+            some = Vectors(queries.owners[span] - first, queries.terms[span], queries.values[span])
+            self._fill(ranks[first : first + QUERIES_AT_ONCE], some)
+        products, rows_after = np.divmod(ranks[:, ::-1], self._n_rows)
+        return self._n_rows - 1 - rows_after, products / 10**DECIMALS
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` rows with the greatest positive product with a vector, and the products. Ties go to earlier rows.
+    def _fill(self, ranks: np.ndarray, queries: Vectors) -> None:
+        """Find each query's greatest `ranks`, which are products followed by a digit that falls with the row.
 
-        Blocks are read in ever larger waves, the most promising first, until none can reach the k-th best.
+        A query reads its most promising block first, and then only those whose bound reaches its k-th best so far.
         """
-        bounds = weights @ self._maxima[terms]
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        rows, products, wave = np.empty(0, np.int64), np.empty(0), 2
-        while len(waiting):
-            more_rows, more_products = self.score_blocks(terms, weights, waiting[:wave])
-            rows, products = np.append(rows, more_rows), np.append(products, more_products)
-            best = np.lexsort((rows, -products))[:k]
-            rows, products, waiting, wave = rows[best], products[best], waiting[wave:], wave * 4
-            if len(rows) == k:
-                waiting = waiting[bounds[waiting] >= products[-1] - 10.0**-DECIMALS]
-        return rows, products
-
-    def score_blocks(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of `blocks` that share a term with a vector, and their products with it."""
-        pieces = (blocks[:, None] + terms * self._maxima.shape[1]).ravel()
-        lengths = self._starts[pieces + 1] - self._starts[pieces]
-        postings = ranges(self._starts[pieces], lengths)
-        block_slots = np.repeat(np.arange(len(blocks)) * BLOCK_ROWS, len(terms))
-        products = np.bincount(
-            np.repeat(block_slots, lengths) + self._places[postings],
-            np.repeat(np.tile(weights, len(blocks)), lengths) * self._weights[postings],
-        )
-        filled = np.flatnonzero(products)
-        return blocks[filled // BLOCK_ROWS] * BLOCK_ROWS + filled % BLOCK_ROWS, products[filled].round(DECIMALS)
+        vocabulary, columns = np.unique(queries.terms, return_inverse=True)
+        weights = np.zeros((len(ranks), len(vocabulary)))
+        weights[queries.owners, columns] = queries.values
+        shared = [np.intersect1d(vocabulary, block.terms, True, return_indices=True)[1:] for block in self.blocks]
+        maxima = np.zeros((len(self.blocks), len(vocabulary)))
+        for own_maxima, block, (columns, lists) in zip(maxima, self.blocks, shared, strict=True):
+            own_maxima[columns] = block.maxima[lists]
+        bounds = maxima @ weights.T
+        is_most_promising = bounds.argmax(axis=0) == np.arange(len(bounds))[:, None]
+
+        for turns in (is_most_promising, ~is_most_promising):
+            for block, (columns, lists), bound, has_turn in zip(self.blocks, shared, bounds, turns, strict=True):
+                bar = (ranks[:, 0] // self._n_rows - 1) / 10**DECIMALS
+                if len(readers := np.flatnonzero(has_turn & (bound > np.maximum(bar, 0)))):
+                    products = score_block(block, lists, weights.ravel()[readers[:, None] * len(vocabulary) + columns])
+                    found = np.rint(products * 10**DECIMALS).astype(np.int64) * self._n_rows
+                    together = np.hstack([ranks[readers], found + (self._n_rows - 1 - block.rows)])
+                    ranks[readers] = np.sort(together)[:, -ranks.shape[1] :]
+
+
+def score_block(block: Block, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The products of a block's rows with queries that have these `weights` for some of its `lists`."""
+    postings = np.zeros((len(block.terms), len(block.rows)))
+    postings.ravel()[np.repeat(np.arange(0, postings.size, len(block.rows)), block.lengths) + block.places] = block.weights
+    return weights @ postings[lists]
+
+
+def _similar_rows(vectors: Vectors, n_rows: int) -> list[np.ndarray]:
+    """Deal the rows that have a term into blocks: the first that is left, with those of the rest that are nearest."""
+    vocabulary, columns = np.unique(vectors.terms, return_inverse=True)
+    left, blocks = np.unique(vectors.owners), []
+    while len(left):
+        first = np.bincount(columns, vectors.values * (vectors.owners == left[0]), len(vocabulary))
+        products = np.bincount(vectors.owners, vectors.values * first[columns], n_rows)
+        blocks.append(np.sort(left[np.argsort(-products[left], kind="stable")[:BLOCK_ROWS]]))
+        left = np.setdiff1d(left, blocks[-1])
+    return blocks
+
+
+def _block(vectors: Vectors, rows: np.ndarray) -> Block:
+    own = np.flatnonzero(np.isin(vectors.owners, rows))
+    own = own[np.argsort(vectors.terms[own], kind="stable")]
+    terms, lengths = np.unique(vectors.terms[own], return_counts=True)
+    maxima = np.maximum.reduceat(vectors.values[own], offsets_of(lengths)[:-1])
+    places = np.searchsorted(rows, vectors.owners[own]).astype(np.min_scalar_type(BLOCK_ROWS - 1))
+    return Block(rows, terms, lengths, maxima, places, vectors.values[own])

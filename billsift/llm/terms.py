@@ -1,44 +1,37 @@
-"""The terms by which texts are compared: lower-cased words, and their beginnings as stand-ins for stems."""
+"""The terms by which texts are compared: the runs of three bytes in their lower-cased words.
+
+Unlike whole words, these carry over to inflected, compounded and misspelt forms. And there are at most `N_TERMS` of
+them, so the vocabulary of any corpus can be counted exactly and given to every task.
+"""
+
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from billsift.llm.batches import offsets_of, ranges
-
-STEM_LENGTHS = (3, 4, 5, 6, 7)
-
-
-def count_terms(
-    texts: pa.Array, vocabulary: pa.Array | None = None
-) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The vocabulary, by default all terms present, then text number, term number and count, sorted by both numbers.
-
-    A word is a run of letters, marks and digits. Its terms are itself and its beginnings, written as in `idio*`.
-    """
-    split = pc.ascii_split_whitespace(texts)
-    tokens = split.flatten().dictionary_encode()
-    terms, sources = _terms_of(tokens.dictionary)
-    vocabulary = terms.unique() if vocabulary is None else vocabulary
-    numbers = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
-    numbers, sources = numbers[numbers >= 0], sources[numbers >= 0]
-
-    n_terms = np.bincount(sources, minlength=len(tokens.dictionary))
-    codes = tokens.indices.to_numpy()
-    found = numbers[np.argsort(sources, kind="stable")][ranges(offsets_of(n_terms)[codes], n_terms[codes])]
-    owners = np.repeat(split.value_parent_indices().to_numpy(), n_terms[codes])
-    keys, counts = np.unique(owners << 32 | found, return_counts=True)
-    return vocabulary, *np.divmod(keys, 1 << 32), counts
-
-
-def _terms_of(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The terms in some distinct tokens, and for each the number of its token."""
-    split = pc.split_pattern_regex(pc.utf8_lower(tokens), r"[^\pL\pM\pN]+")
-    words, owners = split.flatten(), split.value_parent_indices().to_numpy()
-    lengths = pc.utf8_length(words).to_numpy()
-    terms, sources = [words.filter(lengths > 0)], [owners[lengths > 0]]
-    for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(words.filter(lengths >= length), 0, length)
-        terms.append(pc.binary_join_element_wise(stems, "", "*"))
-        sources.append(owners[lengths >= length])
-    return pa.concat_arrays(terms), np.concatenate(sources)
+from billsift.llm.batches import text_bytes
+
+N_TERMS = 1 << 24
+SPACE = ord(" ")
+# All of ASCII but its letters and digits separates words.
+_WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256)], np.int32)
+
+
+class Vectors(NamedTuple):
+    """Sparse vectors as parallel arrays, sorted by the vector's number, its `owner`."""
+
+    owners: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
+
+
+def count_terms(texts: pa.Array) -> Vectors:
+    """How often each text has each term. A word counts with a space at either end, and a term is its bytes' number."""
+    data, offsets = text_bytes(pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " "))
+    data = _WORD_BYTES[data]
+    in_word = data[1:-1] != SPACE
+    terms = (data[:-2] << 16 | data[1:-1] << 8 | data[2:])[in_word]
+    owners = np.repeat(np.arange(len(texts)) * N_TERMS, np.diff(offsets))[1:-1][in_word]
+    keys, counts = np.unique(owners | terms, return_counts=True)
+    return Vectors(*np.divmod(keys, N_TERMS), counts)

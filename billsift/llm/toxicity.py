@@ -1,74 +1,86 @@
 """Scoring toxicity by the votes of the nearest labelled examples, which also serve as the evidence.
 
-Texts are TF-IDF vectors over the terms that tell the labels apart. Over all terms, a text's neighbours would share
-its topic rather than its few offensive words.
+Texts are TF-IDF vectors over all their terms (see `terms`). A term that a text has n times, and that d of all N
+documents hold, weighs n * ln((N + s + 1) / (d + s)). With s a hundredth of N, the rarest terms, such as those of serial
+numbers, cannot decide alone.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsift.llm.batches import offsets_of, portions, run_starts, with_text_columns
+from billsift.llm.batches import offsets_of, portions, with_text_columns
 from billsift.llm.block_max import BlockMaxIndex
 from billsift.llm.examples import labelled_sample
-from billsift.llm.shingles import shingle_sets
-from billsift.llm.terms import count_terms
-from billsift.operators.frames import summarize
+from billsift.llm.terms import N_TERMS, Vectors, count_terms
+from billsift.operators.frames import cores, summarize
 from billsift.session import materialize
 
-EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "cosine": pa.float64()}))
 SCORES = "score double, evidence array<struct<doc_id: bigint, label: int, cosine: double>>"
+# The share of all documents that is added to those holding a term.
+SMOOTHING = 0.01
+# Every term is taken to be held by this many more examples, of average toxicity, so that chance lifts it little.
+PRIOR_HOLDERS = 10
 # The weight of an abstention in every vote, by which a few distant neighbours cannot carry it.
-ABSTENTION = 0.5
-# Roughly how many terms each example adds that are frequent enough to look telling by accident.
-TERMS_PER_EXAMPLE = 30
+ABSTENTION = 0.1
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The index holds at most `max_examples` labelled documents by at most `max_terms` terms; `k` of them vote.
+    """The index holds every term of at most `max_examples` labelled documents, and the `k` nearest vote.
 
-    A term must be `min_ratio` times as common under one label as under the other, and not just by chance.
+    With `label_lift`, a term whose holders are r > 1 times as often toxic as the examples at large weighs r times as
+    much (after Debole and Sebastiani, 2003). No term weighs less or is left out. Without it, a text's neighbours tend
+    to share its topic rather than its few offensive words.
     """
 
-    max_examples: int = 20_000
-    max_terms: int = 2048
-    min_ratio: float = 8.0
-    k: int = 15
+    max_examples: int = 4000
+    k: int = 7
+    label_lift: bool = True
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Weighting:
+    """The `terms` of a corpus in ascending order, and the `factors` for their counts. The last is for any other."""
+
+    terms: np.ndarray
+    factors: np.ndarray
+
+    def lifted(self, examples: Vectors, labels: np.ndarray) -> "Weighting":
+        places = np.searchsorted(self.terms, examples.terms)
+        toxic = np.bincount(places, labels[examples.owners], len(self.terms))
+        lifts = (toxic / labels.mean() + PRIOR_HOLDERS) / (np.bincount(places, None, len(self.terms)) + PRIOR_HOLDERS)
+        return replace(self, factors=self.factors * np.maximum(lifts, 1))
+
+    def unit_vectors(self, counts: Vectors) -> Vectors:
+        places = np.searchsorted(self.terms, counts.terms)
+        weights = counts.values * self.factors[np.where(self.terms[places] == counts.terms, places, -1)]
+        return counts._replace(values=weights / np.sqrt(np.bincount(counts.owners, weights**2))[counts.owners])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The indexed examples, and the slope and intercept that turn a vote into the log-odds of label 1."""
 
-    vocabulary: pa.Array
-    idf: np.ndarray
+    weighting: Weighting
     index: BlockMaxIndex
     doc_ids: np.ndarray
     labels: np.ndarray
     k: int
     calibration: tuple[float, float] = (0.0, 0.0)
 
-    def vote(self, neighbours: np.ndarray, cosines: np.ndarray) -> float:
-        """The toxic share of the neighbours, each weighted by its squared cosine."""
-        return cosines**2 @ self.labels[neighbours] / (cosines @ cosines + ABSTENTION)
-
     def score(self, texts: pa.Array) -> pa.RecordBatch:
-        _, owners, terms, counts = count_terms(texts, self.vocabulary)
-        votes, evidence = np.zeros(len(texts)), [[]] * len(texts)
-        for owner, own_terms, weights in _vectors(owners, terms, unit_weights(owners, counts, self.idf[terms])):
-            neighbours, cosines = self.index.search(own_terms, weights, self.k)
-            votes[owner] = self.vote(neighbours, cosines)
-            evidence[owner] = list(zip(self.doc_ids[neighbours], self.labels[neighbours], cosines, strict=True))
+        rows, cosines = self.index.search(self.weighting.unit_vectors(count_terms(texts)), len(texts), self.k)
+        found = cosines > 0
+        voters = {"doc_id": self.doc_ids[rows[found]], "label": self.labels[rows[found]], "cosine": cosines[found]}
+        evidence = pa.ListArray.from_arrays(offsets_of(found.sum(axis=1)), pa.record_batch(voters).to_struct_array())
         slope, intercept = self.calibration
-        return pa.record_batch({"score": _sigmoid(slope * votes + intercept), "evidence": pa.array(evidence, EVIDENCE)})
+        return pa.record_batch({"score": _sigmoid(slope * _votes(evidence) + intercept), "evidence": evidence})
 
 
 def train_toxicity(
@@ -76,36 +88,36 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Index a sample of the documents that have `labels` (`doc_id`, `label`; see `labelled_sample`).
 
-    Inverse document frequencies are counted over all `docs`. Votes are calibrated by leaving each example out in
-    turn. With no toxic example, or no example at all, every text scores below 0.5.
+    Examples equal in text and label are one, under the smallest id. Inverse document frequencies are counted over all
+    `docs`. Votes are calibrated by leaving each example out of its own vote. With no toxic example, or none at all,
+    every text scores below 0.5.
     """
-    examples = materialize(_without_copies(labelled_sample(docs, labels, settings.max_examples, settings.seed)))
-    vocabulary = _telling_terms(examples, settings)
-    idf = _inverse_frequencies(docs, vocabulary)
-    counted = with_text_columns(examples, partial(_term_lists, vocabulary), "terms array<int>, counts array<int>")
-    # Examples with like terms come to share blocks, which makes the blocks' bounds tight.
-    table = counted.selectExpr("doc_id", "label", "terms", "counts", "array_min(terms) AS lead").toArrow()
-    table = table.sort_by([("lead", "ascending"), ("doc_id", "ascending")])
-
-    owners = table["terms"].combine_chunks().value_parent_indices().to_numpy()
-    terms, counts = (table[name].combine_chunks().flatten().to_numpy() for name in ("terms", "counts"))
-    weights = unit_weights(owners, counts, idf[terms])
-    index = BlockMaxIndex(owners, terms, weights, len(vocabulary))
-    model = ToxicityModel(vocabulary, idf, index, table["doc_id"].to_numpy(), table["label"].to_numpy(), settings.k)
-
-    votes = np.zeros(len(table))
-    for owner, own_terms, own_weights in _vectors(owners, terms, weights):
-        neighbours, cosines = index.search(own_terms, own_weights, settings.k + 1)
-        others = np.flatnonzero(neighbours != owner)[: settings.k]
-        votes[owner] = model.vote(neighbours[others], cosines[others])
+    sample = labelled_sample(docs, labels, settings.max_examples, settings.seed)
+    examples = materialize(summarize(sample, ["text", "label"], "min(doc_id) AS doc_id").repartition(cores(docs)))
+    weighting = _weighting(docs)
+    counted = with_text_columns(examples, _term_lists, "terms array<int>, counts array<int>")
+    table = counted.drop("text").toArrow().sort_by([("doc_id", "ascending")])
+    terms, counts = (table[name].combine_chunks() for name in ("terms", "counts"))
+    vectors = Vectors(*map(np.asarray, (terms.value_parent_indices(), terms.flatten(), counts.flatten())))
+    known = table["label"].to_numpy()
+    if settings.label_lift and known.any():
+        weighting = weighting.lifted(vectors, known)
+    index = BlockMaxIndex(weighting.unit_vectors(vectors), len(table))
+    model = ToxicityModel(weighting, index, table["doc_id"].to_numpy(), known, settings.k)
+
+    others = f"slice(filter(evidence, voter -> voter.doc_id <> doc_id), 1, {settings.k}) AS others"
+    left_out = score_toxicity(examples, replace(model, k=settings.k + 1)).selectExpr("doc_id", others).toArrow()
+    votes = _votes(left_out.sort_by([("doc_id", "ascending")])["others"].combine_chunks())
     return replace(model, calibration=_calibrate(votes, model.labels))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add to every row its `score`, the probability of label 1, and as `evidence` the examples that voted.
 
-    Both depend on the whole text and nothing else. The nearest example comes first, and ties fall in a fixed order.
-    A text without any indexed term, such as a null or empty one, has no evidence and the score of such examples.
+    Both depend on the whole text, however long, and on nothing else, so repeated rows score alike. The nearest example
+    comes first, and of equally near ones that with the smaller id. A text that shares no term with any example, such
+    as a null or empty one, has no evidence and the lowest vote. No rows give no rows. Columns named `score` or
+    `evidence` are replaced, and all others kept.
     """
     return with_text_columns(docs, model.score, SCORES)
 
@@ -117,76 +129,32 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return kept.select("text", "row.*").to(docs.schema.toNullable())
 
 
-def unit_weights(owners: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """TF-IDF weights with logarithmic term counts, scaled so that each owner's vector has length 1."""
-    weights = (1 + np.log(counts)) * idf
-    return weights / np.sqrt(np.bincount(owners, weights**2))[owners]
-
+def _votes(evidence: pa.ListArray) -> np.ndarray:
+    """The toxic share of each list of voters, who are weighted by their squared cosines."""
+    owners, voters = evidence.value_parent_indices().to_numpy(), evidence.flatten()
+    weights = voters.field("cosine").to_numpy() ** 2
+    toxic = np.bincount(owners, weights * voters.field("label").to_numpy(), len(evidence))
+    return toxic / (np.bincount(owners, weights, len(evidence)) + ABSTENTION)
 
-def _vectors(owners: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
-    """Each owner with its terms and weights."""
-    starts = np.flatnonzero(run_starts(owners))
-    return zip(owners[starts], np.split(terms, starts[1:]), np.split(weights, starts[1:]))
 
+def _weighting(docs: DataFrame) -> Weighting:
+    partial_counts = docs.select("text").mapInArrow(_count_holders, "term bigint, n bigint")
+    totals = summarize(partial_counts, ["term"], "sum(n) AS n").toArrow().sort_by([("term", "ascending")])
+    terms, holders = (column.to_numpy()[:-1] for column in totals.columns)
+    n_documents = totals["n"].to_numpy()[-1:].sum()
+    added = SMOOTHING * max(n_documents, 1)
+    return Weighting(np.append(terms, N_TERMS), np.log((n_documents + added + 1) / (np.append(holders, 0) + added)))
 
-def _without_copies(sample: DataFrame) -> DataFrame:
-    """One example per label and least shingle hash. Copies of a text would make all its words look telling."""
 
-    def least_shingles(texts: pa.Array) -> pa.RecordBatch:
-        return pa.record_batch({"least": np.array([shingles[:1].sum() for shingles in shingle_sets(texts, 5)])})
-
-    marked = with_text_columns(sample, least_shingles, "least bigint")
-    return summarize(marked, ["least", "label"], "min(struct(doc_id, text)) AS kept").select("kept.*", "label")
-
-
-def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The terms most tied to either label by the log-likelihood ratio (Dunning, 1993), strongest first."""
-    n_toxic, n_clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    if not n_toxic or not n_clean:
-        return pa.array([], pa.string())
-    partial_counts = examples.mapInArrow(_count_by_label, "term string, toxic bigint, clean bigint")
-    counts = summarize(partial_counts, ["term"], "sum(toxic) AS toxic", "sum(clean) AS clean")
-
-    def likelihood(toxic: int | str, clean: int | str) -> str:
-        parts = (f"coalesce(({n}) * ln(try_divide({n}, {toxic} + {clean})), 0)" for n in (toxic, clean))
-        return f"({' + '.join(parts)})"
-
-    apart = f"{likelihood('toxic', 'clean')} + {likelihood(f'{n_toxic} - toxic', f'{n_clean} - clean')}"
-    rates = f"toxic / {n_toxic}, clean / {n_clean}"
-    by_chance = math.log(TERMS_PER_EXAMPLE * (n_toxic + n_clean))
-    telling = counts.withColumn("gain", F.expr(f"{apart} - {likelihood(n_toxic, n_clean)}")).where(
-        f"gain > {by_chance} AND greatest({rates}) >= {settings.min_ratio} * least({rates})"
-    )
-    strongest = telling.orderBy(F.desc("gain"), "term").limit(settings.max_terms)
-    return pa.array([row.term for row in strongest.collect()], pa.string())
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts hold each term. All of them count as holding one more, `N_TERMS`."""
+    for part in portions(batches):
+        terms, counts = np.unique(count_terms(part["text"]).terms, return_counts=True)
+        yield pa.record_batch({"term": np.append(terms, N_TERMS), "n": np.append(counts, len(part))})
 
 
-def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in portions(batches):
-        vocabulary, owners, terms, _ = count_terms(part["text"])
-        is_toxic = part["label"].to_numpy()[owners] == 1
-        toxic, clean = (np.bincount(terms[side], minlength=len(vocabulary)) for side in (is_toxic, ~is_toxic))
-        yield pa.record_batch({"term": vocabulary, "toxic": toxic, "clean": clean})
-
-
-def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How many texts hold each term and, in one more place, how many texts there are."""
-        totals = np.zeros(len(vocabulary) + 1, np.int64)
-        for part in portions(batches):
-            totals += np.bincount(count_terms(part["text"], vocabulary)[2], minlength=len(totals))
-            totals[-1] += len(part)
-        yield pa.record_batch({"term": np.flatnonzero(totals), "n": totals[totals > 0]})
-
-    holders = np.zeros(len(vocabulary) + 1)
-    counts = docs.select("text").mapInArrow(count_holders, "term bigint, n bigint")
-    for term, n in summarize(counts, ["term"], "sum(n)").collect():
-        holders[term] = n
-    return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
-
-
-def _term_lists(vocabulary: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-    _, owners, terms, counts = count_terms(texts, vocabulary)
+def _term_lists(texts: pa.Array) -> pa.RecordBatch:
+    owners, terms, counts = count_terms(texts)
     offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
     lists = [pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in (terms, counts)]
     return pa.record_batch(lists, ["terms", "counts"])

@@ -1,15 +1,15 @@
 """The block-max index is exact, and the neighbours' votes separate what the labels mark."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
-import regex
 
-from billsift.llm import queries
-from billsift.llm.block_max import BLOCK_ROWS, BlockMaxIndex
-from billsift.llm.terms import STEM_LENGTHS
+from billsift.llm import block_max, queries
+from billsift.llm.block_max import BlockMaxIndex
+from billsift.llm.terms import Vectors
 from billsift.llm.toxicity import ToxicitySettings, drop_toxic, score_toxicity, train_toxicity
 from tests.compare import tuples
 from tests.llm.corpora import LABELS, frame, odd_documents, prose, with_clashing_columns
@@ -19,14 +19,19 @@ RUDE = ("Zorblax", "quixxly", "vrumpish")
 
 
 def terms(text):
-    found = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return Counter(found + [f"{word[:n]}*" for word in found for n in STEM_LENGTHS if len(word) >= n])
+    found = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").replace("İ", "i").lower().encode())
+    return Counter((b" %s " % word)[start : start + 3] for word in found for start in range(len(word)))
+
+
+def sparse(dense):
+    return Vectors(*np.nonzero(dense), dense[np.nonzero(dense)])
 
 
 def corpus():
     rude = [(n, f"{prose(n, 30)}, {RUDE[n % 3]}! " + f"{RUDE[n % 2]} " * (n % 5)) for n in range(0, 240, 4)]
     clean = [(n, prose(n, 30)) for n in range(240) if n % 4]
-    return [*rude, *clean, (500, f"{prose(500, 20_000)} zorblaxes"), *odd_documents()]
+    # Cosines are those of whole texts, so the rude end of the long one must be more than a speck.
+    return [*rude, *clean, (500, prose(500, 20_000) + " zorblaxes" * 400), *odd_documents()]
 
 
 def labels(spark):
@@ -37,39 +42,51 @@ def labels(spark):
 def test_the_index_returns_the_exact_top_k_and_skips_blocks(monkeypatch):
     random = np.random.default_rng(0)
     dense = (random.random((3000, 40)) < 0.1) * random.integers(1, 4, (3000, 40)) / 8
-    dense[640:700, 0] = 5
-    index = BlockMaxIndex(*np.nonzero(dense), dense[np.nonzero(dense)], 40)
-    for query in [*dense[:60], np.eye(40)[3], np.zeros(40)]:
-        products = dense @ query
+    dense[:60, 0], dense[70] = 5, 0
+    index, asked = BlockMaxIndex(sparse(dense), len(dense)), np.vstack([dense[:300], np.eye(40)[3]])
+    for products, rows, found in zip(asked @ dense.T, *index.search(sparse(asked), len(asked), 9), strict=True):
         expected = [row for row in np.argsort(-products, kind="stable")[:9] if products[row]]
-        rows, found = index.search(np.flatnonzero(query), query[query > 0], 9)
-        assert rows.tolist() == expected and found.tolist() == products[expected].tolist()
+        assert rows[found > 0].tolist() == expected and found[found > 0].tolist() == products[expected].tolist()
 
-    read, score_blocks = [], index.score_blocks
-    monkeypatch.setattr(index, "score_blocks", lambda *query: read.extend(query[2]) or score_blocks(*query))
-    index.search(np.array([0, 1]), np.ones(2), 9)
-    assert len(read) <= 2 < len(dense) / BLOCK_ROWS
+    read, score_block = [], block_max.score_block
+    monkeypatch.setattr(block_max, "score_block", lambda *call: read.append(call[0]) or score_block(*call))
+    index.search(sparse(np.ones((1, 2))), 1, 9)
+    assert len(read) <= 2 < len(index.blocks)
 
 
-def test_evidence_is_the_nearest_examples_by_tf_idf_over_all_documents(spark, small_batches):
-    rows = corpus()
+@pytest.mark.parametrize("label_lift", [True, False])
+def test_evidence_is_the_nearest_examples_by_tf_idf_over_all_documents(spark, small_batches, monkeypatch, label_lift):
+    monkeypatch.setattr(block_max, "BLOCK_ROWS", 16)
+    rows = [*corpus(), (777, corpus()[0][1])]
     docs = with_clashing_columns(frame(spark, rows))
-    model = train_toxicity(docs, labels(spark), ToxicitySettings(k=5))
-    counted, vocabulary = {text: terms(text) for _, text in rows}, model.vocabulary.to_pylist()
-    idf = [1 + math.log((1 + len(rows)) / (1 + sum(term in counted[text] for _, text in rows))) for term in vocabulary]
+    model = train_toxicity(docs, labels(spark), ToxicitySettings(k=5, label_lift=label_lift))
+    texts = {n: max(text or "" for own, text in rows if own == n) for n in [*range(200), 9000, 9050, 9051]}
+    groups = [text for _, text in rows], texts.values(), [texts[n] for n in range(0, 200, 4)]
+    holders, labelled, toxic = (Counter(term for text in group for term in terms(text)) for group in groups)
+    lifts = [max((toxic[term] * len(texts) / 50 + 10) / (labelled[term] + 10), 1) ** label_lift for term in holders]
+    idf = np.array([math.log((1.01 * len(rows) + 1) / (n + len(rows) / 100)) for n in holders.values()])
 
     def vector(text):
-        weights = np.array([1 + math.log(counted[text][term]) if term in counted[text] else 0 for term in vocabulary])
-        return weights * idf / (np.linalg.norm(weights * idf) or 1)
+        counts = terms(text)
+        weights = idf * lifts * [counts[term] for term in holders]
+        return weights / (np.linalg.norm(weights) or 1)
 
-    examples = {doc_id: vector(text) for doc_id, text in rows if doc_id in model.doc_ids}
+    examples = np.array(list(map(vector, texts.values())))
     scored = score_toxicity(docs, model).collect()
     assert len(scored) == len(rows)
     for row in scored:
-        own = vector(row.text)
-        nearest = sorted((other @ own for other in examples.values() if other @ own > 0), reverse=True)[:5]
-        assert [voter.cosine for voter in row.evidence] == pytest.approx(nearest)
-        assert [examples[voter.doc_id] @ own for voter in row.evidence] == pytest.approx(nearest)
+        nearest = sorted((-round(cosine, 9), n) for n, cosine in zip(texts, examples @ vector(row.text)) if cosine)
+        assert [voter.doc_id for voter in row.evidence] == [doc_id for _, doc_id in nearest[:5]]
+        assert [-voter.cosine for voter in row.evidence] == pytest.approx([key for key, _ in nearest[:5]], abs=1e-8)
+        if row.doc_id in range(200):
+            assert (row.evidence[0].doc_id, row.evidence[0].cosine) == (row.doc_id, 1)
+
+
+def test_rude_texts_score_high_and_are_dropped(spark):
+    rows = corpus()
+    docs = with_clashing_columns(frame(spark, rows))
+    model = train_toxicity(docs, labels(spark), ToxicitySettings(k=5))
+    for row in score_toxicity(docs, model).collect():
         is_rude = any(word.lower() in (row.text or "").lower() for word in RUDE)
         assert row.score > 0.9 if is_rude else row.score < 0.1
 
