@@ -2,7 +2,7 @@
 
 A task that starts in the middle of a file cannot know whether it starts inside quotes. So a first pass follows both
 cases to the end of each split and keeps only how they end. Chaining these ends says which case holds, and the files
-are read again. Only the lines of records that have several are shuffled.
+are read again: for the records of one line, and for the lines of all others, which alone are shuffled.
 """
 
 import sys
@@ -20,6 +20,9 @@ from billsift.sources.text_splits import Columns, follow_splits, read_lines, spl
 # Tasks receive this module's code with the plan, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A file's first line, which is fetched. One of over a megabyte, as in a file without line feeds, names no columns.
+HEADER = f"IF(octet_length(line) <= {1 << 20}, {without_line_end('line')}, '')"
+
 # Whether a split begins with a quote open.
 _CASES = ("closed", "open")
 _TALLIES = "nth bigint, is_edge boolean, " + ", ".join(
@@ -31,10 +34,10 @@ _STARTS = pa.schema({"split": pa.int64(), "open": pa.bool_(), "lines_before": pa
 def read_records(spark: SparkSession, path: str, inch_marks: bool = False) -> tuple[dict[str, str], DataFrame]:
     """`join_lines` for the files at `path`. With `inch_marks`, a quote is text in a cell that starts without one."""
     marks = f"{opens_quote('line', inch_marks)} AS opens", f"{closes_quote('line', inch_marks)} AS closes"
-    return join_lines(read_lines(spark, path).selectExpr("*", *marks))
+    return join_lines(spark, read_lines(spark, path).selectExpr("*", *marks))
 
 
-def join_lines(lines: DataFrame) -> tuple[dict[str, str], DataFrame]:
+def join_lines(spark: SparkSession, lines: DataFrame) -> tuple[dict[str, str], DataFrame]:
     """The first line of each file, and every other `record` with its `file`, first `line_no` and `n_lines`.
 
     A record whose first line `opens` runs on to the next line that `closes`, and may end in LF or CRLF. `position`
@@ -46,7 +49,7 @@ def join_lines(lines: DataFrame) -> tuple[dict[str, str], DataFrame]:
         summarize(
             tallied.where("is_edge"),
             ["file", "offset", "split"],
-            "max(IF(has_header AND nth = 1, line, NULL)) AS header",
+            f"max(IF(has_header AND nth = 1, {HEADER}, NULL)) AS header",
             f"max(struct({', '.join(tallied.columns[len(marked.columns) :])})) AS last",
         )
     )
@@ -54,7 +57,8 @@ def join_lines(lines: DataFrame) -> tuple[dict[str, str], DataFrame]:
     def actual(tally: str) -> str:
         return f"IF(open, {tally}_if_open, {tally}_if_closed)"
 
-    placed = with_split_facts(tallied.where("NOT has_header OR nth > 1"), _chain(files)).selectExpr(
+    starts = spark.createDataFrame(_chain(files))
+    placed = with_split_facts(tallied.where("NOT has_header OR nth > 1"), starts).selectExpr(
         "file",
         f"records_before + {actual('records')} AS position",
         "lines_before + nth AS line_no",
@@ -64,7 +68,7 @@ def join_lines(lines: DataFrame) -> tuple[dict[str, str], DataFrame]:
     single = placed.where("NOT is_part").selectExpr("file", "position", "line_no", "1L AS n_lines", "line")
     rejoined = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
     several = summarize(placed.where("is_part"), ["file", "position"], "min(line_no)", "count(*)", rejoined)
-    headers = {file: splits[0].header.removesuffix("\r") for file, splits in files.items()}
+    headers = {file: splits[0].header for file, splits in files.items()}
     return headers, single.union(several).selectExpr("* EXCEPT (line)", f"{without_line_end('line')} AS record")
 
 

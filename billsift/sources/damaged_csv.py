@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from billsift.functions.csv_cells import closes_quote, opens_quote, split_record, without_line_end
-from billsift.sources.csv_records import join_lines
+from billsift.sources.csv_records import HEADER, join_lines
 from billsift.sources.text_splits import Columns, follow_splits, read_lines, splits_by_file, with_split_facts
 
 # Tasks receive this module's code with the plan, so executors need not have the package installed.
@@ -46,11 +46,12 @@ def recover_records(spark: SparkSession, path: str) -> DataFrame:
             "split",
             "cells_added + IF(closes, 0, cells_ahead) AS leading_cells",
             "closes OR NOT ends_beyond AS has_end",
-            f"IF(offset = 0, {split_record(without_line_end('line'), inch_marks=True)}, NULL) AS names",
+            f"IF(offset = 0, {split_record(HEADER, inch_marks=True)}, NULL) AS names",
         )
     )
     opens = "(cells_begun + cells_ahead + IF(ends_beyond, cells_beyond, 0) = n_columns) IS TRUE AS opens"
-    headers, records = join_lines(with_split_facts(looked_ahead, _outlooks(files)).selectExpr("*", opens))
+    lines = with_split_facts(looked_ahead, spark.createDataFrame(_outlooks(files))).selectExpr("*", opens)
+    headers, records = join_lines(spark, lines)
     by_file = pa.table([list(headers), list(headers.values())], schema=_HEADERS)
     return records.drop("position").join(spark.createDataFrame(by_file).hint("broadcast"), "file")
 

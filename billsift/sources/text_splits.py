@@ -74,8 +74,8 @@ def splits_by_file(summaries: DataFrame) -> dict[str, list[Row]]:
     return {file: list(splits) for file, splits in groupby(in_order, itemgetter("file"))}
 
 
-def with_split_facts(lines: DataFrame, facts: pa.Table) -> DataFrame:
+def with_split_facts(lines: DataFrame, facts: DataFrame) -> DataFrame:
     """Add to each line the `facts` of its split, one narrow row each. A split that they do not know fails the read."""
-    known = F.broadcast(lines.sparkSession.createDataFrame(facts).withColumn("is_known", F.lit(True)))
+    known = F.broadcast(facts.withColumn("is_known", F.lit(True)))
     checked = "coalesce(is_known, raise_error(concat(file, ' was not split as it was before')))"
     return lines.join(known, "split", "left").where(checked).drop("is_known")
