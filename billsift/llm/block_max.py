@@ -77,7 +77,8 @@ class BlockMaxIndex:
 def score_block(block: Block, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The products of a block's rows with queries that have these `weights` for some of its `lists`."""
     postings = np.zeros((len(block.terms), len(block.rows)))
-    postings.ravel()[np.repeat(np.arange(0, postings.size, len(block.rows)), block.lengths) + block.places] = block.weights
+    list_starts = np.repeat(np.arange(0, postings.size, len(block.rows)), block.lengths)
+    postings.ravel()[list_starts + block.places] = block.weights
     return weights @ postings[lists]
 
 

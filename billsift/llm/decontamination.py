@@ -29,8 +29,8 @@ MAX_WINDOW = 63
 class LeakSettings:
     """A passage is a leak if the weighted Jaccard similarity of its `width`-word shingles reaches `min_similarity`.
 
-    Passages are proposed by fingerprints that differ in at most `radius` bits. The index is broadcast with its items, in
-    parts of about `index_rows` narrow rows, and each part takes one pass over the documents. An item has some 400.
+    Passages are proposed by fingerprints that differ in at most `radius` bits. The index is broadcast with its items,
+    in parts of about `index_rows` narrow rows, and each part takes one pass over the documents. An item has some 400.
     """
 
     width: int = 5
@@ -107,7 +107,8 @@ def _window_starts(docs: DataFrame, stride: int) -> DataFrame:
 
 def _aligned_passages(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
     """For each window near one of an item, the words that the whole item would cover there."""
-    near = probes.join(index, "key").where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius} AND start % stride = 0")
+    met = probes.join(index, "key").where("start % stride = 0")
+    near = met.where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
     first = "greatest(start - offset, 0)"
     passage = f"array_join(slice(words, {first} + 1, item_words + least(start - offset, 0)), ' ')"
     return near.selectExpr(*DOCUMENT_KEY, "item", f"bigint({first}) AS start", f"{passage} AS passage")

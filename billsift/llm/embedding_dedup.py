@@ -59,8 +59,8 @@ def embedding_components(vectors: DataFrame, settings: EmbeddingSettings = Embed
 
     Cosines are exact, in double precision, so no pair below the threshold links. A vector that is null, empty or
     zero, has a null or non-finite component or has no id links with nothing and is kept. Vectors of different lengths
-    do not link. A repeated row is another vector, and usable rows that share an id share their component. A cosine right at
-    the threshold links. No rows give no rows, and no other column is read.
+    do not link. A repeated row is another vector, and usable rows that share an id share their component. A cosine
+    right at the threshold links. No rows give no rows, and no other column is read.
     """
     vectors = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding")
     members = vectors.where(USABLE).selectExpr("*", "struct(xxhash64(embedding), xxhash64(1, embedding)) AS digest")

@@ -57,7 +57,7 @@ class SearchSettings:
 
 
 def rank_documents(docs: DataFrame, items: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
-    """For each item (`item_id`, `text`), its best documents with a positive score: `item_id`, `rank`, `doc_id`, `score`.
+    """For each item (`item_id`, `text`), its best documents that score above 0: `item_id`, `rank`, `doc_id`, `score`.
 
     With N documents that have a `TERM`, L terms in them all and df holding a term, its weight is the floor of
     1000 ln((2N + 2) / (2df + 1)). A document of n terms has m = 100 - b + (b n N div L). For each term of the item,
@@ -106,7 +106,7 @@ def _bundled_terms(items: DataFrame, bundle_items: int) -> tuple[DataFrame, int]
 def _term_uses(item_terms: DataFrame, lists: DataFrame, n_documents: int, n_stages: int) -> DataFrame:
     """Per `term` and `bundle`, the owning `stage` and the `uses` by its items.
 
-    A use has the item's `slot`, the `factor` for its contributions, and the most that later stages can add as `outlook`.
+    A use has the item's `slot`, the `factor` for its contributions, and as `outlook` the most that later stages add.
     """
     weight = f"floor(1000 * ln({2 * n_documents + 2}D / (2 * sum(size(docs)) + 1))) AS weight"
     stage = f"greatest({n_stages - 1} - weight DIV {WEIGHT_PER_STAGE}, 0) AS stage"
@@ -127,7 +127,7 @@ def _with_uses(lists: DataFrame, uses: DataFrame) -> DataFrame:
 
 
 def _visit_owner(top: int, bundle: pa.Table, lists: pa.Table) -> pa.Table:
-    """The `bundle` with the contributions of the `lists` added, and without the accumulators that are out of the race."""
+    """The `bundle` with the contributions of the `lists` added, less the accumulators that are out of the race."""
     if not len(lists):
         return bundle
     damping, cells, scores = (bundle[name][0].values.to_numpy() for name in ("damping", "cells", "scores"))

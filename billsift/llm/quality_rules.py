@@ -26,7 +26,7 @@ class RuleSettings:
     A line is removed if more than `max_documents` of its host hold it. On a small host fewer suffice: more than
     `max_host_percent` of the host's documents with a word, as long as they are more than `few_documents`.
 
-    A document that lost lines is depleted if fewer than `min_words`, or under `min_left_percent` of its words, are left.
+    A document that lost lines is depleted if under `min_words`, or under `min_left_percent` of its words, are left.
     """
 
     min_words: int = 10
@@ -63,15 +63,15 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", settings: RuleSet
     kept = _judged(docs, F.struct("*"), host, settings).where("kept")
     split = kept.selectExpr("row", "removed_lines", computed_once(r"split(row.text, '\n') AS lines"))
     staying = "transform(array_except(sequence(0, array_size(lines) - 1), removed_lines), position -> lines[position])"
-    return split.select(F.col("row").withField("text", F.array_join(F.expr(staying), "\n")).alias("row")).select("row.*")
+    cleaned = F.col("row").withField("text", F.array_join(F.expr(staying), "\n"))
+    return split.select(cleaned.alias("row")).select("row.*")
 
 
 def _judged(docs: DataFrame, row: Column, host: str, settings: RuleSettings) -> DataFrame:
     keys = f"xxhash64({host})", f"xxhash64({host}, doc_id, text)", "coalesce(text, '')"
     keyed = docs.select(row, *map(F.expr, keys)).toDF("row", "host", "doc", "text")
-    losses = summarize(
-        _common_lines(keyed, settings), ["host", "doc"], "collect_list(position) AS positions", "sum(line_words) AS lost"
-    )
+    common = _common_lines(keyed, settings)
+    losses = summarize(common, ["host", "doc"], "collect_list(position) AS positions", "sum(line_words) AS lost")
     too_few = f"100 * (n_words - lost) < greatest({100 * settings.min_words}, {settings.min_left_percent} * n_words)"
     return with_measures(keyed).join(losses, ["host", "doc"], "left").selectExpr(
         "row",
@@ -97,8 +97,8 @@ def _common_lines(keyed: DataFrame, settings: RuleSettings) -> DataFrame:
 
     holders = summarize(occurrences, ["host", "line"], "count(DISTINCT doc) AS n_holders")
     sizes = summarize(occurrences, ["host"], "count(DISTINCT doc) AS n_documents")
-    recurring = salted_join(materialize(holders.where(f"n_holders > {settings.few_documents}")), sizes, "host", ["line"])
-    common = recurring.where(
+    recurring = materialize(holders.where(f"n_holders > {settings.few_documents}"))
+    common = salted_join(recurring, sizes, "host", ["line"]).where(
         f"n_holders > {settings.max_documents} OR 100 * n_holders > {settings.max_host_percent} * n_documents"
     )
     return salted_join(occurrences, common.select("line"), "line", ["doc"])

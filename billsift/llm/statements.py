@@ -137,7 +137,9 @@ repeats AS (
     )
     QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ),
-covered AS (SELECT doc_id, count(DISTINCT start + shift) AS n_covered FROM repeats, range(5) shifts(shift) GROUP BY doc_id),
+covered AS (
+    SELECT doc_id, count(DISTINCT start + shift) AS n_covered FROM repeats, range(5) shifts(shift) GROUP BY doc_id
+),
 judged AS (
     SELECT
         doc_id,

@@ -29,7 +29,11 @@ def write_tables(folder, spoil):
 
 @pytest.mark.parametrize(
     ("query", "divisor", "held_out", "cut"),
-    [(queries.quality_scores, 5, 0, 0.3), (queries.toxicity_scores, 5, 0, 0.5), (queries.language_predictions, 3, 1, None)],
+    [
+        (queries.quality_scores, 5, 0, 0.3),
+        (queries.toxicity_scores, 5, 0, 0.5),
+        (queries.language_predictions, 3, 1, None),
+    ],
 )
 def test_held_out_rows_teach_nothing(spark, tmp_path, query, divisor, held_out, cut):
     true, spoilt = (tuples(query(spark, write_tables(tmp_path / str(spoil), spoil))) for spoil in (False, True))

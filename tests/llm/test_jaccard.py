@@ -81,7 +81,8 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch,
 @pytest.mark.parametrize("level", [0, 20], ids=["no repeat seen", "every cell full"])
 def test_lists_are_sliced_by_their_true_length_however_wrong_the_frequencies(spark, monkeypatch, level):
     monkeypatch.setattr(prefix_lists, "SLICE_SETS", 8)
-    monkeypatch.setattr(prefix_lists, "_frequency_levels", lambda *_: np.full(prefix_lists.FREQUENCY_CELLS, level, "i1"))
+    levels = np.full(prefix_lists.FREQUENCY_CELLS, level, np.int8)
+    monkeypatch.setattr(prefix_lists, "_frequency_levels", lambda *_: levels)
     rows = [(n, f"{prose(n // 2, 20)} {n} {prose('footer', 20)}") for n in range(200)]
     join = JaccardJoin(frame(spark, rows), JaccardSettings(percent=70, boundary=0))
     slices = row_counts(join._entries.select("key", "slice"))

@@ -72,13 +72,14 @@ def test_so_do_many_shards_and_bundles_with_a_full_filter_and_no_broadcast(spark
 
 
 @pytest.mark.parametrize(
-    ("outlook", "left"), [(0, [0, 5, 0, 9, 0, 0]), (2, [3, 5, 0, 9, 5, 0]), (3, [3, 5, 0, 9, 5, 3]), (9, [3, 5, 1, 9, 5, 3])]
+    ("outlook", "left"),
+    [(0, [0, 5, 0, 9, 0, 0]), (2, [3, 5, 0, 9, 5, 0]), (3, [3, 5, 0, 9, 5, 3]), (9, [3, 5, 1, 9, 5, 3])],
 )
 def test_only_accumulators_that_can_still_reach_the_top_travel_on(outlook, left):
     lexical_search._drop_hopeless(scores := np.array([3, 5, 1, 9, 5, 3]), outlook, top=2)
     assert scores.tolist() == left
 
 
-@pytest.mark.parametrize(("rows", "asked"), [([], [(1, "a")]), ([(1, "a"), (2, None)], [])], ids=["no rows", "no items"])
+@pytest.mark.parametrize(("rows", "asked"), [([], [(1, "a")]), ([(1, "a"), (2, None)], [])])
 def test_empty_tables(spark, rows, asked):
     assert ranked(spark, rows, asked).collect() == []

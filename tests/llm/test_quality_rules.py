@@ -61,13 +61,14 @@ def test_lines_go_by_their_count_or_share_within_the_host(spark, many_tasks):
     cleaned = [(n, f"{body[n]}\n\n{notice}", "large") for n in range(4)] + [(4, prose(4, 29), "large")]
     cleaned += [(n, body[n], None) for n in (20, 20, 21, 22)]
     assert kept.columns == docs.columns
-    assert row_counts(kept) == row_counts(with_clashing_columns(frame(spark, [*cleaned, *large[6:], small[3], *repeated], HOSTED)))
+    expected = frame(spark, [*cleaned, *large[6:], small[3], *repeated], HOSTED)
+    assert row_counts(kept) == row_counts(with_clashing_columns(expected))
 
 
 def test_a_document_with_under_a_quarter_of_its_words_left_is_depleted(spark):
     rows = [(n, f"{prose(n, n)}\n{prose('footer', 36)}", "site") for n in (11, 12, 13)]
     judged = judge_documents(frame(spark, rows, HOSTED), "host", SMALL_LIMITS)
-    assert tuples(judged, "row.doc_id", "base_failed", "kept") == [(11, False, False), (12, False, True), (13, False, True)]
+    assert tuples(judged.where("NOT base_failed"), "row.doc_id", "kept") == [(11, False), (12, True), (13, True)]
 
 
 def test_the_query_runs_no_python_and_shuffles_no_text(spark, tmp_path, many_tasks):
