@@ -61,7 +61,8 @@ def backtest_payments(
         f"IF({rule.condition}, {double(priorities.error if rule.severity == ERROR else priorities.warning)}, NULL)"
         for rule in rules
     )
-    assessed = checked.selectExpr("*", f"CAST(array_compact(array({', '.join(severities)})) AS array<double>) AS failed")
+    failed = f"CAST(array_compact(array({', '.join(severities)})) AS array<double>) AS failed"
+    assessed = checked.selectExpr("*", failed)
     return assessed.join(_partners_then(payments, history, settings), "change_id", "left").selectExpr(
         "change_id",
         "record_id",

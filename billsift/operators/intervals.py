@@ -31,10 +31,8 @@ def join_valid(moments: DataFrame, intervals: DataFrame, key: str, measures: Map
 
     # On each level, the nodes that lie wholly inside the interval while their parents do not are at its two ends.
     first, past_last = f"({node_above('since - 1')} + 1)", node_above("until")
-    cover = f"""flatten(transform(
-        filter({levels}, level -> {first} < {past_last}),
-        level -> array_compact(array(IF({first} % 2 = 1, {first}, NULL), IF({past_last} % 2 = 1, {past_last} - 1, NULL)))
-    ))"""
+    ends = f"array_compact(array(IF({first} % 2 = 1, {first}, NULL), IF({past_last} % 2 = 1, {past_last} - 1, NULL)))"
+    cover = f"flatten(transform(filter({levels}, level -> {first} < {past_last}), level -> {ends}))"
     cut = intervals.where("since < until").selectExpr("*", f"explode(IF({is_crowded}, {cover}, array(0L))) AS node")
     nodes = summarize(
         cut,

@@ -64,7 +64,8 @@ def confirmed_bills(invoices: DataFrame, verdicts: DataFrame) -> DataFrame:
     That is the one paid first; among equals, and if none is paid, the lowest `record_id`.
     """
     members = connected_components(verdicts.where("label = 1").select(*PAIR_IDS).toDF("id_a", "id_b"))
-    dated = materialize(members.toDF("record_id", "bill").join(invoices.select("record_id", "payment_date"), "record_id"))
+    payment_dates = invoices.select("record_id", "payment_date")
+    dated = materialize(members.toDF("record_id", "bill").join(payment_dates, "record_id"))
     first_paid = "min_by(record_id, struct(payment_date IS NULL, payment_date, record_id)) AS kept"
     return with_group_measures(dated, ["bill"], first_paid).select("record_id", "kept")
 

@@ -115,9 +115,11 @@ def _candidates(holdings: DataFrame, settings: OverlapSettings) -> DataFrame:
 
     def filed(rows: DataFrame, *bands: str) -> DataFrame:
         banded = rows.selectExpr("*", f"explode(array_distinct(array({', '.join(bands)}))) AS band")
-        return banded.where("band IS NOT NULL").selectExpr("struct(line, band) AS block", "id", "lines", "prospect", "day")
+        return banded.dropna(subset="band").selectExpr("struct(line, band) AS block", "id", "lines", "prospect", "day")
 
-    longer = filed(early, f"coalesce({band(0)}, {_ALL_DATES})", f"IF(has_undated AND day IS NOT NULL, {_UNDATED}, NULL)")
+    longer = filed(
+        early, f"coalesce({band(0)}, {_ALL_DATES})", f"IF(has_undated AND day IS NOT NULL, {_UNDATED}, NULL)"
+    )
     shorter = filed(
         early.where(_is_enough("prospect", "lines", "lines", percent)),
         f"coalesce({band(-max_gap)}, {_UNDATED})",

@@ -28,7 +28,7 @@ PREVIEW_ROWS = 10
 
 
 def salvage(spark: SparkSession, csv_folder: str, store_folder: str) -> JobResult:
-    """Load `invoices.csv` and `line_items.csv`, each a file or a folder of files with any headers, whatever their flaws.
+    """Load `invoices.csv` and `line_items.csv`, each a file or a folder of files with any headers, however flawed.
 
     The store gets every readable record with its typed columns, and every other with its reason and raw text; both
     with their file and line. The readable ones also become its ledger, ready to be audited; of several with one

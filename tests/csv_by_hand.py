@@ -2,7 +2,7 @@
 
 
 def records_of(text):
-    """The first line, the number of lines, the text and the cells (None if misshapen) of each record after the header."""
+    """Each record after the header: its first line, number of lines, text and cells (None if misshapen)."""
     lines = text.removesuffix("\n").split("\n")
     names = _cells(lines[:1], 0)[0]
     n_columns = len(names) if names and len(set(names)) == len(names) else None

@@ -15,7 +15,6 @@ from billsift.plans.ingest import ingest
 from billsift.plans.salvage import read_damaged, salvage
 from billsift.plans.validate import validate
 from billsift.schemas import INVOICES, LINE_ITEMS, SALVAGED_INVOICES, SALVAGED_LINES, UNREADABLE_RECORDS
-from billsift.session import shared_folder
 from billsift.sources.csv_files import read_csv
 from billsift.sources.damaged_csv import recover_records
 from billsift.sources.store import Store
@@ -51,11 +50,11 @@ def sound_file(tmp_path, n_records=200):
 def test_inch_marks_load_beside_quoted_line_breaks_and_nothing_is_stored(spark, tmp_path, configure):
     configure(SMALL_SPLITS)
     path, expected = sound_file(tmp_path)
-    shared = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(shared.rglob("*"))
     loaded = read_csv(spark, path, LINE_ITEMS, "place", inch_marks=True)
     assert tuples(loaded, "place", "record_id", "description") == expected
-    assert set(shared.rglob("*")) <= before
+    # The rows come straight from the file, and not from a checkpoint.
+    assert loaded.inputFiles() == [Path(path).as_uri()]
+    assert "ExistingRDD" not in loaded._jdf.queryExecution().executedPlan().toString()
 
 
 def test_the_second_pass_keeps_the_splits_of_the_first(spark, tmp_path, configure):

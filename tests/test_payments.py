@@ -69,7 +69,8 @@ def test_each_action_and_chains_of_verdicts(spark):
 
 def test_a_run_replaces_the_last_at_its_exact_path_unless_the_lines_are_absent(spark, tmp_path):
     store_folder, path = tmp_path / "store", str(tmp_path / "out" / "this week")
-    attach(spark, write_ledger(tmp_path, {"invoices": map(invoice, (1, 2)), "line_items": map(line, (1, 2))}), store_folder)
+    write_ledger(tmp_path, {"invoices": map(invoice, (1, 2)), "line_items": map(line, (1, 2))})
+    attach(spark, tmp_path, store_folder)
 
     def written():
         return sorted((row["record_id"], row["invoice_amount"], row["action"]) for row in csv_rows(path))
@@ -124,7 +125,8 @@ def test_thousands_of_copies_paid_in_turn_cost_no_pairs(spark):
 def test_crowded_shapes_and_busy_records_give_the_same_backtest(spark, awkward_folder, monkeypatch):
     monkeypatch.setattr(intervals, "CROWDED_INTERVALS", 1)
     monkeypatch.setattr(numbering, "MAX_WINDOW_ROWS", 1)
-    assert_same_rows(payments.job_payment_backtest(spark, awkward_folder), stated(awkward_folder, "job_payment_backtest"))
+    audited = payments.job_payment_backtest(spark, awkward_folder)
+    assert_same_rows(audited, stated(awkward_folder, "job_payment_backtest"))
 
 
 def test_a_backtest_leaves_the_store_as_it_was(spark, awkward_folder, tmp_path):
