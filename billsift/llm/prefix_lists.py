@@ -140,5 +140,5 @@ def list_entries(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
         "size",
         "position",
     )
-    long_lists = summarize(entries, ["key"], f"int(count(*) DIV {SLICE_SETS}) AS n_slices").where("n_slices > 1")
+    long_lists = summarize(entries, ["key"], f"int(ceil(count(*) / {SLICE_SETS})) AS n_slices").where("n_slices > 1")
     return entries.join(lookup_table(long_lists), "key", "left").fillna({"n_slices": 1})
