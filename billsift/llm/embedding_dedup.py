@@ -4,10 +4,12 @@ Equal vectors are folded into one. In each of several tables, a vector belongs t
 nearest neighbouring cells. Only its 32-byte sketch goes to all of these. The vector itself follows to the few cells in
 which that sketch is near another, and there exact cosines are computed. Crowded cells are shared between tasks as
 tiles. Tasks return counts and spanning trees, never the pairs themselves.
+
+The vectors of one ball (see `crowds`) all link with each other. Their pairs are counted, and no tile compares them.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from billsift.functions.forest import lowest_connected
 from billsift.llm.batches import key_changes, text_bytes
+from billsift.llm.crowds import find_balls
 from billsift.llm.joins import salted_join
 from billsift.llm.lattice import NO_CELL, LatticeHash, meeting_cells, plan_hash
 from billsift.llm.sign_sketch import differing_bits, sign_sketches, sketch_radius
@@ -27,7 +30,9 @@ from billsift.session import materialize
 VECTORS_AT_ONCE = 2048
 # Of the pairs that may be missed, the share that is left to the sketches. The rest is left to the lattices.
 MISSES_BY_SKETCH = 0.1
-VISIT = "vector bigint, table int, cell bigint"
+# Crowds are sought in the home cells of this many tables.
+CROWD_TABLES = 3
+VISIT = "vector bigint, ball bigint, table int, cell bigint"
 TILE_KEY = ("cell", "table", "low_block", "high_block")
 USABLE = (
     "vec_id IS NOT NULL AND embedding IS NOT NULL"
@@ -40,13 +45,15 @@ class EmbeddingSettings:
     """Vectors link at a cosine of `threshold` or more.
 
     A pair right at the threshold is found with probability `recall`, and closer pairs more surely. A cell with more
-    than `block_rows` vectors is cut into blocks of about that many, and a task compares two blocks at a time.
+    than `block_rows` vectors is cut into blocks of about that many, and a task compares two blocks at a time. How
+    fine the cells are is planned on `sample_rows` vectors; that affects the cost and not the `recall`.
     """
 
     threshold: float = 0.9
     recall: float = 0.98
     n_probes: int = 2
     block_rows: int = 1024
+    sample_rows: int = 1024
     seed: int = 0
 
     def __post_init__(self):
@@ -69,13 +76,15 @@ def embedding_components(vectors: DataFrame, settings: EmbeddingSettings = Embed
     )
     miss_rate = MISSES_BY_SKETCH * (1 - settings.recall)
     recall = settings.recall + miss_rate
-    tables = plan_hash(folded.count(), settings.threshold, recall, settings.n_probes, settings.seed)
-    keyed = folded.selectExpr("*", "xxhash64(digest) AS vector")
+    usual = _usual_cosines(folded, settings)
+    tables = plan_hash(folded.count(), settings.threshold, recall, settings.n_probes, settings.seed, usual)
+    keyed = _with_balls(folded.selectExpr("*", "xxhash64(digest) AS vector"), tables, settings.threshold)
     visits = _promising_visits(keyed, tables, sketch_radius(settings.threshold, miss_rate), settings.block_rows)
     wanted = lookup_table(_tiled(materialize(visits), settings.block_rows))
-    tiles = _by_tile(keyed.join(wanted, "vector").drop("vector"))
+    tiles = _by_tile(keyed.drop("ball").join(wanted, "vector"))
     layout = folded.selectExpr("digest", "id", "id AS root", "id AS n_links").schema
-    found = materialize(tiles.mapInArrow(partial(_compare, tables=tables, threshold=settings.threshold), layout))
+    compared = tiles.mapInArrow(partial(_compare, tables=tables, threshold=settings.threshold), layout)
+    found = materialize(compared.unionByName(_links_within_balls(keyed)))
 
     others = summarize(found, ["digest"], "sum(n_links) AS n_others")
     totals = folded.join(others, "digest", "left").selectExpr(
@@ -93,27 +102,67 @@ def embedding_components(vectors: DataFrame, settings: EmbeddingSettings = Embed
     )
 
 
+def _usual_cosines(folded: DataFrame, settings: EmbeddingSettings) -> np.ndarray:
+    """Eight evenly spaced quantiles of the cosines of random pairs that do not link. Digests give the random order."""
+    sample = folded.orderBy("digest").limit(settings.sample_rows).select("embedding").toArrow()
+    cosines = [0.0]
+    for alike in _by_length(sample.combine_chunks().to_batches()):
+        matrix, norms = _matrix(alike["embedding"])
+        cosines.extend((matrix[1:] * matrix[:-1]).sum(axis=1) / (norms[1:] * norms[:-1]))
+    return np.quantile([cosine for cosine in cosines if cosine < settings.threshold], (np.arange(8) + 0.5) / 8)
+
+
+def _with_balls(vectors: DataFrame, tables: LatticeHash, threshold: float) -> DataFrame:
+    """Add the `ball` of each vector, or null if it lies in none."""
+    unassigned = vectors.selectExpr("*", "bigint(NULL) AS ball")
+    homes = materialize(_visits(unassigned, replace(tables, n_tables=CROWD_TABLES, n_probes=0)).drop("ball", "table"))
+    return vectors.join(lookup_table(find_balls(vectors, homes, threshold)), "vector", "left")
+
+
+def _links_within_balls(vectors: DataFrame) -> DataFrame:
+    """As `_compare` would give them for a whole ball: each vector links with all rows but its own copies."""
+    members = vectors.where("ball IS NOT NULL").drop("embedding")
+    balls = summarize(members, ["ball"], "min(id) AS root", "sum(copies) AS n_rows")
+    return salted_join(members, balls, "ball", ["vector"]).selectExpr("digest", "id", "root", "n_rows - copies n_links")
+
+
+def _visits(vectors: DataFrame, tables: LatticeHash) -> DataFrame:
+    place = partial(_place, tables=tables)
+    return vectors.select("vector", "ball", "embedding").mapInArrow(place, f"{VISIT}, sketch binary")
+
+
 def _promising_visits(vectors: DataFrame, tables: LatticeHash, radius: int, block_rows: int) -> DataFrame:
     """Each `vector` with the `table` and `cell` in which its sketch lies within `radius` bits of another.
 
     Where the very same group of sketches meets again, it has no new pair, so only its first cell is kept. That is
     the order of `_first_met_here`: a pair's first cell is always among the visits of both its vectors.
     """
-    place = partial(_place, tables=tables)
-    placed = vectors.select("vector", "embedding").mapInArrow(place, f"{VISIT}, sketch binary")
-    near = _by_tile(_tiled(placed, block_rows)).mapInArrow(partial(_screen, radius=radius), f"{VISIT}, company bigint")
-    firsts = summarize(near, ["vector", "company"], "min(struct(table, cell)) AS visit")
-    return firsts.select("vector", "visit.*").distinct()
+    tiles = _by_tile(_tiled(_visits(vectors, tables), block_rows))
+    near = tiles.mapInArrow(partial(_screen, radius=radius), f"{VISIT}, company bigint")
+    firsts = summarize(near, ["vector", "ball", "company"], "min(struct(table, cell)) AS visit")
+    return firsts.select("vector", "ball", "visit.*").distinct()
 
 
 def _tiled(placed: DataFrame, block_rows: int) -> DataFrame:
-    """A row per visit and tile that it takes part in."""
-    sizes = summarize(placed, ["cell"], f"int(ceil(count(*) / {block_rows})) AS n_blocks")
+    """A row per visit and tile that it takes part in.
+
+    The largest ball of a crowded cell is its core. Its blocks come last, and form tiles only with the loose blocks.
+    """
+    parts = summarize(placed, ["cell", "ball"], "count(*) AS n_rows")
+    largest_ball = "max(struct(if(ball IS NULL, 0, n_rows) AS n_rows, ball)) AS core"
+    crowded = summarize(parts, ["cell"], "sum(n_rows) AS n_all", largest_ball).where(f"n_all > {block_rows}")
+    sizes = crowded.selectExpr(
+        "cell",
+        "core.ball AS core_ball",
+        f"int(ceil((n_all - core.n_rows) / {block_rows})) AS n_loose",
+        f"int(ceil(core.n_rows / {block_rows})) AS n_core",
+    )
     blocked = (
-        placed.join(lookup_table(sizes.where("n_blocks > 1")), "cell", "left")
-        .fillna({"n_blocks": 1})
-        .selectExpr("*", "int(pmod(vector, n_blocks)) AS block")
-        .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS other")
+        placed.join(lookup_table(sizes), "cell", "left")
+        .fillna({"n_loose": 1, "n_core": 0})
+        .where("n_loose > 0")
+        .selectExpr("*", "int(if(ball = core_ball, n_loose + pmod(vector, n_core), pmod(vector, n_loose))) AS block")
+        .selectExpr("*", "explode(sequence(0, n_loose + if(ball = core_ball, 0, n_core) - 1)) AS other")
     )
     return blocked.selectExpr(
         *placed.columns, "block", "least(block, other) AS low_block", "greatest(block, other) AS high_block"
@@ -131,7 +180,7 @@ def _place(batches: Iterator[pa.RecordBatch], tables: LatticeHash) -> Iterator[p
             matrix, norms = _matrix(rows["embedding"])
             sketches = pa.array(map(bytes, sign_sketches(matrix, tables.seed)), pa.binary())
             for table in range(tables.n_tables):
-                in_table = {"vector": rows["vector"], "table": np.full(len(rows), table, np.int32)}
+                in_table = {"vector": rows["vector"], "ball": rows["ball"], "table": np.full(len(rows), table, "i4")}
                 for cells in tables.cells(matrix / norms[:, None], table).T:
                     yield pa.record_batch(in_table | {"cell": cells, "sketch": sketches})
 
@@ -164,10 +213,12 @@ def _matrix(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _tiles_of(rows: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """Each tile of several rows, the places within it of its two sides, and which of their pairs it must compare."""
     blocks, low_blocks, high_blocks = (rows[name].to_numpy() for name in ("block", "low_block", "high_block"))
+    balls = rows["ball"].fill_null(rows["vector"]).to_numpy()
     for start, stop in pairwise([*np.flatnonzero(key_changes(rows, TILE_KEY)), len(rows)]):
-        if stop - start > 1:
+        if stop - start > 1 and (balls[start:stop] != balls[start]).any():
             low, high = (np.flatnonzero(blocks[start:stop] == side[start]) for side in (low_blocks, high_blocks))
-            yield slice(start, stop), low, high, (low[:, None] < high) | (low_blocks[start] != high_blocks[start])
+            once = (low[:, None] < high) | (low_blocks[start] != high_blocks[start])
+            yield slice(start, stop), low, high, once & (balls[start + low, None] != balls[start + high])
 
 
 def _screen(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
@@ -181,7 +232,7 @@ def _screen(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Recor
                 roots[tile] = tile.start + lowest_connected(low[left], high[right], tile.stop - tile.start)
         companies = np.zeros(len(rows), np.int64)
         np.add.at(companies, roots, rows["vector"].to_numpy())
-        visits = rows.select(["vector", "table", "cell"]).append_column("company", pa.array(companies[roots]))
+        visits = rows.select(["vector", "ball", "table", "cell"]).append_column("company", pa.array(companies[roots]))
         yield visits.filter(np.bincount(roots)[roots] > 1)
 
 

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -75,25 +76,35 @@ def meeting_cells(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def plan_hash(n_vectors: int, threshold: float, recall: float, n_probes: int, seed: int) -> LatticeHash:
+def plan_hash(
+    n_vectors: int, threshold: float, recall: float, n_probes: int, seed: int, usual_cosines: Sequence[float] = (0,)
+) -> LatticeHash:
     """The cheapest tables in which a pair right at `threshold` meets with probability `recall`.
 
-    That probability depends on nothing but the pair's cosine, so it is measured on random pairs. More vectors make
-    finer cells, and hence more tables, worth their cost.
+    That probability depends on nothing but the pair's cosine, so it is measured on random pairs. Finer cells, and
+    hence more tables, are worth their cost where vectors are many or unrelated pairs have high `usual_cosines`.
     """
     random = np.random.default_rng(seed)
     left, across = np.linalg.qr(random.normal(size=(TRIAL_PAIRS, 128, 2))).Q.transpose(2, 0, 1)
-    trials = np.concatenate([left, threshold * left + math.sqrt(1 - threshold**2) * across])
+
+    def trial_cells(plan: LatticeHash, cosine: float) -> np.ndarray:
+        turned = cosine * left + math.sqrt(max(1 - cosine**2, 0)) * across
+        return np.concatenate([plan.cells(some, 0) for some in np.array_split(turned, 4)])
+
     coarsest = LatticeHash(SPREAD / math.sqrt(2 - 2 * threshold), 1, n_probes, 1, seed)
-    shares = np.unique(coarsest.cells(left, 0)[:, 0], return_counts=True)[1] / TRIAL_PAIRS
-    by_chance = shares @ shares
+    homes = trial_cells(coarsest, 1)[:, 0]
+    by_chance = np.array([np.mean(trial_cells(coarsest, cosine)[:, 0] == homes) for cosine in usual_cosines])
+    by_chance = by_chance.clip(1 / TRIAL_PAIRS)
 
     plans = []
     for n_lattices in range(1, MAX_LATTICES + 1):
         plan = replace(coarsest, n_lattices=n_lattices)
-        cells = np.concatenate([plan.cells(some, 0) for some in np.array_split(trials, 8)])
-        n_met = (meeting_cells(*np.split(cells, 2)) != NO_CELL).sum()
+        n_met = (meeting_cells(trial_cells(plan, 1), trial_cells(plan, threshold)) != NO_CELL).sum()
         n_tables = math.ceil(math.log(1 - recall) / math.log(1 - (n_met + 1) / (TRIAL_PAIRS + 2)))
         plans.append(replace(plan, n_tables=n_tables))
-    n_rows = n_vectors * (1 + n_probes)
-    return min(plans, key=lambda plan: plan.n_tables * (COMPARISONS_PER_ROW + n_rows * by_chance**plan.n_lattices))
+
+    def cost(plan: LatticeHash) -> float:
+        cell_rows = n_vectors * (1 + n_probes) * np.mean(by_chance**plan.n_lattices)
+        return plan.n_tables * (COMPARISONS_PER_ROW + cell_rows)
+
+    return min(plans, key=cost)

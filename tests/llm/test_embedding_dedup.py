@@ -4,8 +4,9 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from billsift.llm import embedding_dedup
+from billsift.llm import embedding_dedup, queries
 from billsift.llm.embedding_dedup import EmbeddingSettings, embedding_components
 from billsift.llm.lattice import NO_CELL, ROOTS, meeting_cells, nearest_e8, plan_hash
 from billsift.llm.sign_sketch import differing_bits, sign_sketches, sketch_radius
@@ -24,6 +25,15 @@ def grouped(spark, rows, settings=EmbeddingSettings()):
     return tuples(embedding_components(with_clashing_columns(frame(spark, rows, VECTORS)), settings))
 
 
+def brute_force(matrix):
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.9
+    lowest = np.arange(len(matrix))
+    for _ in range(20):
+        lowest = np.where(linked, lowest, len(matrix)).min(axis=1)
+    return [(n, linked[n].sum() - 1, lowest[n], lowest[n] == n) for n in range(len(matrix))]
+
+
 def test_decoding_gives_the_nearest_lattice_point():
     points = np.random.default_rng(0).normal(0, 3, (2000, 8))
     nearest = nearest_e8(points)
@@ -76,13 +86,60 @@ def test_a_crowd_is_tiled_and_each_link_counted_once(spark, small_batches):
     random = np.random.default_rng(3)
     crowd = random.normal(size=16) + random.normal(0, 0.3, (150, 16))
     matrix = np.concatenate([crowd, crowd[[0] * 40], random.normal(size=(100, 16))])
-    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    linked = units @ units.T >= 0.9
-    lowest = np.arange(len(matrix))
-    for _ in range(20):
-        lowest = np.where(linked, lowest, len(matrix)).min(axis=1)
     found = grouped(spark, list(enumerate(matrix)), EmbeddingSettings(recall=0.999999, block_rows=40))
-    assert found == [(n, linked[n].sum() - 1, lowest[n], lowest[n] == n) for n in range(len(matrix))]
+    assert found == brute_force(matrix)
+
+
+def test_balls_with_rims_copies_and_neighbouring_balls_equal_brute_force(spark, many_tasks):
+    random = np.random.default_rng(4)
+    first, second = 8 * pairs_at(0.88, 1, 4)
+    spreads = [(first, 0.1, 300), (first, 0.23, 100), (first, 0.45, 60), (second, 0.15, 200), (-first, 0.05, 100)]
+    crowds = np.concatenate([centre + random.normal(0, spread, (n, 64)) for centre, spread, n in spreads])
+    matrix = random.permutation(np.concatenate([crowds, crowds[::9], random.normal(size=(100, 64))]))
+    scaled = matrix * random.choice([1, 1e300, 1e-300], (len(matrix), 1))
+    found = grouped(spark, list(enumerate(scaled)), EmbeddingSettings(recall=0.999999, block_rows=100))
+    assert found == brute_force(matrix)
+
+
+def test_the_work_on_a_crowd_of_near_copies_is_linear(spark, monkeypatch):
+    by_tile, n_rows = embedding_dedup._by_tile, []
+
+    def counting(rows):
+        n_rows.append(rows.count())
+        return by_tile(rows)
+
+    monkeypatch.setattr(embedding_dedup, "_by_tile", counting)
+    random = np.random.default_rng(5)
+    crowd = random.normal(size=64) + random.normal(0, 0.1, (6000, 64))
+    found = grouped(spark, list(enumerate(crowd)), EmbeddingSettings(block_rows=64))
+    # Tiles for all pairs would take each vector about 90 times in each of its cells.
+    assert found == [(n, 5999, 0, n == 0) for n in range(6000)] and max(n_rows) < 12 * 6000
+
+
+def test_vectors_that_share_a_direction_get_finer_cells(spark):
+    matrix = np.random.default_rng(6).normal(1, 1, (2000, 64))
+    folded = frame(spark, list(enumerate(matrix)), VECTORS).selectExpr("xxhash64(vec_id) AS digest", "embedding")
+    usual = embedding_dedup._usual_cosines(folded, EmbeddingSettings())
+    assert np.median(usual) == pytest.approx(0.5, abs=0.03)
+
+    def share_compared(plan):
+        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        sizes = np.unique([plan.cells(units, table) for table in range(plan.n_tables)], return_counts=True)[1]
+        return sizes @ (sizes - 1) / len(units) ** 2
+
+    assumed, measured = (plan_hash(50_000, 0.9, 0.98, 2, 0, cosines) for cosines in ([0], usual))
+    assert share_compared(measured) < share_compared(assumed) / 2
+    assert share_compared(plan_hash(5_000_000, 0.9, 0.98, 2, 0, usual)) < 0.01
+
+
+def test_the_query_against_brute_force(spark, tmp_path):
+    random = np.random.default_rng(7)
+    bases = random.normal(size=(300, 64))
+    matrix = bases[random.zipf(1.4, 1200) % 300] + random.normal(size=(1200, 64)) * random.uniform(0, 0.5, (1200, 1))
+    frame(spark, list(enumerate(matrix)), VECTORS).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found, exact = np.array(tuples(queries.embedding_groups(spark, str(tmp_path)))), np.array(brute_force(matrix))
+    assert (found[:, 1] <= exact[:, 1]).all() and found[:, 1].sum() >= 0.98 * exact[:, 1].sum()
+    assert (exact[found[:, 2], 2] == exact[:, 2]).all() and (found[:, 2] == exact[:, 2]).mean() >= 0.98
 
 
 def test_odd_vectors(spark):
