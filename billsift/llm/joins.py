@@ -5,8 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billsift.operators.frames import stack, summarize
+
 # Results are matched to their document by id and text, so they reach the right row even if ids repeat or are null.
 DOCUMENT_KEY = ("doc_id", "text_hash")
+# The most bytes of changes that are broadcast, and what a row costs there beside its values of varying size.
+BROADCAST_BYTES = 32 << 20
+ROW_BYTES = 64
+# The size of the sieve that is broadcast in their place, as one row per 64 bits.
+SIEVE_BITS = 1 << 26
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -20,6 +27,33 @@ def join_to_documents(docs: DataFrame, results: DataFrame, how: str) -> DataFram
     return docs.join(results, same, how).drop(*(results[column] for column in DOCUMENT_KEY))
 
 
+def sparse_join(rows: DataFrame, changes: DataFrame, keys: Sequence[str], how: str, value_bytes: str) -> DataFrame:
+    """The left or anti join of wide `rows` with materialized `changes` to some of them. Null `keys` are equal.
+
+    `value_bytes` is the size of a change's values of varying size, in SQL. Changes that fit `BROADCAST_BYTES` are
+    broadcast, and no row is shuffled. Of more, a sieve with a bit per hashed key is broadcast, and only the rows whose
+    bit is set are shuffled. Where the changes would fill the sieve, all rows are. The result is the same each way.
+    """
+    n_changes, n_bytes = changes.selectExpr("count(*)", f"coalesce(sum({value_bytes}), 0)").first()
+    renamed = {key: f"changed_{key}" for key in keys}
+    same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+
+    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+    if n_changes * ROW_BYTES + n_bytes <= BROADCAST_BYTES:
+        return joined(rows, F.broadcast(changes))
+    if n_changes > SIEVE_BITS:
+        return joined(rows, changes)
+    place = f"pmod(xxhash64({', '.join(keys)}), {SIEVE_BITS})"
+    word = f"{place} DIV 64 AS sieve_word"
+    sieve = summarize(changes, [word], f"bit_or(shiftleft(1L, int({place} % 64))) AS sieve_bits")
+    sifted = rows.selectExpr("*", word).join(F.broadcast(sieve), "sieve_word", "left")
+    bit = F.expr(f"getbit(coalesce(sieve_bits, 0), int({place} % 64))")
+    untouched, suspects = (sifted.where(bit == value).select(rows.columns) for value in (0, 1))
+    return stack([joined(suspects, changes), untouched])
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
