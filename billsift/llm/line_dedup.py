@@ -5,6 +5,7 @@ line is shared evenly between tasks. Each task streams its rows and lets a line'
 at the tasks' edges are streamed once more together, which settles the lines that span several tasks.
 """
 
+import string
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -13,12 +14,12 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsift.llm.batches import key_changes, portions
-from billsift.llm.joins import DOCUMENT_KEY, join_to_documents, keyed_texts
+from billsift.functions.text import computed_once, literal
+from billsift.llm.batches import key_changes
+from billsift.llm.joins import DOCUMENT_KEY, keyed_texts, sparse_join
 from billsift.operators.frames import summarize
 from billsift.session import materialize
 
@@ -54,8 +55,7 @@ def keep_bitmaps(docs: DataFrame, settings: LineSettings = LineSettings()) -> Da
     order = [*LINE_KEY, F.desc("doc_id"), "text_hash", "position"]
     stream = partial(_stream_repeats, min_documents=settings.min_documents)
     verdicts = f"{OCCURRENCES}, dropped boolean"
-    extract = partial(_occurrences, min_length=settings.min_length)
-    occurrences = materialize(keyed_texts(docs).mapInArrow(extract, OCCURRENCES))
+    occurrences = materialize(_occurrences(docs, settings.min_length))
     ranged = occurrences.repartitionByRange(*order).sortWithinPartitions(*order)
     within_tasks = materialize(ranged.mapInArrow(stream, verdicts))
     edges = within_tasks.where("NOT dropped").drop("dropped").repartition(*LINE_KEY).sortWithinPartitions(*order)
@@ -66,10 +66,15 @@ def keep_bitmaps(docs: DataFrame, settings: LineSettings = LineSettings()) -> Da
 
 
 def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Every row as two structs: `kept` has the remaining `text`, `n_lines` and `n_dropped`; `row` has the rest."""
+    """Every row as two structs: `kept` has the remaining `text`, `n_lines` and `n_dropped`; `row` has the rest.
+
+    The bitmaps go to the texts if they are few enough; see `sparse_join`.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
+    keyed = rows.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text", "row")
+    marked = sparse_join(keyed, materialize(bitmaps), DOCUMENT_KEY, "left", "length(keep_bitmap)")
     kept = F.arrow_udf(_kept_lines, "text string, n_lines bigint, n_dropped bigint")("text", "keep_bitmap")
-    return join_to_documents(rows, bitmaps, "left").select("row", kept.alias("kept"))
+    return marked.select("row", kept.alias("kept"))
 
 
 def drop_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
@@ -90,22 +95,20 @@ def unpack_bitmap(bitmap: bytes, n_lines: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(zlib.decompress(bitmap, RAW_DEFLATE), np.uint8), count=n_lines).view(bool)
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
-    """A row per line whose key is long enough. On bytes, `lower` and `strip` touch only ASCII."""
-    for part in portions(batches):
-        hashes, places = [], []
-        for row, text in enumerate(part["text"].cast(pa.binary()).to_pylist()):
-            lines = text.lower().split(b"\n")
-            for position, key in enumerate(map(bytes.strip, lines)):
-                if len(key) >= 4 * min_length or len(key.decode(errors="replace")) >= min_length:
-                    hashes.append(xxhash.xxh3_128_digest(key))
-                    places.append((row, position, len(lines)))
-        high, low = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2).T
-        rows, positions, n_lines = np.array(places, np.int32).reshape(-1, 3).T
-        documents = {column: part[column].take(rows) for column in DOCUMENT_KEY}
-        yield pa.record_batch(
-            {"hash_high": high, "hash_low": low, **documents, "position": positions, "n_lines": n_lines}
-        )
+def _occurrences(docs: DataFrame, min_length: int) -> DataFrame:
+    """A row per line whose key is long enough. `lower` is the faster way to fold case, but right only for ASCII."""
+    split = keyed_texts(docs).selectExpr(computed_once(*DOCUMENT_KEY, r"split(text, '\n') AS lines"))
+    counted = split.selectExpr(computed_once("*", "size(lines) AS n_lines"))
+    lines = counted.selectExpr(*DOCUMENT_KEY, "n_lines", "posexplode(lines) AS (position, line)")
+    trimmed = lines.where(f"octet_length(line) >= {min_length}").selectExpr(
+        "*", computed_once(f"btrim(line, {literal(string.whitespace)}) AS trimmed")
+    )
+    translated = f"translate(trimmed, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    keyed = trimmed.where(f"length(trimmed) >= {min_length}").selectExpr(
+        "*", computed_once(f"if(length(trimmed) = octet_length(trimmed), lower(trimmed), {translated}) AS key")
+    )
+    hashes = ("xxhash64(key) AS hash_high", "xxhash64(1, key) AS hash_low")
+    return keyed.selectExpr(*hashes, *DOCUMENT_KEY, "position", "n_lines")
 
 
 def _stream_repeats(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[pa.RecordBatch]:
