@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from billsift.llm.batches import PORTION_BYTES, PORTION_ROWS
-from billsift.llm.joins import salted_join
+from billsift.llm.joins import salted_join, sparse_join
 from billsift.llm.warc_format import dictionary_frame, format_record, parse_archive
 from billsift.operators.frames import stack, summarize
 from billsift.session import materialize
@@ -38,6 +38,7 @@ RECORDS = pa.schema(
         "payload": pa.binary(),
     }
 )
+CAPTURE_KEY = ("digest", "page_id", "url")
 # Zstandard refuses to train on fewer samples than about this.
 MIN_SAMPLES = 16
 # The schemes that Hadoop names otherwise than Arrow does.
@@ -76,8 +77,8 @@ def write_warc(pages: DataFrame, folder: str, date: str, settings: ArchiveSettin
     captures = captures.selectExpr("*", "length(payload) AS payload_bytes", "unhex(sha1(payload)) AS digest")
     heads = materialize(captures.drop("payload"))
     revisits = materialize(_revisits(heads, settings.min_revisit_bytes))
-    same = F.expr("page.digest = again.digest AND page.page_id <=> again.page_id AND page.url <=> again.url")
-    responses = captures.alias("page").join(revisits.alias("again"), same, "left_anti")
+    key_bytes = "length(digest) + coalesce(octet_length(url), 0)"
+    responses = sparse_join(captures, revisits.select(*CAPTURE_KEY), CAPTURE_KEY, "left_anti", key_bytes)
 
     # In a fixed order, a task that runs again writes the same bytes under the same names.
     records = stack([responses, revisits]).sortWithinPartitions("url", "page_id", "digest")
