@@ -11,7 +11,7 @@ from billsift.operators.frames import stack, summarize
 DOCUMENT_KEY = ("doc_id", "text_hash")
 # The most bytes of changes that are broadcast, and what a row costs there beside its values of varying size.
 BROADCAST_BYTES = 32 << 20
-ROW_BYTES = 64
+ROW_BYTES = 144
 # The size of the sieve that is broadcast in their place, as one row per 64 bits.
 SIEVE_BITS = 1 << 26
 
