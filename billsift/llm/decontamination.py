@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billsift.functions.text import computed_once
 from billsift.llm.joins import DOCUMENT_KEY, join_to_documents, keyed_texts
-from billsift.llm.simhash import window_fingerprints, with_block_keys, with_nearby_keys, word_hashes
+from billsift.llm.simhash import SHORT_WORD, window_fingerprints, with_block_keys, with_nearby_keys, word_hashes
 from billsift.operators.frames import lookup_table, stack, summarize
 from billsift.session import materialize
 
@@ -21,13 +22,19 @@ from billsift.session import materialize
 WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
 # An item is sought in the windows that start at every so many words. Each of these strides divides the longer ones.
 STRIDE = "CASE WHEN size(words) >= 12 THEN 4 WHEN size(words) >= 6 THEN 2 ELSE 1 END"
+# The words of an item that are hashed alike in any copy: all, but for a short one at the end.
+SURE_WORDS = f"size(words) - int(length(try_element_at(words, -1)) <= {SHORT_WORD})"
 # Window sizes are 1, 3, 7, 11 and so on up to this. A longer item is found by any of its parts.
 MAX_WINDOW = 63
 
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """A passage is a leak if the weighted Jaccard similarity of its `width`-word shingles reaches `min_similarity`.
+    """A passage is a leak if the weighted similarity of its `width`-word shingles reaches `min_similarity`.
+
+    The `measure` is `jaccard`, over the sets of shingles, or `coverage`: the share of the item's words that lie in a
+    shared shingle, each weighing as its heaviest one. A changed word costs `width` shingles of both sets in the first,
+    which hides a short item, but mostly just that word in the second.
 
     Passages are proposed by fingerprints that differ in at most `radius` bits. The index is broadcast with its items,
     in parts of about `index_rows` narrow rows, and each part takes one pass over the documents. An item has some 400.
@@ -37,6 +44,11 @@ class LeakSettings:
     min_similarity: float = 0.8
     radius: int = 7
     index_rows: int = 2_000_000
+    measure: str = "jaccard"
+
+    def __post_init__(self):
+        if self.measure not in ("jaccard", "coverage"):
+            raise ValueError("measure must be jaccard or coverage")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -50,14 +62,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     searched whole, however long. Documents and items that are null or have no word match nothing, and an empty table
     of either gives no rows. Repeated rows of either count once. No other column is read.
     """
-    window = f"int(greatest(least((size(words) + 2 - stride) DIV 4 * 4 - 1, {MAX_WINDOW}), 1)) AS window"
+    window = f"int(greatest(least(({SURE_WORDS} + 2 - stride) DIV 4 * 4 - 1, {MAX_WINDOW}), 1)) AS window"
     items = materialize(_items(benchmark, settings.width).selectExpr("*", f"{STRIDE} AS stride", window))
     layouts = items.select("stride", "window").distinct().collect() or [(1, 1)]
     strides, sizes = (sorted(set(values)) for values in zip(*layouts, strict=True))
 
     index = materialize(_index(items, sizes, settings.radius))
     n_parts = max(math.ceil(index.count() / settings.index_rows), 1)
-    probes = with_block_keys(window_fingerprints(_window_starts(docs, strides[0]), sizes))
+    probes = with_block_keys(_fingerprints(_window_starts(docs, strides[0]), sizes))
 
     def leaks_in(part: int) -> DataFrame:
         own_index, own_items = (F.broadcast(rows.where(f"pmod(item, {n_parts}) = {part}")) for rows in (index, items))
@@ -75,25 +87,32 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
 
 
 def _shingles(words: str, width: int) -> str:
-    """The distinct runs of `width` words. Fewer words are one shingle."""
+    """The runs of `width` words, in order. Fewer words are one shingle."""
     starts = f"sequence(1, greatest(size({words}) - {width - 1}, 1))"
-    return f"array_distinct(transform({starts}, place -> array_join(slice({words}, place, {width}), ' ')))"
+    return f"transform({starts}, place -> array_join(slice({words}, place, {width}), ' '))"
 
 
 def _items(benchmark: DataFrame, width: int) -> DataFrame:
-    """Each item under a number of its own, with its `words` and its `weighted` shingles."""
+    """Each item under a number of its own, with its `words` and its `weighted` shingles in order."""
     worded = benchmark.selectExpr("item_id", f"{WORDS} AS words").where("size(words) > 0").distinct()
     items = worded.selectExpr("*", "xxhash64(item_id, words) AS item")
-    shingles = items.selectExpr("item", "xxhash64(words) AS version", f"explode({_shingles('words', width)}) shingle")
+    placed = f"posexplode({_shingles('words', width)}) AS (place, shingle)"
+    shingles = items.selectExpr("item", "xxhash64(words) AS version", placed)
     weights = summarize(shingles, ["shingle"], "1 / count(DISTINCT version) AS weight")
-    weighted = "array_sort(collect_list(struct(shingle, weight))) AS weighted"
+    weighted = "array_sort(collect_list(struct(place, struct(shingle, weight) AS entry))).entry AS weighted"
     return items.join(summarize(shingles.join(weights, "shingle"), ["item"], weighted), "item")
 
 
+def _fingerprints(starts: DataFrame, sizes: list[int]) -> DataFrame:
+    """The windows' fingerprints. That of a single word leaves out the next one, as an item may be one short word."""
+    fingerprint = F.expr("if(size = 1, xxhash64(get(words, start)), fingerprint)")
+    return window_fingerprints(starts, sizes).withColumn("fingerprint", fingerprint)
+
+
 def _index(items: DataFrame, sizes: list[int], radius: int) -> DataFrame:
-    hashed = items.selectExpr("item", "stride", "window", f"{word_hashes('words')} AS hashes")
+    hashed = items.selectExpr("item", "stride", "window", "words", f"{word_hashes('words')} AS hashes")
     starts = hashed.selectExpr("*", "explode(sequence(0, size(hashes) - window)) AS start")
-    windows = window_fingerprints(starts, sizes).where("size = window")
+    windows = _fingerprints(starts, sizes).where("size = window")
     return with_nearby_keys(windows, radius).selectExpr(
         "key", "item", "stride", "start AS offset", "size(hashes) AS item_words", "fingerprint AS item_fingerprint"
     )
@@ -116,14 +135,26 @@ def _aligned_passages(probes: DataFrame, index: DataFrame, radius: int) -> DataF
 
 def _verified(proposed: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
     compared = proposed.join(items.select("item", "item_id", "weighted"), "item")
-    weight_of = "aggregate({}, 0D, (total, entry) -> total + entry.weight)".format
-    scored = (
-        compared.selectExpr("*", "split(passage, ' ') AS words")
-        .selectExpr("*", f"{_shingles('words', settings.width)} AS shingles")
-        .selectExpr("*", "explode(array(filter(weighted, entry -> array_contains(shingles, entry.shingle)))) AS shared")
-        .selectExpr(
-            "*", f"{weight_of('shared')} / ({weight_of('weighted')} + (size(shingles) - size(shared))) AS similarity"
-        )
-    )
+    worded = compared.selectExpr("*", "split(passage, ' ') AS words")
+    shingled = worded.selectExpr("*", computed_once(f"array_distinct({_shingles('words', settings.width)}) shingles"))
+    scored = _with_jaccard(shingled) if settings.measure == "jaccard" else _with_coverage(shingled, settings.width)
     leaks = scored.where(F.col("similarity") >= settings.min_similarity)
     return leaks.select(*DOCUMENT_KEY, "item_id", "start", "passage", "similarity")
+
+
+def _with_jaccard(compared: DataFrame) -> DataFrame:
+    weight_of = "aggregate({}, 0D, (total, entry) -> total + entry.weight)".format
+    sets = compared.selectExpr("*", computed_once("array_sort(array_distinct(weighted)) AS own"))
+    met = sets.selectExpr("*", computed_once("filter(own, entry -> array_contains(shingles, entry.shingle)) AS shared"))
+    union = f"{weight_of('own')} + (size(shingles) - size(shared))"
+    return met.selectExpr("*", f"{weight_of('shared')} / ({union}) AS similarity")
+
+
+def _with_coverage(compared: DataFrame, width: int) -> DataFrame:
+    def covered(weights: str) -> str:
+        heaviest = f"array_max(slice({weights}, greatest(word - {width - 1}, 1), least(word, {width})))"
+        return f"aggregate(sequence(1, size({weights}) + {width - 1}), 0D, (total, word) -> total + {heaviest})"
+
+    shared = "transform(weighted, entry -> if(array_contains(shingles, entry.shingle), entry.weight, 0D)) AS shared"
+    met = compared.selectExpr("*", computed_once(shared, "weighted.weight AS own"))
+    return met.selectExpr("*", f"{covered('shared')} / {covered('own')} AS similarity")

@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsift.llm.decontamination import find_leaks
+from billsift.llm.decontamination import LeakSettings, find_leaks
 from billsift.llm.embedding_dedup import embedding_components
 from billsift.llm.filter_audit import TEXT_FILTERS, audit_filters, filter_signals
 from billsift.llm.jaccard import JaccardJoin
@@ -35,6 +35,9 @@ from billsift.sources.folders import Folder
 LABEL_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
 LANGUAGE_HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
+# Measured by coverage, a leak is still found after one of its words was changed.
+LEAKS = LeakSettings(measure="coverage")
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 # Parquet's default size of a row group, which a scan cannot split.
@@ -140,7 +143,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: whether it holds benchmark items, how many, and the best similarity."""
     docs = read_documents(spark, folder)
-    leaks = find_leaks(docs, read_table(spark, folder, "benchmark"))
+    leaks = find_leaks(docs, read_table(spark, folder, "benchmark"), LEAKS)
     found = summarize(leaks, DOCUMENT_KEY, "true AS contaminated", "count(*) AS n_items", "max(similarity) AS score")
     every_row = _with_findings(keyed_texts(docs).drop("text"), found)
     return every_row.fillna({"contaminated": False, "n_items": 0, "score": 0.0})

@@ -14,10 +14,17 @@ N_BLOCKS = 4
 BLOCK_BITS = 16
 # After this many words, the generated code continues in a new method. The JVM does not compile very long ones.
 WORDS_PER_METHOD = 16
+# Words of at most this many characters are taken to be common.
+SHORT_WORD = 3
 
 
 def word_hashes(words: str) -> str:
-    return f"transform({words}, word -> xxhash64(word))"
+    """A hash per word. A short word is hashed with the next one, or its repeats would decide most bits of any window.
+
+    Length stands in for frequency, so that a fingerprint depends on no other document or item.
+    """
+    follower = f"if(length(word) <= {SHORT_WORD}, get({words}, place + 1), NULL)"
+    return f"transform({words}, (word, place) -> xxhash64(word, {follower}))"
 
 
 def window_fingerprints(starts: DataFrame, sizes: Sequence[int]) -> DataFrame:

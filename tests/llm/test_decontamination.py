@@ -101,10 +101,49 @@ def test_edited_copies_are_verified_by_their_shingles(spark):
     assert leaks(spark, rows, [*items, (99, "three unrelated words")]) == found
 
 
-def test_a_shared_instruction_is_no_leak(spark):
+def with_common_words(seed, n):
+    """Prose in which every third word or so is one of a few short ones."""
+    draw, common = random.Random(seed), ["the", "the", "the", "the", "of", "of", "and", "to", "a", "in", "is", "it"]
+    return " ".join(draw.choice(common) if draw.random() < 0.3 else word for word in prose(f"rare {seed}", n).split())
+
+
+def coverage(passage, item):
+    """The share of the words of `item`, which shares no shingle with another, in runs of five that `passage` has."""
+    own = item.split()
+    shared = (at for at in range(len(own) - 4) if f" {' '.join(own[at : at + 5])} " in f" {passage} ")
+    return len({at + step for at in shared for step in range(5)}) / len(own)
+
+
+def test_coverage_finds_copies_with_one_edit_and_leaves_halves_alone(spark):
+    items = [(n, with_common_words(f"item {n}", 15 + n)) for n in range(45)]
+    copies = [edited(items[n % 45][1], n, 1) for n in range(450)]
+    halves = [text[: len(text) // 2] for _, text in items]
+    rows = [(n, f"{with_common_words(n, n % 9)} {text} {prose(n, 30)}") for n, text in enumerate(copies + halves)]
+    found = find_leaks(frame(spark, rows), frame(spark, items, ITEMS), queries.LEAKS).collect()
+    assert all(row.doc_id < 450 and row.item_id == row.doc_id % 45 for row in found)
+    assert all(0.8 <= row.similarity == pytest.approx(coverage(row.passage, items[row.item_id][1])) for row in found)
+    changed = {n for n, copy in enumerate(copies) if copy != items[n % 45][1]}
+    assert len(changed & {row.doc_id for row in found}) >= 0.9 * len(changed)
+
+
+def test_copies_that_end_in_a_short_word_are_found_whatever_follows(spark):
+    items = [(n, f"{prose(f'item {n}', n - 1)} x{n}") for n in (1, 2, 3, 4, 8, 14, 15)]
+    rows = [(10 * n + lead, f"{prose(n, lead)} {text} {prose(lead, 3)}") for n, text in items for lead in range(4)]
+    assert leaks(spark, rows + odd_documents(), items, queries.LEAKS) == {(n, n // 10): 1.0 for n, _ in rows}
+
+
+def test_common_words_propose_few_false_passages(spark):
+    items = [(n, with_common_words(f"item {n}", 15 + n % 8)) for n in range(1000)]
+    rows = [(n, with_common_words(n, 400)) for n in range(100)]
+    assert len(leaks(spark, rows, items, LeakSettings(min_similarity=0))) < 2 * len(rows)
+
+
+@pytest.mark.parametrize("measure", ["jaccard", "coverage"])
+def test_a_shared_instruction_is_no_leak(spark, measure):
     instruction = prose("instruction", 60)
     items = [(n, f"{instruction} {prose(n, 4)}") for n in range(20)]
-    assert leaks(spark, [(1, f"{instruction} {prose('else', 30)}"), (2, items[7][1])], items) == {(2, 7): 1.0}
+    rows = [(1, f"{instruction} {prose('else', 30)}"), (2, items[7][1])]
+    assert leaks(spark, rows, items, LeakSettings(measure=measure)) == {(2, 7): 1.0}
 
 
 def test_only_leaking_rows_are_dropped(spark):
