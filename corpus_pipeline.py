@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from billsift.llm.decontamination import drop_leaks
 from billsift.llm.jaccard import drop_near_duplicates
 from billsift.llm.line_dedup import drop_repeated_lines
-from billsift.llm.queries import packed_pieces_of, read_documents, read_table, toxicity_model
+from billsift.llm.queries import LEAKS, packed_pieces_of, read_documents, read_table, toxicity_model
 from billsift.llm.toxicity import drop_toxic
 from billsift.session import scratch_folder
 
@@ -34,7 +34,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
-    return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"), LEAKS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
