@@ -9,7 +9,7 @@ from billsift.llm import queries
 from billsift.llm.license_templates import LICENSE_NAMES, NOTICES, Template
 from billsift.llm.licenses import find_licenses
 from tests.compare import row_counts, tuples
-from tests.llm.corpora import frame, odd_documents, prose, with_clashing_columns, words
+from tests.llm.corpora import edited, frame, odd_documents, prose, with_clashing_columns, words
 
 
 def brute_force(doc_id, text):
@@ -73,6 +73,34 @@ def test_each_standard_notice_is_recognised_in_a_comment(spark):
     assert tuples(found) == [(n, notice.label) for n, notice in enumerate(NOTICES)]
 
 
+def word_edits(wording, passage, anywhere=False):
+    """The fewest word edits that turn `wording` into `passage`, or into any stretch of it."""
+    costs = [0 if anywhere else at for at in range(len(passage) + 1)]
+    for n_done, word in enumerate(wording, 1):
+        above, costs = costs, [n_done]
+        for at, other in enumerate(passage):
+            costs.append(min(above[at] + (word != other), above[at + 1] + 1, costs[at] + 1))
+    return min(costs) if anywhere else costs[-1]
+
+
+def test_reworded_notices_against_brute_force(spark):
+    wordings = [re.findall("[a-z0-9]+", notice.text.lower()) for notice in NOTICES]
+    texts = [edited(" ".join(wordings[n % len(NOTICES)]), n, n // 20) for n in range(200)]
+    texts = [f"{prose(n, 9)} {text} {prose(-n - 1, 9)}".split() for n, text in enumerate(texts)]
+    found = find_licenses(frame(spark, list(enumerate(map(" ".join, texts)))), NOTICES).collect()
+    for row in found:
+        wording, passage = wordings[row.template], texts[row.doc_id][row.start : row.stop]
+        assert row.similarity == pytest.approx(1 - word_edits(wording, passage) / len(wording))
+    expected = {
+        (n, number)
+        for n, text in enumerate(texts)
+        for number, wording in enumerate(wordings)
+        if 1 - word_edits(wording, text, anywhere=True) / len(wording) >= NOTICES[number].min_similarity - 1e-9
+    }
+    pairs = {(row.doc_id, row.template) for row in found}
+    assert pairs <= expected and len(pairs) >= 0.9 * len(expected) > 100
+
+
 def test_no_rows_and_no_python(spark, tmp_path):
     found = summary(spark, tmp_path, [])
     assert not re.search("Python|Arrow|Pandas|ExistingRDD", found._jdf.queryExecution().executedPlan().toString())
