@@ -2,7 +2,8 @@
 
 A task that starts in the middle of a file cannot know whether it starts inside quotes. So a first pass follows both
 cases to the end of each split and keeps only how they end. Chaining these ends says which case holds, and the files
-are read again: for the records of one line, and for the lines of all others, which alone are shuffled.
+are read again for the records of one line. Only if there are others is there a third pass for their lines, which
+alone are shuffled.
 """
 
 import sys
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from billsift.functions.csv_cells import closes_quote, opens_quote, without_line_end
 from billsift.operators.frames import summarize
@@ -26,7 +28,8 @@ HEADER = f"IF(octet_length(line) <= {1 << 20}, {without_line_end('line')}, '')"
 # Whether a split begins with a quote open.
 _CASES = ("closed", "open")
 _TALLIES = "nth bigint, is_edge boolean, " + ", ".join(
-    f"runs_on_if_{case} boolean, begun_if_{case} bigint, records_if_{case} bigint" for case in _CASES
+    f"runs_on_if_{case} boolean, begun_if_{case} bigint, records_if_{case} bigint, breaks_if_{case} bigint"
+    for case in _CASES
 )
 _STARTS = pa.schema({"split": pa.int64(), "open": pa.bool_(), "lines_before": pa.int64(), "records_before": pa.int64()})
 
@@ -44,7 +47,7 @@ def join_lines(spark: SparkSession, lines: DataFrame) -> tuple[dict[str, str], D
     counts the records that are not blank from 1, through the files in the order of their names.
     """
     marked = lines.selectExpr("*", "offset = 0 AS has_header", r"line IN ('', '\r') AS is_blank")
-    tallied = follow_splits(marked, ["opens", "closes", "has_header", "is_blank"], _follow_quotes, _TALLIES)
+    tallied = _tallied(marked)
     files = splits_by_file(
         summarize(
             tallied.where("is_edge"),
@@ -53,32 +56,48 @@ def join_lines(spark: SparkSession, lines: DataFrame) -> tuple[dict[str, str], D
             f"max(struct({', '.join(tallied.columns[len(marked.columns) :])})) AS last",
         )
     )
+    starts, n_breaks = _chain(files)
+    if not n_breaks:
+        # Every line is a record, so the second pass need not look for quotes.
+        tallied = _tallied(marked.withColumns({"opens": F.lit(False), "closes": F.lit(False)}))
+
+    placed = _placed(tallied, spark.createDataFrame(starts))
+    records = placed.where("NOT is_part").selectExpr("file", "position", "line_no", "1L AS n_lines", "line")
+    if n_breaks:
+        rejoined = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
+        parts = placed.where("is_part")
+        records = records.union(summarize(parts, ["file", "position"], "min(line_no)", "count(*)", rejoined))
+    headers = {file: splits[0].header for file, splits in files.items()}
+    return headers, records.selectExpr("* EXCEPT (line)", f"{without_line_end('line')} AS record")
+
+
+def _tallied(marked: DataFrame) -> DataFrame:
+    return follow_splits(marked, ["opens", "closes", "has_header", "is_blank"], _follow_quotes, _TALLIES)
+
+
+def _placed(tallied: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each `line` below a header with its `line_no`, its record's `position`, and whether it `is_part` of several."""
 
     def actual(tally: str) -> str:
         return f"IF(open, {tally}_if_open, {tally}_if_closed)"
 
-    starts = spark.createDataFrame(_chain(files))
-    placed = with_split_facts(tallied.where("NOT has_header OR nth > 1"), starts).selectExpr(
+    return with_split_facts(tallied.where("NOT has_header OR nth > 1"), starts).selectExpr(
         "file",
         f"records_before + {actual('records')} AS position",
         "lines_before + nth AS line_no",
         "line",
         f"{actual('runs_on')} OR {actual('begun')} < nth AS is_part",
     )
-    single = placed.where("NOT is_part").selectExpr("file", "position", "line_no", "1L AS n_lines", "line")
-    rejoined = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
-    several = summarize(placed.where("is_part"), ["file", "position"], "min(line_no)", "count(*)", rejoined)
-    headers = {file: splits[0].header for file, splits in files.items()}
-    return headers, single.union(several).selectExpr("* EXCEPT (line)", f"{without_line_end('line')} AS record")
 
 
 def _follow_quotes(runs: Iterator[Columns]) -> Iterator[Columns]:
     """Number a split's lines from 1 as `nth`, and tally them for both `_CASES`.
 
-    The tallies say whether a line's record `runs_on`, on which line it has `begun` (0: in an earlier split), and how
-    many `records` that are not blank have begun so far. A header is no record.
+    The tallies say whether a line's record `runs_on`, on which line it has `begun` (0: in an earlier split), how many
+    `records` that are not blank have begun so far, and how many line `breaks` lay inside quotes. A header is no record.
     """
-    last = {"runs_on": np.array([[False], [True]]), "begun": np.zeros((2, 1), int), "records": np.zeros((2, 1), int)}
+    zeros = np.zeros((2, 1), int)
+    last = {"runs_on": np.array([[False], [True]]), "begun": zeros, "records": zeros, "breaks": zeros}
     n_before = 0
     for marks in runs:
         places = np.arange(len(marks["opens"]))
@@ -94,15 +113,19 @@ def _follow_quotes(runs: Iterator[Columns]) -> Iterator[Columns]:
             "runs_on": runs_on,
             "begun": np.maximum.accumulate(np.where(begins, nth, last["begun"]), axis=1),
             "records": last["records"] + np.cumsum(begins & ~marks["is_blank"] & ~is_header, axis=1),
+            "breaks": last["breaks"] + np.cumsum(runs_on, axis=1),
         }
         by_case = {f"{name}_if_{case}": both[row] for row, case in enumerate(_CASES) for name, both in tallies.items()}
         yield {"nth": nth, "is_edge": (nth == 1) | (nth == nth[-1]), **by_case}
         n_before, last = nth[-1], {name: both[:, -1:] for name, both in tallies.items()}
 
 
-def _chain(files: dict[str, list[Row]]) -> pa.Table:
-    """For each split: whether it begins with a quote `open`, and how many lines and records come before it."""
-    starts, n_records = [], 0
+def _chain(files: dict[str, list[Row]]) -> tuple[pa.Table, int]:
+    """For each split: whether it begins with a quote `open`, and how many lines and records come before it.
+
+    With that comes the number of line breaks inside quotes in all files.
+    """
+    starts, n_records, n_breaks = [], 0, 0
     for file, splits in files.items():
         is_open, n_lines = False, 0
         for split in splits:
@@ -111,7 +134,7 @@ def _chain(files: dict[str, list[Row]]) -> pa.Table:
             if begun := split.last[f"begun_if_{case}"]:
                 last_begun = n_lines + begun
             n_lines, n_records = n_lines + split.last.nth, n_records + split.last[f"records_if_{case}"]
-            is_open = split.last[f"runs_on_if_{case}"]
+            is_open, n_breaks = split.last[f"runs_on_if_{case}"], n_breaks + split.last[f"breaks_if_{case}"]
         if is_open:
             raise ValueError(f"{file}, line {last_begun}: the record has a quote that is never closed")
-    return pa.Table.from_pylist(starts, _STARTS)
+    return pa.Table.from_pylist(starts, _STARTS), n_breaks

@@ -133,6 +133,18 @@ def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path,
     assert tuples(loaded) == [(n + 1, n, text) for n, text in enumerate(texts)]
 
 
+@pytest.mark.parametrize(("last_cell", "n_scans"), [("one line", 1), ("two\nlines", 2)])
+def test_lines_are_rejoined_only_if_a_record_has_several(spark, tmp_path, configure, last_cell, n_scans):
+    texts = [*(["plain", 'a "quote"', '", '][n % 3] for n in range(80)), last_cell]
+    with (tmp_path / "notes.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([NOTES.columns, *enumerate(texts)])
+    configure({"spark.sql.files.maxPartitionBytes": 211, "spark.sql.execution.arrow.maxRecordsPerBatch": 5})
+    loaded = read_csv(spark, str(tmp_path / "notes.csv"), NOTES, "place")
+    plan = loaded._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan text"), plan.count("Exchange hashpartitioning")) == (n_scans, n_scans - 1)
+    assert tuples(loaded) == [(n + 1, n, text) for n, text in enumerate(texts)]
+
+
 # These files are made up and deliberately corrupted.
 @pytest.mark.parametrize(
     ("files", "complaint"),
