@@ -3,19 +3,23 @@
 Documents are fingerprinted in windows as long as the items, less a few words so that a window need not start at every
 word. Each item is indexed by all its windows of that size, so a copy of it always holds one that is looked up. Near
 fingerprints propose an alignment, and the item-sized passage there is compared with the item shingle by shingle.
-All this happens during the scan, and only the passages that prove to be leaks are shuffled.
+
+With a benchmark small enough to broadcast, all this happens during one scan, and only the passages that prove to be
+leaks are shuffled. A larger one stays partitioned, and the windows go to it. A leak shares a shingle with its item, so
+only windows near such a shingle need to. Then the corpus is split into words once and read once more for the texts
+that are left, however many items there are. The result is the same either way.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsift.functions.text import computed_once
-from billsift.llm.joins import DOCUMENT_KEY, join_to_documents, keyed_texts
+from billsift.llm.joins import DOCUMENT_KEY, join_to_documents, keyed_texts, salted_join
+from billsift.llm.shingle_sieve import shared_places
 from billsift.llm.simhash import SHORT_WORD, window_fingerprints, with_block_keys, with_nearby_keys, word_hashes
-from billsift.operators.frames import lookup_table, stack, summarize
+from billsift.operators.frames import lookup_table, summarize
 from billsift.session import materialize
 
 # A word is a run of letters, marks and digits, in lower case.
@@ -26,6 +30,8 @@ STRIDE = "CASE WHEN size(words) >= 12 THEN 4 WHEN size(words) >= 6 THEN 2 ELSE 1
 SURE_WORDS = f"size(words) - int(length(try_element_at(words, -1)) <= {SHORT_WORD})"
 # Window sizes are 1, 3, 7, 11 and so on up to this. A longer item is found by any of its parts.
 MAX_WINDOW = 63
+# What a passage is compared with.
+ITEM_FACTS = ("item", "item_id", "weighted")
 
 
 @dataclass(frozen=True)
@@ -36,8 +42,8 @@ class LeakSettings:
     shared shingle, each weighing as its heaviest one. A changed word costs `width` shingles of both sets in the first,
     which hides a short item, but mostly just that word in the second.
 
-    Passages are proposed by fingerprints that differ in at most `radius` bits. The index is broadcast with its items,
-    in parts of about `index_rows` narrow rows, and each part takes one pass over the documents. An item has some 400.
+    Passages are proposed by fingerprints that differ in at most `radius` bits. The index is broadcast with its items
+    if it has at most `index_rows` narrow rows, of which an item has some 400. That setting changes only the cost.
     """
 
     width: int = 5
@@ -68,15 +74,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     strides, sizes = (sorted(set(values)) for values in zip(*layouts, strict=True))
 
     index = materialize(_index(items, sizes, settings.radius))
-    n_parts = max(math.ceil(index.count() / settings.index_rows), 1)
-    probes = with_block_keys(_fingerprints(_window_starts(docs, strides[0]), sizes))
-
-    def leaks_in(part: int) -> DataFrame:
-        own_index, own_items = (F.broadcast(rows.where(f"pmod(item, {n_parts}) = {part}")) for rows in (index, items))
-        return materialize(_verified(_aligned_passages(probes, own_index, settings.radius), own_items, settings))
+    if index.count() <= settings.index_rows:
+        starts = _window_starts(_worded(docs), f"sequence(0, size(hashes), {strides[0]})")
+        near = _near(_fingerprints(starts, sizes), F.broadcast(index), settings.radius)
+        compared = _passages(_aligned(near)).join(F.broadcast(items.select(*ITEM_FACTS)), "item")
+    else:
+        suspects = materialize(_suspects(docs, items, strides[0], settings))
+        proposed = materialize(_proposed_by_shuffle(suspects, index, sizes, settings.radius))
+        compared = salted_join(proposed, items.select(*ITEM_FACTS), "item", DOCUMENT_KEY)
 
     best = "max_by(struct(start, passage, similarity), struct(similarity, -start, passage)) AS best"
-    leaks = summarize(stack(map(leaks_in, range(n_parts))), [*DOCUMENT_KEY, "item_id"], best)
+    leaks = summarize(materialize(_verified(compared, settings)), [*DOCUMENT_KEY, "item_id"], best)
     return leaks.select(*DOCUMENT_KEY, "item_id", "best.*")
 
 
@@ -118,23 +126,60 @@ def _index(items: DataFrame, sizes: list[int], radius: int) -> DataFrame:
     )
 
 
-def _window_starts(docs: DataFrame, stride: int) -> DataFrame:
-    worded = keyed_texts(docs).selectExpr(*DOCUMENT_KEY, f"{WORDS} AS words")
-    hashed = worded.selectExpr("*", f"{word_hashes('words')} AS hashes")
-    return hashed.selectExpr("*", f"explode(sequence(0, size(hashes), {stride})) AS start")
+def _worded(docs: DataFrame) -> DataFrame:
+    return keyed_texts(docs).selectExpr(*DOCUMENT_KEY, f"{WORDS} AS words")
+
+
+def _window_starts(worded: DataFrame, starts: str) -> DataFrame:
+    return worded.selectExpr("*", f"{word_hashes('words')} AS hashes").selectExpr("*", f"explode({starts}) AS start")
+
 
+def _near(windows: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+    """Each window with the indexed ones within `radius` bits, once for every block by which they meet."""
+    return with_block_keys(windows).join(index, "key").where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
 
-def _aligned_passages(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """For each window near one of an item, the words that the whole item would cover there."""
-    met = probes.join(index, "key").where("start % stride = 0")
-    near = met.where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
-    first = "greatest(start - offset, 0)"
-    passage = f"array_join(slice(words, {first} + 1, item_words + least(start - offset, 0)), ' ')"
-    return near.selectExpr(*DOCUMENT_KEY, "item", f"bigint({first}) AS start", f"{passage} AS passage")
 
+def _aligned(near: DataFrame) -> DataFrame:
+    """Keep the windows on their item's stride, and add the `origin`: the word at which the item would then begin."""
+    return near.where("start % stride = 0").selectExpr("*", "start - offset AS origin")
 
-def _verified(proposed: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
-    compared = proposed.join(items.select("item", "item_id", "weighted"), "item")
+
+def _passages(aligned: DataFrame) -> DataFrame:
+    """For each alignment, the words that the whole item would cover there."""
+    passage = "array_join(slice(words, greatest(origin, 0) + 1, item_words + least(origin, 0)), ' ')"
+    return aligned.selectExpr(*DOCUMENT_KEY, "item", "bigint(greatest(origin, 0)) AS start", f"{passage} AS passage")
+
+
+def _suspects(docs: DataFrame, items: DataFrame, stride: int, settings: LeakSettings) -> DataFrame:
+    """The documents that may share a shingle with an item, with their `words` and the window `starts` in its reach.
+
+    Texts are thought of in tiles no shorter than any item. The windows of a leak then start in the tile of a shared
+    shingle or in one next to it. Where no similarity is asked for, no window can be ruled out.
+    """
+    if settings.min_similarity <= 0:
+        return _worded(docs).selectExpr("*", f"sequence(0, size(words), {stride}) AS starts")
+    tile = stride * items.selectExpr(f"coalesce(ceil(max(size(words)) / {stride}), 1)").first()[0]
+    places = shared_places(_worded(docs), DOCUMENT_KEY, items, settings.width)
+    around = f"explode(sequence(greatest(place DIV {tile} - 1, 0), place DIV {tile} + 1)) AS tile"
+    tiles = summarize(places.selectExpr("*", around), DOCUMENT_KEY, f"collect_set(int(tile * {tile})) AS firsts")
+    texts = join_to_documents(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), lookup_table(tiles), "inner")
+    starts = f"flatten(transform(firsts, word -> sequence(word, word + {tile - 1}, {stride}))) AS starts"
+    return texts.selectExpr("doc_id", "xxhash64(text) AS text_hash", f"{WORDS} AS words", starts)
+
+
+def _proposed_by_shuffle(suspects: DataFrame, index: DataFrame, sizes: list[int], radius: int) -> DataFrame:
+    """The `_passages` of the suspects. A fingerprint is looked up once, however many documents have it."""
+    suspects = suspects.withColumn("document", F.struct(*DOCUMENT_KEY))
+    fingerprinted = _fingerprints(_window_starts(suspects, "starts").drop("starts"), sizes)
+    windows = materialize(fingerprinted.selectExpr("document", "start", "struct(size, fingerprint) AS window"))
+    near = _near(windows.select("window").distinct().select("window", "window.*"), index, radius)
+    matches = materialize(near.select("window", "item", "stride", "offset", "item_words").distinct())
+    aligned = _aligned(salted_join(windows, matches, "window", ["document"]))
+    alignments = summarize(aligned, ["document"], "collect_set(struct(item, origin, item_words)) AS alignments")
+    return _passages(suspects.join(alignments, "document").selectExpr(*DOCUMENT_KEY, "words", "inline(alignments)"))
+
+
+def _verified(compared: DataFrame, settings: LeakSettings) -> DataFrame:
     worded = compared.selectExpr("*", "split(passage, ' ') AS words")
     shingled = worded.selectExpr("*", computed_once(f"array_distinct({_shingles('words', settings.width)}) shingles"))
     scored = _with_jaccard(shingled) if settings.measure == "jaccard" else _with_coverage(shingled, settings.width)

@@ -3,12 +3,13 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
 import regex
 
-from billsift.llm import decontamination, queries
+from billsift.llm import decontamination, queries, shingle_sieve
 from billsift.llm.decontamination import LeakSettings, drop_leaks, find_leaks
 from billsift.llm.simhash import window_fingerprints, with_block_keys, with_nearby_keys
 from tests.compare import tuples
@@ -146,6 +147,47 @@ def test_a_shared_instruction_is_no_leak(spark, measure):
     assert leaks(spark, rows, items, LeakSettings(measure=measure)) == {(2, 7): 1.0}
 
 
+@pytest.mark.parametrize(
+    ("sieve_cells", "min_similarity"),
+    [(shingle_sieve.SIEVE_CELLS, 0.5), (1, 0.5), (shingle_sieve.SIEVE_CELLS, 0)],
+    ids=["sparse sieve", "full sieve", "no sieve"],
+)
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_leaks(spark, monkeypatch, sieve_cells, min_similarity):
+    monkeypatch.setattr(shingle_sieve, "SIEVE_CELLS", sieve_cells)
+    items = [(n, with_common_words(f"item {n}", 12 + n % 8)) for n in range(30)]
+    # A third of the documents hold the first item.
+    copies = [edited(items[n % 30][1], n, n % 4) if n % 3 else items[0][1] for n in range(300)]
+    rows = [(n, f"{prose(n, n % 70)} {copy} {prose(-n - 1, n % 50)}") for n, copy in enumerate(copies)]
+    docs, benchmark = frame(spark, [*rows, rows[0], (None, copies[0]), (None, None)]), frame(spark, items, ITEMS)
+    settings = replace(queries.LEAKS, min_similarity=min_similarity)
+    broadcast, shuffled = (find_leaks(docs, benchmark, own) for own in (settings, replace(settings, index_rows=0)))
+    assert tuples(shuffled) == tuples(broadcast) and broadcast.count() > 200
+
+
+def test_the_corpus_is_not_read_again_for_more_items(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    items = [(n, prose(f"item {n}", 14)) for n in range(200)]
+    docs = frame(spark, [(n, f"{prose(n, 9)} {items[n][1]}") for n in range(10)])
+    found = find_leaks(docs.mapInArrow(counted, docs.schema), frame(spark, items, ITEMS), LeakSettings(index_rows=5000))
+    assert tuples(found, "doc_id", "item_id") == [(n, n) for n in range(10)] and reads.value == 2 * 10
+
+
+def test_the_sieve_passes_every_shared_shingle_and_few_others(spark):
+    def worded(rows):
+        return frame(spark, rows).selectExpr("doc_id", "split(text, ' ') AS words")
+
+    item = prose("item", 7)
+    docs = worded([(1, f"{prose(1, 900)} {item} {prose(2, 900)}"), (2, f"{prose(3, 40)} so short"), (3, "so")])
+    places = shingle_sieve.shared_places(docs, ["doc_id"], worded([(1, item), (2, "so short")]), 5)
+    assert tuples(places.distinct()) == [(1, 900), (1, 901), (1, 902), (2, 40)]
+
+
 def test_only_leaking_rows_are_dropped(spark):
     item = prose("item", 14)
     clean = [(1, "clean"), (2, None), (None, "clean")]
@@ -172,3 +214,4 @@ def test_the_query_on_the_sample_runs_no_python(spark, sample_folder, monkeypatc
 
 def test_no_documents_or_no_items(spark):
     assert leaks(spark, [], [(1, "some item")]) == leaks(spark, [(1, "text")], []) == {}
+    assert leaks(spark, [], [(1, "some item")], LeakSettings(index_rows=0)) == {}
