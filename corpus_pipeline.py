@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from billsift.llm.decontamination import drop_leaks
 from billsift.llm.jaccard import drop_near_duplicates
 from billsift.llm.line_dedup import drop_repeated_lines
-from billsift.llm.queries import LEAKS, packed_pieces_of, read_documents, read_table, toxicity_model
+from billsift.llm.queries import LEAKS, packed_pieces_of, read_table, toxicity_model
 from billsift.llm.toxicity import drop_toxic
 from billsift.session import scratch_folder
 
@@ -54,7 +54,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` in `sf_dir`. Each is written to the shared folder and read by the next."""
     folder = scratch_folder(spark)
-    docs = read_documents(spark, sf_dir)
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
