@@ -15,6 +15,7 @@ from billsift.functions.text import literal
 from billsift.llm.joins import DOCUMENT_KEY, keyed_texts
 from billsift.llm.license_templates import STANDARD_TEMPLATES, Template
 from billsift.operators.frames import summarize
+from billsift.session import scratch_folder
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII; A-Z are lower-cased. The JVM matches this class
 # several times faster than the same one written as a negation.
@@ -38,18 +39,28 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = STANDARD_TEMP
     empty texts have no passages, and those of a repeated row are listed once. Texts of any length are searched whole.
     Templates that match a passage equally well each get their row. No rows give no rows, and no other column is read.
     """
+    return scan_licenses(docs, templates)[1]
+
+
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] = STANDARD_TEMPLATES) -> tuple[DataFrame, DataFrame]:
+    """From one pass over the texts: every row's `DOCUMENT_KEY` and `n_words`, and the passages of `find_licenses`."""
     lengths = [len(re.findall(WORD, template.text.lower())) for template in templates]
     if not lengths or min(lengths) < 1 or sum(lengths) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"give templates of one word or more, and of at most {MAX_TEMPLATE_WORDS} words in all")
     short_gram = min(*lengths, GRAM_WORDS)
     table = _template_table(docs.sparkSession, templates, short_gram)
-    hits = _document_grams(docs, sorted({short_gram, GRAM_WORDS})).join(F.broadcast(_template_grams(table)), "gram")
-    return _verified(_merge_neighbours(_vote(hits)), table)
+    grams = _document_grams(docs, sorted({short_gram, GRAM_WORDS}))
+    met = grams.join(F.broadcast(_template_grams(table)), "gram", "left")
+    ballots = _stored(_ballots(met.where("template IS NOT NULL OR is_end")))
+    word_counts = ballots.where("template IS NULL").selectExpr(*DOCUMENT_KEY, "bigint(position) AS n_words")
+    return word_counts, _verified(_merge_neighbours(_vote(ballots.where("template IS NOT NULL"))), table)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """For every row, the `DOCUMENT_KEY` and `n_words` as `find_licenses` counts them."""
-    return keyed_texts(docs).selectExpr(*DOCUMENT_KEY, f"bigint(regexp_count(text, {literal(WORD)})) AS n_words")
+def _stored(rows: DataFrame) -> DataFrame:
+    """`rows` as Parquet in the shared folder, from which each reader takes only its own columns."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template], short_gram: int) -> DataFrame:
@@ -84,19 +95,21 @@ def _template_grams(table: DataFrame) -> DataFrame:
 
 
 def _document_grams(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The grams at each `position`. Those behind the last word match nothing, and one of them `is_end`."""
     worded = keyed_texts(docs).selectExpr(*DOCUMENT_KEY, f"{WORDS} AS words")
     starts = worded.selectExpr("*", "explode(sequence(0, size(words))) AS position")
     grams = ", ".join(_gram("words", "position", width) for width in widths)
-    return starts.selectExpr("*", f"explode(array({grams})) AS gram")
+    placed = starts.selectExpr("*", f"posexplode(array({grams})) AS (nth, gram)")
+    return placed.selectExpr("*", "nth = 0 AND position = size(words) AS is_end")
 
 
-def _vote(hits: DataFrame) -> DataFrame:
-    """Count the hits per diagonal.
+def _ballots(hits: DataFrame) -> DataFrame:
+    """The `diagonal` that each hit votes for.
 
     A run's first hit brings along the words around it, so that no text is shuffled. Any match through that diagonal
     lies within `max_edits` words of it.
     """
-    votes = hits.selectExpr(
+    return hits.selectExpr(
         *PASSAGE_KEY,
         "max_edits",
         "position",
@@ -106,8 +119,12 @@ def _vote(hits: DataFrame) -> DataFrame:
         "if(get(words, position - 1) = word_before, NULL, slice(words, context_start + 1, length + 2 * max_edits))"
         " AS context",
     )
+
+
+def _vote(ballots: DataFrame) -> DataFrame:
+    """Count the hits per diagonal."""
     return summarize(
-        votes,
+        ballots,
         [*PASSAGE_KEY, "max_edits", "diagonal", "context_start"],
         "size(collect_set(position)) AS votes",
         "min(position) AS start",

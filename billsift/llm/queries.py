@@ -19,7 +19,7 @@ from billsift.llm.joins import DOCUMENT_KEY, keyed_texts
 from billsift.llm.language import identify_languages, learn_languages
 from billsift.llm.lexical_search import rank_documents
 from billsift.llm.license_templates import LICENSE_NAMES
-from billsift.llm.licenses import find_licenses, word_counts
+from billsift.llm.licenses import scan_licenses
 from billsift.llm.line_dedup import apply_keep_bitmaps, keep_bitmaps
 from billsift.llm.packing import pack_documents
 from billsift.llm.quality import score_quality, train_quality
@@ -96,10 +96,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how often and where it names a common license, all labels found, and the best similarity."""
-    docs = read_documents(spark, folder)
+    word_counts, passages = scan_licenses(read_documents(spark, folder))
     names_only = f"FILTER (WHERE template < {len(LICENSE_NAMES)})"
     found = summarize(
-        find_licenses(docs),
+        passages,
         DOCUMENT_KEY,
         f"count(*) {names_only} AS n_base",
         f"min(start) {names_only} AS first_word",
@@ -108,7 +108,7 @@ def license_summary(spark: SparkSession, folder: str) -> DataFrame:
         "array_join(array_sort(collect_set(label)), ',') AS labels",
         "max(similarity) AS score",
     )
-    return _with_findings(word_counts(docs), found).fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+    return _with_findings(word_counts, found).fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:

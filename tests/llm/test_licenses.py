@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from billsift.llm import queries
+from billsift.llm import licenses, queries
 from billsift.llm.license_templates import LICENSE_NAMES, NOTICES, Template
 from billsift.llm.licenses import find_licenses
 from tests.compare import row_counts, tuples
@@ -107,6 +107,20 @@ def test_no_rows_and_no_python(spark, tmp_path):
     assert found.collect() == []
 
 
+def test_the_texts_are_scanned_once_and_without_python(spark, tmp_path, monkeypatch):
+    plans, stored = [], licenses._stored
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stored(rows)
+
+    monkeypatch.setattr(licenses, "_stored", recording)
+    found = recording(summary(spark, tmp_path, [(1, "under the MIT License")] * 2 + [(2, None)]))
+    assert tuples(found, "doc_id", "n_words", "n_base") == [(1, 4, 1), (1, 4, 1), (2, 0, 0)]
+    assert len(re.findall(r"FileScan parquet \[[^]]*\btext#", "".join(plans))) == 1
+    assert not re.search("Python|Arrow|Pandas|ExistingRDD", "".join(plans))
+
+
 def test_a_template_needs_words(spark):
     with pytest.raises(ValueError):
         find_licenses(frame(spark, []), [Template("none", "...")])
