@@ -1,5 +1,7 @@
 """Feeding texts to numpy and Arrow code in portions of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -26,6 +28,22 @@ def portions(batches: Iterable[pa.RecordBatch], max_rows: int = PORTION_ROWS) ->
             start += n_rows
 
 
+def then_release(results: Iterable) -> Iterator:
+    """Pass on a task's `results`, and then give the memory that it has freed back to the system.
+
+    Spark keeps Python workers for later stages, and their allocators would keep the peak of every task that they ran.
+    """
+    yield from results
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
+def map_batches(rows: DataFrame, transform: Callable[[Iterator], Iterator], layout: StructType | str) -> DataFrame:
+    """`mapInArrow` for tasks that need much memory; see `then_release`."""
+    return rows.mapInArrow(lambda batches: then_release(transform(batches)), layout)
+
+
 def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], pa.RecordBatch], columns: str) -> DataFrame:
     """Add the `columns` (DDL) that `compute` derives from texts. It sees nothing else, and nothing is shuffled."""
     layout = StructType.fromDDL(columns)
@@ -34,7 +52,10 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], pa.RecordBa
         parts = portions([pa.record_batch({"text": texts})])
         return pa.concat_batches([compute(part["text"]) for part in parts]).to_struct_array()
 
-    return docs.drop(*layout.names).select("*", F.inline(F.array(F.arrow_udf(compute_batch, layout)("text"))))
+    def compute_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_release(map(compute_batch, batches))
+
+    return docs.drop(*layout.names).select("*", F.inline(F.array(F.arrow_udf(compute_all, layout)("text"))))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

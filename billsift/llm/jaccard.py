@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billsift.llm.batches import portions
+from billsift.llm.batches import map_batches, portions
 from billsift.llm.joins import salted_join
 from billsift.llm.prefix_lists import SUBSET_SIZE, cheapest_boundary, list_entries, set_prefixes
 from billsift.llm.shingles import SKETCH_WORDS, set_digest, shingle_sets
@@ -214,7 +214,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: JaccardSettings) ->
     batches = texts.join(lookup_table(wanted), "doc_id").repartition("id_b", "batch")
     in_order = batches.sortWithinPartitions("id_b", "batch", F.expr("doc_id <> id_b"))
     compare = partial(_similar_pairs, settings=settings)
-    return in_order.mapInArrow(compare, "id_a bigint, id_b bigint, similarity double")
+    return map_batches(in_order, compare, "id_a bigint, id_b bigint, similarity double")
 
 
 def _similar_pairs(batches: Iterator[pa.RecordBatch], settings: JaccardSettings) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsift.functions.text import computed_once, literal
-from billsift.llm.batches import key_changes
+from billsift.llm.batches import key_changes, then_release
 from billsift.llm.joins import DOCUMENT_KEY, keyed_texts, sparse_join
 from billsift.operators.frames import summarize
 from billsift.session import materialize
@@ -73,7 +73,7 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
     keyed = rows.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text", "row")
     marked = sparse_join(keyed, materialize(bitmaps), DOCUMENT_KEY, "left", "length(keep_bitmap)")
-    kept = F.arrow_udf(_kept_lines, "text string, n_lines bigint, n_dropped bigint")("text", "keep_bitmap")
+    kept = F.arrow_udf(_all_kept_lines, "text string, n_lines bigint, n_dropped bigint")("text", "keep_bitmap")
     return marked.select("row", kept.alias("kept"))
 
 
@@ -141,6 +141,10 @@ def _pack_bitmaps(n_lines: pa.Array, dropped: pa.Array) -> pa.Array:
     return pa.array(map(pack_bitmap, n_lines.to_pylist(), dropped.to_pylist()), pa.binary())
 
 
+def _all_kept_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    return then_release(_kept_lines(texts, bitmaps) for texts, bitmaps in batches)
+
+
 def _kept_lines(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
     def kept(text: bytes | None, bitmap: bytes | None) -> tuple[bytes | None, int, int]:
         if bitmap is None:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from billsift.llm.batches import portions
+from billsift.llm.batches import map_batches, portions
 from billsift.llm.tokens import TOKEN, Encoder
 from billsift.session import materialize
 
@@ -66,7 +66,7 @@ def pack_documents(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     layout = from_arrow_schema(WINDOWS)
     pack = partial(_pack_texts, definition=definition, end_id=end_id, settings=settings)
-    windows = materialize(docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(pack, layout))
+    windows = materialize(map_batches(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), pack, layout))
     merged = (
         windows.where("open")
         .repartition(F.expr(f"sequence_id DIV {IDS_PER_TASK * TASKS_PER_MERGE}"))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from billsift.llm.batches import portions
+from billsift.llm.batches import map_batches, portions
 from billsift.llm.shingles import parity_sketch, set_digest, shingle_sets
 from billsift.operators.frames import lookup_table, summarize
 
@@ -34,7 +34,7 @@ PREFIXES = "doc_id bigint, size int, digest binary, sketch array<bigint>, prefix
 def set_prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """For every row of `doc_id` and `text`, its shingle set in brief: the columns of `PREFIXES`."""
     take = partial(_prefixes, levels=_frequency_levels(texts, width), width=width, percent=percent)
-    return texts.mapInArrow(take, PREFIXES)
+    return map_batches(texts, take, PREFIXES)
 
 
 def _frequency_levels(texts: DataFrame, width: int) -> np.ndarray:
@@ -43,7 +43,7 @@ def _frequency_levels(texts: DataFrame, width: int) -> np.ndarray:
     Every text is read, but a task reports only what it sees twice. That is accurate for frequent shingles, and an
     error changes the cost of the join, never its result: any order serves as long as all sets use the same.
     """
-    repeats = texts.select("text").mapInArrow(partial(_repeated_shingles, width=width), "shingle bigint, n bigint")
+    repeats = map_batches(texts.select("text"), partial(_repeated_shingles, width=width), "shingle bigint, n bigint")
     totals = summarize(repeats, ["shingle"], "sum(n) AS n")
     cell = f"int(shingle & {FREQUENCY_CELLS - 1}) AS cell"
     cells = summarize(totals, [cell], "tinyint(ceil(log2(max(n)))) AS level").toArrow()
