@@ -25,7 +25,7 @@ class Encoder:
     """Gives the ids that the tokenizer with the JSON `definition` gives, without added special tokens.
 
     A plain byte-level BPE never merges across the space before a word or the end of its letters. With such a one, each
-    distinct word is encoded once and remembered, which is several times faster than encoding whole texts.
+    word that recurs is encoded once and remembered, which is several times faster than encoding whole texts.
     """
 
     def __init__(self, definition: str):
@@ -57,8 +57,13 @@ class Encoder:
             self._known, self._known_bytes = {}, 0
         packed = list(map(self._known.get, distinct))
         learned = self._learn([word for word, own in zip(distinct, packed) if own is None])
-        by_word = pa.array([own or next(learned) for own in packed], pa.large_binary())
-        ids, word_starts = text_bytes(by_word.take(words.indices))
+        packed = [own or next(learned) for own in packed]
+        # Most distinct words occur once, and would take most of the memory.
+        for place in np.flatnonzero(np.bincount(words.indices.to_numpy()) > 1).tolist():
+            if distinct[place] not in self._known:
+                self._known[distinct[place]] = packed[place]
+                self._known_bytes += len(distinct[place]) + len(packed[place]) + ENTRY_BYTES
+        ids, word_starts = text_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
         return np.split(ids.view(TOKEN), word_starts[np.searchsorted(cuts, offsets[1:-1])] // TOKEN.itemsize)
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -69,11 +74,11 @@ class Encoder:
         cuts = np.sort(np.concatenate([spaces, ends, offsets]), kind="stable")
         return cuts[run_starts(cuts)]
 
-    def _encode_whole(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    def _encode_whole(self, texts: list[str]) -> Iterator[list[int]]:
+        return (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
 
     def _learn(self, words: list[bytes]) -> Iterator[bytes]:
-        """Encode and remember `words`, many per call. Their ids are told apart by the bytes that each token covers."""
+        """Encode `words`, many per call. Their ids are told apart by the bytes that each token covers."""
         if not words:
             return iter(())
         joined, starts = b"".join(words), offsets_of(list(map(len, words)))
@@ -86,10 +91,7 @@ class Encoder:
         ids = np.fromiter(itertools.chain.from_iterable(encoded), TOKEN)
         edges = np.searchsorted(offsets_of(self._token_bytes[ids]), starts) * TOKEN.itemsize
         whole = ids.tobytes()
-        packed = [whole[start:stop] for start, stop in itertools.pairwise(edges.tolist())]
-        self._known.update(zip(words, packed))
-        self._known_bytes += len(joined) + len(whole) + ENTRY_BYTES * len(words)
-        return iter(packed)
+        return (whole[start:stop] for start, stop in itertools.pairwise(edges.tolist()))
 
 
 def _splits_at_words(parts: dict) -> bool:
