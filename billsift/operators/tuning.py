@@ -35,7 +35,7 @@ def grade_weight_grid(
     labelled = examine_pairs(truth, invoices, settings)
     tallies = stack(
         [
-            DuplicateGraph.of(invoices, widest).links.select(*SIGNALS, "n_pairs"),
+            DuplicateGraph.link_counts(invoices, widest).select(*SIGNALS, "n_pairs"),
             labelled.selectExpr(*SIGNALS, "bigint(is_candidate) AS n_reachable", "1L AS n_true"),
             invoices.sparkSession.sql("SELECT 0L AS n_pairs"),
         ]
