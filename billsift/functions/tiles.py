@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 
 from billsift.functions.draws import FIRST_TICKET, LAST_TICKET, ticket_bands, with_one_more_key
 from billsift.functions.similarity import PAIRS_PER_BATCH, Texts, WordSets, ranges
+from billsift.schemas import SIGNALS
 
 # Tasks receive this module's code with the plan, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,6 +30,8 @@ MAX_GRID_SIDE = 1280
 PAIRS_PER_BAND = 24_000
 # A grid's names are compared pair by pair if less than this share of its pairs is wanted.
 SPARSE_SHARE = 0.02
+# A task holds back about this many pools, some tens of megabytes, to add up those that score alike.
+MAX_WAITING_POOLS = 600_000
 
 # A pair is left out of the draw, pooled above or below a cut-off, or listed by itself.
 DROPPED, ABOVE, SINGLE, BELOW = range(4)
@@ -275,6 +278,21 @@ def compare_tiles(
     Given `regions`, a pair counts only in the first one whose amount and gap it fits, and not where both its members
     are guests. Members with a `draw` form only the pairs of that `PairDraw`. See `score_blocks` for the rest.
     """
+    invoices = (Invoices(tiles, decay_days) for tiles in batches)
+    scored = (rows for some in invoices for rows in _compare(some, weights, floor, carried, regions, pooled, cutoff))
+    return _with_pools_merged(scored) if pooled else scored
+
+
+def _compare(
+    members: Invoices,
+    weights: Sequence[float],
+    floor: float,
+    carried: Sequence[str],
+    regions: Sequence[tuple[bool, int | None]],
+    pooled: bool,
+    cutoff: tuple[int, int] | None,
+) -> Iterator[pa.RecordBatch]:
+    """`compare_tiles` for one batch of tiles. Each batch of the result has either pools or single pairs."""
 
     def listed(left: np.ndarray, right: np.ndarray, id_sim: np.ndarray, name_sim: np.ndarray) -> pa.RecordBatch:
         columns = {
@@ -286,24 +304,22 @@ def compare_tiles(
         columns |= members.sides(carried, left, right)
         return pa.record_batch(columns | members.unpooled(left, right) if pooled else columns)
 
-    for tiles in batches:
-        members = Invoices(tiles, decay_days)
-        for pairs in members.loose_pairs():
-            if regions:
-                pairs = _where(members.belong(regions, *pairs), pairs)
-            if floor > 0:
-                pairs = _where(members.may_reach(floor, weights, *pairs), pairs)
-            yield listed(*pairs, members.numbers.similarity(*pairs), members.names.similarity(*pairs))
-        for grid in members.grids():
-            if pooled:
-                fates = grid.fates(cutoff)
-                signals, *pools = grid.pool_by_signals(fates)
-                yield pa.record_batch(signals | members.pooled(carried, *pools))
-                wanted = fates == SINGLE
-            else:
-                wanted = grid.drawn() & grid.may_reach(floor, weights) if floor > 0 else grid.drawn()
-            for pairs in grid.compared(wanted):
-                yield listed(*(_where(members.belong(regions, *pairs[:2]), pairs) if regions else pairs))
+    for pairs in members.loose_pairs():
+        if regions:
+            pairs = _where(members.belong(regions, *pairs), pairs)
+        if floor > 0:
+            pairs = _where(members.may_reach(floor, weights, *pairs), pairs)
+        yield listed(*pairs, members.numbers.similarity(*pairs), members.names.similarity(*pairs))
+    for grid in members.grids():
+        if pooled:
+            fates = grid.fates(cutoff)
+            signals, *pools = grid.pool_by_signals(fates)
+            yield pa.record_batch(signals | members.pooled(carried, *pools))
+            wanted = fates == SINGLE
+        else:
+            wanted = grid.drawn() & grid.may_reach(floor, weights) if floor > 0 else grid.drawn()
+        for pairs in grid.compared(wanted):
+            yield listed(*(_where(members.belong(regions, *pairs[:2]), pairs) if regions else pairs))
 
 
 def pool_tiles(
@@ -321,6 +337,29 @@ def pool_tiles(
                 yield pa.record_batch(members.sides(carried, *pairs) | members.unpooled(*pairs))
 
 
+def _with_pools_merged(scored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the pools that score alike, whatever their grids and tiles. Single pairs pass as they are."""
+    waiting = []
+    for rows in filter(len, scored):
+        if rows["is_below"].null_count:
+            yield rows
+            continue
+        waiting.append(rows)
+        if sum(map(len, waiting)) > MAX_WAITING_POOLS:
+            waiting = [_merge(waiting)]
+            if len(waiting[0]) > MAX_WAITING_POOLS / 2:
+                yield waiting.pop()
+    if waiting:
+        yield _merge(waiting)
+
+
+def _merge(pools: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    alike = pa.Table.from_batches(pools).group_by([*SIGNALS, "is_below"], use_threads=False)
+    sums = alike.aggregate([("n_pairs", "sum")]).rename_columns({"n_pairs_sum": "n_pairs"})
+    nobody = {field.name: pa.nulls(len(sums), field.type) for field in pools[0].schema}
+    return pa.record_batch(nobody | {name: sums[name].combine_chunks() for name in sums.column_names})
+
+
 def _count(digits: Sequence[np.ndarray], weights: np.ndarray | None, bands: Sequence[slice]) -> list[np.ndarray]:
     """How often each combination of `digits`, none of them negative, occurs, and then those combinations."""
     bases = [int(digit.max()) + 1 for digit in digits]

@@ -1,6 +1,7 @@
 """Parties large enough for their pairs to be compared as grids."""
 
 import random
+from collections import Counter
 from decimal import Decimal
 from functools import cache
 
@@ -87,6 +88,21 @@ def assert_pooled(rows):
     assert n_rows < n_pairs / 2
 
 
+def tile_of(members):
+    """A batch with one tile, in which all `members` meet. Each is given by what sets it apart."""
+    rows = [{"number": "7", "words": "acme", "tally": 0, "amount": 0, "day": 0} | member for member in members]
+    return pa.record_batch({"members": [rows], "n_first": [len(rows)]})
+
+
+def compared(batches, floor=0, pooled=False):
+    return pa.Table.from_batches(tiles.compare_tiles(batches, 30, Weights(), floor, [], [], pooled)).to_pandas()
+
+
+def pairs_by_signals(rows):
+    alike = rows.groupby(list(SIGNALS))
+    return Counter((alike.n_pairs.sum() if "n_pairs" in rows else alike.size()).to_dict())
+
+
 def test_a_grid_of_texts_has_the_scores_of_its_pairs():
     rng = random.Random(1)
     texts = [*ODD_NUMBERS, *("".join(rng.choices("abc", k=size)) for size in (7, 8, 9, 16, 17, 32, 33, 63, 64, 65))]
@@ -205,3 +221,13 @@ def test_the_sweep_counts_every_flagged_pair_of_a_huge_party(spark, folder, pair
     monkeypatch.setattr(search, "HUGE_CELL_ROWS", 60)
     counts = tuples(catalog()["threshold_sweep"](spark, folder), "threshold", "flagged")
     assert counts == [(threshold, (pairs.confidence >= threshold).sum()) for threshold in sorted(SWEEP_THRESHOLDS)]
+
+
+def test_more_tiles_give_no_more_pools_than_there_are_different_scores(monkeypatch):
+    batches = [tile_of({"number": str(n % 7), "amount": n % 3, "day": n % 5} for n in range(300))] * 4
+    pools = compared(batches, pooled=True)
+    assert len(pools.dropna(subset="is_below")) == len(pairs_by_signals(pools)) == 20
+    assert pairs_by_signals(pools) == pairs_by_signals(compared(batches))
+    for limit in (10, 50):
+        monkeypatch.setattr(tiles, "MAX_WAITING_POOLS", limit)
+        assert pairs_by_signals(compared(batches, pooled=True)) == pairs_by_signals(pools)
