@@ -231,3 +231,9 @@ def test_more_tiles_give_no_more_pools_than_there_are_different_scores(monkeypat
     for limit in (10, 50):
         monkeypatch.setattr(tiles, "MAX_WAITING_POOLS", limit)
         assert pairs_by_signals(compared(batches, pooled=True)) == pairs_by_signals(pools)
+
+
+@pytest.mark.parametrize("pooled", [False, True])
+def test_pairs_that_their_names_rule_out_stay_in_the_task(pooled):
+    tile = tile_of({"words": ("abc", "xyz")[n % 2]} for n in range(300))
+    assert pairs_by_signals(compared([tile], 0.9, pooled)) == {(1, 1, 1, 1): 150 * 149}
