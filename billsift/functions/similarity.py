@@ -73,17 +73,17 @@ class Texts:
     def lcs_grid(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The `lcs` of every text at `left`, one per row, with every text at `right`."""
         lengths = np.empty((len(left), len(right)), np.min_scalar_type(self.sizes[right].max()))
-        by_row, by_column = np.argsort(self.sizes[left]), np.argsort(self.sizes[right])
+        by_row, by_column = np.argsort(self.sizes[left]), np.argsort(self._size_class[right], kind="stable")
         rows, columns = left[by_row], right[by_column]
         matrices = [self._columns(rows[alike]) for alike in self._class_runs(rows)]
         for alike in self._class_runs(columns):
             others = columns[alike]
-            if self.sizes[others[-1]] <= WORD_BITS:
+            if self.sizes[others].max() <= WORD_BITS:
                 lengths[by_row, alike] = np.vstack([*_carry_bits(matrices, self._columns(others))])
             else:
                 common = self.lcs(np.repeat(left, len(others)), np.tile(others, len(left)))
                 lengths[:, alike] = common.reshape(len(left), -1)
-        return lengths.take(np.argsort(by_column), axis=1)
+        return lengths if np.array_equal(columns, right) else lengths.take(np.argsort(by_column), axis=1)
 
     def _class_runs(self, places: np.ndarray) -> list[slice]:
         cuts = np.flatnonzero(np.diff(self._size_class[places])) + 1
@@ -99,27 +99,28 @@ class WordSets:
 
     def __init__(self, names: pa.Array):
         encoded = names.fill_null("").dictionary_encode()
-        self._name = encoded.indices.to_numpy().astype(np.int64)
+        self.codes = encoded.indices.to_numpy().astype(np.int64)
         self._texts = Texts(encoded.dictionary)
         split = pc.split_pattern(encoded.dictionary.cast(pa.string()), " ")
         self._words, self._first_word = split.values.dictionary_encode(), split.offsets.to_numpy()
         self._word = self._words.indices.to_numpy().astype(np.int64)
         self._word_bits = np.bitwise_or.reduceat(1 << self._word % 63, self._first_word[:-1])
-        self._memberships = pa.array(split.value_parent_indices().to_numpy() << 32 | self._word)
 
     def similarity(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The best `Texts.similarity` among: the shared words, and each name written as shared words, then its own."""
-        left, right = self._name[left], self._name[right]
+        left, right = self.codes[left], self.codes[right]
         scores = ((self._texts.sizes[left] > 0) & (self._texts.sizes[right] > 0)).astype(float)
         unequal = np.flatnonzero((left != right) & (scores > 0))
+        if not len(unequal):
+            return scores
         distinct, place = np.unique(left[unequal] * len(self._word_bits) + right[unequal], return_inverse=True)
         scores[unequal] = self._compare(*np.divmod(distinct, len(self._word_bits)))[place]
         return scores
 
     def similarity_grid(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each name at `left`, one per row, with each at `right`: the distinct scores, and which one a pair has."""
-        names_a, first_a, rows = np.unique(self._name[left], return_index=True, return_inverse=True)
-        names_b, first_b, columns = np.unique(self._name[right], return_index=True, return_inverse=True)
+        names_a, first_a, rows = np.unique(self.codes[left], return_index=True, return_inverse=True)
+        names_b, first_b, columns = np.unique(self.codes[right], return_index=True, return_inverse=True)
         sizes = self._texts.sizes
         scores = _ratio(self._texts.lcs_grid(names_a, names_b), sizes[names_a, None], sizes[names_b])
         sharing = np.flatnonzero(self._share_a_word(names_a, names_b))
@@ -167,7 +168,10 @@ class WordSets:
         """Each of the `names` without the words that its counterpart among the `others` has."""
         n_words, words = self._words_of(names)
         ends = n_words.cumsum()
-        own = ~pc.is_in(np.repeat(others, n_words) << 32 | words, self._memberships).to_numpy(zero_copy_only=False)
+        holders = np.flatnonzero(np.bincount(others))
+        n_held, held = self._words_of(holders)
+        memberships = pa.array(np.repeat(holders, n_held) << 32 | held)
+        own = ~pc.is_in(np.repeat(others, n_words) << 32 | words, memberships).to_numpy(zero_copy_only=False)
         offsets = np.r_[0, own.cumsum()[ends - 1]]
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self._words.dictionary.take(words[own])), " ")
 

@@ -28,6 +28,8 @@ MIN_GRID_SIDE = 128
 MAX_GRID_SIDE = 1280
 # Wide numbers are worked out for a band of rows at a time, which stays in the processor's cache.
 PAIRS_PER_BAND = 24_000
+# Up to this many possible pools of a grid get a counter each. With more, its pairs are sorted.
+MAX_COUNTERS = 16_384
 # A grid's names are compared pair by pair if less than this share of its pairs is wanted.
 SPARSE_SHARE = 0.02
 # A task holds back about this many pools, some tens of megabytes, to add up those that score alike.
@@ -88,7 +90,12 @@ class Members:
 
     def _strips(self, start: int, stop: int) -> list[np.ndarray]:
         places = start + np.argsort(self.ids[start:stop]) if self.has_draw else np.arange(start, stop)
-        return np.array_split(places, math.ceil(len(places) / MAX_GRID_SIDE))
+        kinds = self._by_kind(places)
+        return [strip for alike in kinds for strip in np.array_split(alike, math.ceil(len(alike) / MAX_GRID_SIDE))]
+
+    def _by_kind(self, places: np.ndarray) -> list[np.ndarray]:
+        """The groups of `places` that get grids of their own, each in the given order."""
+        return [places]
 
     def _drawn(self, left: np.ndarray, right: np.ndarray) -> Places:
         lower = np.where(self.ids[left] < self.ids[right], left, right)
@@ -125,6 +132,13 @@ class Invoices(Members):
         fits = [(same == wanted) & (max_gap is None or gap <= max_gap) for wanted, max_gap in regions]
         return (np.select(fits, range(len(fits)), -1) == own_regions[left]) & ~(guests[left] & guests[right])
 
+    def _by_kind(self, places: np.ndarray) -> list[np.ndarray]:
+        """Many invoices with one name and one size of number are kept apart, as their pairs differ in few ways."""
+        kinds = self.names.codes[places] << 32 | self.numbers.sizes[places]
+        _, kinds, counts = np.unique(kinds, return_inverse=True, return_counts=True)
+        kinds[counts[kinds] < 2 * MIN_GRID_SIDE] = -1
+        return [places[kinds == kind] for kind in np.unique(kinds)]
+
     @cached_property
     def _cells(self) -> tuple[np.ndarray, np.ndarray]:
         return self.fields["guest"].to_numpy(zero_copy_only=False), self.fields["region"].to_numpy()
@@ -368,20 +382,33 @@ def _merge(pools: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
 
 def _count(digits: Sequence[np.ndarray], weights: np.ndarray | None, bands: Sequence[slice]) -> list[np.ndarray]:
     """How often each combination of `digits`, none of them negative, occurs, and then those combinations."""
-    bases = [int(digit.max()) + 1 for digit in digits]
-    keys = np.zeros(digits[0].shape, np.uint32 if math.prod(bases) < 2**32 else np.uint64)
+    ends = [(int(digit.min()), int(digit.max())) for digit in digits]
+    # A digit that never changes takes no room in the keys.
+    bases, fixed = zip(*((1, low) if low == high else (high + 1, 0) for low, high in ends), strict=True)
+    n_keys = math.prod(bases)
+    are_few = n_keys <= MAX_COUNTERS and weights is None
+    keys = np.zeros(digits[0].shape, np.uint16 if are_few else np.uint32 if n_keys < 2**32 else np.uint64)
     for rows in bands:
         band = keys[rows]
         for digit, base in zip(digits, bases, strict=True):
-            band *= base
-            band += digit[rows].astype(keys.dtype)
-    keys = keys.ravel()
+            if base > 1:
+                band *= base
+                band += digit[rows].astype(keys.dtype)
+    if are_few:
+        counters = sum(np.bincount(keys[rows].ravel(), minlength=n_keys) for rows in bands)
+        present, counts = np.flatnonzero(counters), counters[counters > 0]
+    else:
+        present, counts = _count_by_sorting(keys.ravel(), weights)
+    return [counts, *map(np.add, np.unravel_index(present, bases), fixed)]
+
+
+def _count_by_sorting(keys: np.ndarray, weights: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     if weights is not None:
         weights = weights[keys.argsort()]
     keys.sort()
     starts = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1]
     counts = np.diff(starts, append=len(keys)) if weights is None else np.add.reduceat(weights, starts)
-    return [counts, *np.unravel_index(keys[starts].astype(np.int64), bases)]
+    return keys[starts].astype(np.int64), counts
 
 
 def _where(wanted: np.ndarray, columns: Sequence[np.ndarray]) -> list[np.ndarray]:

@@ -237,3 +237,12 @@ def test_more_tiles_give_no_more_pools_than_there_are_different_scores(monkeypat
 def test_pairs_that_their_names_rule_out_stay_in_the_task(pooled):
     tile = tile_of({"words": ("abc", "xyz")[n % 2]} for n in range(300))
     assert pairs_by_signals(compared([tile], 0.9, pooled)) == {(1, 1, 1, 1): 150 * 149}
+
+
+def test_the_pairs_of_a_vendors_usual_invoices_are_counted_without_sorting(monkeypatch):
+    sorts = record_results(monkeypatch, tiles, "_count_by_sorting")
+    usual = ({"number": f"{n * 7919:08d}", "amount": n % 50, "day": n % 90} for n in range(1200))
+    odd = ({"number": "4" * n, "words": "ac" + "m" * n} for n in range(9, 60))
+    batches = [tile_of(random.Random(1).sample([*usual, *odd], 1251))]
+    assert pairs_by_signals(compared(batches, pooled=True)) == pairs_by_signals(compared(batches))
+    assert sum(counts.sum() for _, counts in sorts) < 1251 * 1250 / 2 / 4
