@@ -2,7 +2,7 @@
 
 The pairs of small tiles are listed and compared in batches. A large tile is compared as a grid, all of one slice
 against all of the other, which needs no list of pairs and prepares each text only once. Where pairs are only to be
-counted, those of a grid that score alike are pooled into one row.
+counted, those that score alike are pooled into one row.
 """
 
 import math
@@ -78,10 +78,12 @@ class Members:
         both = (("_a", left), ("_b", right))
         return {name + side: self.fields[name].take(places) for side, places in both for name in names}
 
+    def n_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.ones(len(left), np.int64) if self.copies is None else self.copies[left] * self.copies[right]
+
     def unpooled(self, left: np.ndarray, right: np.ndarray) -> dict[str, pa.Array]:
         """The `POOL_COLUMNS` of pairs that have a row of their own."""
-        n_pairs = np.ones(len(left), np.int64) if self.copies is None else self.copies[left] * self.copies[right]
-        return {"n_pairs": pa.array(n_pairs), "is_below": pa.nulls(len(left), pa.bool_())}
+        return {"n_pairs": pa.array(self.n_pairs(left, right)), "is_below": pa.nulls(len(left), pa.bool_())}
 
     def pooled(self, names: Sequence[str], n_pairs: np.ndarray, is_below: np.ndarray) -> dict[str, pa.Array]:
         """The `sides`, all null, and the `POOL_COLUMNS` of pools."""
@@ -317,6 +319,9 @@ def _compare(
             "amount_sim": members.amount_sim(left, right),
             "date_sim": members.date_sim(left, right),
         }
+        if pooled and cutoff is None:
+            n_pairs = members.n_pairs(left, right)
+            return pa.record_batch(columns | members.pooled(carried, n_pairs, np.zeros(len(left), bool)))
         columns |= members.sides(carried, left, right)
         return pa.record_batch(columns | members.unpooled(left, right) if pooled else columns)
 

@@ -246,3 +246,9 @@ def test_the_pairs_of_a_vendors_usual_invoices_are_counted_without_sorting(monke
     batches = [tile_of(random.Random(1).sample([*usual, *odd], 1251))]
     assert pairs_by_signals(compared(batches, pooled=True)) == pairs_by_signals(compared(batches))
     assert sum(counts.sum() for _, counts in sorts) < 1251 * 1250 / 2 / 4
+
+
+def test_the_pairs_of_small_parties_are_pooled_too():
+    batches = [tile_of({"day": n, "copies": 2} for n in range(10))] * 30
+    pools = compared(batches, pooled=True).sort_values("date_sim")
+    assert pools.n_pairs.tolist() == [30 * 4 * n for n in range(1, 10)]
