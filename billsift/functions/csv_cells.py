@@ -12,7 +12,6 @@ from billsift.schemas import MONEY
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
 _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
-_UNQUOTED_RECORD = r'\A[^"\r\n]++\z'
 _CELL_TEXT = rf'"?((?<="){_QUOTED_TEXT}|[^,]*+)"?,'
 _INCH_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,\r\n]*+)'
 _INCH_RECORD = rf"\A{_INCH_CELL}(?:,{_INCH_CELL})*+\z"
@@ -32,8 +31,9 @@ def split_record(record: str, inch_marks: bool = False) -> str:
         regexp_extract_all(concat({record}, ','), r'({_INCH_CELL}),', 1),
         cell -> IF(startswith(cell, '"'), substring(cell, 2, length(cell) - 2), replace(cell, '"', '""'))
     )"""
+    is_special = " OR ".join(f"contains({record}, '{mark}')" for mark in ('"', r"\r", r"\n"))
     return f"""CASE
-        WHEN {record} RLIKE r'{_UNQUOTED_RECORD}' THEN split({record}, ',')
+        WHEN {record} <> '' AND NOT ({is_special}) THEN split({record}, ',')
         WHEN {record} <> '' AND {record} RLIKE r'{_RECORD}'
             THEN regexp_extract_all(concat({record}, ','), r'{_CELL_TEXT}', 1)
         {with_inch_marks if inch_marks else ""}

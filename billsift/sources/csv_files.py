@@ -31,7 +31,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
     """A file, or a folder of files with one header, as text columns. Empty cells are null; a ragged record fails."""
-    names, records = _split_records(spark, path, inch_marks=False)
+    names, records = _split_records(spark, path, inch_marks=False, numbered=False)
     return records.select(*(F.expr(cell_text(f"cells[{place}]")).alias(name) for place, name in enumerate(names)))
 
 
@@ -44,7 +44,7 @@ def read_csv(
     text in a cell that starts without one. If `position` names a column, that comes first and numbers the records
     from 1. The files are read when the result is, and must stay as they are until then.
     """
-    names, records = _split_records(spark, path, inch_marks)
+    names, records = _split_records(spark, path, inch_marks, numbered=bool(position))
     if table.columns[0] not in names:
         raise ValueError(f"{path} has no column {table.columns[0]}")
     if repeated := [column for column in table.columns if names.count(column) > 1]:
@@ -63,9 +63,9 @@ def read_csv(
     return records.selectExpr("*", *texts).selectExpr(*([f"position AS {position}"] if position else []), *values)
 
 
-def _split_records(spark: SparkSession, path: str, inch_marks: bool) -> tuple[list[str], DataFrame]:
+def _split_records(spark: SparkSession, path: str, inch_marks: bool, numbered: bool) -> tuple[list[str], DataFrame]:
     """The names in the files' header, and the records with as many `cells`. Blank lines are skipped."""
-    headers, records = read_records(spark, path, inch_marks)
+    headers, records = read_records(spark, path, inch_marks, numbered)
     names = next(csv.reader(list(headers.values())[:1]), [])
     for file, header in headers.items():
         if next(csv.reader([header])) != names:
@@ -77,7 +77,7 @@ def _split_records(spark: SparkSession, path: str, inch_marks: bool) -> tuple[li
         WHEN size(cells) <> {len(names)} THEN {_complaint(f"Not {len(names)} cells in", "record")}
         ELSE cells
     END AS cells"""
-    return names, parsed.selectExpr("file", "line_no", "position", computed_once(whole_cells))
+    return names, parsed.selectExpr("file", "line_no", *(["position"] if numbered else []), computed_once(whole_cells))
 
 
 def _complaint(problem: str, text: str) -> str:

@@ -4,6 +4,8 @@ A task that starts in the middle of a file cannot know whether it starts inside
 cases to the end of each split and keeps only how they end. Chaining these ends says which case holds, and the files
 are read again for the records of one line. Only if there are others is there a third pass for their lines, which
 alone are shuffled.
+
+Where such lines are few and no record needs a position, the first pass lists them, and no pass needs Python.
 """
 
 import sys
@@ -16,7 +18,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from billsift.functions.csv_cells import closes_quote, opens_quote, without_line_end
-from billsift.operators.frames import summarize
+from billsift.functions.numbers import total
+from billsift.operators.frames import BROADCAST_ROWS, summarize
+from billsift.session import materialize
 from billsift.sources.text_splits import Columns, follow_splits, read_lines, splits_by_file, with_split_facts
 
 # Tasks receive this module's code with the plan, so executors need not have the package installed.
@@ -25,19 +29,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A file's first line, which is fetched. One of over a megabyte, as in a file without line feeds, names no columns.
 HEADER = f"IF(octet_length(line) <= {1 << 20}, {without_line_end('line')}, '')"
 
+# The most lines of multi-line records whose numbers are fetched and broadcast.
+MAX_LISTED_LINES = BROADCAST_ROWS
+
 # Whether a split begins with a quote open.
 _CASES = ("closed", "open")
 _TALLIES = "nth bigint, is_edge boolean, " + ", ".join(
     f"runs_on_if_{case} boolean, begun_if_{case} bigint, records_if_{case} bigint, breaks_if_{case} bigint"
     for case in _CASES
 )
+_REJOINED = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
 _STARTS = pa.schema({"split": pa.int64(), "open": pa.bool_(), "lines_before": pa.int64(), "records_before": pa.int64()})
+_EXTENTS = pa.schema(dict.fromkeys(["split", "first_row", "n_rows", "lines_before", "file_start"], pa.int64()))
 
 
-def read_records(spark: SparkSession, path: str, inch_marks: bool = False) -> tuple[dict[str, str], DataFrame]:
-    """`join_lines` for the files at `path`. With `inch_marks`, a quote is text in a cell that starts without one."""
+def read_records(
+    spark: SparkSession, path: str, inch_marks: bool = False, numbered: bool = True
+) -> tuple[dict[str, str], DataFrame]:
+    """`join_lines` for the files at `path`, with a `position` only if the records are to be `numbered`.
+
+    With `inch_marks`, a quote is text in a cell that starts without one.
+    """
     marks = f"{opens_quote('line', inch_marks)} AS opens", f"{closes_quote('line', inch_marks)} AS closes"
-    return join_lines(spark, read_lines(spark, path).selectExpr("*", *marks))
+    lines = read_lines(spark, path).selectExpr("*", *marks)
+    if numbered:
+        return join_lines(spark, lines)
+    headers, records = _join_listed_lines(spark, lines) or join_lines(spark, lines)
+    return headers, records.drop("position")
 
 
 def join_lines(spark: SparkSession, lines: DataFrame) -> tuple[dict[str, str], DataFrame]:
@@ -64,9 +82,8 @@ def join_lines(spark: SparkSession, lines: DataFrame) -> tuple[dict[str, str], D
     placed = _placed(tallied, spark.createDataFrame(starts))
     records = placed.where("NOT is_part").selectExpr("file", "position", "line_no", "1L AS n_lines", "line")
     if n_breaks:
-        rejoined = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
         parts = placed.where("is_part")
-        records = records.union(summarize(parts, ["file", "position"], "min(line_no)", "count(*)", rejoined))
+        records = records.union(summarize(parts, ["file", "position"], "min(line_no)", "count(*)", _REJOINED))
     headers = {file: splits[0].header for file, splits in files.items()}
     return headers, records.selectExpr("* EXCEPT (line)", f"{without_line_end('line')} AS record")
 
@@ -136,5 +153,68 @@ def _chain(files: dict[str, list[Row]]) -> tuple[pa.Table, int]:
             n_lines, n_records = n_lines + split.last.nth, n_records + split.last[f"records_if_{case}"]
             is_open, n_breaks = split.last[f"runs_on_if_{case}"], n_breaks + split.last[f"breaks_if_{case}"]
         if is_open:
-            raise ValueError(f"{file}, line {last_begun}: the record has a quote that is never closed")
+            raise _never_closed(file, last_begun)
     return pa.Table.from_pylist(starts, _STARTS), n_breaks
+
+
+def _join_listed_lines(spark: SparkSession, lines: DataFrame) -> tuple[dict[str, str], DataFrame] | None:
+    """`join_lines` without `position`, from a list of the multi-line records. None if those have too many lines."""
+    rows = lines.selectExpr("*", f"monotonically_increasing_id() % {2**33} AS row")
+    summaries = materialize(
+        summarize(
+            rows,
+            ["file", "offset", "split"],
+            "min(row) AS first_row",
+            "count(*) AS n_rows",
+            f"min_by(IF(offset = 0, {HEADER}, NULL), row) AS header",
+            "collect_list(IF(opens OR closes, 4 * row + 2 * int(opens) + int(closes), NULL)) AS marks",
+        )
+    )
+    if summaries.selectExpr(total("size(marks)")).first()[0] > MAX_LISTED_LINES:
+        return None
+    files = splits_by_file(summaries)
+    extents, spans = _find_spans(files)
+    if sum(last - first + 1 for first, last in spans) > MAX_LISTED_LINES:
+        return None
+
+    moved = "raise_error(concat(file, ' was not split as it was before'))"
+    own_number = f"IF(row - first_row BETWEEN 0 AND n_rows - 1, lines_before + row - first_row + 1, {moved})"
+    placed = with_split_facts(rows, spark.createDataFrame(extents)).selectExpr(
+        "file", f"{own_number} AS line_no", "file_start + line_no AS place", "1L AS n_lines", "line"
+    )
+    records = placed.where("line_no > 1")
+    if spans:
+        # Spark plans with one row that holds a long list much faster than with many rows.
+        listed = spark.createDataFrame(pa.table({"spans": [spans]})).selectExpr("explode(spans) AS span")
+        parts = F.broadcast(listed.selectExpr("span[0] AS begun", "explode(sequence(span[0], span[1])) AS place"))
+        measures = "min(line_no) AS line_no", "count(*) AS n_lines", f"{_REJOINED} AS line"
+        rejoined = summarize(placed.join(parts, "place"), ["file", "begun AS place"], *measures)
+        records = records.join(parts, "place", "left_anti").unionByName(rejoined)
+    headers = {file: splits[0].header for file, splits in files.items()}
+    return headers, records.selectExpr("file", "line_no", "n_lines", f"{without_line_end('line')} AS record")
+
+
+def _find_spans(files: dict[str, list[Row]]) -> tuple[pa.Table, list[list[int]]]:
+    """Where each split lies, and the first and last line of each multi-line record, counted through all files."""
+    extents, spans, file_start = [], [], 0
+    for file, splits in files.items():
+        begun, n_lines = None, 0
+        for split in splits:
+            extent = split["split"], split.first_row, split.n_rows, n_lines, file_start
+            extents.append(dict(zip(_EXTENTS.names, extent, strict=True)))
+            for mark in sorted(split.marks):
+                line_no, opens, closes = n_lines + mark // 4 - split.first_row + 1, mark & 2, mark & 1
+                if begun and closes:
+                    spans.append([file_start + begun, file_start + line_no])
+                    begun = None
+                elif not begun and opens and line_no > 1:
+                    begun = line_no
+            n_lines += split.n_rows
+        if begun:
+            raise _never_closed(file, begun)
+        file_start += n_lines
+    return pa.Table.from_pylist(extents, _EXTENTS), spans
+
+
+def _never_closed(file: str, line_no: int) -> ValueError:
+    return ValueError(f"{file}, line {line_no}: the record has a quote that is never closed")

@@ -145,6 +145,23 @@ def test_lines_are_rejoined_only_if_a_record_has_several(spark, tmp_path, config
     assert tuples(loaded) == [(n + 1, n, text) for n, text in enumerate(texts)]
 
 
+@pytest.mark.parametrize(("max_listed", "in_python"), [(2_000, False), (200, True), (5, True)])
+@pytest.mark.parametrize("split_bytes", [997, 1 << 27])
+def test_few_line_breaks_are_read_without_python(
+    spark, tmp_path, configure, monkeypatch, split_bytes, max_listed, in_python
+):
+    cells = ["plain", 'a "quote"', "two\nlines", '\n\n9,"like a record"\r\n', "longer than a split\n" * 110]
+    texts = [(n, cells[n % 5]) for n in range(30)]
+    for start in (0, 10, 20):
+        with (tmp_path / f"{start}.csv").open("w", newline="") as file:
+            csv.writer(file).writerows([NOTES.columns, *texts[start : start + 10]])
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.minPartitionNum": 1})
+    monkeypatch.setattr("billsift.sources.csv_records.MAX_LISTED_LINES", max_listed)
+    loaded = read_csv(spark, str(tmp_path), NOTES)
+    assert ("ArrowEvalPython" in loaded._jdf.queryExecution().executedPlan().toString()) == in_python
+    assert tuples(loaded) == texts
+
+
 # These files are made up and deliberately corrupted.
 @pytest.mark.parametrize(
     ("files", "complaint"),
