@@ -32,6 +32,8 @@ PAIRS_PER_BAND = 24_000
 MAX_COUNTERS = 16_384
 # A grid's names are compared pair by pair if less than this share of its pairs is wanted.
 SPARSE_SHARE = 0.02
+# A grid has many names if their pairs are more than this share of all its pairs.
+MANY_NAMES_SHARE = 0.1
 # A task holds back about this many pools, some tens of megabytes, to add up those that score alike.
 MAX_WAITING_POOLS = 600_000
 
@@ -153,6 +155,12 @@ class Grid:
         self._members, self.left, self.right = members, left, right
         self.shape = len(left), len(right)
 
+    @property
+    def has_many_names(self) -> bool:
+        """Whether comparing all its different names costs more than ruling out pairs beforehand."""
+        n_left, n_right = (len(np.unique(self._members.names.codes[side])) for side in (self.left, self.right))
+        return n_left * n_right > MANY_NAMES_SHARE * math.prod(self.shape)
+
     def drawn(self) -> np.ndarray:
         """Which pairs the draw keeps. Without one, all."""
         kept = np.ones(self.shape, bool)
@@ -189,7 +197,7 @@ class Grid:
 
     def compared(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Both members, `id_sim` and `name_sim` of each `wanted` pair."""
-        sizes, is_sparse = self._members.numbers.sizes, np.count_nonzero(wanted) < SPARSE_SHARE * wanted.size
+        sizes, is_sparse = self._members.numbers.sizes, _is_sparse(wanted)
         for left, right, cells in self.pairs(wanted):
             id_sim = 2.0 * self._common.take(cells) / np.maximum(sizes[left] + sizes[right], 1)
             if is_sparse:
@@ -332,13 +340,14 @@ def _compare(
             pairs = _where(members.may_reach(floor, weights, *pairs), pairs)
         yield listed(*pairs, members.numbers.similarity(*pairs), members.names.similarity(*pairs))
     for grid in members.grids():
-        if pooled:
+        wanted = None
+        if not pooled or (floor > 0 and grid.has_many_names):
+            wanted = grid.drawn() & grid.may_reach(floor, weights) if floor > 0 else grid.drawn()
+        if pooled and (wanted is None or not _is_sparse(wanted)):
             fates = grid.fates(cutoff)
             signals, *pools = grid.pool_by_signals(fates)
             yield pa.record_batch(signals | members.pooled(carried, *pools))
             wanted = fates == SINGLE
-        else:
-            wanted = grid.drawn() & grid.may_reach(floor, weights) if floor > 0 else grid.drawn()
         for pairs in grid.compared(wanted):
             yield listed(*(_where(members.belong(regions, *pairs[:2]), pairs) if regions else pairs))
 
@@ -416,6 +425,10 @@ def _count_by_sorting(keys: np.ndarray, weights: np.ndarray | None) -> tuple[np.
     return keys[starts].astype(np.int64), counts
 
 
+def _is_sparse(wanted: np.ndarray) -> bool:
+    return np.count_nonzero(wanted) < SPARSE_SHARE * wanted.size
+
+
 def _where(wanted: np.ndarray, columns: Sequence[np.ndarray]) -> list[np.ndarray]:
     places = np.flatnonzero(wanted)
     return [values[places] for values in columns]

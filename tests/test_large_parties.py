@@ -252,3 +252,15 @@ def test_the_pairs_of_small_parties_are_pooled_too():
     batches = [tile_of({"day": n, "copies": 2} for n in range(10))] * 30
     pools = compared(batches, pooled=True).sort_values("date_sim")
     assert pools.n_pairs.tolist() == [30 * 4 * n for n in range(1, 10)]
+
+
+def test_counting_above_a_floor_compares_only_the_names_that_matter(monkeypatch):
+    rng = random.Random(2)
+    numbers = [f"{rng.randrange(10**9):09d}" for _ in range(200)] * 3
+    members = ({"number": text, "words": f"acme{n}", "amount": n, "day": 9 * n} for n, text in enumerate(numbers))
+    batches = [tile_of(members)]
+    every = compared(batches)
+    expected = pairs_by_signals(every[every[list(SIGNALS)].to_numpy() @ Weights() >= 0.4999])
+    name_grids = record_results(monkeypatch, WordSets, "similarity_grid")
+    assert pairs_by_signals(compared(batches, 0.4999, pooled=True)) == expected
+    assert expected.total() >= 600 and not name_grids
