@@ -165,6 +165,13 @@ def test_no_tile_holds_a_large_share_of_a_hot_block(spark):
     assert pairs == Blocks(rows).pairs().count() == 2_000 * 1_999 // 2 + 666 * 15 + 6
 
 
+@pytest.mark.usefixtures("crowded")
+def test_an_empty_slice_repeats_no_pair(spark):
+    rows = spark.range(800).selectExpr("id", "struct(id DIV 8 AS party) AS block")
+    tiles = Blocks(rows).tiles("id").selectExpr("size(members) AS n", "n_first").collect()
+    assert sum(tile.n_first * (tile.n - tile.n_first) or tile.n * (tile.n - 1) // 2 for tile in tiles) == 100 * 28
+
+
 @pytest.mark.usefixtures("crowded")
 def test_every_crowded_block_is_sliced_when_they_are_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_BROADCAST_BLOCKS", 2)
