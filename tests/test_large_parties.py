@@ -38,6 +38,7 @@ def large_party(size):
             party_name=rng.choice(NAMES),
             invoice_amount=rng.choice([None, *map(Decimal, range(30))]),
             invoice_date=None if rng.random() < 0.03 else day(rng.randrange(700)),
+            due_date=day(730),
         )
         if record_id % 10 == 9:
             row = {**invoices[-1], "record_id": record_id}
