@@ -265,3 +265,17 @@ def test_counting_above_a_floor_compares_only_the_names_that_matter(monkeypatch)
     name_grids = record_results(monkeypatch, WordSets, "similarity_grid")
     assert pairs_by_signals(compared(batches, 0.4999, pooled=True)) == expected
     assert expected.total() >= 600 and not name_grids
+
+
+def test_pairs_that_score_alike_reach_spark_in_shared_rows_of_bounded_size(spark, tmp_path, monkeypatch):
+    folder = write_ledger(tmp_path, {"invoices": [invoice(n, invoice_id=str(n % 9 * 371)) for n in range(1000)]})
+    crossed = record_results(monkeypatch, type(spark.range(0)), "mapInArrow")
+    assert catalog()["label_pairs"](spark, folder).count() == 1000 * 999 // 2
+    (rows,) = crossed
+    assert rows.count() < 1000 * 999 / 2 / 3
+    assert rows.selectExpr("max(size(pairs))").first()[0] == tiles.MAX_PAIRS_PER_ROW
+
+
+def test_every_pair_of_a_large_party_is_listed_with_its_own_scores(spark, folder, pairs):
+    listed = by_pair(catalog()["label_pairs"](spark, folder).toArrow().to_pandas())
+    assert listed.equals(pairs[[*SCORES, "label"]])
