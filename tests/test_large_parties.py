@@ -279,3 +279,12 @@ def test_pairs_that_score_alike_reach_spark_in_shared_rows_of_bounded_size(spark
 def test_every_pair_of_a_large_party_is_listed_with_its_own_scores(spark, folder, pairs):
     listed = by_pair(catalog()["label_pairs"](spark, folder).toArrow().to_pandas())
     assert listed.equals(pairs[[*SCORES, "label"]])
+
+
+def test_held_out_pairs_that_score_alike_reach_spark_in_shared_rows(spark, tmp_path, monkeypatch):
+    rows = [invoice(n, invoice_id=str(n % 9 * 371)) for n in range(1000)]
+    folder = write_ledger(tmp_path, large_party(1000) | {"invoices": rows})
+    crossed = record_results(monkeypatch, type(spark.range(0)), "mapInArrow")
+    n_held_out = catalog()["ml_fit_predict"](spark, folder).count()
+    assert n_held_out == 1000 * 999 // 2 * 3 // 10
+    assert crossed[-1].count() < n_held_out / 2
