@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from billsift.operators import frames
+from billsift.operators import frames, holdout
 from billsift.operators.labels import labelled_candidates, labelled_partners
 from billsift.queries import catalog
 from tests.compare import tuples
@@ -84,3 +84,12 @@ def test_the_partition_of_a_hot_key_is_split_in_both_kinds_of_lookup(spark, conf
     sizes = frames.summarize(rows, ["party"], "count(*) AS n")
     assert "skew=true" in executed_plan(rows.join(frames.lookup_table(sizes), "party"))
     assert "skew=true" in executed_plan(frames.with_group_measures(rows, ["party"], "count(*) AS n"))
+
+
+def test_a_pairs_ticket_is_hashed_once_for_both_ends_of_the_cutoff_range(spark):
+    invoices = spark.range(300).selectExpr("id AS record_id", "'V1' AS party_id")
+    truth = spark.range(10).selectExpr("id AS record_id_a", "id + 1 AS record_id_b")
+    plan = holdout.Holdout(invoices, truth, scored=False).pairs._jdf.queryExecution().optimizedPlan().toString()
+    low, high = holdout._cutoff_range(300 * 299 // 2 - 10)
+    (compared,) = set(re.findall(rf"(\S+) [<>=]+ (?:{low}|{high})\b", plan.replace("(", " ")))
+    assert re.fullmatch(r"ticket#\d+L", compared)
