@@ -23,14 +23,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PAIRS_PER_BATCH = 65_536
 # Few enough for their tables to stay in the processor's cache.
 CHARACTERS_AT_ONCE = 262_144
-BYTES_AT_ONCE = 100_000
+BYTES_AT_ONCE = 160_000
+CACHE_LINE_BYTES = 64
 WORD_BITS = 64
+# With fewer pairs of texts than this, padding the short texts alike costs less than going through them size by size.
+FEW_PAIRS = 8_192
+SHORT_TEXT = 31
 
 
 class Texts:
     """A batch of texts, laid out for comparing any two of them. Null counts as empty."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, alike_up_to: int = 0):
         self.sizes = pc.utf8_length(texts).fill_null(0).to_numpy()
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.string()).fill_null("")), "")
         codes = np.frombuffer(joined[0].as_py().encode("utf-32-le"), "<i4")
@@ -39,7 +43,7 @@ class Texts:
         codes = numbering.astype(np.min_scalar_type(numbering[-1] + 1))[codes]
 
         # Texts of similar size share a matrix, padded with 0, so that one long text does not pad all the others.
-        self._size_class = np.frexp(self.sizes)[1].astype(np.int16)
+        self._size_class = np.frexp(np.maximum(self.sizes, alike_up_to))[1].astype(np.int16)
         self._column = np.zeros(len(texts), np.intp)
         self._matrices = {}
         for size_class in np.unique(self._size_class):
@@ -79,10 +83,18 @@ class Texts:
         for alike in self._class_runs(columns):
             others = columns[alike]
             if self.sizes[others].max() <= WORD_BITS:
-                lengths[by_row, alike] = np.vstack([*_carry_bits(matrices, self._columns(others))])
+                done = 0
+                for band in _carry_bits(matrices, self._columns(others)):
+                    lengths[by_row[done : done + len(band)], alike] = band
+                    done += len(band)
             else:
-                common = self.lcs(np.repeat(left, len(others)), np.tile(others, len(left)))
-                lengths[:, alike] = common.reshape(len(left), -1)
+                # Only one text of a pair has to fit a word, so just the pairs of two long texts need a table.
+                fits = self.sizes[left] < WORD_BITS
+                if fits.any():
+                    lengths[fits, alike] = self.lcs_grid(others, left[fits]).T
+                long = left[~fits]
+                common = self.lcs(np.repeat(long, len(others)), np.tile(others, len(long)))
+                lengths[~fits, alike] = common.reshape(len(long), len(others))
         return lengths if np.array_equal(columns, right) else lengths.take(np.argsort(by_column), axis=1)
 
     def _class_runs(self, places: np.ndarray) -> list[slice]:
@@ -122,14 +134,18 @@ class WordSets:
         names_a, first_a, rows = np.unique(self.codes[left], return_index=True, return_inverse=True)
         names_b, first_b, columns = np.unique(self.codes[right], return_index=True, return_inverse=True)
         sizes = self._texts.sizes
-        scores = _ratio(self._texts.lcs_grid(names_a, names_b), sizes[names_a, None], sizes[names_b])
-        sharing = np.flatnonzero(self._share_a_word(names_a, names_b))
+        ratios, places = _ratio_grid(self._texts.lcs_grid(names_a, names_b), sizes[names_a], sizes[names_b])
+        scores, sharing = [ratios], np.flatnonzero(self._share_a_word(names_a, names_b))
         for start in range(0, len(sharing), PAIRS_PER_BATCH):
             row, column = np.divmod(sharing[start : start + PAIRS_PER_BATCH], len(names_b))
-            scores[row, column] = self.similarity(left[first_a[row]], right[first_b[column]])
-        encoded = pa.array(scores.ravel()).dictionary_encode()
-        codes = encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary))).reshape(scores.shape)
-        return encoded.dictionary.to_numpy(), codes.take(columns, axis=1).take(rows, axis=0)
+            scores.append(self.similarity(left[first_a[row]], right[first_b[column]]))
+        places.put(sharing, len(ratios) + np.arange(len(sharing)))
+        scores = np.concatenate(scores)
+        occurring = np.flatnonzero(np.bincount(places.ravel()))
+        encoded = pa.array(scores[occurring]).dictionary_encode()
+        codes = np.zeros(len(scores), np.min_scalar_type(len(encoded.dictionary)))
+        codes[occurring] = encoded.indices.to_numpy()
+        return encoded.dictionary.to_numpy(), codes.take(places).take(columns, axis=1).take(rows, axis=0)
 
     def _share_a_word(self, names: np.ndarray, others: np.ndarray) -> np.ndarray:
         (n_own, own), (n_other, other) = self._words_of(names), self._words_of(others)
@@ -154,7 +170,7 @@ class WordSets:
         common[~may_share] = self._texts.lcs(left[~may_share], right[~may_share])
 
         names, others = np.r_[left[may_share], right[may_share]], np.r_[right[may_share], left[may_share]]
-        own = Texts(self._own_words(names, others))
+        own = Texts(self._own_words(names, others), SHORT_TEXT if len(names) < 2 * FEW_PAIRS else 0)
         own_left, own_right = np.arange(len(names)).reshape(2, -1)
         prefix = self._texts.sizes[left[may_share]] - own.sizes[own_left]
         shared[may_share] = np.maximum(prefix - (own.sizes[own_left] > 0), 0)
@@ -196,6 +212,17 @@ def _ratio(common: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.nda
     return 2.0 * common / np.maximum(size_a + size_b, 1)
 
 
+def _ratio_grid(common: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A list of ratios, and the place in it of each pair of a grid. If that is shorter, it lists all possible ones."""
+    n_common, n_sizes = int(common.max()) + 1, int(sizes_a.max()) + int(sizes_b.max()) + 1
+    if n_common * n_sizes >= common.size:
+        return _ratio(common, sizes_a[:, None], sizes_b).ravel(), np.arange(common.size).reshape(common.shape)
+    places = common.astype(np.intp)
+    places += n_common * sizes_a[:, None].astype(np.intp)
+    places += n_common * sizes_b.astype(np.intp)
+    return _ratio(np.arange(n_common), np.arange(n_sizes)[:, None], 0).ravel(), places
+
+
 def _fill_tables(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The LCS of matching columns. The tables are walked by anti-diagonal, which depends only on the two before."""
     height, width = len(left), len(right)
@@ -226,15 +253,32 @@ def _carry_bits(matrices: Sequence[np.ndarray], right: np.ndarray) -> Iterator[n
     # Letter 0 is the padding, and any character that `right` lacks.
     places[0] = 0
     at_once = 1 + BYTES_AT_ONCE // places[0].nbytes
+    buffers = [_aligned(at_once * places[0].nbytes).view(word).reshape(at_once, -1) for _ in range(3)]
     for matrix in matrices:
         for start in range(0, matrix.shape[1], at_once):
             band = letter[matrix[:, start : start + at_once]]
-            row = np.full((band.shape[1], len(texts)), ~word(0))
-            matched, carried = np.empty_like(row), np.empty_like(row)
+            row, matched, carried = (buffer[: band.shape[1]] for buffer in buffers)
+            row.fill(~word(0))
             for letters in band[band.any(axis=1)]:
                 places.take(letters, axis=0, out=matched, mode="clip")
                 matched &= row
                 np.add(row, matched, out=carried)
                 row ^= matched
                 row |= carried
-            yield np.bitwise_count(~row)
+            yield _count_bits(np.invert(row, out=row))
+
+
+def _aligned(n_bytes: int) -> np.ndarray:
+    """Unset bytes that begin a cache line, so that no vector instruction has to touch two."""
+    spare = np.empty(n_bytes + CACHE_LINE_BYTES, np.uint8)
+    return spare[-spare.ctypes.data % CACHE_LINE_BYTES :][:n_bytes]
+
+
+def _count_bits(words: np.ndarray) -> np.ndarray:
+    """numpy counts the bits of bytes by the vector and those of wider words one by one, which is slow for two bytes."""
+    if words.itemsize != 2:
+        return np.bitwise_count(words)
+    halves = np.bitwise_count(words.view(np.uint8)).view(np.uint16)
+    halves *= 0x0101
+    halves >>= 8
+    return halves.astype(np.uint8)

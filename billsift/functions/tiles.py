@@ -8,9 +8,10 @@ are in Spark.
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise, product, starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,18 @@ POOL_COLUMNS = {"n_pairs": "bigint", "is_below": "boolean"}
 Places = tuple[np.ndarray, np.ndarray]
 
 
+class Digit(NamedTuple):
+    """A whole number from `low` to `high` for each pair of a grid. It is worked out only `of` the rows asked for."""
+
+    of: Callable[[slice], np.ndarray]
+    low: int
+    high: int
+
+    @classmethod
+    def given(cls, values: np.ndarray) -> "Digit":
+        return cls(values.__getitem__, values.min(), values.max())
+
+
 class Members:
     """The members of a batch of tiles, which are known by their places in it."""
 
@@ -76,8 +89,12 @@ class Members:
 
     def grids(self) -> Iterator["Grid"]:
         for start, middle, stop in self._large.T:
-            for left, right in product(self._strips(start, middle), self._strips(middle, stop)):
-                yield Grid(self, left, right)
+            for sides in product(self._groups(start, middle), self._groups(middle, stop)):
+                # numpy works along the rows, so the longer side makes the columns.
+                left, right = sorted(sides, key=len)
+                for rows in np.array_split(left, math.ceil(len(left) / MAX_GRID_SIDE)):
+                    for columns in np.array_split(right, math.ceil(len(rows) * len(right) / MAX_GRID_SIDE**2)):
+                        yield Grid(self, rows, columns)
 
     def sides(self, names: Sequence[str], left: np.ndarray, right: np.ndarray) -> dict[str, pa.Array]:
         both = (("_a", left), ("_b", right))
@@ -95,10 +112,8 @@ class Members:
         nobody = pa.nulls(len(n_pairs), pa.int64())
         return self.sides(names, nobody, nobody) | {"n_pairs": pa.array(n_pairs), "is_below": pa.array(is_below)}
 
-    def _strips(self, start: int, stop: int) -> list[np.ndarray]:
-        places = start + np.argsort(self.ids[start:stop]) if self.has_draw else np.arange(start, stop)
-        kinds = self._by_kind(places)
-        return [strip for alike in kinds for strip in np.array_split(alike, math.ceil(len(alike) / MAX_GRID_SIDE))]
+    def _groups(self, start: int, stop: int) -> list[np.ndarray]:
+        return self._by_kind(start + np.argsort(self.ids[start:stop]) if self.has_draw else np.arange(start, stop))
 
     def _by_kind(self, places: np.ndarray) -> list[np.ndarray]:
         """The groups of `places` that get grids of their own, each in the given order."""
@@ -187,8 +202,9 @@ class Grid:
         for rows in self._bands():
             best = self._common[rows] * (2 * id_weight)
             best /= sizes_a[rows] + sizes_b
-            best += same_amount[rows] * amount_weight
-            best += (date_weight - gaps[rows] * per_day) * (gaps[rows] < too_far)
+            best += same_amount(rows) * amount_weight
+            gap = gaps(rows)
+            best += (date_weight - gap * per_day) * (gap < too_far)
             hopeful[rows] = best >= np.float32(needed)
         return hopeful
 
@@ -228,14 +244,24 @@ class Grid:
                 view[single] = np.where(view[single] == DROPPED, DROPPED, SINGLE)
         return fates
 
-    def pool(self, fates: np.ndarray, *digits: np.ndarray) -> list[np.ndarray]:
-        """The pairs to be pooled, by their `digits`: how many they are, whether they are `BELOW`, and those digits."""
+    def pool(self, fates: np.ndarray | None, *digits: Digit) -> list[np.ndarray]:
+        """The pairs to be pooled, by their `digits`: how many they are, whether they are `BELOW`, and those digits.
+
+        Without `fates`, all are pooled as `ABOVE`.
+        """
         copies = self._members.copies
-        weights = None if copies is None else np.outer(copies[self.left], copies[self.right]).ravel()
-        n_pairs, fate, *digits = _count([fates, *digits], weights, self._bands())
+        keys = Keys([Digit.given(np.uint8([ABOVE]) if fates is None else fates), *digits])
+        bands = (keys.of(self, rows) for rows in self._bands(PAIRS_PER_BATCH))
+        if keys.n_possible <= MAX_COUNTERS and copies is None:
+            counters = sum(np.bincount(band, minlength=keys.n_possible) for band in bands)
+            present, n_pairs = np.flatnonzero(counters), counters[counters > 0]
+        else:
+            weights = None if copies is None else np.outer(copies[self.left], copies[self.right]).ravel()
+            present, n_pairs = _count_by_sorting(np.concatenate([*bands]), weights)
+        fate, *digits = keys.digits(present)
         return _where((fate == ABOVE) | (fate == BELOW), [n_pairs, fate == BELOW, *digits])
 
-    def pool_by_signals(self, fates: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    def pool_by_signals(self, fates: np.ndarray | None) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
         """The signals of each `pool` of pairs that score alike, its size, and whether it is `BELOW`."""
         n_pairs, is_below, *digits = self.pool(fates, *self._digits())
         return self._signals(*digits), n_pairs, is_below
@@ -244,18 +270,24 @@ class Grid:
         """The `drawn` pairs in runs that score alike: the signals and the start of each run, and the pairs' members."""
         keys, drawn, n_columns = Keys(self._digits()), self.drawn(), self.shape[1]
         for rows in self._bands(2 * PAIRS_PER_BATCH * drawn.size // max(np.count_nonzero(drawn), 1)):
-            band = keys.of(rows).ravel()
+            band = keys.of(self, rows)
             cells, starts = _in_runs(np.flatnonzero(drawn[rows]), band, keys.n_possible)
             row = cells // n_columns
             members = self.left[rows].take(row), self.right.take(cells - row * n_columns)
             yield self._signals(*keys.digits(band[cells[starts]])), starts, members
 
-    def _digits(self) -> list[np.ndarray]:
+    def _digits(self) -> list[Digit]:
         """The small whole numbers from which each pair's `_signals` follow."""
-        sizes = self._members.numbers.sizes
+        sizes, (name_sims, codes), (gaps, too_far) = self._members.numbers.sizes, self._names, self._gaps
         kind = np.min_scalar_type(sizes[self.left].max() + sizes[self.right].max())
-        both_sizes = sizes[self.left, None].astype(kind) + sizes[self.right].astype(kind)
-        return [self._names[1], both_sizes, self._common, self._same_amount.view(np.uint8), self._gaps[0]]
+        own, other = sizes[self.left, None].astype(kind), sizes[self.right].astype(kind)
+        return [
+            Digit(codes.__getitem__, 0, len(name_sims) - 1),
+            Digit(lambda rows: own[rows] + other, own.min() + other.min(), own.max() + other.max()),
+            Digit.given(self._common),
+            Digit(self._same_amount, 0, 1),
+            Digit(gaps, 0, too_far),
+        ]
 
     def _signals(self, *digits: np.ndarray) -> dict[str, np.ndarray]:
         code, size, common, same_amount, gap = digits
@@ -292,12 +324,15 @@ class Grid:
         return self._members.names.similarity_grid(self.left, self.right)
 
     @property
-    def _same_amount(self) -> np.ndarray:
-        return self._members.amounts[self.left, None] == self._members.amounts[self.right]
+    def _same_amount(self) -> Callable[[slice], np.ndarray]:
+        """Whether each pair in some rows has equal amounts."""
+        amounts, codes = np.unique(self._members.amounts[np.r_[self.left, self.right]], return_inverse=True)
+        left, right = np.split(codes.astype(np.min_scalar_type(len(amounts))), [len(self.left)])
+        return lambda rows: left[rows, None] == right
 
     @cached_property
-    def _gaps(self) -> tuple[np.ndarray, int]:
-        """The days between each pair's dates, and the one gap that stands for all those that score 0."""
+    def _gaps(self) -> tuple[Callable[[slice], np.ndarray], int]:
+        """The days between the dates of each pair in some rows, and the one gap that stands for all that score 0."""
         days = self._members.days[np.r_[self.left, self.right]]
         days -= np.fmin.reduce(days)
         span = int(np.fmax.reduce(days, initial=0))
@@ -305,31 +340,41 @@ class Grid:
         kind = np.min_scalar_type(-(span + 2 * too_far + 1))
         left, right = np.split(days, [len(self.left)])
         left, right = np.nan_to_num(left, nan=-too_far), np.nan_to_num(right, nan=span + too_far)
-        gaps = left.astype(kind)[:, None] - right.astype(kind)
-        return np.minimum(np.abs(gaps, out=gaps), np.full(len(right), too_far, kind), out=gaps), too_far
+        left, right, limits = left.astype(kind), right.astype(kind), np.full(len(right), too_far, kind)
+
+        def of(rows: slice) -> np.ndarray:
+            gaps = left[rows, None] - right
+            return np.minimum(np.abs(gaps, out=gaps), limits, out=gaps)
+
+        return of, too_far
 
 
 class Keys:
     """One number for each combination of a grid's `digits`, none of which is negative."""
 
-    def __init__(self, digits: Sequence[np.ndarray]):
+    def __init__(self, digits: Sequence[Digit]):
         self._digits = digits
-        ends = [(int(digit.min()), int(digit.max())) for digit in digits]
-        # A digit that never changes takes no room in the keys.
-        self._bases = [1 if low == high else high + 1 for low, high in ends]
-        self._fixed = [low if low == high else 0 for low, high in ends]
+        # A digit that never changes takes no room in the keys, and is never worked out.
+        self._bases = [1 if low == high else int(high) + 1 for _, low, high in digits]
+        self._fixed = [int(low) if low == high else 0 for _, low, high in digits]
         self.n_possible = math.prod(self._bases)
 
-    def of(self, rows: slice) -> np.ndarray:
-        keys = np.zeros(self._digits[0][rows].shape, np.min_scalar_type(max(self.n_possible, MAX_COUNTERS)))
+    def of(self, grid: Grid, rows: slice) -> np.ndarray:
+        shape = len(grid.left[rows]), len(grid.right)
+        keys = np.zeros(shape, np.min_scalar_type(max(self.n_possible, MAX_COUNTERS)))
         for digit, base in zip(self._digits, self._bases, strict=True):
             if base > 1:
                 keys *= base
-                keys += digit[rows].astype(keys.dtype)
-        return keys
+                keys += digit.of(rows).astype(keys.dtype)
+        return keys.ravel()
 
     def digits(self, keys: np.ndarray) -> list[np.ndarray]:
-        return [*map(np.add, np.unravel_index(keys.astype(np.int64), self._bases), self._fixed)]
+        digits = []
+        for base, fixed in zip(self._bases[::-1], self._fixed[::-1], strict=True):
+            higher = keys // base
+            digits.append((keys - higher * base).astype(np.int64) + fixed)
+            keys = higher
+        return digits[::-1]
 
 
 def compare_tiles(
@@ -384,9 +429,11 @@ def _compare(
         if not pooled or (floor > 0 and grid.has_many_names):
             wanted = grid.drawn() & grid.may_reach(floor, weights) if floor > 0 else grid.drawn()
         if pooled and (wanted is None or not _is_sparse(wanted)):
-            fates = grid.fates(cutoff)
+            fates = grid.fates(cutoff) if members.has_draw else None
             signals, *pools = grid.pool_by_signals(fates)
             yield pa.record_batch(signals | members.pooled(carried, *pools))
+            if fates is None:
+                continue
             wanted = fates == SINGLE
         for pairs in grid.compared(wanted):
             yield listed(*(_where(members.belong(regions, *pairs[:2]), pairs) if regions else pairs))
@@ -450,17 +497,6 @@ def _merge(pools: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch(nobody | {name: sums[name].combine_chunks() for name in sums.column_names})
 
 
-def _count(digits: Sequence[np.ndarray], weights: np.ndarray | None, bands: Sequence[slice]) -> list[np.ndarray]:
-    """How often each combination of `digits`, none of them negative, occurs, and then those combinations."""
-    keys = Keys(digits)
-    if keys.n_possible <= MAX_COUNTERS and weights is None:
-        counters = sum(np.bincount(keys.of(rows).ravel(), minlength=keys.n_possible) for rows in bands)
-        present, counts = np.flatnonzero(counters), counters[counters > 0]
-    else:
-        present, counts = _count_by_sorting(np.concatenate([keys.of(rows).ravel() for rows in bands]), weights)
-    return [counts, *keys.digits(present)]
-
-
 def _count_by_sorting(keys: np.ndarray, weights: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     if weights is not None:
         weights = weights[keys.argsort()]

@@ -1,6 +1,7 @@
 """Parties large enough for their pairs to be compared as grids."""
 
 import random
+import tracemalloc
 from collections import Counter
 from decimal import Decimal
 from functools import cache
@@ -288,3 +289,36 @@ def test_held_out_pairs_that_score_alike_reach_spark_in_shared_rows(spark, tmp_p
     n_held_out = catalog()["ml_fit_predict"](spark, folder).count()
     assert n_held_out == 1000 * 999 // 2 * 3 // 10
     assert crossed[-1].count() < n_held_out / 2
+
+
+def test_counting_a_grid_holds_no_signal_but_the_text_scores_for_all_its_pairs():
+    side = tiles.MAX_GRID_SIDE
+    members = tile_of({"number": f"{n * 7919:010d}", "amount": n % 50, "day": n % 700} for n in range(2 * side))
+    batches = [pa.record_batch({"members": members["members"], "n_first": [side]})]
+    expected = pairs_by_signals(compared(batches))
+    assert pairs_by_signals(compared(batches, pooled=True)) == expected
+    tracemalloc.start()
+    try:
+        compared(batches, pooled=True)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 4 * side**2
+
+
+def test_a_long_text_needs_a_table_only_with_another_long_one(monkeypatch):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcd", k=size)) for size in [*range(0, 40, 2), 70, 300]]
+    batch, places, tables = Texts(pa.array(texts)), np.arange(len(texts)), record_results(monkeypatch, Texts, "lcs")
+    scores = 2.0 * batch.lcs_grid(places, places) / np.maximum(batch.sizes[:, None] + batch.sizes, 1)
+    assert scores.tolist() == [[brute_force.ratio(a, b) for b in texts] for a in texts]
+    assert sum(map(len, tables)) == 2 * 2
+
+
+def test_a_grid_of_many_names_has_the_scores_of_its_pairs():
+    rng = random.Random(4)
+    names = [" ".join("".join(rng.choices("abcd", k=3)) for _ in range(n % 4)) for n in range(90)]
+    words = WordSets(pa.array([" ".join(sorted(brute_force.word_set(name))) for name in names]))
+    scores, codes = words.similarity_grid(np.arange(50), np.arange(30, 90))
+    assert scores[codes].tolist() == [[brute_force.name_ratio(a, b) for b in names[30:]] for a in names[:50]]
+    assert len(scores) == len(np.unique(scores[codes]))
